@@ -117,8 +117,9 @@ class Table:
             return self.overwrite(combine(self.read(), incoming), batch)
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(incoming)
-            touched = self._partitions_of(incoming)
-            return self.overwrite_partitions(combine(self.read(touched), incoming), touched, batch)
+            if touched := self._partitions_of(incoming):
+                self.overwrite_partitions(combine(self.read(touched), incoming), touched, batch)
+        return True
 
     def append_missing(self, incoming: DataFrame, batch: Batch | None = None) -> bool:
         """Add the rows that a partitioned table lacks, searching only their own partitions."""

@@ -102,15 +102,10 @@ def count_window_hits(
     def restate(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return join_null_safe(stored, changed, ["host", "window_start"], "anti").unionByName(changed)
 
-    run_stream(
-        counts,
-        lambda changed, batch: table.merge(changed, restate, batch),
-        warehouse.checkpoint(WINDOW_HITS),
-        live,
-        output_mode="update",
-        # Counts change only when events arrive, and old state can wait for them to be evicted.
-        settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
-    )
+    def store(changed: DataFrame, batch: Batch) -> bool:
+        return table.merge(changed, restate, batch)
+
+    run_stream(counts, store, warehouse.checkpoint(WINDOW_HITS), live, output_mode="update")
     return table
 
 

@@ -1,5 +1,7 @@
 """Comparing a Spark result with the same result stated in SQL and computed by DuckDB."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -48,6 +50,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
