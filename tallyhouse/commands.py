@@ -3,9 +3,11 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from types import FunctionType
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tallyhouse.plans.sessions import reports, visits
 from tallyhouse.plans.web import catch_up, cumulated, hits, monthly, sketches
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import actors as actor_streams
 from tallyhouse.streaming import arena as arena_streams
@@ -28,6 +31,8 @@ from tallyhouse.streaming import sessions as session_streams
 from tallyhouse.streaming import web as web_streams
 from tallyhouse.streaming.runner import read_deliveries, utc_now
 
+Member = TypeVar("Member")
+
 COMMANDS: list[Callable[..., None]] = []
 
 
@@ -68,12 +73,8 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The library's functions of `(spark, sf_dir)`, by name."""
     return {
-        name: function
-        for package in (plans, streaming)
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-        for name, function in inspect.getmembers(
-            importlib.import_module(module.name), inspect.isfunction
-        )
+        function.__name__: function
+        for function in _declared(FunctionType)
         if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
     }
 
@@ -88,10 +89,8 @@ def list_runs(context: Context) -> None:
 @command
 def run(context: Context, name: str) -> None:
     """Play a ready-made run on the source folder and write its result as a report."""
-    runs = ready_made_runs()
-    if name not in runs:
-        raise SystemExit(f"there is no run {name}; see list-runs")
-    context.warehouse.write_report(f"reports/{name}", runs[name](context.spark, context.source))
+    play = _choose(ready_made_runs(), name)
+    context.warehouse.write_report(f"reports/{name}", play(context.spark, context.source))
 
 
 @command
@@ -250,7 +249,9 @@ def compare_match_layouts(context: Context, database: str, partitions: int = 16)
 
 
 @command
-def stream_sessions(context: Context, landing: str, live: bool = False, finish: bool = False) -> None:
+def stream_sessions(
+    context: Context, landing: str, live: bool = False, finish: bool = False
+) -> None:
     """Sessionize the message files arriving in a folder into the sessions table."""
     sink = context.warehouse.path(visits.SESSIONS.name)
     checkpoint = context.warehouse.checkpoint(visits.SESSIONS)
@@ -290,12 +291,33 @@ def stream(context: Context, job: str, landing: str, live: bool = False) -> None
         "host-months": ("web_events", web_streams.maintain_host_months),
         "game-lines": ("game_details", game_streams.maintain_game_lines),
     }
-    if job not in jobs:
-        raise SystemExit(f"--job must be one of {', '.join(jobs)}")
-    table, maintain = jobs[job]
+    table, maintain = _choose(jobs, job)
     maintain(read_deliveries(context.spark, landing, table), context.warehouse, live)
 
 
+@command
+def compact(context: Context, table: str) -> None:
+    """Merge a table's small files while nothing writes to it, and list its unused folders."""
+    specs = {spec.name: spec for spec in _declared(TableSpec)}
+    stored = context.warehouse.table(_choose(specs, table))
+    stored.compact()
+    print(*stored.unused_folders(), sep="\n")
+
+
+def _declared(kind: type[Member]) -> Iterator[Member]:
+    """Everything of one type at the top level of the job modules."""
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name)).values()
+            yield from [member for member in members if isinstance(member, kind)]
+
+
+def _choose(choices: Mapping[str, Member], name: str) -> Member:
+    if name not in choices:
+        raise SystemExit(f"{name} is not one of: {', '.join(sorted(choices))}")
+    return choices[name]
+
+
 def _given(value: str | None, option: str) -> str:
     if value is None:
         raise SystemExit(f"this command needs {option}")

@@ -13,7 +13,7 @@ def collect_records(fields: Sequence[str], order: Sequence[str]) -> Column:
     """
     keys = [key for name in order for key in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
     records = F.sort_array(F.collect_list(F.struct(*keys)))
-    return F.transform(records, lambda keyed: F.struct(*(keyed[name].alias(name) for name in fields)))
+    return F.transform(records, lambda row: F.struct(*(row[name].alias(name) for name in fields)))
 
 
 def collect_ordered(value: Column, *order: Column, descending: bool = False) -> Column:

@@ -24,13 +24,8 @@ def parse_json_object(text: Column, members: str) -> Column:
         f"objects array<struct<{members}>>, complete boolean, corrupt string",
         _STRICT_JSON,
     )
-
-    def only_object(parsed: Column) -> Column:
-        whole = parsed["complete"] & parsed["corrupt"].isNull()
-        return F.when(whole & (F.size(parsed["objects"]) == 1), F.get(parsed["objects"], 0))
-
-    # Passing the envelope as a lambda argument parses it once for all of its uses.
-    return F.transform(F.array(envelope), only_object)[0]
+    whole = envelope["complete"] & envelope["corrupt"].isNull()
+    return F.when(whole & (F.size(envelope["objects"]) == 1), F.get(envelope["objects"], 0))
 
 
 def split_csv_line(line: Column, fields: int) -> Column:

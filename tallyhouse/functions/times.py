@@ -29,9 +29,14 @@ def time_literal(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def duration_text(value: timedelta) -> str:
+    """A duration as Spark's windows and watermarks take it."""
+    return f"{value // timedelta(microseconds=1)} microseconds"
+
+
 def duration_literal(value: timedelta) -> Column:
     """A constant day-time interval."""
-    return F.expr(f"INTERVAL {value // timedelta(microseconds=1)} MICROSECONDS")
+    return F.expr(f"INTERVAL {duration_text(value)}")
 
 
 def millis_between(earlier: Column, later: Column) -> Column:

@@ -24,9 +24,11 @@ class Clusters:
     def nearest(self) -> Column:
         """The number of a row's nearest centre, from 0."""
         point = self.standardized()
-        distances = F.array(
-            *(sum((x - at) ** 2 for x, at in zip(point, centre, strict=True)) for centre in self.centres)
-        )
+
+        def squared_distance(centre: Sequence[float]) -> Column:
+            return sum((value - at) ** 2 for value, at in zip(point, centre, strict=True))
+
+        distances = F.array(*map(squared_distance, self.centres))
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

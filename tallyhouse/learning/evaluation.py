@@ -22,10 +22,10 @@ def classifier_quality(rows: DataFrame, probability: str, outcome: str) -> dict[
         ordered_pairs += true_here * (negatives + false_here / 2)
         positives, negatives = positives + true_here, negatives + false_here
         expected += probabilities
-    count = positives + negatives
+    count, pairs = positives + negatives, positives * negatives
     return {
         "rows": count,
-        "area_under_roc": ordered_pairs / (positives * negatives) if positives * negatives else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
         "mean_probability": expected / count if count else None,
         "share_true": positives / count if count else None,
     }

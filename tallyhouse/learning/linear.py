@@ -62,7 +62,7 @@ def _fit(
     label: str,
     constant: Callable[[float | None], float],
 ) -> LinearModel:
-    """Fit, unless labels do not vary: then `constant` maps the only one, if any, to an intercept."""
+    """Fit, unless labels do not vary: then `constant` turns the only one into an intercept."""
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.keep(rows.select(*features, F.col(label).cast("double").alias("label")))
         least, greatest = rows.agg(F.min("label"), F.max("label")).first()

@@ -1,15 +1,15 @@
-"""Connected components by randomized contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomized contraction, after Boegeholz, Brand and Todor (ICDE 2020).
 
-Every node joins the neighbour, itself included, with the least hash, and the graph shrinks by a
-constant factor each time. So a chain takes logarithmically many steps, and all steps together
-cost a small multiple of the first.
+In each step every node joins a nearby leader, picked by a hash that changes from step to step, and
+the graph shrinks by a constant factor. So a chain takes logarithmically many steps, a hub with all
+its leaves takes one, and all steps together cost a small multiple of the first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys
 from tallyhouse.sources.scratch import Scratch
 
 
@@ -21,17 +21,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     steps: list[DataFrame] = []
     links = scratch.keep(_both_ways(edges))
     while not links.isEmpty():
-        nearby = links.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-        luck = F.xxhash64(F.lit(len(steps)), "candidate")
-        leaders = scratch.keep(nearby.groupBy("node").agg(F.min_by("candidate", luck).alias("leader")))
-        steps.append(leaders)
         hubs = find_hot_keys(links, ["node"])
-        contracted = links.where("node < neighbour")
-        for _ in range(2):
-            # Rename one end and turn the edge, so that the second pass renames the other.
-            renamed = salted_join(contracted, leaders, ["node"], hot=hubs)
-            contracted = renamed.selectExpr("neighbour AS node", "leader AS neighbour")
-        links = scratch.keep(_both_ways(contracted))
+        steps.append(scratch.keep(_choose_leaders(links, hubs, seed=len(steps))))
+        links = scratch.keep(_both_ways(_between_leaders(links, steps[-1], hubs)))
     components = (steps.pop() if steps else links).toDF("node", "component")
     for leaders in reversed(steps):
         followed = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
@@ -39,6 +31,29 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return components
 
 
+def _choose_leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Each node's `leader`: its luckiest neighbour, or that one's if it is luckier still."""
+
+    def luck(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    favourites = links.groupBy("node").agg(F.max_by("neighbour", luck("neighbour")))
+    paths = salted_join(
+        favourites.toDF("follower", "node"), favourites.toDF("node", "beyond"), ["node"], hot=hubs
+    )
+    leader = F.when(luck("beyond") > luck("node"), F.col("beyond")).otherwise(F.col("node"))
+    return paths.select(F.col("follower").alias("node"), leader.alias("leader"))
+
+
+def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The edges with both ends renamed; each pass renames one end and turns the edge."""
+    edges = links.where("node < neighbour")
+    for _ in range(2):
+        renamed = salted_join(edges, leaders, ["node"], hot=hubs)
+        edges = renamed.selectExpr("neighbour AS node", "leader AS neighbour")
+    return edges
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between different nodes once in either direction."""
     low, high = F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high")

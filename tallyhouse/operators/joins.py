@@ -7,7 +7,9 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.skew import HotKeys, find_hot_keys
+from tallyhouse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -68,6 +70,20 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
+def split_by_key_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that one task can easily hold, and those of the others, if there are any.
+
+    Keys are counted exactly, so none in the first part has more than `ROWS_PER_LANE` rows.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_key").agg(F.count("*").alias("rows"))
+    heavy = materialize(sizes.where(F.col("rows") > skew.ROWS_PER_LANE).select("_key"))
+    if heavy.isEmpty():
+        return rows, None
+    marked = lookup_join(hashed, heavy.withColumn("_heavy", F.lit(True)), ["_key"])
+    return tuple(marked.where(part).select(rows.columns) for part in ["_heavy IS NULL", "_heavy"])
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, measured as uncompressed text, take at most `MAX_BROADCAST_BYTES`."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked(rows: DataFrame, measure: str, tie_break: str) -> DataFrame:
-    """All rows by `measure` descending, then `tie_break`, with nulls last in both."""
-    return rows.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last(tie_break))
+def best_first(measure: str, tie_break: str) -> list[Column]:
+    """The order of a ranking: `measure` descending, then `tie_break`, with nulls last in both."""
+    return [F.desc_nulls_last(measure), F.asc_nulls_last(tie_break)]
 
 
 def top_per_group(

@@ -19,7 +19,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a projected expression into each filter that uses it, so text would be
     parsed several times per row. It does not move filters below a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:

@@ -86,7 +86,9 @@ class Scd2:
         valid = day.between(F.col("start_date"), F.coalesce("end_date", F.lit(date.max)))
         return salted_join(facts, history, [self.key], "left", valid)
 
-    def constraints(self, surrogate: str | None = None, required: Sequence[str] = ()) -> Constraints:
+    def constraints(
+        self, surrogate: str | None = None, required: Sequence[str] = ()
+    ) -> Constraints:
         """What a stored history must keep: its keys, required columns and an unbroken timeline."""
         surrogates = [surrogate] if surrogate else []
         checks = {

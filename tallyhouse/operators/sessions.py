@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import duration_literal, millis_between, time_slice
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, split_by_key_size
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.sources.scratch import materialize
 
@@ -49,18 +49,24 @@ class Sessionizer:
     ) -> DataFrame:
         """Like `sessions`, adding for each name in `distinct` the exact distinct count of a column.
 
-        The values stay in rows of their own, as an endless session may see any number of them.
+        Ordinary keys gather their values in sets, after a single shuffle. The values of very busy
+        keys stay in rows of their own, as an endless session may see any number of them.
         """
-        cells = self._summarize(self._sliced(events), ["_slice", *distinct.values()], measures)
-        cells = materialize(cells)
-        slices = cells.groupBy(*self.keys, "_slice").agg(
-            F.min("_first").alias("_first"), F.max("_last").alias("_last")
-        )
-        starts = self._with_session_start(slices, ["_slice"])
-        place = [*self.keys, "_slice"]
-        labelled = join_null_safe(cells, starts.select(*place, "session_start"), place)
+        inputs = [value.alias(name) for name, (_, value) in measures.items()]
+        events = events.select(*self.keys, self.time, *distinct.values(), *inputs)
+        ordinary, busy = split_by_key_size(events, self.keys)
+        points = ordinary.withColumns(dict.fromkeys(["_first", "_last"], F.col(self.time)))
+        sizes = [
+            F.size(F.collect_set(column)).cast("bigint").alias(name)
+            for name, column in distinct.items()
+        ]
+        sessions = self._close(self._with_session_start(points, ["_first"]), measures, *sizes)
+        if busy is None:
+            return sessions
+        by_name = {name: (aggregate, F.col(name)) for name, (aggregate, _) in measures.items()}
+        cells = self._summarize(self._sliced(busy), ["_slice", *distinct.values()], by_name)
         counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
-        return self._close(labelled, measures, *counts)
+        return sessions.unionByName(self._close(self._label(materialize(cells)), measures, *counts))
 
     def number_events(self, events: DataFrame, tie_break: str) -> DataFrame:
         """Every event with its `session_start`, `event_number` and `millis_since_previous`.
@@ -125,6 +131,15 @@ class Sessionizer:
             "session_start", F.max(F.when(opens, first)).over(so_far)
         )
 
+    def _label(self, cells: DataFrame) -> DataFrame:
+        """Add `session_start` to summaries of which a slice may have any number."""
+        place = [*self.keys, "_slice"]
+        slices = cells.groupBy(*place).agg(
+            F.min("_first").alias("_first"), F.max("_last").alias("_last")
+        )
+        starts = self._with_session_start(slices, ["_slice"]).select(*place, "session_start")
+        return join_null_safe(cells, starts, place)
+
     def _close(self, parts: DataFrame, measures: Mapping[str, Measure], *more: Column) -> DataFrame:
         return parts.groupBy(*self.keys, "session_start").agg(
             (F.max("_last") + duration_literal(self.gap)).alias("session_end"),

@@ -32,7 +32,7 @@ def distances(memberships: DataFrame, origins: DataFrame, scratch: Scratch) -> D
         groups = touched.select("group").distinct()
         groups = scratch.keep(groups.join(used[-1], "group", "anti") if used else groups)
         if not (count := groups.count()):
-            return union_all(level.withColumn("distance", F.lit(n)) for n, level in enumerate(levels))
+            return union_all(rows.withColumn("distance", F.lit(n)) for n, rows in enumerate(levels))
         reached = salted_join(memberships, groups, ["group"], "semi", hot=hot_groups)
         # A group that is entered for the first time has no members of earlier levels.
         fresh = reached.select("member").distinct().join(levels[-1], "member", "anti")
@@ -70,7 +70,8 @@ def page_rank(
         received = graph.sum(scores.selectExpr("member", "score / neighbours AS value"))
         score = lone_score + damping * F.col("total")
         scores = received.select("member", "neighbours", score.alias("score"))
-    return scores.unionByName(degrees.where("neighbours = 0").withColumn("score", F.lit(lone_score)))
+    unlinked = degrees.where("neighbours = 0").withColumn("score", F.lit(lone_score))
+    return scores.unionByName(unlinked)
 
 
 class _Routes:
@@ -112,7 +113,7 @@ class _NeighbourSums:
             # A member is part of the total of its largest group, but not its own neighbour.
             not_oneself = seated.select("member", "member", F.lit(-1))
             self._listed = _Routes(listed.union(not_oneself), scratch)
-            self._through_parts = [_Routes(hop, scratch) for hop in _routes_through_parts(seated)]
+            self._through_parts = _routes_through_parts(seated, scratch)
         # With large groups a step reads its input twice, so chained steps would double the plan.
         self.steps_per_plan = 1 if self._through_parts else 5
 
@@ -142,23 +143,24 @@ def _listed_neighbours(small: DataFrame) -> DataFrame:
     return pairs.select("member", "other", F.lit(1)).distinct()
 
 
-def _routes_through_parts(seated: DataFrame) -> list[DataFrame]:
+def _routes_through_parts(seated: DataFrame, scratch: Scratch) -> list[_Routes]:
     """From members into parts and whole groups, from those to parts, and back to members."""
 
-    def part(larger_groups: Column) -> Column:
-        return F.struct("group", larger_groups.alias("larger_groups"))
+    def digest(*columns: str) -> Column:
+        return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
-    larger = F.slice("large_groups", 1, F.col("place"))
-    seats = seated.select("*", F.posexplode("large_groups").alias("place", "group")).select(
-        "member", part(larger).alias("part"), part(F.when(F.lit(False), larger)).alias("whole")
+    seats = (
+        seated.select("*", F.posexplode("large_groups").alias("place", "group"))
+        .withColumn("larger_groups", F.slice("large_groups", 1, F.col("place")))
+        .withColumns({"whole": digest("group"), "part": digest("group", "larger_groups")})
     )
-    parts = seats.select("whole", "part").distinct()
-    met = parts.select("part", "part.group", F.explode("part.larger_groups").alias("met_in"))
+    parts = scratch.keep(seats.select("whole", "part", "group", "larger_groups").distinct())
+    met = parts.select("part", "group", F.explode("larger_groups").alias("met_in"))
     acquainted = grid_join(met, met.withColumnRenamed("part", "other"), ["group", "met_in"])
-    return [
+    corrections = acquainted.select("other", "part", F.lit(-1)).distinct()
+    hops = [
         seats.select("member", F.explode(F.array("part", "whole")), F.lit(1)),
-        parts.withColumn("sign", F.lit(1)).union(
-            acquainted.select("other", "part", F.lit(-1)).distinct()
-        ),
+        parts.select("whole", "part", F.lit(1)).union(corrections),
         seats.select("part", "member", F.lit(1)),
     ]
+    return [_Routes(hop, scratch) for hop in hops]

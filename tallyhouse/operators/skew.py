@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
 
-# With this many counters the sketch overstates a count by less than 0.03% of all rows.
-_SKETCH_COUNTERS = 10_000
+# With this many counters, a count is off by less than this fraction of all rows.
+_SKETCH_COUNTERS, FREQUENCY_ERROR = 10_000, 0.0003
 _MAX_HOT_KEYS = 1_000
 
 

@@ -82,9 +82,8 @@ def class_transitions(credits: DataFrame, first_year: int, last_year: int) -> Da
 
 
 def export_films(actors: DataFrame, folder: str) -> None:
-    """Write one JSON line per actor; every film object has all its members, null or not."""
-    writer = actors.select("actor_id", "films").write.mode("overwrite")
-    writer.json(folder, ignoreNullFields=False)
+    """Write one JSON line per actor to a new folder; film objects keep their null members."""
+    actors.select("actor_id", "films").write.json(folder, ignoreNullFields=False)
 
 
 def read_exported_films(spark: SparkSession, folder: str) -> DataFrame:

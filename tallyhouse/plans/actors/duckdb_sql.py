@@ -1,10 +1,11 @@
 """The results of the actor runs, stated as plain DuckDB SQL over the raw tables."""
 
-_QUALITY = """
-    CASE WHEN sum(rating) FILTER (year = latest) > 8 * count(rating) FILTER (year = latest) THEN 'star'
-         WHEN sum(rating) FILTER (year = latest) > 7 * count(rating) FILTER (year = latest) THEN 'good'
-         WHEN sum(rating) FILTER (year = latest) > 6 * count(rating) FILTER (year = latest)
-         THEN 'average' ELSE 'bad' END
+_POINTS, _RATED = "sum(rating) FILTER (year = latest)", "count(rating) FILTER (year = latest)"
+_QUALITY = f"""
+    CASE WHEN {_POINTS} > 8 * {_RATED} THEN 'star'
+         WHEN {_POINTS} > 7 * {_RATED} THEN 'good'
+         WHEN {_POINTS} > 6 * {_RATED} THEN 'average'
+         ELSE 'bad' END
 """
 _FILM_ORDER = "year DESC NULLS FIRST, filmid, film NULLS LAST, votes NULLS LAST, rating NULLS LAST"
 _ACTOR_COLUMNS = f"""
@@ -94,7 +95,9 @@ EXPORTED_FILMS = f"""
 """
 
 HISTORY_AFTER_2021 = history_of_snapshots("actor_name IS NOT NULL AND snapshot_year = 2021")
-HISTORY_AFTER_2022 = history_of_snapshots("actor_name IS NOT NULL AND snapshot_year IN (2021, 2022)")
+HISTORY_AFTER_2022 = history_of_snapshots(
+    "actor_name IS NOT NULL AND snapshot_year IN (2021, 2022)"
+)
 FULL_HISTORY = history_of_snapshots("actor_name IS NOT NULL")
 
 HISTORY_AUDIT = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.ranking import best_first
 from tallyhouse.operators.shared_groups import distances, page_rank
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch
@@ -22,7 +22,8 @@ def measure_separation(credits: DataFrame, warehouse: Warehouse) -> DataFrame:
     with Scratch(warehouse.spark) as scratch:
         casts = scratch.keep(_casts(credits))
         actors = casts.groupBy("member").agg(F.count("*").alias("films"))
-        origin = scratch.keep(ranked(actors, "films", "member").limit(1).select("member"))
+        most_prolific = actors.orderBy(best_first("films", "member")).limit(1)
+        origin = scratch.keep(most_prolific.select("member"))
         separation = actors.join(distances(casts, origin, scratch), "member", "left").select(
             F.col("member").alias("actor_id"), origin.scalar().alias("origin_id"), "distance"
         )

@@ -68,7 +68,8 @@ def predict_ratings(films: DataFrame, warehouse: Warehouse, year: int) -> DataFr
 
 def film_rating_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the years before 2023, predict that year's films, and report the error."""
-    films, warehouse = cast_records(read_source(spark, sf_dir, "actor_films")), Warehouse.fresh(spark)
+    films = cast_records(read_source(spark, sf_dir, "actor_films"))
+    warehouse = Warehouse.fresh(spark)
     train_rating_model(films, warehouse, before_year=2023)
     predicted = predict_ratings(films, warehouse, year=2023)
     miss = F.col("predicted_rating") - F.col("actual_rating")

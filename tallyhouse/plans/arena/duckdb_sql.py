@@ -149,7 +149,10 @@ PLAYER_MONTHS = """
         SELECT *,
                unnest(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY))::DATE
                    AS day
-        FROM (SELECT DISTINCT player_gamertag, date_trunc('month', day)::DATE month_start FROM daily)
+        FROM (
+            SELECT DISTINCT player_gamertag, date_trunc('month', day)::DATE AS month_start
+            FROM daily
+        )
     )
     SELECT month_start, player_gamertag, list(coalesce(games, 0) ORDER BY day) AS games_array,
            list(coalesce(kills, 0) ORDER BY day) AS kills_array
@@ -169,7 +172,7 @@ PARSED_LINES = f"""
                               regexp_extract(line, '^{_CSV_LINE}$', 5)]] AS fields
         FROM match_detail_csv WHERE line <> '' AND NOT prefix(line, 'match_id,')
     ),
-    judged AS (
+    classified AS (
         SELECT line_id,
                CASE WHEN NOT well_formed THEN 'malformed'
                     WHEN fields[1] IS NULL OR fields[2] IS NULL THEN 'missing_key'
@@ -183,7 +186,7 @@ PARSED_LINES = f"""
     SELECT line_id, status, kept[1] AS match_id, kept[2] AS player_gamertag,
            kept[3]::INT AS player_total_kills, kept[4]::INT AS player_total_deaths,
            kept[5]::INT AS player_total_assists
-    FROM judged
+    FROM classified
 """
 
 CORRECTED_DETAILS = f"""

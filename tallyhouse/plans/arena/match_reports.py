@@ -20,6 +20,7 @@ from tallyhouse.plans.arena.rankings import (
     times_played,
 )
 from tallyhouse.plans.arena.tables import MatchTables
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -54,13 +55,15 @@ def write_match_reports(
         "map_counts": lambda: times_played(tables.matches, "mapid"),
         "map_killing_spree_counts": lambda: _weighted_medals(facts, tables.medals, medal_name),
     }
-    reports = {}
-    for name, build in builders.items():
-        if missing := _missing_columns(tables, REPORT_NEEDS[name]):
+    for name, needs in REPORT_NEEDS.items():
+        if missing := _missing_columns(tables, needs):
             log.warning("skipping %s: no column %s", name, ", ".join(missing))
-        else:
-            reports[name] = publish_ranking(output, name, build(), single_file)
-    return reports
+            del builders[name]
+
+    def publish(name: str) -> DataFrame:
+        return publish_ranking(output, name, builders[name](), single_file)
+
+    return dict(zip(builders, side_by_side(output.spark, publish, builders), strict=True))
 
 
 def match_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:

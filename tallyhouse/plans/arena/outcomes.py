@@ -60,8 +60,10 @@ def train_win_model(details: DataFrame, matches: DataFrame, warehouse: Warehouse
         careers = without_nulls(seats, "player_gamertag").groupBy("player_gamertag")
         records.overwrite(careers.agg(*(F.sum(name).alias(f"career_{name}") for name in totals)))
         elsewhere = {f"career_{name}": F.col(f"career_{name}") - F.col(name) for name in totals}
-        line_ups = salted_join(seats.where("is_team_game"), records.read(), ["player_gamertag"], "left")
-        model = fit_logistic(_match_ups(line_ups.withColumns(elsewhere)), list(STRENGTHS), "team0_won")
+        team_seats = seats.where("is_team_game")
+        line_ups = salted_join(team_seats, records.read(), ["player_gamertag"], "left")
+        examples = _match_ups(line_ups.withColumns(elsewhere))
+        model = fit_logistic(examples, list(STRENGTHS), "team0_won")
     ModelStore(warehouse, MODEL_NAME).save(model)
 
 

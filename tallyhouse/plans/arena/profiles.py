@@ -56,7 +56,8 @@ def medal_profiles(details: DataFrame, awards: DataFrame, medals: DataFrame) ->
 
 def monthly_arrays(details: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per player and month, with games and kills for each calendar day of the month."""
-    played = without_nulls(details, "player_gamertag").select(*PLAYER_IN_MATCH, "player_total_kills")
+    played = without_nulls(details, "player_gamertag")
+    played = played.select(*PLAYER_IN_MATCH, "player_total_kills")
     dated = without_nulls(matches, "completion_date")
     dated = dated.select("match_id", F.col("completion_date").cast("date").alias("day"))
     days = (

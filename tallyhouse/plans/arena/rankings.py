@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import lookup_join, salted_join
-from tallyhouse.operators.ranking import ranked, top_per_group
+from tallyhouse.operators.ranking import best_first, top_per_group
 from tallyhouse.operators.rows import without_nulls
 from tallyhouse.plans.arena.star import with_map_name, with_medal_name
 from tallyhouse.plans.arena.tables import PLAYER_IN_MATCH, MatchTables
@@ -59,7 +59,8 @@ def top_players_by_playlist(
     details: DataFrame, matches: DataFrame, top: int = 10, min_games: int = 3
 ) -> DataFrame:
     """Each playlist's best players by average kills; more games, then the gamertag, break ties."""
-    played = without_nulls(details, "player_gamertag").select(*PLAYER_IN_MATCH, "player_total_kills")
+    played = without_nulls(details, "player_gamertag")
+    played = played.select(*PLAYER_IN_MATCH, "player_total_kills")
     kills, games = sum_or_zero("player_total_kills"), F.count("*")
     players = (
         salted_join(played, matches.select("match_id", "playlist_id"), ["match_id"])
@@ -102,10 +103,13 @@ def top_medals_by_map(tables: MatchTables, top: int = 3) -> DataFrame:
 def publish_ranking(
     warehouse: Warehouse, name: str, report: DataFrame, single_file: bool = False
 ) -> DataFrame:
-    """Overwrite a report, ranked by its last column with its first as tie-break, and return it."""
-    group, *_, measure = report.columns
-    stored = warehouse.write_report(name, ranked(report, measure, group), single_file)
-    return ranked(stored, measure, group)
+    """Overwrite a report, ranked by its last column with its first as tie-break, and return it.
+
+    With `single_file`, one task sorts and writes the finished aggregate.
+    """
+    order = best_first(report.columns[-1], report.columns[0])
+    rows = report.repartition(1).sortWithinPartitions(order) if single_file else report.sort(order)
+    return warehouse.write_report(name, rows).orderBy(order)
 
 
 def player_kill_average(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS, CoBucketed, Join
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.arena.tables import PLAYER_IN_MATCH, MatchTables
-from tallyhouse.session import scoped_settings
+from tallyhouse.session import scoped_settings, side_by_side
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.warehouse import Warehouse
@@ -87,11 +87,13 @@ def compare_sort_layouts(
     if unknown := [key for key in keys if key not in rows.columns]:
         raise ValueError(f"cannot sort by {unknown}: the columns are {rows.columns}")
     files = min(math.ceil(rows.count() / ROWS_PER_SORTED_FILE), MAX_SORTED_FILES)
-    measured = []
-    for key in keys:
+
+    def try_layout(key: str) -> DataFrame:
         folder = warehouse.path(f"sorted_by_{key}")
         _write_sorted(rows, key, folder, partitions, files)
-        measured.append(_measure_copy(rows, key, folder))
+        return _measure_copy(rows, key, folder)
+
+    measured = side_by_side(warehouse.spark, try_layout, keys)
     least = F.array_min(F.col("copies.data_bytes")).alias("least_bytes")
     return (
         union_all(measured)

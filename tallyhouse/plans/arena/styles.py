@@ -12,7 +12,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "player_styles"
 FEATURES = {
-    f"avg_{figure}": f"player_total_{figure}" for figure in ["kills", "deaths", "assists", "headshots"]
+    "avg_kills": "player_total_kills",
+    "avg_deaths": "player_total_deaths",
+    "avg_assists": "player_total_assists",
+    "avg_headshots": "player_total_headshots",
 }
 
 
@@ -34,7 +37,8 @@ def learn_styles(players: DataFrame, warehouse: Warehouse, styles: int = 4) -> N
 
 def assign_styles(players: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the stored style nearest to each player, known or new, as `style_id`."""
-    return players.withColumn("style_id", ModelStore(warehouse, MODEL_NAME).load(Clusters).nearest())
+    clusters = ModelStore(warehouse, MODEL_NAME).load(Clusters)
+    return players.withColumn("style_id", clusters.nearest())
 
 
 def player_style_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

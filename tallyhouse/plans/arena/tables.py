@@ -1,7 +1,7 @@
 """The match database: three facts bucketed on the match, and two small lookups."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import union_all
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.raw import read_optional_source, read_source
@@ -58,12 +59,16 @@ class MatchTables:
 
         A join of the facts runs as one task per bucket, so choose about one per gigabyte.
         """
+
+        def overwrite(role: str) -> None:
+            if role in FACT_TABLES:
+                bucketing = Bucketing("match_id", buckets)
+                database.overwrite(FACT_TABLES[role], getattr(self, role), bucketing)
+            elif getattr(self, role) is not None:
+                database.overwrite(LOOKUP_TABLES[role], getattr(self, role))
+
         database.create()
-        for role, table in FACT_TABLES.items():
-            database.overwrite(table, getattr(self, role), Bucketing("match_id", buckets))
-        for role, table in LOOKUP_TABLES.items():
-            if getattr(self, role) is not None:
-                database.overwrite(table, getattr(self, role))
+        side_by_side(database.spark, overwrite, FACT_TABLES | LOOKUP_TABLES)
         return database
 
 
@@ -84,16 +89,43 @@ def ingest_csv(
     inferred. Without `line_breaks_in_facts`, a large fact file is read by many tasks.
     """
     paths = dict(details=details, matches=matches, awards=awards, medals=medals, maps=maps)
-    sources = {}
-    for role, path in paths.items():
-        if path is not None:
-            line_breaks = line_breaks_in_facts or role in LOOKUP_TABLES
-            sources[role] = read_csv(database.spark, path, (schemas or {}).get(role), line_breaks)
-            log.info("%s: %s", path, sources[role].schema.simpleString())
+    roles = [role for role, path in paths.items() if path is not None]
+
+    def read(role: str) -> DataFrame:
+        line_breaks = line_breaks_in_facts or role in LOOKUP_TABLES
+        rows = read_csv(database.spark, paths[role], (schemas or {}).get(role), line_breaks)
+        log.info("%s: %s", paths[role], rows.schema.simpleString())
+        return rows
+
+    sources = dict(zip(roles, side_by_side(database.spark, read, roles), strict=True))
     MatchTables(**sources).store(database, buckets)
     return {role: rows.schema for role, rows in sources.items()}
 
 
+def bucket_balance(tables: MatchTables, candidates: Sequence[int]) -> DataFrame:
+    """For each number of buckets, the fact rows in the fullest one, and their ratio to the mean.
+
+    The fullest bucket is the slowest task of the bucketed join.
+    """
+    keys = union_all(getattr(tables, role).select("match_id") for role in FACT_TABLES)
+    placements = [
+        F.struct(F.lit(layout.buckets).alias("buckets"), layout.bucket().alias("bucket"))
+        for layout in (Bucketing("match_id", count) for count in candidates)
+    ]
+    total, fullest = F.sum("count"), F.max("count")
+    return (
+        keys.select(F.inline(F.array(*placements)))
+        .groupBy("buckets", "bucket")
+        .count()
+        .groupBy("buckets")
+        .agg(
+            total.alias("total_rows"),
+            fullest.alias("fullest_bucket_rows"),
+            (fullest * F.col("buckets") / total).alias("imbalance"),
+        )
+    )
+
+
 def profile_database(database: Database) -> DataFrame:
     """Buckets, rows, nulls and exact distinct values of each column of the stored tables."""
 
@@ -114,3 +146,8 @@ def profile_database(database: Database) -> DataFrame:
 
     stored = {name: database.read_optional(name) for name in (FACT_TABLES | LOOKUP_TABLES).values()}
     return union_all(profile(name, rows) for name, rows in stored.items() if rows is not None)
+
+
+def match_bucket_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how evenly the match facts would fill 16 or more buckets, to choose their number."""
+    return bucket_balance(MatchTables.from_source(spark, sf_dir), [DEFAULT_BUCKETS, 256, 4096])

@@ -16,7 +16,8 @@ from tallyhouse.learning.store import ModelStore
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import without_nulls
 from tallyhouse.plans.sessions.messages import decode_events
-from tallyhouse.plans.sessions.visits import BY_ADDRESS_AND_HOST
+from tallyhouse.plans.sessions.reports import host_summary, host_totals
+from tallyhouse.plans.sessions.visits import BY_ADDRESS_AND_HOST, sessions_batch_backfill
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def learn_normal_behaviour(profiles: DataFrame, warehouse: Warehouse) -> None:
     ModelStore(warehouse, MODEL_NAME).save(NormalBehaviour(medians, spreads))
 
 
-def judge_addresses(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
+def score_addresses(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `anomaly_score`, the `strongest_signal` behind it and `is_bot`, by the stored model."""
     strongest = ModelStore(warehouse, MODEL_NAME).load(NormalBehaviour).strongest_signal()
     return profiles.withColumns(
@@ -91,7 +92,7 @@ def judge_addresses(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def without_bots(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The sessions of addresses that `judge_addresses` has not flagged."""
+    """The sessions of addresses that `score_addresses` has not flagged."""
     return lookup_join(sessions, verdicts.where("is_bot").select("ip"), ["ip"], "anti")
 
 
@@ -100,4 +101,11 @@ def session_bot_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     profiles = address_profiles(read_source(spark, sf_dir, "web_stream"))
     warehouse = Warehouse.fresh(spark)
     learn_normal_behaviour(profiles, warehouse)
-    return judge_addresses(profiles, warehouse)
+    return score_addresses(profiles, warehouse)
+
+
+def session_hosts_without_bots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the stored sessions of all hosts, leaving out the addresses flagged as bots."""
+    sessions = sessions_batch_backfill(spark, sf_dir)
+    verdicts = session_bot_detection(spark, sf_dir)
+    return host_summary(host_totals(without_bots(sessions, verdicts)))

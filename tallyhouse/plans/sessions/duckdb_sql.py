@@ -24,10 +24,12 @@ _MEAN_SIZE = """
 """
 
 
-def with_session_start(events: str, key: str = "ip, host", order: str = "ts, msg_id") -> str:
+def with_session_start(
+    events: str, key: str = "ip, host", order: str = "ts, msg_id", gap_minutes: int = 5
+) -> str:
     """The rows of the query `events` with the `previous` time and their `session_start`."""
     return f"""
-        SELECT *, max(CASE WHEN previous IS NULL OR ts > previous + INTERVAL 5 MINUTE THEN ts END)
+        SELECT *, max(if(ts <= previous + INTERVAL {gap_minutes} MINUTE, NULL, ts))
             OVER (PARTITION BY {key} ORDER BY ts) AS session_start
         FROM (
             SELECT *, lag(ts) OVER (PARTITION BY {key} ORDER BY {order}) AS previous FROM ({events})
@@ -122,3 +124,15 @@ COUNTRY_REPORT = f"""
 SORTED_SESSION_SIZES = f"""
     SELECT host, list(num_events ORDER BY num_events) AS sizes FROM ({SESSIONS}) GROUP BY host
 """
+
+FIGURES_BY_GAP = " UNION ALL ".join(
+    f"""
+    SELECT {minutes} AS gap_minutes, count(*) AS total_sessions,
+           count(*) FILTER (num_events <= 1) AS bounced_sessions, {_MEAN_SIZE}
+    FROM (
+        SELECT count(url) AS num_events FROM ({with_session_start(EVENTS, gap_minutes=minutes)})
+        GROUP BY ip, host, session_start
+    )
+    """
+    for minutes in [1, 5, 15, 30]
+)

@@ -74,5 +74,5 @@ def lateness_by_partition(messages: DataFrame) -> DataFrame:
 
 
 def message_lateness_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure how far messages arrive out of order, to judge the stream's allowance."""
+    """Measure how far messages arrive out of order, to assess the stream's allowance."""
     return lateness_by_partition(read_source(spark, sf_dir, "web_stream"))

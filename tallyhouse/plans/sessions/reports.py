@@ -1,6 +1,7 @@
 """Reports on sessions. A session's size is its `num_events`, and size 0 counts."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import two_decimal_mean
 from tallyhouse.functions.text import parse_json_object, url_site
 from tallyhouse.functions.times import duration_literal, millis_between
-from tallyhouse.operators.ranking import ranked
-from tallyhouse.operators.rows import without_nulls
+from tallyhouse.operators.ranking import best_first
+from tallyhouse.operators.rows import union_all, without_nulls
 from tallyhouse.plans.sessions.messages import SESSION_GAP, decode_events
 from tallyhouse.plans.sessions.visits import address_sessions, sessions_batch_backfill
 from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.scratch import materialize
 
 SUBDOMAINS = "%.quillfen.example"
 COMPARED_HOSTS = ("tavo.quillfen.example", "tavo.example", "miru.quillfen.example")
 
-# A quantile's position is off by at most this fraction's inverse of the group's size.
+# A quantile's position is off by at most one in this many of the group's rows.
 QUANTILE_ACCURACY = 10_000
 
 
@@ -66,7 +68,7 @@ def host_summary(totals: DataFrame) -> DataFrame:
 def compare_hosts(sessions: DataFrame, hosts: Sequence[str]) -> DataFrame:
     """Number and sizes of the sessions on each of `hosts`, the greatest mean first."""
     chosen = sessions.where(F.col("host").isin(list(hosts)))
-    return ranked(host_summary(host_totals(chosen)), "avg_events_per_session", "host")
+    return host_summary(host_totals(chosen)).orderBy(best_first("avg_events_per_session", "host"))
 
 
 def daily_host_stats(sessions: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def daily_host_stats(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("host", F.col("session_start").cast("date").alias("session_date")).agg(
         _total_sessions(),
         _visitors(),
-        F.count_if(F.col("num_events") <= 1).alias("bounced_sessions"),
+        _bounces(),
         (F.sum(duration) / F.count("*") / 1000).alias("avg_duration_seconds"),
     )
 
@@ -120,6 +122,35 @@ def size_quantiles(sessions: DataFrame) -> DataFrame:
     )
 
 
+def compare_gaps(events: DataFrame, gap_minutes: Sequence[int]) -> DataFrame:
+    """The number of sessions and bounces, and the mean size, that each choice of gap would give."""
+    events = materialize(events.select("ip", "host", "url", "event_timestamp"))
+    return union_all(
+        address_sessions(events, gap=timedelta(minutes=minutes)).agg(
+            F.lit(minutes).alias("gap_minutes"), _total_sessions(), _bounces(), _mean_size()
+        )
+        for minutes in gap_minutes
+    )
+
+
+def shortfall_by_host(streamed: DataFrame, complete: DataFrame) -> DataFrame:
+    """The hosts whose streamed sessions differ in number or page views from complete ones."""
+    both = union_all(
+        sessions.select("host", "num_events", F.lit(is_streamed).alias("streamed"))
+        for sessions, is_streamed in [(streamed, True), (complete, False)]
+    )
+    signed_events = F.when(F.col("streamed"), -1).otherwise(1) * F.col("num_events")
+    return (
+        both.groupBy("host")
+        .agg(
+            F.count_if("streamed").alias("streamed_sessions"),
+            F.count_if(~F.col("streamed")).alias("complete_sessions"),
+            F.sum(signed_events).alias("missing_events"),
+        )
+        .where("streamed_sessions != complete_sessions OR missing_events != 0")
+    )
+
+
 def session_average_for_domain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report the mean session size on one domain's subdomains, from the stored sessions."""
     return average_size(sessions_batch_backfill(spark, sf_dir), SUBDOMAINS)
@@ -155,6 +186,11 @@ def session_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return size_quantiles(address_sessions(_events(spark, sf_dir)))
 
 
+def session_gap_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how much the session figures depend on the five-minute gap."""
+    return compare_gaps(_events(spark, sf_dir), gap_minutes=[1, 5, 15, 30])
+
+
 def _events(spark: SparkSession, source_folder: str) -> DataFrame:
     return decode_events(read_source(spark, source_folder, "web_stream"))
 
@@ -171,5 +207,9 @@ def _visitors() -> Column:
     return F.count_distinct("ip").alias("visitors")
 
 
+def _bounces() -> Column:
+    return F.count_if(F.col("num_events") <= 1).alias("bounced_sessions")
+
+
 def _mean_size() -> Column:
     return two_decimal_mean(F.sum("num_events"), F.count("*")).alias("avg_events_per_session")

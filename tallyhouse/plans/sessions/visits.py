@@ -1,6 +1,8 @@
 """Sessions computed in batch, where no event is ever too late."""
 
 import logging
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ SESSIONS = TableSpec(
 )
 
 
-def address_sessions(events: DataFrame, *from_first_event: str) -> DataFrame:
+def address_sessions(
+    events: DataFrame, *from_first_event: str, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """Sessions per address and host; `num_events` counts the events that have a url.
 
     The columns `from_first_event` are taken from the session's first event, by time and `msg_id`.
@@ -33,7 +37,7 @@ def address_sessions(events: DataFrame, *from_first_event: str) -> DataFrame:
     measures = _page_views()
     if from_first_event:
         measures["opener"] = (F.min, F.struct("event_timestamp", "msg_id", *from_first_event))
-    sessions = BY_ADDRESS_AND_HOST.sessions(events, measures)
+    sessions = replace(BY_ADDRESS_AND_HOST, gap=gap).sessions(events, measures)
     return sessions.select("*", *(f"opener.{name}" for name in from_first_event)).drop("opener")
 
 

@@ -47,8 +47,9 @@ class DateListTable:
         bad_times = RowCounter(with_event_time(events), F.isnull("event_timestamp"))
         incoming = (
             without_nulls(bad_times.rows, *self.key, "event_timestamp")
-            .groupBy(*(F.col(name).cast("string").alias(name) for name in self.key))
+            .groupBy(*self.key)
             .agg(collect_days("event_date").alias(self.days))
+            .withColumns({name: F.col(name).cast("string") for name in self.key})
             .withColumn("updated_at", time_literal(run_at))
         )
         stored = table.read()

@@ -3,8 +3,8 @@
 _TIMED_ROWS = r"""
     SELECT *, ts::DATE AS day FROM (
         SELECT *, CASE
-            WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?')
-                AND event_time NOT LIKE '0000%'
+            WHEN event_time NOT LIKE '0000%' AND regexp_full_match(
+                event_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?')
             THEN try_cast(left(event_time, 26) AS TIMESTAMP) END AS ts
         FROM web_events
     )
@@ -181,7 +181,8 @@ QUIET_SPELLS = f"""
 """
 
 ACTIVITY_BITMASKS = f"""
-    SELECT user_id, device_id, sum(if(age < 32, 1::BIGINT << least(age, 32), 0))::BIGINT AS activity_bits,
+    SELECT user_id, device_id,
+           sum(if(age < 32, 1::BIGINT << least(age, 32), 0))::BIGINT AS activity_bits,
            (count(*) FILTER (age < 32))::INT AS active_days, min(age) < 1 AS is_daily_active,
            min(age) < 7 AS is_weekly_active, min(age) < 30 AS is_monthly_active
     FROM (SELECT DISTINCT user_id, device_id, DATE '2023-03-11' - day AS age FROM ({HITS}))

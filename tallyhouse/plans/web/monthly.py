@@ -36,7 +36,9 @@ APPENDED_ARRAYS = TableSpec(
 ALIGNED_ARRAYS = replace(APPENDED_ARRAYS, name="aligned/host_activity_reduced")
 
 
-def daily_metrics(events: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def daily_metrics(
+    events: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Hits and exact distinct visitors per host and day, optionally for `start <= day < end`.
 
     Anonymous hits count as hits but not as visitors.

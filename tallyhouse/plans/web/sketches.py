@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_start
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.ranking import best_first
 from tallyhouse.operators.rows import without_nulls
-from tallyhouse.operators.skew import frequent_values
+from tallyhouse.operators.skew import FREQUENCY_ERROR, frequent_values
 from tallyhouse.plans.web.hits import usable_hits
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, TableSpec
@@ -61,7 +61,7 @@ def audience_overlap(events: DataFrame, top: int) -> DataFrame:
     Only the hosts' sketches are paired, never their users.
     """
     visits = without_nulls(events, "host", "user_id")
-    busiest = ranked(visits.groupBy("host").count(), "count", "host").take(top)
+    busiest = visits.groupBy("host").count().orderBy(best_first("count", "host")).take(top)
     hosts = [row.host for row in busiest]
     audiences = (
         visits.where(F.col("host").isin(hosts))
@@ -85,11 +85,12 @@ def audience_overlap(events: DataFrame, top: int) -> DataFrame:
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of each column that at least about `share` of all rows hold.
 
-    One pass feeds a frequent-items sketch per column, and only the sketches are shuffled. Counts
-    may be overstated by 0.03% of the rows but never understated, so no such value is missed.
+    One pass feeds a frequent-items sketch per column, and only the sketches are shuffled. The bar
+    is lowered by the sketch's error, so that no such value is missed.
     """
     if not 0.001 <= share <= 1:
         raise ValueError("the sketch resolves shares from 0.001 to 1")
+    enough = F.col("total") * (share - FREQUENCY_ERROR)
     commonest = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -103,7 +104,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         rows.agg(F.count("*").alias("total"), F.array(*commonest).alias("columns"))
         .select("total", F.inline("columns"))
         .select("total", "column_name", F.inline("commonest"))
-        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") / F.col("total") >= share))
+        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= enough))
         .drop("total")
     )
 

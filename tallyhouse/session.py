@@ -1,10 +1,16 @@
-"""Spark session set-up."""
+"""Setting up a Spark session and running actions in it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -45,3 +51,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions at once, so that executors are not idle between them.
+
+    Results keep the order of `items`. A failure is raised when all actions have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [finished.result() for finished in running]

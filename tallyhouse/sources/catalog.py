@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,10 @@ class Bucketing:
     column: str
     buckets: int
 
+    def bucket(self) -> Column:
+        """The number of the bucket that Spark puts a row in."""
+        return F.pmod(F.hash(self.column), F.lit(self.buckets))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -64,9 +68,9 @@ class Database:
         writer = rows.write
         if bucketing:
             # One file per bucket while buckets are small; large ones are written by many tasks.
-            bucket = F.pmod(F.hash(bucketing.column), F.lit(bucketing.buckets))
-            arranged = rows.withColumn("_bucket", bucket).hint("rebalance", F.col("_bucket"))
-            writer = arranged.drop("_bucket").write.bucketBy(bucketing.buckets, bucketing.column)
+            placed = rows.withColumn("_bucket", bucketing.bucket())
+            arranged = placed.hint("rebalance", F.col("_bucket")).drop("_bucket")
+            writer = arranged.write.bucketBy(bucketing.buckets, bucketing.column)
             writer = writer.sortBy(bucketing.column)
         staging = table if self.read_optional(table) is None else f"{table}_{load}"
         writer.format("parquet").option("path", folder).saveAsTable(self._qualified(staging))

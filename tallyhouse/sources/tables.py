@@ -25,7 +25,7 @@ class TableSpec:
     """A table's declaration.
 
     `columns` is a DDL column list and `defaults` holds SQL expressions for columns that a load
-    leaves out. `partition_by` names a date or integer column with calendar-many values.
+    leaves out. `partition_by` names a column of years or dates that is never null.
     """
 
     name: str
@@ -130,7 +130,9 @@ class Table:
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(incoming)
             stored = self.read(self._partitions_of(incoming))
-            return self.append(join_null_safe(incoming, stored, incoming.columns, "anti"), batch)
+            # Turned this way, a small delivery filters the stored rows without shuffling them.
+            known = join_null_safe(stored, incoming, incoming.columns, "semi")
+            return self.append(join_null_safe(incoming, known, incoming.columns, "anti"), batch)
 
     def add_column(self, name: str, data_type: str, value: Column) -> None:
         """Add a column, unless it exists, and fill it with `value` in every stored row."""
@@ -175,11 +177,9 @@ class Table:
         if unknown := [name for name in given if name not in schema.names]:
             raise ValueError(f"{self.spec.name} has no columns {unknown}")
         values = {**self.spec.defaults, **{name: f"`{name}`" for name in given}}
+        types = {column.name: column.dataType.simpleString() for column in schema}
         return rows.selectExpr(
-            *(
-                f"CAST({values.get(name, 'NULL')} AS {schema[name].dataType.simpleString()}) `{name}`"
-                for name in schema.names
-            )
+            *(f"CAST({values.get(name, 'NULL')} AS {types[name]}) AS `{name}`" for name in types)
         )
 
     def _stage(self, rows: DataFrame, number: int) -> list[str]:

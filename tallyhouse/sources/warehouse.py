@@ -32,12 +32,11 @@ class Warehouse:
         """The checkpoint folder of the stream that feeds a table."""
         return self.path("checkpoints", spec.name)
 
-    def write_report(self, name: str, rows: DataFrame, single_file: bool = False) -> DataFrame:
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the plain Parquet folder `name` and return the rows read back from it.
 
-        Sorted rows stay sorted across the numbered files. `single_file` makes one task write
-        them all, so it is for aggregates that a person or a small tool will open.
+        Sorted rows stay sorted across the numbered files.
         """
         path = self.path(name)
-        (rows.coalesce(1) if single_file else rows).write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

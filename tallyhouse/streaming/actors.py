@@ -43,5 +43,6 @@ def stream_actors_scd(spark: SparkSession, sf_dir: str) -> DataFrame:
         2023: credits.where("year > 2022 OR year IS NULL"),
     }
     for year, folder in zip(deliveries, deliver(deliveries.values(), warehouse), strict=True):
-        history = take_yearly_delivery(read_deliveries(spark, folder, "actor_films"), warehouse, year)
+        arrived = read_deliveries(spark, folder, "actor_films")
+        history = take_yearly_delivery(arrived, warehouse, year)
     return history.read()

@@ -16,7 +16,11 @@ MAP_MEDAL_COUNTS = TableSpec(
 
 
 def maintain_medal_counts(
-    awards: DataFrame, matches: DataFrame, medals: DataFrame, warehouse: Warehouse, live: bool = False
+    awards: DataFrame,
+    matches: DataFrame,
+    medals: DataFrame,
+    warehouse: Warehouse,
+    live: bool = False,
 ) -> Table:
     """Add each micro-batch of awards to the stored counts per map and medal name.
 

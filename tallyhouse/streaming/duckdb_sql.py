@@ -4,12 +4,20 @@ A stream that must end up equal to a batch job is compared with that job's SQL i
 """
 
 from tallyhouse.plans.actors.duckdb_sql import history_of_snapshots
-from tallyhouse.plans.sessions.duckdb_sql import EVENTS, MESSAGES, sessions_of, with_session_start
+from tallyhouse.plans.sessions.duckdb_sql import (
+    EVENTS,
+    MESSAGES,
+    SESSIONS,
+    sessions_of,
+    with_session_start,
+)
 
 HISTORY_AFTER_2023 = history_of_snapshots("actor_name IS NOT NULL AND snapshot_year >= 2021")
 
 _RESTART = f"""
-    events AS (SELECT msg_id, ip, host, url, ts, received_at < '2023-03-01' AS early FROM ({EVENTS})),
+    events AS (
+        SELECT msg_id, ip, host, url, ts, received_at < '2023-03-01' AS early FROM ({EVENTS})
+    ),
     mark AS (SELECT max(ts) - INTERVAL 15 SECOND - INTERVAL 5 MINUTE FROM events WHERE early),
     too_late AS (SELECT msg_id FROM events WHERE NOT early AND ts <= (FROM mark))
 """
@@ -29,6 +37,21 @@ SESSIONS_ACROSS_RESTART = f"""
     UNION ALL {sessions_of("SELECT * FROM carried_on")}
 """
 
+SHORTFALL_BY_HOST = f"""
+    WITH streamed AS (
+        SELECT host, count(*) AS sessions, sum(num_events) AS events
+        FROM ({SESSIONS_ACROSS_RESTART}) GROUP BY host
+    ),
+    complete AS (
+        SELECT host, count(*) AS sessions, sum(num_events) AS events FROM ({SESSIONS}) GROUP BY host
+    )
+    SELECT complete.host, coalesce(streamed.sessions, 0) AS streamed_sessions,
+           complete.sessions AS complete_sessions,
+           (complete.events - coalesce(streamed.events, 0))::BIGINT AS missing_events
+    FROM complete LEFT JOIN streamed ON streamed.host IS NOT DISTINCT FROM complete.host
+    WHERE streamed_sessions <> complete_sessions OR missing_events <> 0
+"""
+
 MESSAGE_STATUSES = f"""
     SELECT msg_id,
            CASE WHEN NOT is_object THEN 'bad_json' WHEN ts IS NULL THEN 'bad_time' ELSE 'ok' END

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, lookup_join
 from tallyhouse.operators.rows import without_nulls
 from tallyhouse.plans.games.lines import LINE_KEY
 from tallyhouse.sources.raw import SCHEMAS, read_source
@@ -29,7 +29,8 @@ def maintain_game_lines(details: DataFrame, warehouse: Warehouse, live: bool = F
         quarantine.append(delivery.where("game_id IS NULL"), batch)
         stored = table.read()
         lines = first_per_key(without_nulls(delivery, "game_id"), LINE_KEY, "load_seq")
-        rivals = stored.select(*LINE_KEY, F.col("load_seq").alias("displaces"))
+        same_games = lookup_join(stored, delivery.select("game_id").distinct(), ["game_id"], "semi")
+        rivals = same_games.select(*LINE_KEY, F.col("load_seq").alias("displaces"))
         winners = join_null_safe(lines, rivals, LINE_KEY, "left")
         with Scratch(warehouse.spark) as scratch:
             winners = scratch.keep(winners.where("displaces IS NULL OR load_seq < displaces"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import from_instant, time_literal, to_instant
+from tallyhouse.functions.times import duration_text, from_instant, time_literal, to_instant
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.sessions.messages import ALLOWED_DISORDER, decode_events, decode_messages
 from tallyhouse.sources.raw import read_source
@@ -86,7 +86,7 @@ def count_window_hits(
     counts = (
         decode_events(messages)
         .select("host", "url", to_instant(F.col("event_timestamp")).alias("instant"))
-        .withWatermark("instant", f"{ALLOWED_DISORDER.total_seconds()} seconds")
+        .withWatermark("instant", duration_text(ALLOWED_DISORDER))
         .groupBy("host", F.window("instant", length))
         .agg(F.count("*").alias("hits"), F.count("url").alias("num_events"))
         .select(
@@ -100,7 +100,8 @@ def count_window_hits(
     )
 
     def restate(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_null_safe(stored, changed, ["host", "window_start"], "anti").unionByName(changed)
+        unchanged = join_null_safe(stored, changed, ["host", "window_start"], "anti")
+        return unchanged.unionByName(changed)
 
     def store(changed: DataFrame, batch: Batch) -> bool:
         return table.merge(changed, restate, batch)

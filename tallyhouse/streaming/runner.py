@@ -13,6 +13,14 @@ from tallyhouse.sources.warehouse import Warehouse
 
 LIVE_INTERVAL = "10 seconds"
 
+# A backlog can open more windows than fit the executors' heap, so state is kept on their disks.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Stores a micro-batch. It returns False if it left the rows unread because it holds them already.
 Sink = Callable[[DataFrame, Batch], bool | None]
 
@@ -39,7 +47,7 @@ def run_stream(
 
     trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store).outputMode(output_mode).trigger(**trigger)
-    with scoped_settings(rows.sparkSession, settings or {}):
+    with scoped_settings(rows.sparkSession, {**_STATE_ON_DISK, **(settings or {})}):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

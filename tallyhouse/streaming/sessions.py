@@ -4,16 +4,21 @@ import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import from_instant, time_literal, to_instant
+from tallyhouse.functions.times import (
+    duration_literal,
+    duration_text,
+    from_instant,
+    time_literal,
+    to_instant,
+)
 from tallyhouse.plans.sessions.messages import ALLOWED_DISORDER, SESSION_GAP, decode_messages
-from tallyhouse.plans.sessions.reports import host_summary, host_totals
-from tallyhouse.plans.sessions.visits import SESSIONS
+from tallyhouse.plans.sessions.reports import host_summary, host_totals, shortfall_by_host
+from tallyhouse.plans.sessions.visits import SESSIONS, sessions_batch_backfill
 from tallyhouse.sources import files
 from tallyhouse.sources.connectors import JdbcTable, KafkaTopic
 from tallyhouse.sources.raw import read_source
@@ -66,8 +71,8 @@ def sessionize_stream(
         .observe("dropped", *counts)
         .where(time.isNotNull() & ~late)
         .select("ip", "host", "url", to_instant(time).alias("instant"))
-        .withWatermark("instant", f"{ALLOWED_DISORDER.total_seconds()} seconds")
-        .groupBy("ip", "host", F.session_window("instant", f"{SESSION_GAP.total_seconds()} seconds"))
+        .withWatermark("instant", duration_text(ALLOWED_DISORDER))
+        .groupBy("ip", "host", F.session_window("instant", duration_text(SESSION_GAP)))
         .agg(F.count("url").alias("count"))
     )
     query = run_stream(_as_sessions(sessions), sink, checkpoint, live, settings=_STREAM_SETTINGS)
@@ -130,8 +135,9 @@ def maintain_host_totals(
     }
 
     def fold_in(sessions: DataFrame, batch: Batch) -> bool:
-        totals = table.read().unionByName(host_totals(sessions)).groupBy("host")
-        return table.overwrite(totals.agg(*(folds[name](name).alias(name) for name in folds)), batch)
+        both = table.read().unionByName(host_totals(sessions))
+        totals = both.groupBy("host").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        return table.overwrite(totals, batch)
 
     sessionize_stream(messages, fold_in, warehouse.checkpoint(table.spec), live, finish)
     return table
@@ -147,6 +153,12 @@ def stream_sessions_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _sessions_after(split_at_march(read_source(spark, sf_dir, "web_stream")))
 
 
+def stream_sessions_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show per host what the restarted stream lost to lateness, to tell if a backfill is due."""
+    streamed = stream_sessions_restart(spark, sf_dir)
+    return shortfall_by_host(streamed, complete=sessions_batch_backfill(spark, sf_dir))
+
+
 def stream_session_host_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the session comparison of all hosts current while the archive streams through."""
     warehouse = Warehouse.fresh(spark)
@@ -180,12 +192,13 @@ def _late_on_resuming(spark: SparkSession, checkpoint: str) -> Column:
     Spark tests lateness only after merging neighbouring events, so in the backlog that piles up
     during a stop it would count them as one, or let late ones ride in on a timely neighbour.
     """
-    still_open = open_sessions(spark, checkpoint)
-    newest_end: datetime | None = still_open and still_open.agg(F.max("session_end")).first()[0]
-    if newest_end is None:
-        return F.lit(False)
-    watermark = newest_end - SESSION_GAP - ALLOWED_DISORDER
-    return F.col("event_timestamp") <= time_literal(watermark - SESSION_GAP)
+    if (still_open := open_sessions(spark, checkpoint)) is not None:
+        # The newest event always belongs to an open session.
+        newest_event = F.max("session_end") - duration_literal(SESSION_GAP)
+        (watermark,) = still_open.agg(newest_event - duration_literal(ALLOWED_DISORDER)).first()
+        if watermark is not None:
+            return F.col("event_timestamp") <= time_literal(watermark - SESSION_GAP)
+    return F.lit(False)
 
 
 def _dropped_by(query: StreamingQuery) -> Dropped:

@@ -77,7 +77,5 @@ def stream_host_activity_reduced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _by_load_month(events: DataFrame) -> list[DataFrame]:
     load_month = month_start("load_date")
     months = sorted(row[0] for row in events.select(load_month).distinct().collect())
-    deliveries = [
-        events.where(F.col("load_date").between(month, F.last_day(F.lit(month)))) for month in months
-    ]
-    return deliveries or [events]
+    in_month = [F.col("load_date").between(month, F.last_day(F.lit(month))) for month in months]
+    return [events.where(condition) for condition in in_month] or [events]

@@ -32,7 +32,7 @@ def small_source():
 
 @pytest.fixture(scope="session")
 def large_source():
-    """Enough rows for sketches to approximate and for models to be judged."""
+    """Enough rows for sketches to approximate and for models to learn."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -175,7 +175,7 @@ def _games(chance: random.Random) -> dict[str, list[tuple]]:
     positions = chance.sample(range(-500, 500), len(lines))
     return {
         "games": games,
-        "game_details": [(position, *line) for position, line in zip(positions, lines, strict=True)],
+        "game_details": [(seq, *line) for seq, line in zip(positions, lines, strict=True)],
     }
 
 
@@ -203,7 +203,8 @@ def _web(chance: random.Random) -> dict[str, list[tuple]]:
     hits += [(*row[:5], pick(days)) for row in hits[:40]]
 
     referrers = [None, "", "bookmark", "://", "HTTPS://Seek.Example:80/a", "a://b#c://d", "x://?y"]
-    places = [None, "unknown", "[]", "{}", '{"country":null}', '{"country":"XA"}', '{"country":"xa "}']
+    places = [None, "unknown", "[]", "{}"]
+    places += ['{"country":null}', '{"country":"XA"}', '{"country":"xa "}']
     places += ['{"country":"XB"', '{"city":{"country":"XC"}}']
     values = [
         message(
@@ -231,7 +232,7 @@ def _web(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _arena(chance: random.Random) -> dict[str, list[tuple]]:
     pick = chance.choice
-    ends = [None, datetime(2023, 1, 31, 23, 59, 59, 999_999), datetime(2023, 1, 31, 23, 59, 59, 999_000)]
+    ends = [None, *(datetime(2023, 1, 31, 23, 59, 59, micros) for micros in (999_999, 999_000))]
     ends += [datetime(2023, 2, 1), datetime(2023, 3, 12, 2, 30), datetime(2024, 2, 29)]
     players = [None, "", "ann", "ann", "Ann", "ann ", 'a,"b"', "bob", "🎯", "\uffee", *"cdefgh"]
     descriptions = [*TEXTS, "two\nlines", "two\r\nlines", "two\rlines"]
@@ -243,11 +244,23 @@ def _arena(chance: random.Random) -> dict[str, list[tuple]]:
         return pick([None, 0, 1, 2, 2, 7, 7, 2**31 - 1])
 
     matches = [
-        (f"m{n}", pick([None, "p", "P"]), pick([None, "x", "y", "z", "?"]), pick([None, True, True]), pick(ends))
+        (
+            f"m{n}",
+            pick([None, "p", "P"]),
+            pick([None, "x", "y", "z", "?"]),
+            pick([None, True, True]),
+            pick(ends),
+        )
         for n in range(1, 34)
     ]
     details = [
-        (match_id(), pick(players), pick([None, 0, 0, 1, 1]), *(figure() for _ in range(4)), pick([None, True, False]))
+        (
+            match_id(),
+            pick(players),
+            pick([None, 0, 0, 1, 1]),
+            *(figure() for _ in range(4)),
+            pick([None, True, False]),
+        )
         for _ in range(300)
     ]
     awards = [
@@ -261,6 +274,11 @@ def _arena(chance: random.Random) -> dict[str, list[tuple]]:
         "match_details": _with_repeats(chance, details),
         "medals_matches_players": _with_repeats(chance, awards) + [("m1", "unadorned", None, 1)],
         "medals": [(n, name, pick(TEXTS), pick(descriptions)) for n, name in enumerate(names)],
-        "maps": [(f"{'xyz'[n] if n < 3 else n}", pick(TEXTS), text) for n, text in enumerate(descriptions)],
-        "match_detail_csv": [(n, "a.csv", line) for n, line in enumerate(lines + ODD_CSV_LINES * 2)],
+        "maps": [
+            (mapid, pick(TEXTS), text)
+            for mapid, text in zip("xyzabcdefghi", descriptions, strict=True)
+        ],
+        "match_detail_csv": [
+            (n, "a.csv", line) for n, line in enumerate(lines + ODD_CSV_LINES * 2)
+        ],
     }

@@ -43,7 +43,8 @@ def test_history_closes_opens_and_refuses(spark, warehouse):
 def test_an_incremental_run_continues_a_backfill(spark, warehouse, awkward_source):
     credits = read_source(spark, awkward_source, "actor_films")
     history.backfill_actor_history(credits, warehouse, 2000, 2022)
-    table = history.apply_actor_snapshot(snapshots.snapshot(credits, 2023), warehouse, date(2023, 1, 1))
+    latest = snapshots.snapshot(credits, 2023)
+    table = history.apply_actor_snapshot(latest, warehouse, date(2023, 1, 1))
     assert_matches_sql(table.read().drop("actor_history_id"), awkward_source, FULL_HISTORY)
 
 
@@ -63,7 +64,8 @@ def test_broken_timelines_are_found(spark):
         for actor, versions in timelines.items()
         for start, end in versions
     ]
-    versions = frame(spark, rows, "actor_id string, start_date date, end_date date, is_current boolean")
+    columns = "actor_id string, start_date date, end_date date, is_current boolean"
+    versions = frame(spark, rows, columns)
     found = history.ACTOR_VERSIONS.timeline_violations(versions)
     assert rows_of(found.selectExpr("get_json_object(key, '$.actor_id') AS actor", "problem")) == [
         ("gap", "versions leave a gap"),
@@ -85,7 +87,8 @@ def test_rerunning_a_year_replaces_only_that_year(spark, warehouse):
 
 def test_history_snapshots_neither_read_titles_nor_collect_films(spark, awkward_source):
     credits = read_source(spark, awkward_source, "actor_films")
-    for actors in [snapshots.snapshot(credits, 2021), snapshots.yearly_snapshots(credits, 2000, 2021)]:
+    one_year = snapshots.snapshot(credits, 2021)
+    for actors in [one_year, snapshots.yearly_snapshots(credits, 2000, 2021)]:
         plan = physical_plan(actors.drop("films"))
         assert "collect_list" not in plan and "votes" not in plan
         assert "LessThanOrEqual(year,2021)" in plan

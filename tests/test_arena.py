@@ -1,5 +1,7 @@
 """The match database: CSV ingest, bucketed joins, reports, corrections and layouts."""
 
+import re
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS
 from tallyhouse.plans.arena import corrections, rankings, star
 from tallyhouse.plans.arena.match_reports import write_match_reports
-from tallyhouse.plans.arena.tables import FACT_TABLES, LOOKUP_TABLES, MatchTables, ingest_csv
+from tallyhouse.plans.arena.tables import (
+    FACT_TABLES,
+    LOOKUP_TABLES,
+    MatchTables,
+    bucket_balance,
+    ingest_csv,
+)
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -47,7 +55,8 @@ def test_csv_columns_are_matched_by_the_header(spark, tmp_path):
     path = tmp_path / "medals.csv"
     path.write_bytes(b"name,medal_id\r\n007,1\r\n")
     assert rows_of(read_csv(spark, str(path), "medal_id bigint, name string")) == [("007", 1)]
-    assert read_csv(spark, str(path), line_breaks=False).dtypes == [("name", "int"), ("medal_id", "int")]
+    inferred = read_csv(spark, str(path), line_breaks=False)
+    assert inferred.dtypes == [("name", "int"), ("medal_id", "int")]
     with pytest.raises(ValueError, match="has the columns"):
         read_csv(spark, str(path), "medal_id bigint, title string")
 
@@ -61,18 +70,33 @@ def test_bucketed_facts_join_without_a_shuffle_and_without_maps(spark, database_
     assert rows_of(fact.select("map_name").distinct()) == [(None,)]
 
 
+def test_bucket_balance_predicts_the_stored_buckets(tables, database_without_maps):
+    rows_in_bucket = Counter()
+    for table in FACT_TABLES.values():
+        for file in database_without_maps.read(table).inputFiles():
+            bucket = re.search(r"_(\d+)\.c\d+\.", file).group(1)
+            rows_in_bucket[bucket] += pq.read_metadata(file).num_rows
+    total, fullest = rows_in_bucket.total(), max(rows_in_bucket.values())
+    assert rows_of(bucket_balance(tables, [1, 4])) == [
+        (1, total, total, 1.0),
+        (4, total, fullest, 4 * fullest / total),
+    ]
+
+
 def test_reports_are_single_ranked_files_and_may_be_empty(database_without_maps, warehouse):
     reports = write_match_reports(database_without_maps, warehouse, medal_name="no such medal")
     (file,) = Path(warehouse.path("map_counts")).glob("*.parquet")
     counts = pq.read_table(file)["times_played"].to_pylist()
     assert len(counts) > 1 and counts == sorted(counts, reverse=True)
     medals = reports["map_killing_spree_counts"]
-    assert medals.isEmpty() and medals.dtypes == [("mapid", "string"), ("num_spree_medals", "bigint")]
+    assert medals.isEmpty()
+    assert medals.dtypes == [("mapid", "string"), ("num_spree_medals", "bigint")]
 
 
 def test_reports_without_their_source_columns_are_skipped(spark, tables, warehouse):
     database = replace(tables, matches=tables.matches.drop("mapid")).store(Database.fresh(spark), 1)
-    assert list(write_match_reports(database, warehouse)) == ["avg_kills_per_player", "playlist_counts"]
+    reports = write_match_reports(database, warehouse)
+    assert list(reports) == ["avg_kills_per_player", "playlist_counts"]
 
 
 def test_an_unknown_medal_gives_an_empty_ranking(tables):
@@ -80,10 +104,12 @@ def test_an_unknown_medal_gives_an_empty_ranking(tables):
 
 
 def test_corrections_keep_the_bucketing_and_can_be_replayed(spark):
-    database, table, bucketing = Database.fresh(spark), FACT_TABLES["details"], Bucketing("match_id", 2)
-    database.overwrite(table, frame(spark, [("m", "a", 0, 1, 1, 1, 1, True)], "match_details"), bucketing)
+    database, table = Database.fresh(spark), FACT_TABLES["details"]
+    details = frame(spark, [("m", "a", 0, 1, 1, 1, 1, True)], "match_details")
+    bucketing = Bucketing("match_id", 2)
+    database.overwrite(table, details, bucketing)
     delivered = ["m,a,5,5,5", "m,a,6,,6", "m,b,7,7,7", "m,a,x,8,8", ""]
-    lines = frame(spark, [(n, "f.csv", line) for n, line in enumerate(delivered)], "match_detail_csv")
+    lines = frame(spark, [(n, "f", line) for n, line in enumerate(delivered)], "match_detail_csv")
     for _ in range(2):
         assert corrections.merge_lines(lines, database) == 2
         assert rows_of(database.read(table).drop("merge_action")) == [
@@ -106,7 +132,9 @@ def test_a_catalog_table_survives_a_stopped_write_and_can_change_layout(spark):
 
 
 @pytest.mark.parametrize("rows_per_file", [1000, 50])
-def test_sorted_copies_keep_equal_keys_in_one_sorted_partition(spark, warehouse, monkeypatch, rows_per_file):
+def test_sorted_copies_keep_equal_keys_in_one_sorted_partition(
+    spark, warehouse, monkeypatch, rows_per_file
+):
     monkeypatch.setattr(star, "ROWS_PER_SORTED_FILE", rows_per_file)
     rows = spark.range(600).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 20)"))
     (report,) = star.compare_sort_layouts(rows, ["key"], warehouse, partitions=3).collect()

@@ -32,6 +32,7 @@ def test_a_ready_made_run_is_written_as_a_report(spark, tallyhouse, warehouse, a
 
 def test_list_options_take_several_values(tallyhouse, capsys):
     tallyhouse("backfill-sessions")
+    tallyhouse("compact --table sessions_by_ip_host")
     tallyhouse("report-sessions --host-pattern %.example --hosts tavo.example quillfen.example")
     printed = capsys.readouterr().out
     assert "|tavo.example " in printed and "|quillfen.example|" in printed

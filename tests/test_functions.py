@@ -25,7 +25,8 @@ def test_log_times_must_be_real_and_exactly_spelled(spark):
 
 
 def test_instants_convert_back_exactly_in_any_time_zone(spark):
-    values = [datetime(2023, 3, 12, 2, 30, 0, 1), datetime(2023, 11, 5, 1, 30), datetime(1969, 1, 1)]
+    skipped_hour, repeated_hour = datetime(2023, 3, 12, 2, 30, 0, 1), datetime(2023, 11, 5, 1, 30)
+    values = [skipped_hour, repeated_hour, datetime(1969, 1, 1)]
     time = F.col("value")
     same = times.from_instant(times.to_instant(time)) == time
     assert all(evaluate(spark, same, values, "value timestamp_ntz"))
@@ -60,7 +61,8 @@ def test_null_date_lists_count_as_empty(spark):
 
 def test_json_must_be_one_complete_object(spark):
     # Made-up texts, corrupted on purpose.
-    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}", '{"a":"\\q"}']
+    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}{"a":"2"}', '[{"a":"1"}]']
+    broken += ["{'a':'1'}", '{"a":"\\q"}']
     parsed = text.parse_json_object(F.col("value"), "a string")
     assert set(evaluate(spark, parsed, [*broken, "null", "", None])) == {None}
     whole = evaluate(spark, parsed, [' {"b":{"a":"inner"},"a":"\\u00e9"} ', "{}"])

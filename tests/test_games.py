@@ -10,7 +10,8 @@ from tests.datasets import frame
 
 def test_days_are_cleaned_one_after_another_and_a_rerun_removes_nothing(spark, warehouse):
     monday, tuesday = date(2023, 1, 2), date(2023, 1, 3)
-    games = frame(spark, [(1, monday), (1, monday), (2, tuesday)], "game_id bigint, game_date_est date")
+    listed = [(1, monday), (1, monday), (2, tuesday)]
+    games = frame(spark, listed, "game_id bigint, game_date_est date")
     rows = [(seq, game, 1, 7, "A", 1, seq, 0, 0) for seq, game in enumerate([1, 1, 2, 2, 3, 3])]
     details = frame(spark, rows, "game_details")
 

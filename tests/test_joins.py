@@ -25,7 +25,8 @@ def test_salted_join_equals_a_plain_join(spark, at_scale, how):
     left = skewed(spark, "key bigint, a int", hot_key=3, seed=1)
     right = frame(spark, [(key, 1) for key in [None, 3, *range(15)]], "key int, b int")
     assert len(find_hot_keys(left, ["key"]).lanes) == 2
-    assert rows_of(joins.salted_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
+    salted = joins.salted_join(left, right, ["key"], how)
+    assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("right_hot_key", [3, 4])

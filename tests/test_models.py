@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.learning.evaluation import classifier_quality
+from tallyhouse.learning.linear import LinearModel
+from tallyhouse.learning.store import ModelStore
 from tallyhouse.plans.actors.ratings import film_rating_prediction
 from tallyhouse.plans.arena import styles
 from tallyhouse.plans.arena.outcomes import match_win_prediction
 from tallyhouse.plans.sessions import bots
+from tallyhouse.plans.sessions.duckdb_sql import SESSIONS
 from tallyhouse.plans.web.churn import user_churn_prediction
 from tallyhouse.plans.web.duckdb_sql import HITS
 from tallyhouse.plans.web.forecast import host_hits_forecast
@@ -114,10 +117,13 @@ def test_every_row_gets_a_value_in_range(spark, request, run, tables):
         (match_win_prediction, ["match_id"], ""),
     ],
 )
-def test_the_future_changes_no_prediction(spark, awkward_source, other_future, run, key, first_unknown_day):
+def test_the_future_changes_no_prediction(
+    spark, awkward_source, other_future, run, key, first_unknown_day
+):
     columns = [*key, MODELS[run][0]]
     predictions = rows_of(run(spark, awkward_source), *columns)
-    assert predictions and predictions == rows_of(run(spark, other_future(first_unknown_day)), *columns)
+    assert predictions
+    assert predictions == rows_of(run(spark, other_future(first_unknown_day)), *columns)
 
 
 def test_churn_is_ranked_well_and_calibrated(spark, large_source):
@@ -156,7 +162,7 @@ def test_styles_are_tight(spark, large_source):
 def test_quality_counts_ties_half(spark):
     rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False)]
     quality = classifier_quality(frame(spark, rows, "p double, outcome boolean"), "p", "outcome")
-    assert quality == {"rows": 4, "area_under_roc": 0.875, "mean_probability": 0.5, "share_true": 0.5}
+    assert quality == dict(rows=4, area_under_roc=0.875, mean_probability=0.5, share_true=0.5)
 
 
 def test_planted_machines_are_flagged_and_people_are_not(spark, warehouse):
@@ -173,7 +179,7 @@ def test_planted_machines_are_flagged_and_people_are_not(spark, warehouse):
     messages = frame(spark, [(n, 0, start, value) for n, value in enumerate(values)], "web_stream")
     profiles = bots.address_profiles(messages)
     bots.learn_normal_behaviour(profiles, warehouse)
-    verdicts = bots.judge_addresses(profiles, warehouse)
+    verdicts = bots.score_addresses(profiles, warehouse)
     assert rows_of(verdicts.where("is_bot"), "ip") == [("crawler",), ("slow-monitor",)]
     sessions = frame(spark, [("crawler",), ("person-1",), (None,)], "ip string")
     assert rows_of(bots.without_bots(sessions, verdicts)) == [(None,), ("person-1",)]
@@ -184,3 +190,24 @@ def test_the_monitor_stands_out_in_sample_traffic(spark, large_source, empty_sou
     assert verdicts.is_bot[verdicts.total_hits.idxmax()]
     assert verdicts.is_bot.mean() < 0.005
     assert bots.session_bot_detection(spark, empty_source).isEmpty()
+
+
+def test_the_report_without_bots_lacks_exactly_their_sessions(spark, small_source):
+    flagged = bots.session_bot_detection(spark, small_source).where("is_bot")
+    ((everyone,),) = sql_rows(small_source, f"SELECT count(*) FROM ({SESSIONS})")
+    counts = [
+        sum(count for (count,) in rows_of(rows, "total_sessions"))
+        for rows in (flagged, bots.session_hosts_without_bots(spark, small_source))
+    ]
+    assert all(counts) and sum(counts) == everyone
+
+
+def test_the_store_returns_the_latest_model_and_report(warehouse):
+    store = ModelStore(warehouse, "example")
+    with pytest.raises(FileNotFoundError):
+        store.load(LinearModel)
+    for weight in (1.0, 2.0):
+        store.save(LinearModel(0.5, {"x": weight}))
+        store.report({"error": weight})
+    assert store.load(LinearModel) == LinearModel(0.5, {"x": 2.0})
+    assert store.latest_report() == {"error": 2.0}

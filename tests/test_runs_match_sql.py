@@ -90,6 +90,7 @@ CASES = [
     Case(reports.session_daily_host_stats, sessions_sql.DAILY_HOST_STATS),
     Case(reports.session_traffic_sources, sessions_sql.TRAFFIC_SOURCES),
     Case(reports.session_country_report, sessions_sql.COUNTRY_REPORT),
+    Case(reports.session_gap_sensitivity, sessions_sql.FIGURES_BY_GAP),
     Case(match_reports.match_reports_job, arena_sql.MATCH_REPORTS, adapts_to_scale=True),
     Case(star.match_star_join, arena_sql.MATCH_FACT, adapts_to_scale=True),
     Case(star.match_join_fanout_report, arena_sql.JOIN_FANOUT),
@@ -108,6 +109,7 @@ CASES = [
     Case(checks.source_orphan_check, quality_sql.DANGLING_VALUES),
     Case(session_streams.stream_sessions_by_ip_host, sessions_sql.SESSIONS),
     Case(session_streams.stream_sessions_restart, streaming_sql.SESSIONS_ACROSS_RESTART),
+    Case(session_streams.stream_sessions_shortfall, streaming_sql.SHORTFALL_BY_HOST),
     Case(session_streams.stream_session_host_stats, sessions_sql.HOST_SUMMARY),
     Case(message_streams.stream_decode_quarantine, streaming_sql.MESSAGE_STATUSES),
     Case(message_streams.stream_message_dedupe, streaming_sql.DISTINCT_EVENTS),

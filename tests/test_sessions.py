@@ -48,7 +48,8 @@ def test_sessions_equal_a_scan_in_time_order(spark, events, gap_seconds):
 
 def test_a_flood_of_copies_is_numbered_in_order(spark, at_scale):
     times = [START] * 5 + [START + timedelta(seconds=200)] * 200 + [START + timedelta(seconds=450)]
-    rows = frame(spark, [("a", time, n) for n, time in enumerate(times)], "k string, t timestamp_ntz, n int")
+    events = [("a", time, n) for n, time in enumerate(times)]
+    rows = frame(spark, events, "k string, t timestamp_ntz, n int")
     numbered = Sessionizer(["k"], "t", timedelta(minutes=5)).number_events(rows, tie_break="n")
     pauses = [None, 0, 0, 0, 0, 200_000, *[0] * 199, 250_000]
     assert rows_of(numbered, "n", "session_start", "event_number", "millis_since_previous") == [

@@ -6,10 +6,10 @@ from threading import Event, Thread
 
 import pytest
 
+from tallyhouse.plans.actors.duckdb_sql import HISTORY_AFTER_2021
 from tallyhouse.plans.sessions import duckdb_sql as sessions_sql
 from tallyhouse.plans.sessions.reports import host_summary
 from tallyhouse.plans.sessions.visits import SESSIONS
-from tallyhouse.plans.actors.duckdb_sql import HISTORY_AFTER_2021
 from tallyhouse.plans.web.duckdb_sql import ALIGNED_HOST_ARRAYS
 from tallyhouse.sources.connectors import JdbcTable, KafkaTopic
 from tallyhouse.sources.raw import read_source
@@ -98,7 +98,8 @@ def test_a_live_stream_runs_until_it_is_stopped(spark, warehouse):
 
 
 def test_window_counts_are_restated_until_the_window_has_passed(spark, warehouse):
-    deliveries = [delivery_of(spark, *(("a", t) for t in times)) for times in [(10, 310), (20, 700), (30,)]]
+    seconds = [(10, 310), (20, 700), (30,)]
+    deliveries = [delivery_of(spark, *(("a", time) for time in times)) for times in seconds]
     for folder in deliver(deliveries, warehouse):
         table = messages.count_window_hits(read_deliveries(spark, folder, "web_stream"), warehouse)
     assert rows_of(table.read(), "window_start", "hits") == [(at(0), 2), (at(300), 1), (at(600), 1)]

@@ -43,12 +43,14 @@ def test_a_replayed_day_is_appended_again_but_restated_in_place(spark, warehouse
         start, end = date(2023, 1, day), date(2023, 1, day + 1)
         appended = monthly.append_days(events, warehouse, start, end, RUN_AT)
         aligned = monthly.restate_days(hits_on(spark, day), events, warehouse, RUN_AT)
-    assert rows_of(appended.read(), "hit_array", "unique_visitors_array") == [([2, 3, 3], [1, 1, 1])]
-    assert rows_of(aligned.read(), "hit_array", "unique_visitors_array") == [([2, 0, 3], [1, 0, 1])]
+    arrays = ["hit_array", "unique_visitors_array"]
+    assert rows_of(appended.read(), *arrays) == [([2, 3, 3], [1, 1, 1])]
+    assert rows_of(aligned.read(), *arrays) == [([2, 0, 3], [1, 0, 1])]
 
 
 def test_only_touched_hosts_are_stamped(spark, warehouse):
-    events, later = hits_on(spark, 1, 2).union(hits_on(spark, 1, host="quiet")), datetime(2023, 5, 1)
+    events = hits_on(spark, 1, 2).union(hits_on(spark, 1, host="quiet"))
+    later = datetime(2023, 5, 1)
     monthly.append_days(events, warehouse, None, date(2023, 1, 2), RUN_AT)
     table = monthly.append_days(events, warehouse, date(2023, 1, 2), None, later)
     assert rows_of(table.read(), "host", "updated_at") == [("h", later), ("quiet", RUN_AT)]
@@ -76,7 +78,8 @@ def test_reloading_hits_adds_nothing_and_leaves_other_days_as_stored(spark, ware
 
 
 def test_catch_up_resumes_after_a_stop_without_loading_a_table_twice(spark, warehouse, monkeypatch):
-    HOSTS.load(hits_on(spark, 1).union(hits_on(spark, 1, host="idle")), warehouse, datetime(2023, 1, 2))
+    earlier = hits_on(spark, 1).union(hits_on(spark, 1, host="idle"))
+    HOSTS.load(earlier, warehouse, datetime(2023, 1, 2))
     delivery = hits_on(spark, 2).union(hits_on(spark, 2, host="new"))
     published, publish = [], Table._publish
 
