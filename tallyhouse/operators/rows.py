@@ -1,12 +1,16 @@
 """Small helpers for shaping and counting rows."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 from functools import reduce
+from threading import Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+_OBSERVATION_TIMEOUT_SECONDS = 60
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, with columns matched by name."""
@@ -30,7 +34,8 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 class RowCounter:
     """Counts the rows that meet a condition while a load reads them, without a second pass.
 
-    Build the load on `rows`, run it in their session, and only then ask for the `total`.
+    Build the load on `rows`, run it in their session, and only then ask for the `total`. It is a
+    metric for logs and alerts: rows that Spark reads again after losing an executor count twice.
     """
 
     def __init__(self, rows: DataFrame, condition: Column):
@@ -40,8 +45,15 @@ class RowCounter:
 
     def total(self) -> int:
         """The count, once an action on `rows` has finished."""
-        try:
-            return self._observation.get["total"]
-        except (Py4JJavaError, KeyError):
-            # Spark drops the observation together with a branch that turned out to be empty.
-            return self._matching.count()
+        observed = {}
+
+        def await_observation() -> None:
+            with suppress(Py4JJavaError):
+                observed.update(self._observation.get)
+
+        # Spark drops an observation along with an empty branch of the plan, and never delivers
+        # it if its listener queue overflows. Only then are the rows read again.
+        waiting = Thread(target=await_observation, daemon=True)
+        waiting.start()
+        waiting.join(_OBSERVATION_TIMEOUT_SECONDS)
+        return observed["total"] if observed else self._matching.count()

@@ -9,7 +9,7 @@ from tallyhouse.functions.text import csv_value, parse_int, split_csv_line
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.merge import apply_corrections
 from tallyhouse.operators.rows import RowCounter, with_column_once
-from tallyhouse.plans.arena.tables import DEFAULT_BUCKETS, FACT_TABLES, PLAYER_IN_MATCH
+from tallyhouse.plans.arena.tables import FACT_TABLES, PLAYER_IN_MATCH, buckets_for
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch
@@ -102,6 +102,6 @@ def match_details_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the match details bucketed, merge the delivered corrections, and return the table."""
     database, table = Database.fresh(spark), FACT_TABLES["details"]
     details = read_source(spark, sf_dir, "match_details")
-    database.overwrite(table, details, Bucketing("match_id", DEFAULT_BUCKETS))
+    database.overwrite(table, details, Bucketing("match_id", buckets_for(details)))
     merge_lines(read_source(spark, sf_dir, "match_detail_csv"), database)
     return database.read(table)

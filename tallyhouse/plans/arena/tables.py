@@ -17,6 +17,8 @@ from tallyhouse.sources.raw import read_optional_source, read_source
 log = logging.getLogger(__name__)
 
 DEFAULT_BUCKETS = 16
+MAX_BUCKETS = 65_536
+ROWS_PER_BUCKET = 5_000_000
 PLAYER_IN_MATCH = ["match_id", "player_gamertag"]
 
 # The stored table behind each field of `MatchTables`.
@@ -54,15 +56,15 @@ class MatchTables:
             maps=database.read_optional(LOOKUP_TABLES["maps"]),
         )
 
-    def store(self, database: Database, buckets: int = DEFAULT_BUCKETS) -> Database:
+    def store(self, database: Database, buckets: int | None = None) -> Database:
         """Overwrite the stored tables, creating the database if it is missing.
 
-        A join of the facts runs as one task per bucket, so choose about one per gigabyte.
+        Unless it is given, the number of buckets follows from the size of the facts.
         """
+        bucketing = Bucketing("match_id", buckets or buckets_for(self.details, self.awards))
 
         def overwrite(role: str) -> None:
             if role in FACT_TABLES:
-                bucketing = Bucketing("match_id", buckets)
                 database.overwrite(FACT_TABLES[role], getattr(self, role), bucketing)
             elif getattr(self, role) is not None:
                 database.overwrite(LOOKUP_TABLES[role], getattr(self, role))
@@ -72,6 +74,15 @@ class MatchTables:
         return database
 
 
+def buckets_for(*facts: DataFrame) -> int:
+    """Enough buckets for joining the facts, which takes one task per bucket; at least 16."""
+    rows = union_all(fact.select() for fact in facts).count()
+    buckets = DEFAULT_BUCKETS
+    while buckets < MAX_BUCKETS and rows > buckets * ROWS_PER_BUCKET:
+        buckets *= 2
+    return buckets
+
+
 def ingest_csv(
     database: Database,
     details: str,

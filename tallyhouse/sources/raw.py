@@ -43,6 +43,16 @@ def read_source(spark: SparkSession, source_folder: str, name: str) -> DataFrame
     return spark.read.schema(SCHEMAS[name]).parquet(files.child(source_folder, f"{name}.parquet"))
 
 
+def stream_source(spark: SparkSession, source_folder: str, name: str) -> DataFrame:
+    """The raw table `name` as a stream of its files, read where they lie."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(source_pattern(source_folder, name))
+
+
+def source_pattern(source_folder: str, name: str) -> str:
+    """A raw table's path as a glob, in which form a stream accepts a single file too."""
+    return files.child(source_folder, f"{name}.{{parquet}}")
+
+
 def read_optional_source(spark: SparkSession, source_folder: str, name: str) -> DataFrame | None:
     """Like `read_source`, but None if the table was not delivered."""
     if not files.exists(spark, files.child(source_folder, f"{name}.parquet")):

@@ -19,6 +19,11 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import Scratch
 
+APPENDS_PER_MERGE = 100
+
+# Load folders are named like partitions, so that Spark reads any set of them as one table.
+_WRITTEN, _APPENDED = "table_load=written", "table_load=appended"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -90,8 +95,17 @@ class Table:
         return self._write(self._current(), rows, batch, lambda stored, staged: [])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        """Add rows; constraints are checked among the added rows only."""
-        return self._write(self._current(), rows, batch, lambda stored, staged: stored)
+        """Add rows; constraints are checked among the added rows only.
+
+        A live stream appends every few seconds, so its small files are merged at intervals.
+        """
+        base = self._current()
+        recent = [folder for folder in base.folders if folder.startswith(_APPENDED)]
+        if len(set(map(_load_name, recent))) < APPENDS_PER_MERGE:
+            return self._write(base, rows, batch, lambda stored, staged: stored, _APPENDED)
+        merged = self._conform(rows, base.columns).union(self._scan(base.columns, recent))
+        older = [folder for folder in base.folders if not folder.startswith(_APPENDED)]
+        return self._write(base, merged.hint("rebalance"), batch, lambda stored, staged: older)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[object] = (), batch: Batch | None = None
@@ -146,12 +160,12 @@ class Table:
             self._publish(replace(version, number=version.number + 1))
 
     def compact(self) -> None:
-        """Rewrite the many small files of frequent appends into few large ones."""
+        """Rewrite the whole table into as few files as its size calls for."""
         self.overwrite(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded, refused or stopped loads, for the storage's owner to expire."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = set(map(_load_name, self._current().folders))
         names = files.list_names(self.spark, self.path)
         return [files.child(self.path, name) for name in names if name not in used]
 
@@ -161,10 +175,12 @@ class Table:
         rows: DataFrame,
         batch: Batch | None,
         surviving: Callable[[Sequence[str], Sequence[str]], Sequence[str]],
+        prefix: str = _WRITTEN,
     ) -> bool:
         if base.holds(batch):
             return False
-        staged = self._stage(self._conform(rows, base.columns), base.number + 1)
+        load = f"{prefix}-{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        staged = self._stage(self._conform(rows, base.columns), load)
         if self.spec.constraints:
             self.spec.constraints.enforce(self._scan(base.columns, staged), self.spec.name)
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
@@ -182,8 +198,7 @@ class Table:
             *(f"CAST({values.get(name, 'NULL')} AS {types[name]}) AS `{name}`" for name in types)
         )
 
-    def _stage(self, rows: DataFrame, number: int) -> list[str]:
-        load = f"table_load=v{number}-{uuid.uuid4().hex[:12]}"
+    def _stage(self, rows: DataFrame, load: str) -> list[str]:
         path, column = files.child(self.path, load), self.spec.partition_by
         if column is None:
             rows.write.parquet(path)
@@ -225,5 +240,9 @@ class Table:
         return files.child(self.path, "_versions", f"{number:010d}.json")
 
 
+def _load_name(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_name(folder: str) -> str:
     return folder.partition("/")[2]

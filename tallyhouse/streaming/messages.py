@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import duration_text, from_instant, time_literal, to_instant
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.sessions.messages import ALLOWED_DISORDER, decode_events, decode_messages
-from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.raw import read_source, stream_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream
+from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream, state_sized_for
 
 _MEMBERS = ["ip", "referrer", "host", "url", "geodata"]
 _MEMBER_COLUMNS = ", ".join(f"{name} string" for name in _MEMBERS)
@@ -118,9 +118,8 @@ def split_at_march(messages: DataFrame) -> list[DataFrame]:
 
 def stream_decode_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode the streamed archive and return every message, from the table or the quarantine."""
-    warehouse = Warehouse.fresh(spark)
-    (folder,) = deliver([read_source(spark, sf_dir, "web_stream")], warehouse)
-    events, quarantine = decode_to_tables(read_deliveries(spark, folder, "web_stream"), warehouse)
+    messages = stream_source(spark, sf_dir, "web_stream")
+    events, quarantine = decode_to_tables(messages, Warehouse.fresh(spark))
     good = events.read().selectExpr("msg_id", "'ok' AS status", "event_timestamp", *_MEMBERS)
     bad = quarantine.read().selectExpr("msg_id", "reason AS status", *_MEMBERS)
     return good.unionByName(bad, allowMissingColumns=True)
@@ -136,10 +135,9 @@ def stream_message_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_host_window_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the streamed archive's hits per host in five-minute windows."""
-    warehouse = Warehouse.fresh(spark)
-    (folder,) = deliver([read_source(spark, sf_dir, "web_stream")], warehouse)
-    table = count_window_hits(read_deliveries(spark, folder, "web_stream"), warehouse)
-    return table.read().drop("window_date")
+    messages = stream_source(spark, sf_dir, "web_stream")
+    with state_sized_for(read_source(spark, sf_dir, "web_stream")):
+        return count_window_hits(messages, Warehouse.fresh(spark)).read().drop("window_date")
 
 
 def _with_event_date(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running a stream into a sink, and feeding one from files."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
 
 LIVE_INTERVAL = "10 seconds"
+ROWS_PER_STATE_PARTITION = 250_000
 
 # A backlog can open more windows than fit the executors' heap, so state is kept on their disks.
 _STATE_ON_DISK = {
@@ -56,6 +58,16 @@ def run_stream(
     return query
 
 
+def state_sized_for(archive: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, streams that replay `archive` get no more state partitions than it needs.
+
+    Every state partition is saved with every micro-batch, and Spark never merges small ones.
+    """
+    spark, setting = archive.sparkSession, "spark.sql.shuffle.partitions"
+    needed = max(archive.count() // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return scoped_settings(spark, {setting: str(min(needed, int(spark.conf.get(setting))))})
+
+
 def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive in `folder`, with a raw table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)

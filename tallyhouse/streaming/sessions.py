@@ -21,11 +21,11 @@ from tallyhouse.plans.sessions.reports import host_summary, host_totals, shortfa
 from tallyhouse.plans.sessions.visits import SESSIONS, sessions_batch_backfill
 from tallyhouse.sources import files
 from tallyhouse.sources.connectors import JdbcTable, KafkaTopic
-from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.raw import read_source, source_pattern, stream_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.messages import split_at_march
-from tallyhouse.streaming.runner import Sink, deliver, read_deliveries, run_stream
+from tallyhouse.streaming.runner import Sink, deliver, read_deliveries, run_stream, state_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -145,12 +145,24 @@ def maintain_host_totals(
 
 def stream_sessions_by_ip_host(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the message archive into the sessions table and return the table."""
-    return _sessions_after([read_source(spark, sf_dir, "web_stream")])
+    warehouse = Warehouse.fresh(spark)
+    table, checkpoint = warehouse.table(SESSIONS), warehouse.checkpoint(SESSIONS)
+    archive = source_pattern(sf_dir, "web_stream")
+    with state_sized_for(read_source(spark, sf_dir, "web_stream")):
+        sessions_to_table(spark, archive, table.path, checkpoint, finish=True)
+    return table.read()
 
 
 def stream_sessions_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop the session stream at the start of March, resume it, and return the sessions table."""
-    return _sessions_after(split_at_march(read_source(spark, sf_dir, "web_stream")))
+    warehouse = Warehouse.fresh(spark)
+    table, checkpoint = warehouse.table(SESSIONS), warehouse.checkpoint(SESSIONS)
+    archive = read_source(spark, sf_dir, "web_stream")
+    arrivals = deliver(split_at_march(archive), warehouse)
+    with state_sized_for(archive):
+        sessions_to_table(spark, next(arrivals), table.path, checkpoint)
+        sessions_to_table(spark, next(arrivals), table.path, checkpoint, finish=True)
+    return table.read()
 
 
 def stream_sessions_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,19 +173,9 @@ def stream_sessions_shortfall(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_session_host_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the session comparison of all hosts current while the archive streams through."""
-    warehouse = Warehouse.fresh(spark)
-    (folder,) = deliver([read_source(spark, sf_dir, "web_stream")], warehouse)
-    messages = read_deliveries(spark, folder, "web_stream")
-    return host_summary(maintain_host_totals(messages, warehouse, finish=True).read())
-
-
-def _sessions_after(deliveries: list[DataFrame]) -> DataFrame:
-    warehouse = Warehouse.fresh(deliveries[0].sparkSession)
-    table, checkpoint = warehouse.table(SESSIONS), warehouse.checkpoint(SESSIONS)
-    for number, folder in enumerate(deliver(deliveries, warehouse), 1):
-        last = number == len(deliveries)
-        sessions_to_table(warehouse.spark, folder, table.path, checkpoint, finish=last)
-    return table.read()
+    messages, warehouse = stream_source(spark, sf_dir, "web_stream"), Warehouse.fresh(spark)
+    with state_sized_for(read_source(spark, sf_dir, "web_stream")):
+        return host_summary(maintain_host_totals(messages, warehouse, finish=True).read())
 
 
 def _as_sessions(windows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.plans.arena.tables import (
     LOOKUP_TABLES,
     MatchTables,
     bucket_balance,
+    buckets_for,
     ingest_csv,
 )
 from tallyhouse.session import scoped_settings
@@ -83,6 +84,11 @@ def test_bucket_balance_predicts_the_stored_buckets(tables, database_without_map
     ]
 
 
+def test_the_number_of_buckets_grows_with_the_facts(spark):
+    assert buckets_for(spark.range(10)) == 16
+    assert buckets_for(spark.range(200_000_000), spark.range(200_000_000)) == 128
+
+
 def test_reports_are_single_ranked_files_and_may_be_empty(database_without_maps, warehouse):
     reports = write_match_reports(database_without_maps, warehouse, medal_name="no such medal")
     (file,) = Path(warehouse.path("map_counts")).glob("*.parquet")

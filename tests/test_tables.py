@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Constraints, ConstraintViolation
-from tallyhouse.sources import files
+from tallyhouse.sources import files, tables
 from tallyhouse.sources.scratch import Scratch, new_folder
 from tallyhouse.sources.tables import Batch, TableSpec
 from tests.compare import rows_of
@@ -74,6 +74,16 @@ def test_each_batch_of_a_source_is_taken_once(spark, warehouse):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_frequent_appends_are_merged_at_intervals(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
+    table = warehouse.table(DAILY)
+    for number in range(6):
+        table.append(frame(spark, [(JAN_1, str(number))], DAILY.columns), Batch("stream", number))
+    assert rows_of(table.read()) == [(JAN_1, label) for label in "012345"]
+    assert len(table.read().inputFiles()) == 2
+    assert table.holds(Batch("stream", 5))
+
+
 def test_untouched_partitions_keep_their_files(spark, warehouse):
     table = warehouse.table(DAILY)
     table.overwrite(frame(spark, [(JAN_1, "a"), (JAN_2, "b"), (JAN_3, "c")], DAILY.columns))
