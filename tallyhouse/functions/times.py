@@ -16,6 +16,8 @@ _CLOCK = r"\d{2}:\d{2}:\d{2}"
 LOG_TIME = rf"\A{_DAY} {_CLOCK}(?:\.\d+)?\z"
 MESSAGE_TIME = rf"\A{_DAY}T{_CLOCK}\.\d{{3}}Z\z"
 
+UTC_NOW_SQL = "convert_timezone('UTC', localtimestamp())"
+
 _EPOCH = datetime(1970, 1, 1)
 
 

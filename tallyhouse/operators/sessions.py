@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import duration_literal, millis_between, time_slice
 from tallyhouse.operators.joins import join_null_safe, split_by_key_size
-from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.sources.scratch import materialize
 
 # An aggregate that can be applied again to its own results (sum, min, max), and its input.
@@ -102,16 +101,14 @@ class Sessionizer:
     def _in_pieces(self, events: DataFrame, tie_break: str) -> DataFrame:
         """A slice is one piece, unless a burst or a flood of copies makes it too large to sort."""
         sliced = materialize(self._sliced(events))
-        crowded = find_hot_keys(sliced, [*self.keys, "_slice"])
-        whole = sliced.withColumn("_piece", F.lit(0))
-        if not crowded:
+        ordinary, crowded = split_by_key_size(sliced, [*self.keys, "_slice"])
+        whole = ordinary.withColumn("_piece", F.lit(0))
+        if crowded is None:
             return whole
-        ranges = sliced.where(crowded.contains_row()).repartitionByRange(
-            sum(crowded.lanes.values()), *self.keys, self.time, tie_break
-        )
+        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = crowded.repartitionByRange(tasks, *self.keys, self.time, tie_break)
         # Range bounds differ from one evaluation to the next, so they are pinned by writing.
-        split = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
-        return whole.where(~crowded.contains_row()).unionByName(split)
+        return whole.unionByName(materialize(ranges.withColumn("_piece", F.spark_partition_id())))
 
     def _summarize(
         self, events: DataFrame, grain: Sequence[str], measures: Mapping[str, Measure]

@@ -14,6 +14,7 @@ from tallyhouse.sources.scratch import Scratch
 
 # Neighbours are listed only for groups up to this size; larger groups are summed as a whole.
 MAX_LISTED_GROUP = 128
+MAX_LARGE_GROUPS_PER_MEMBER = 512
 
 
 def distances(memberships: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
@@ -45,18 +46,14 @@ def distances(memberships: DataFrame, origins: DataFrame, scratch: Scratch) -> D
 
 
 def page_rank(
-    memberships: DataFrame,
-    scratch: Scratch,
-    iterations: int = 10,
-    damping: float = 0.85,
-    max_listed_group: int = MAX_LISTED_GROUP,
+    memberships: DataFrame, scratch: Scratch, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Each `member` with its number of distinct `neighbours` and its PageRank `score`.
 
     Members without neighbours spread their score evenly. They all have the same score, so it is
     tracked as one number.
     """
-    graph = _NeighbourSums(memberships, scratch, max_listed_group)
+    graph = _NeighbourSums(memberships, scratch)
     members = memberships.select("member").distinct()
     degrees = graph.sum(members.withColumn("value", F.lit(0.0))).drop("total")
     degrees = scratch.keep(members.join(degrees, "member", "left").fillna(0, ["neighbours"]))
@@ -95,27 +92,32 @@ class _NeighbourSums:
     in the largest one that they share: a member takes the whole group's total, less the members
     already met in a larger group. Members of a group with the same larger groups form a part, and
     that correction is between parts. The largest group has one part and the k-th at most
-    2 ** (k - 1), whatever their sizes.
+    2 ** (k - 1), whatever their sizes. The rare member of very many large groups is in no part,
+    and has all its neighbours listed.
     """
 
-    def __init__(self, memberships: DataFrame, scratch: Scratch, max_listed_group: int):
-        sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-        large = scratch.keep(sizes.where(F.col("size") > max_listed_group))
+    def __init__(self, memberships: DataFrame, scratch: Scratch):
+        large = scratch.keep(_larger_than(MAX_LISTED_GROUP, memberships, "group"))
         if large.isEmpty():
-            self._listed = _Routes(_listed_neighbours(memberships), scratch)
+            self._listed = _Routes(_once(_small_group_pairs(memberships)), scratch)
             self._through_parts: list[_Routes] = []
-        else:
-            by_size = F.sort_array(F.collect_list(F.struct(-F.col("size"), "group")))["group"]
-            seats = lookup_join(memberships, large, ["group"], "inner")
-            seated = scratch.keep(seats.groupBy("member").agg(by_size.alias("large_groups")))
-            small = lookup_join(memberships, large, ["group"], "anti")
-            listed = _listed_neighbours(salted_join(small, seated, ["member"], "left"))
-            # A member is part of the total of its largest group, but not its own neighbour.
-            not_oneself = seated.select("member", "member", F.lit(-1))
-            self._listed = _Routes(listed.union(not_oneself), scratch)
-            self._through_parts = _routes_through_parts(seated, scratch)
-        # With large groups a step reads its input twice, so chained steps would double the plan.
-        self.steps_per_plan = 1 if self._through_parts else 5
+            self.steps_per_plan = 5
+            return
+        seats = lookup_join(memberships, large, ["group"], "inner")
+        ubiquitous = scratch.keep(_larger_than(MAX_LARGE_GROUPS_PER_MEMBER, seats, "member"))
+        by_size = F.sort_array(F.collect_list(F.struct(-F.col("size"), "group")))["group"]
+        ordinary = lookup_join(seats, ubiquitous, ["member"], "anti")
+        seated = scratch.keep(ordinary.groupBy("member").agg(by_size.alias("large_groups")))
+        small = lookup_join(memberships, large, ["group"], "anti")
+        pairs = _small_group_pairs(salted_join(small, seated, ["member"], "left"))
+        if not ubiquitous.isEmpty():
+            pairs = pairs.union(_pairs_with(ubiquitous, seats.select("member", "group")))
+        # A member is part of the total of its largest group, but not its own neighbour.
+        not_oneself = seated.select("member", "member", F.lit(-1))
+        self._listed = _Routes(_once(pairs).union(not_oneself), scratch)
+        self._through_parts = _routes_through_parts(seated, scratch)
+        # A step now reads its input twice, so every chained step would double the plan.
+        self.steps_per_plan = 1
 
     def sum(self, values: DataFrame) -> DataFrame:
         """The `total` of `value` and the number of `neighbours`, per member that has any."""
@@ -134,13 +136,29 @@ def _add_up(received: DataFrame) -> DataFrame:
     )
 
 
-def _listed_neighbours(small: DataFrame) -> DataFrame:
-    """Routes between members of a small group who share none of their `large_groups`."""
+def _larger_than(bound: int, memberships: DataFrame, column: str) -> DataFrame:
+    sizes = memberships.groupBy(column).agg(F.count("*").alias("size"))
+    return sizes.where(F.col("size") > bound)
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    return pairs.distinct().withColumn("sign", F.lit(1))
+
+
+def _small_group_pairs(small: DataFrame) -> DataFrame:
+    """Members of the same small group who share none of their `large_groups`, both ways."""
     others = small.withColumnsRenamed({"member": "other", "large_groups": "other_groups"})
     pairs = small.join(others, "group").where("member != other")
     if "large_groups" in small.columns:
         pairs = pairs.where("arrays_overlap(large_groups, other_groups) IS NOT TRUE")
-    return pairs.select("member", "other", F.lit(1)).distinct()
+    return pairs.select("member", "other")
+
+
+def _pairs_with(few: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each of a few members with the other members of its groups, both ways."""
+    theirs = lookup_join(memberships, few, ["member"], "semi").withColumnRenamed("member", "other")
+    pairs = grid_join(memberships, theirs, ["group"]).where("member != other")
+    return pairs.selectExpr("stack(2, member, other, other, member)")
 
 
 def _routes_through_parts(seated: DataFrame, scratch: Scratch) -> list[_Routes]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.datelists import collect_days, days_as_integers, merge_days
-from tallyhouse.functions.times import time_literal
+from tallyhouse.functions.times import UTC_NOW_SQL, time_literal
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.operators.merge import take_incoming, upsert
 from tallyhouse.operators.rows import RowCounter, without_nulls
@@ -75,6 +75,7 @@ USER_DEVICES = DateListTable(
         "user_id string, device_id string, device_activity_datelist array<date>, "
         "updated_at timestamp_ntz",
         Constraints.primary_key("user_id", "device_id"),
+        defaults={"updated_at": UTC_NOW_SQL},
     ),
     key=["user_id", "device_id"],
     days="device_activity_datelist",
@@ -85,6 +86,7 @@ HOSTS = DateListTable(
         "host string, host_activity_datelist array<date>, datelist_int array<int>, "
         "updated_at timestamp_ntz",
         Constraints.primary_key("host", required=["host_activity_datelist"]),
+        defaults={"updated_at": UTC_NOW_SQL},
     ),
     key=["host"],
     days="host_activity_datelist",

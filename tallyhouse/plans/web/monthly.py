@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import collect_ordered, collect_slots, overlay_slots, zero_filled
-from tallyhouse.functions.times import days_in_month, month_start, time_literal
+from tallyhouse.functions.times import UTC_NOW_SQL, days_in_month, month_start, time_literal
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.operators.merge import take_incoming, upsert
 from tallyhouse.operators.rows import without_nulls
@@ -31,6 +31,7 @@ APPENDED_ARRAYS = TableSpec(
     "month_start date, host string, hit_array array<int>, unique_visitors_array array<int>, "
     "updated_at timestamp_ntz",
     Constraints.primary_key(*_KEY, required=list(_ARRAYS)),
+    defaults={"updated_at": UTC_NOW_SQL},
     partition_by="month_start",
 )
 ALIGNED_ARRAYS = replace(APPENDED_ARRAYS, name="aligned/host_activity_reduced")

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Date lists and sketches are small, so more than 128 of them fit in memory without sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",
 }
 
@@ -32,6 +34,7 @@ def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
         # On small data the fixed cost of each call, stage and checkpoint file is most of the work.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallyhouse.operators import shared_groups
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.shared_groups import distances, page_rank
 from tallyhouse.sources.scratch import Scratch
@@ -40,8 +41,12 @@ def overlapping_groups():
     return [(member, number) for number, group in enumerate(groups) for member in group]
 
 
-@pytest.mark.parametrize("max_listed_group", [0, 5, 1000])
-def test_page_rank_is_exact_wherever_large_groups_begin(spark, at_scale, max_listed_group):
+@pytest.mark.parametrize(("listed", "per_member"), [(0, 1000), (5, 1000), (5, 4), (1000, 1000)])
+def test_page_rank_is_exact_wherever_large_groups_begin(
+    spark, at_scale, monkeypatch, listed, per_member
+):
+    monkeypatch.setattr(shared_groups, "MAX_LISTED_GROUP", listed)
+    monkeypatch.setattr(shared_groups, "MAX_LARGE_GROUPS_PER_MEMBER", per_member)
     memberships, iterations = overlapping_groups(), 2
     neighbours = neighbours_of(memberships)
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
@@ -54,7 +59,7 @@ def test_page_rank_is_exact_wherever_large_groups_begin(spark, at_scale, max_lis
         }
     with Scratch(spark) as scratch:
         rows = frame(spark, memberships, "member int, group int")
-        result = page_rank(rows, scratch, iterations, max_listed_group=max_listed_group)
+        result = page_rank(rows, scratch, iterations)
         assert rows_of(result, "member", "neighbours", "score") == [
             (member, len(neighbours[member]), pytest.approx(scores[member], rel=1e-12))
             for member in sorted(scores)

@@ -8,6 +8,7 @@ from tallyhouse.plans.web import catch_up, duckdb_sql, hits, monthly, sketches
 from tallyhouse.plans.web.cumulated import HOSTS, USER_DEVICES
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table
+from tallyhouse.streaming.runner import utc_now
 from tests.compare import assert_matches_sql, physical_plan, rows_of
 from tests.datasets import frame
 
@@ -31,10 +32,12 @@ def test_a_load_counts_its_bad_times_even_if_nothing_else_is_left(spark, warehou
     assert USER_DEVICES.load(hits_on(spark, 1, 2, 32), warehouse, RUN_AT) == 1
 
 
-def test_a_null_stored_list_gets_an_empty_integer_list(spark, warehouse):
-    keys_only = frame(spark, [("1", "2")], "user_id string, device_id string")
+def test_a_bare_key_is_stamped_now_and_gets_an_empty_integer_list(spark, warehouse):
+    keys_only, started = frame(spark, [("1", "2")], "user_id string, device_id string"), utc_now()
     warehouse.table(USER_DEVICES.spec).overwrite(keys_only)
-    assert rows_of(USER_DEVICES.add_integer_dates(warehouse).read()) == [("1", "2", None, None, [])]
+    stored = USER_DEVICES.add_integer_dates(warehouse).read()
+    assert rows_of(stored.drop("updated_at")) == [("1", "2", None, [])]
+    assert started <= stored.first().updated_at <= utc_now()
 
 
 def test_a_replayed_day_is_appended_again_but_restated_in_place(spark, warehouse):
