@@ -188,7 +188,7 @@ def catch_up_web(
 ) -> None:
     """Bring the three cumulative web tables up to date; the same run-at resumes a stopped run."""
     delivery = context.hits_loaded(load_date, through)
-    so_far = context.hits_loaded(date.min, through or load_date)
+    so_far = context.read("web_events").where(F.col("load_date") <= (through or load_date))
     catch_up.catch_up(delivery, so_far, context.warehouse, run_at).show(truncate=False)
 
 

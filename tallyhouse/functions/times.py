@@ -3,7 +3,7 @@
 Times are UTC wall-clock values of type `timestamp_ntz` throughout the library.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def parse_time(text: Column, spelling: str) -> Column:
     return F.when(text.rlike(spelling), text.try_cast("timestamp_ntz"))
 
 
+def date_literal(value: date) -> Column:
+    """A constant date; `F.lit` fails on years before 1000, which dirty data does contain."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def time_literal(value: datetime) -> Column:
     """A constant time; `F.lit` would shift it by the machine's time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

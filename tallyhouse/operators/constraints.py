@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import union_all, without_nulls
 
-_EXAMPLES_IN_ERROR = 5
-
 
 class ConstraintViolation(ValueError):
     """Rows were refused because they break a table's rules."""
@@ -50,11 +48,13 @@ class Constraints:
         return union_all(found)
 
     def enforce(self, rows: DataFrame, table_name: str) -> None:
-        """Check every row, and raise `ConstraintViolation` with examples if any breaks a rule."""
-        examples = self.violations(rows).orderBy("problem", "key").take(_EXAMPLES_IN_ERROR)
-        if examples:
-            details = "; ".join(f"{row.problem} at {row.key}" for row in examples)
-            raise ConstraintViolation(f"{table_name}: {details}")
+        """Check every row, and raise `ConstraintViolation` naming each broken rule, if any."""
+        violations = self.violations(rows)
+        # Sorted, this is one parallel pass; `isEmpty` would try a few partitions at a time.
+        if violations.orderBy("problem").take(1):
+            summary = violations.groupBy("problem").agg(F.count("*"), F.min("key")).collect()
+            details = [f"{problem} ({count} times, as at {key})" for problem, count, key in summary]
+            raise ConstraintViolation(f"{table_name}: {'; '.join(sorted(details))}")
 
 
 def findings(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Column]) -> DataFrame:

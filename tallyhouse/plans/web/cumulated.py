@@ -24,6 +24,21 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+USER_DEVICES_CUMULATED = TableSpec(
+    "user_devices_cumulated",
+    "user_id string, device_id string, device_activity_datelist array<date>, "
+    "updated_at timestamp_ntz",
+    Constraints.primary_key("user_id", "device_id"),
+    defaults={"updated_at": UTC_NOW_SQL},
+)
+HOSTS_CUMULATED = TableSpec(
+    "hosts_cumulated",
+    "host string, host_activity_datelist array<date>, datelist_int array<int>, "
+    "updated_at timestamp_ntz",
+    Constraints.primary_key("host", required=["host_activity_datelist"]),
+    defaults={"updated_at": UTC_NOW_SQL},
+)
+
 
 @dataclass(frozen=True)
 class DateListTable:
@@ -70,27 +85,9 @@ class DateListTable:
 
 
 USER_DEVICES = DateListTable(
-    TableSpec(
-        "user_devices_cumulated",
-        "user_id string, device_id string, device_activity_datelist array<date>, "
-        "updated_at timestamp_ntz",
-        Constraints.primary_key("user_id", "device_id"),
-        defaults={"updated_at": UTC_NOW_SQL},
-    ),
-    key=["user_id", "device_id"],
-    days="device_activity_datelist",
-)
-HOSTS = DateListTable(
-    TableSpec(
-        "hosts_cumulated",
-        "host string, host_activity_datelist array<date>, datelist_int array<int>, "
-        "updated_at timestamp_ntz",
-        Constraints.primary_key("host", required=["host_activity_datelist"]),
-        defaults={"updated_at": UTC_NOW_SQL},
-    ),
-    key=["host"],
-    days="host_activity_datelist",
+    USER_DEVICES_CUMULATED, key=["user_id", "device_id"], days="device_activity_datelist"
 )
+HOSTS = DateListTable(HOSTS_CUMULATED, key=["host"], days="host_activity_datelist")
 
 
 def user_devices_cumulated_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -61,6 +61,8 @@ def sessionize_stream(
     input has ended for good: they go to the sink too, and the checkpoint cannot be used again.
     """
     spark, finished = messages.sparkSession, files.child(checkpoint, "finished.json")
+    if " " in checkpoint or "%" in checkpoint:
+        raise ValueError(f"Spark cannot read state back from a path with ' ' or '%': {checkpoint}")
     if files.exists(spark, finished):
         raise ValueError(f"the stream at {checkpoint} is finished; resuming would repeat sessions")
     time = F.col("event_timestamp")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_start
+from tallyhouse.functions.times import date_literal, month_start
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rows import without_nulls
 from tallyhouse.plans.web.cumulated import USER_DEVICES
 from tallyhouse.plans.web.hits import usable_hits
 from tallyhouse.plans.web.monthly import ALIGNED_ARRAYS, days_in, write_day_slots
 from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream, utc_now
@@ -34,24 +36,29 @@ def maintain_user_devices(events: DataFrame, warehouse: Warehouse, live: bool =
 
 
 def maintain_host_months(events: DataFrame, warehouse: Warehouse, live: bool = False) -> Table:
-    """Restate the days that each micro-batch touches in the day-aligned monthly host arrays.
+    """Restate the hosts and days that each micro-batch touches in the day-aligned arrays.
 
     Exact distinct visitors need to know who has been seen. A side table keeps one row per host,
     day and visitor of each micro-batch, and touched days are recounted from it.
     """
     visits = warehouse.table(HOST_VISITS)
 
-    def restate(hits: DataFrame, batch: Batch) -> None:
-        counted = hits.groupBy("event_date", "host", "user_id").agg(F.count("*").alias("hits"))
-        visits.append(counted.withColumn("month_start", month_start("event_date")), batch)
-        days = days_in(hits)
-        metrics = (
-            visits.read({day.replace(day=1) for day in days})
-            .where(F.col("event_date").isin(days))
+    def recount(touched: DataFrame) -> DataFrame:
+        days = days_in(touched)
+        stored = visits.read({day.replace(day=1) for day in days})
+        stored = stored.where(F.col("event_date").isin(*map(date_literal, days)))
+        return (
+            lookup_join(stored, touched, touched.columns, "semi")
             .groupBy("host", "event_date")
             .agg(F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("unique_visitors"))
         )
-        write_day_slots(metrics, warehouse, utc_now(), batch)
+
+    def restate(hits: DataFrame, batch: Batch) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            counted = scratch.keep(hits.groupBy(hits.columns).agg(F.count("*").alias("hits")))
+            visits.append(counted.withColumn("month_start", month_start("event_date")), batch)
+            metrics = recount(counted.select("host", "event_date").distinct())
+            write_day_slots(metrics, warehouse, utc_now(), batch)
 
     hits = without_nulls(usable_hits(events), "host").select("event_date", "host", "user_id")
     run_stream(hits, restate, warehouse.checkpoint(ALIGNED_ARRAYS), live)
@@ -77,5 +84,8 @@ def stream_host_activity_reduced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _by_load_month(events: DataFrame) -> list[DataFrame]:
     load_month = month_start("load_date")
     months = sorted(row[0] for row in events.select(load_month).distinct().collect())
-    in_month = [F.col("load_date").between(month, F.last_day(F.lit(month))) for month in months]
-    return [events.where(condition) for condition in in_month] or [events]
+    deliveries = [
+        events.where(F.col("load_date").between(first_day, F.last_day(first_day)))
+        for first_day in map(date_literal, months)
+    ]
+    return deliveries or [events]

@@ -6,6 +6,7 @@ from tallyhouse import cli
 from tallyhouse.commands import ready_made_runs
 from tallyhouse.plans.web import duckdb_sql
 from tallyhouse.plans.web.cumulated import USER_DEVICES
+from tallyhouse.plans.web.monthly import ALIGNED_ARRAYS
 from tests.compare import assert_matches_sql
 
 
@@ -24,6 +25,13 @@ def test_loads_build_on_each_other(tallyhouse, warehouse, awkward_source):
     assert_matches_sql(stored, awkward_source, duckdb_sql.USER_DEVICE_INTEGER_DATES)
 
 
+def test_catch_up_runs_give_the_arrays_of_all_hits(tallyhouse, warehouse, awkward_source):
+    tallyhouse("catch-up-web --load-date 2000-01-01 --through 2023-02-28 --run-at 2023-03-01")
+    tallyhouse("catch-up-web --load-date 2023-03-01 --through 2030-01-01 --run-at 2030-01-02T04:00")
+    stored = warehouse.table(ALIGNED_ARRAYS).read().drop("updated_at")
+    assert_matches_sql(stored, awkward_source, duckdb_sql.ALIGNED_HOST_ARRAYS)
+
+
 def test_a_ready_made_run_is_written_as_a_report(spark, tallyhouse, warehouse, awkward_source):
     tallyhouse("run --name host_quiet_spells")
     report = spark.read.parquet(warehouse.path("reports", "host_quiet_spells"))

@@ -1,6 +1,6 @@
 """Streams under restarts, late data, failures and replayed micro-batches."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from threading import Event, Thread
 
@@ -105,6 +105,13 @@ def test_window_counts_are_restated_until_the_window_has_passed(spark, warehouse
     assert rows_of(table.read(), "window_start", "hits") == [(at(0), 2), (at(300), 1), (at(600), 1)]
 
 
+def test_a_placeholder_time_from_the_year_one_is_a_hit_like_any_other(spark, warehouse):
+    hit = frame(spark, [(1, 1, "h", "/", "0001-01-01 00:00:00", START.date())], "web_events")
+    for folder in deliver([hit, hit], warehouse):
+        table = web.maintain_host_months(read_deliveries(spark, folder, "web_events"), warehouse)
+    assert rows_of(table.read().drop("updated_at")) == [(date.min, "h", [2], [1])]
+
+
 def medal_counts(source, awards, warehouse):
     lookups = (read_source(warehouse.spark, source, name) for name in ["arena_matches", "medals"])
     return arena.maintain_medal_counts(awards, *lookups, warehouse).read()
