@@ -36,7 +36,8 @@ def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
-        # On small data the fixed cost of each call, stage and checkpoint file is most of the work.
+        # On small data the fixed cost of each task, call and checkpoint file is most of the work.
+        "spark.buffer.pageSize": "2m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
