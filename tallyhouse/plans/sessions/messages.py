@@ -17,6 +17,7 @@ MESSAGE_MEMBERS = (
     "ip string, event_time string, referrer string, host string, url string, geodata string"
 )
 
+# The longest pause within a session, and how far out of order a live event may arrive.
 SESSION_GAP = timedelta(minutes=5)
 ALLOWED_DISORDER = timedelta(seconds=15)
 

@@ -92,7 +92,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Replace all rows. `rows` may be computed from the table itself."""
-        return self._write(self._current(), rows, batch, lambda stored, staged: [])
+        return self._write(self._current(), rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add rows; constraints are checked among the added rows only.
@@ -102,21 +102,18 @@ class Table:
         base = self._current()
         recent = [folder for folder in base.folders if folder.startswith(_APPENDED)]
         if len(set(map(_load_name, recent))) < APPENDS_PER_MERGE:
-            return self._write(base, rows, batch, lambda stored, staged: stored, _APPENDED)
+            return self._write(base, rows, batch, kept=base.folders, prefix=_APPENDED)
         merged = self._conform(rows, base.columns).union(self._scan(base.columns, recent))
         older = [folder for folder in base.folders if not folder.startswith(_APPENDED)]
-        return self._write(base, merged.hint("rebalance"), batch, lambda stored, staged: older)
+        return self._write(base, merged.hint("rebalance"), batch, kept=older)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[object] = (), batch: Batch | None = None
     ) -> bool:
         """Replace the partitions that `rows` fall in, and those named; the others stay as is."""
-
-        def untouched(stored: Sequence[str], staged: Sequence[str]) -> list[str]:
-            replaced = self._partition_names(partitions) | set(map(_partition_name, staged))
-            return [folder for folder in stored if _partition_name(folder) not in replaced]
-
-        return self._write(self._current(), rows, batch, untouched)
+        base = self._current()
+        unnamed = _outside(base.folders, self._partition_names(partitions))
+        return self._write(base, rows, batch, kept=unnamed, replace_partitions=True)
 
     def merge(
         self,
@@ -155,7 +152,7 @@ class Table:
         if name not in stored.columns:
             version = replace(version, columns=f"{version.columns}, {name} {data_type}")
         if version.folders:
-            self._write(version, stored.withColumn(name, value), None, lambda stored, staged: [])
+            self._write(version, stored.withColumn(name, value), batch=None)
         else:
             self._publish(replace(version, number=version.number + 1))
 
@@ -174,9 +171,11 @@ class Table:
         base: _Version,
         rows: DataFrame,
         batch: Batch | None,
-        surviving: Callable[[Sequence[str], Sequence[str]], Sequence[str]],
+        kept: Sequence[str] = (),
+        replace_partitions: bool = False,
         prefix: str = _WRITTEN,
     ) -> bool:
+        """Stage and check `rows`, then publish them with the `kept` folders as the next version."""
         if base.holds(batch):
             return False
         load = f"{prefix}-{base.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -184,8 +183,9 @@ class Table:
         if self.spec.constraints:
             self.spec.constraints.enforce(self._scan(base.columns, staged), self.spec.name)
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
-        folders = [*surviving(base.folders, staged), *staged]
-        self._publish(_Version(base.number + 1, base.columns, folders, batches))
+        if replace_partitions:
+            kept = _outside(kept, set(map(_partition_name, staged)))
+        self._publish(_Version(base.number + 1, base.columns, [*kept, *staged], batches))
         return True
 
     def _conform(self, rows: DataFrame, columns: str) -> DataFrame:
@@ -240,6 +240,10 @@ class Table:
         return files.child(self.path, "_versions", f"{number:010d}.json")
 
 
+def _outside(folders: Sequence[str], partition_names: set[str]) -> list[str]:
+    return [folder for folder in folders if _partition_name(folder) not in partition_names]
+
+
 def _load_name(folder: str) -> str:
     return folder.partition("/")[0]
 

@@ -75,6 +75,17 @@ def test_broken_timelines_are_found(spark):
     ]
 
 
+def test_a_load_with_a_null_actor_id_is_refused_and_a_repeat_changes_nothing(spark, warehouse):
+    def load(*actor_ids):
+        rows = [("A", actor_id, "F", "f", 2020, 1, Decimal("9.0")) for actor_id in actor_ids]
+        return dimension.load_actors(frame(spark, rows, "actor_films"), warehouse, 2020).read()
+
+    stored = rows_of(load("a"))
+    with pytest.raises(ConstraintViolation, match="actor_id is null"):
+        load("b", None)
+    assert rows_of(load("a")) == stored
+
+
 def test_rerunning_a_year_replaces_only_that_year(spark, warehouse):
     def store(rating, first_year, last_year):
         credits = frame(spark, [("A", "a", "F", "f", 2020, 1, Decimal(rating))], "actor_films")
