@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, eq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
@@ -23,6 +23,19 @@ def join_null_safe(
     return _join(left, right, keys, how, lambda ours, theirs: ours.eqNullSafe(theirs))
 
 
+def join_for_window(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """A null-safe inner join, and a window over its keys that needs no further shuffle.
+
+    Spark does not see that a null-safe join leaves rows grouped by its keys. So both the join and
+    the window use the keys packed in a struct, led by their hash, which sorts faster.
+    """
+    packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    joined = rows.withColumns(packed).join(per_key.withColumns(packed).drop(*keys), list(packed))
+    return joined, Window.partitionBy(*packed)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

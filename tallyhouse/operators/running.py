@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_for_window
 
 # Bits of the position that each level of blocks absorbs; the top level gets the remaining 25.
 BLOCK_BITS = (15, 24)
@@ -27,17 +27,15 @@ def with_max_before(
     is read more than once, so materialize it if it is costly.
     """
 
-    def max_before(*group: str) -> Column:
-        ordered = Window.partitionBy(*group).orderBy(position)
-        return F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    def max_before(group: WindowSpec) -> Column:
+        return F.max(value).over(group.orderBy(position).rowsBetween(Window.unboundedPreceding, -1))
 
     if not block_bits:
-        return rows.withColumn(result, max_before(*keys))
+        return rows.withColumn(result, max_before(Window.partitionBy(*keys)))
     block, carried = f"_block_{len(block_bits)}", f"_carried_{len(block_bits)}"
     group = [*keys, block]
     blocks = rows.withColumn(block, F.shiftright(position, block_bits[0]))
     maxima = blocks.groupBy(*group).agg(F.max(value).alias(value))
     before = with_max_before(maxima, keys, block, value, carried, block_bits[1:])
-    return join_null_safe(blocks, before.select(*group, carried), group).select(
-        *rows.columns, F.greatest(carried, max_before(*group)).alias(result)
-    )
+    joined, in_block = join_for_window(blocks, before.select(*group, carried), group)
+    return joined.select(*rows.columns, F.greatest(carried, max_before(in_block)).alias(result))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import duration_literal, millis_between, time_slice
-from tallyhouse.operators.joins import join_null_safe, split_by_key_size
+from tallyhouse.operators.joins import join_for_window, join_null_safe, split_by_key_size
 from tallyhouse.sources.scratch import materialize
 
 # An aggregate that can be applied again to its own results (sum, min, max), and its input.
@@ -83,11 +83,12 @@ class Sessionizer:
             "_previous",
             (F.sum("_events").over(session) - F.col("_events")).alias("_offset"),
         )
-        piece = Window.partitionBy(*place).orderBy(self.time, tie_break)
+        placed, piece = join_for_window(pieces, offsets, place)
+        piece = piece.orderBy(self.time, tie_break)
         number = F.col("_offset") + F.row_number().over(piece)
         previous = F.coalesce(F.lag(self.time).over(piece), F.col("_previous"))
         pause = F.when(number > 1, millis_between(previous, F.col(self.time)))
-        return join_null_safe(pieces, offsets, place).select(
+        return placed.select(
             *events.columns,
             "session_start",
             number.alias("event_number"),
