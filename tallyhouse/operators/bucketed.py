@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import grid_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import hot_values
+from tallyhouse.session import scoped_settings
 from tallyhouse.sources.scratch import materialize
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # While an action runs, this lets a join on the bucket column and others use the buckets too.
 JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# This lets an action that gains nothing from the buckets split them, like any other files.
+IGNORE_BUCKETS = {"spark.sql.sources.bucketing.enabled": "false"}
 
 
 class CoBucketed:
@@ -26,14 +29,14 @@ class CoBucketed:
 
     def __init__(self, column: str, *tables: DataFrame):
         key = F.col(column)
-        counts = hot_values(union_all(table.select(column) for table in tables), key)
-        hot = [value for value in counts if value is not None]
+        with scoped_settings(tables[0].sparkSession, IGNORE_BUCKETS):
+            counts = hot_values(union_all(table.select(column) for table in tables), key)
+            hot = [value for value in counts if value is not None]
+            apart = [materialize(table.where(key.isin(hot))) for table in tables] if hot else []
         self._parts: list[tuple[Join, Sequence[DataFrame]]] = [(_merge_join, tables)]
         if hot:
-            self._parts = [
-                (_merge_join, [table.where(key.isNull() | ~key.isin(hot)) for table in tables]),
-                (grid_join, [materialize(table.where(key.isin(hot))) for table in tables]),
-            ]
+            others = [table.where(key.isNull() | ~key.isin(hot)) for table in tables]
+            self._parts = [(_merge_join, others), (grid_join, apart)]
 
     def run(self, plan: Callable[..., DataFrame]) -> DataFrame:
         """The rows of `plan(join, *tables)`, a plan that treats each key value on its own.

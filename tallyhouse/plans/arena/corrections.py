@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import csv_value, parse_int, split_csv_line
+from tallyhouse.operators.bucketed import IGNORE_BUCKETS
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.merge import apply_corrections
 from tallyhouse.operators.rows import RowCounter, with_column_once
 from tallyhouse.plans.arena.tables import FACT_TABLES, PLAYER_IN_MATCH, buckets_for
+from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch
@@ -79,7 +81,7 @@ def merge_lines(lines: DataFrame, database: Database) -> int:
     table = FACT_TABLES["details"]
     unusable = RowCounter(parse_lines(lines), F.col("status") != "ok")
     usable = unusable.rows.where("status = 'ok'")
-    with Scratch(database.spark) as scratch:
+    with Scratch(database.spark) as scratch, scoped_settings(database.spark, IGNORE_BUCKETS):
         latest = first_per_key(usable, PLAYER_IN_MATCH, F.desc("line_id"))
         corrections = scratch.keep(latest.select(FIELDS))
         merged = apply_corrections(database.read(table), corrections, PLAYER_IN_MATCH)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.bucketed import IGNORE_BUCKETS
 from tallyhouse.operators.rows import union_all
-from tallyhouse.session import side_by_side
+from tallyhouse.session import scoped_settings, side_by_side
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.raw import read_optional_source, read_source
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -156,7 +158,9 @@ def profile_database(database: Database) -> DataFrame:
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     stored = {name: database.read_optional(name) for name in (FACT_TABLES | LOOKUP_TABLES).values()}
-    return union_all(profile(name, rows) for name, rows in stored.items() if rows is not None)
+    profiles = union_all(profile(name, rows) for name, rows in stored.items() if rows is not None)
+    with scoped_settings(database.spark, IGNORE_BUCKETS):
+        return materialize(profiles)
 
 
 def match_bucket_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
