@@ -60,9 +60,13 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """The combinations of `columns` that are hot in the sense of `hot_values`."""
-    counts = hot_values(rows, F.xxhash64(*columns))
-    lanes = {key: min(math.ceil(count / ROWS_PER_LANE), MAX_LANES) for key, count in counts.items()}
-    return HotKeys(columns, lanes)
+    return _with_lanes(columns, hot_values(rows, F.xxhash64(*columns)))
+
+
+def counted_hot_keys(counts: DataFrame, columns: Sequence[str], count: str) -> HotKeys:
+    """The hottest combinations of `columns`, from a table that already holds their row counts."""
+    heavy = counts.where(F.col(count) > ROWS_PER_LANE).select(F.xxhash64(*columns), count)
+    return _with_lanes(columns, dict(heavy.orderBy(F.desc(count)).take(_MAX_HOT_KEYS)))
 
 
 def hot_values(rows: DataFrame, value: Column) -> dict[Any, int]:
@@ -74,3 +78,8 @@ def hot_values(rows: DataFrame, value: Column) -> dict[Any, int]:
     total, commonest = rows.agg(F.count("*"), frequent_values(value, _MAX_HOT_KEYS)).first()
     threshold = max(ROWS_PER_LANE, total / _MAX_HOT_KEYS)
     return {item: count for item, count in commonest if count > threshold}
+
+
+def _with_lanes(columns: Sequence[str], counts: Mapping[int, int]) -> HotKeys:
+    lanes = {key: min(math.ceil(count / ROWS_PER_LANE), MAX_LANES) for key, count in counts.items()}
+    return HotKeys(columns, lanes)
