@@ -168,7 +168,9 @@ def _missed_tokens(rows: DataFrame, counts: NgramCounts, prior: float) -> DataFr
     )
     estimate = F.coalesce(_typical_count(_level(F.col("count"))), F.lit(0.0))
     for name, order in zip(names, orders, strict=True):
-        known = counts.of_order(order).withColumnRenamed("key", name)
+        # At the start of a text, the history of any length is the end token.
+        known = counts.table.where((F.col("order") == order) | (F.col("key") == int(END)))
+        known = known.select(F.col("key").alias(name), "count")
         events = salted_join(events, known, [name], "left").withColumn(name, estimate).drop("count")
         events = materialize(events)
     values = list(map(F.col, names))
