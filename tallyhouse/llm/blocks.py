@@ -19,6 +19,9 @@ from tallyhouse.llm.lists import Lists, signed
 
 BLOCK_BYTES = 512 * 1024
 _BYTES_PER_ROW = 1024
+_VALUES_GATHERED = 2_000_000
+
+Batches = Iterator[pa.RecordBatch]
 
 # A column as array code returns it. A tuple holds the fields of a struct.
 Values = np.ndarray | Lists | pa.Array | list | tuple
@@ -38,7 +41,7 @@ def text_function(kernel: Callable[..., Values], result_type: str) -> Callable[.
 
 def map_partitions(
     rows: DataFrame,
-    kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[Values]]],
+    kernel: Callable[[Batches], Iterable[Sequence[Values]]],
     columns: str,
 ) -> DataFrame:
     """The rows, given as `columns` in order, that `kernel` yields from each partition's batches.
@@ -49,7 +52,7 @@ def map_partitions(
     schema = to_arrow_schema(spark_schema)
     has_text = "text" in rows.columns
 
-    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over_batches(batches: Batches) -> Batches:
         if has_text:
             batches = (batch[block] for batch in batches for block in blocks(batch["text"]))
         for result in kernel(batches):
@@ -66,6 +69,18 @@ def blocks(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def gathered(results: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Blocks' parallel arrays joined to millions of values, to be counted before a shuffle."""
+    pending, held = [], 0
+    for arrays in results:
+        pending.append(arrays)
+        if (held := held + len(arrays[0])) >= _VALUES_GATHERED:
+            yield list(map(np.concatenate, zip(*pending, strict=True)))
+            pending, held = [], 0
+    if pending:
+        yield list(map(np.concatenate, zip(*pending, strict=True)))
+
+
 def _to_arrow(values: Values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, tuple):
         fields = [_to_arrow(part, field.type) for part, field in zip(values, kind, strict=True)]

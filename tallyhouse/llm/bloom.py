@@ -12,10 +12,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.blocks import map_partitions
+from tallyhouse.llm.blocks import Batches, map_partitions
 from tallyhouse.llm.hashing import combine
 from tallyhouse.llm.lists import unsigned
 
@@ -61,7 +60,7 @@ def build_filter(rows: DataFrame, entries: int, bits_per_entry: int) -> LevelFil
     bits = min(entries, capacity(bits_per_entry)) * bits_per_entry
     width = max(math.ceil(bits / 64 / SLICES), _MIN_CELLS_PER_SLICE)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def fill(batches: Batches) -> Iterator[tuple]:
         cells = np.zeros((SLICES, width), np.uint64)
         for batch in batches:
             keys, levels = unsigned(batch["key"]), batch["level"].to_numpy()
@@ -70,7 +69,7 @@ def build_filter(rows: DataFrame, entries: int, bits_per_entry: int) -> LevelFil
         for number in np.flatnonzero(cells.any(axis=1)).tolist():
             yield [number], [cells[number].tobytes()]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def merge(batches: Batches) -> Iterator[tuple]:
         merged = defaultdict(lambda: np.zeros(width, np.uint64))
         for batch in batches:
             for number, cells in zip(batch["slice"].to_pylist(), batch["cells"], strict=True):

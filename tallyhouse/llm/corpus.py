@@ -8,6 +8,7 @@ from tallyhouse.sources import files
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -19,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.child(folder, f"{name}.parquet"))
 
 
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Like `read_table`, but None if the folder lacks the table."""
+    present = files.exists(spark, files.child(folder, f"{name}.parquet"))
+    return read_table(spark, folder, name) if present else None
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null read as empty."""
     return F.coalesce("text", F.lit(""))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import map_partitions, text_function
+from tallyhouse.llm.blocks import Batches, map_partitions, text_function
 from tallyhouse.llm.bloom import LevelFilter, build_filter
 from tallyhouse.llm.corpus import document_key, whole_row
 from tallyhouse.llm.hashing import LETTER_OR_DIGIT, hashed_words, shingles
@@ -127,7 +127,7 @@ def _words(texts: pa.Array) -> Lists:
 def _word_surprisal(documents: DataFrame) -> np.ndarray:
     """Bits of information of a word of the corpus, by its hash modulo `_WORD_COUNTERS`."""
 
-    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def count(blocks: Batches) -> Iterator[tuple]:
         counts = np.zeros(_WORD_COUNTERS, np.int64)
         for block in blocks:
             words = _words(block["text"])
@@ -176,7 +176,7 @@ def _seeded_passages(documents: DataFrame, items: DataFrame, search: LeakSearch)
     context = documents.sparkSession.sparkContext
     cells = context.broadcast(build_filter(seeds, entries or 0, _FILTER_BITS_PER_SEED).cells)
 
-    def cut(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def cut(blocks: Batches) -> Iterator[tuple]:
         for block in blocks:
             words = _words(block["text"])
             grams = shingles(words, search.seed_words)
@@ -211,7 +211,7 @@ def _windows(lists: Lists, rows: np.ndarray, offsets: np.ndarray, width: int) ->
 
 
 def _best_alignments(pairs: DataFrame, search: LeakSearch) -> DataFrame:
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def align(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             sides = zip(batch["item_words"], batch["words"], strict=True)
             found = [smith_waterman(a.values.to_numpy(), b.values.to_numpy()) for a, b in sides]

@@ -1,10 +1,11 @@
 """Cheap, overlapping and fallible heuristics that vote on whether a document is fit to train on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.hashing import (
     LETTER_OR_DIGIT,
@@ -15,7 +16,7 @@ from tallyhouse.llm.hashing import (
     shingles,
     word_spans,
 )
-from tallyhouse.llm.lists import Lists
+from tallyhouse.llm.lists import TALLIED, Lists
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -27,9 +28,9 @@ _KINDS = np.select(
     NOT_SPACE * SYMBOL,
 ).astype(np.uint8)
 
-# Everyday English terms of abuse: nouns, then adjectives.
-INSULTS = "bastard clown cretin fool idiot imbecile jerk loser moron scum trash vermin"
-PUT_DOWNS = "brainless disgusting dumb filthy pathetic stupid ugly useless worthless"
+# Everyday English terms of abuse.
+INSULTS = """bastard brainless clown cretin disgusting dumb filthy idiot imbecile jerk loser moron
+    pathetic scum stupid trash vermin worthless"""
 
 
 class Wording:
@@ -80,13 +81,11 @@ class Labeller:
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN).astype(np.int8)
 
 
-def listed_terms(vocabulary: str) -> Callable[[Wording], np.ndarray]:
-    """A fault: the share of a text's terms that are among the words of `vocabulary`."""
-    listed = hashed_words(pa.array([vocabulary]), LETTER_OR_DIGIT).values
-
+def _share_of(vocabulary: np.ndarray) -> Callable[[Wording], np.ndarray]:
     def share(wording: Wording) -> np.ndarray:
         terms = wording.terms
-        return terms.sums(np.isin(terms.values, listed)) / np.maximum(terms.sizes(), 1)
+        listed = np.asarray(pc.is_in(terms.values & TALLIED, pa.array(vocabulary)))
+        return terms.sums(listed) / np.maximum(terms.sizes(), 1)
 
     return share
 
@@ -115,11 +114,16 @@ QUALITY_LABELLERS = (
     Labeller("no_function_words", _without_function_words, 0.85, 0.95, 30),
 )
 
-CIVILITY_LABELLERS = (
-    Labeller("insults", listed_terms(INSULTS), 0.0, 0.001),
-    Labeller("put_downs", listed_terms(PUT_DOWNS), 0.0, 0.001),
-    Labeller("dense_abuse", listed_terms(f"{INSULTS} {PUT_DOWNS}"), 0.001, 0.005),
-)
 
-# A document must be good in every aspect; each has labellers and a model of its own.
-ASPECTS = {"quality": QUALITY_LABELLERS, "civility": CIVILITY_LABELLERS}
+def civility_labellers(more_terms: Sequence[int] = ()) -> tuple[Labeller, ...]:
+    """Labellers that object to `INSULTS` and to `more_terms`, as `flagged_terms` returns them.
+
+    Two of them know half of the vocabulary each, so that one stray word rouses only one.
+    """
+    insults, _ = hashed_words(pa.array([INSULTS]), LETTER_OR_DIGIT).tally()
+    vocabulary = np.union1d(insults.values, np.asarray(more_terms, np.uint64))
+    return (
+        Labeller("some_abuse", _share_of(vocabulary[::2]), 0.0, 0.001),
+        Labeller("other_abuse", _share_of(vocabulary[1::2]), 0.0, 0.001),
+        Labeller("dense_abuse", _share_of(vocabulary), 0.002, 0.005),
+    )

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _TALLIED_BITS = 48
+TALLIED = (1 << _TALLIED_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -69,14 +70,14 @@ class Lists:
         return sums
 
     def tally(self) -> tuple["Lists", np.ndarray]:
-        """Each list's distinct hashes, cut to 48 bits and sorted, and how often each occurs."""
+        """Each list's distinct hashes, cut to the `TALLIED` bits and sorted, and their counts."""
         if len(self) > 1 << (64 - _TALLIED_BITS):
             raise ValueError(f"{len(self)} lists are too many for one block")
-        mask = (1 << _TALLIED_BITS) - 1
-        packed = self.owners().astype(np.uint64) << _TALLIED_BITS | self.values & mask
+        packed = self.owners().astype(np.uint64) << _TALLIED_BITS | self.values & TALLIED
         distinct, counts = np.unique(packed, return_counts=True)
         owners = (distinct >> _TALLIED_BITS).astype(np.int64)
-        return Lists(distinct & mask, np.searchsorted(owners, np.arange(len(self) + 1))), counts
+        bounds = np.searchsorted(owners, np.arange(len(self) + 1))
+        return Lists(distinct & TALLIED, bounds), counts
 
     def to_arrow(self) -> pa.Array:
         """An Arrow list column; hashes become the signed integers that Spark has."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import map_partitions
+from tallyhouse.llm.blocks import Batches, gathered, map_partitions
 from tallyhouse.llm.bloom import SLICES
 from tallyhouse.llm.hashing import NOT_SPACE, combine, hashed_words
 from tallyhouse.llm.lists import Lists
@@ -20,9 +20,6 @@ from tallyhouse.sources.scratch import materialize
 
 END = np.uint64(0)
 
-# A task counts this many tokens in memory before it hands the counts to the shuffle.
-_TOKENS_PER_FLUSH = 2_000_000
-
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -45,10 +42,10 @@ class NgramCounts:
 def count_ngrams(documents: DataFrame, order: int) -> NgramCounts:
     """Count every n-gram of up to `order` tokens in all rows; a null text is an empty one."""
 
-    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for pending in _gathered(blocks, order):
-            for length, keys in enumerate(zip(*pending, strict=True), 1):
-                distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+    def count(blocks: Batches) -> Iterator[tuple]:
+        for by_length in gathered(ngram_keys(tokenize(block["text"]), order) for block in blocks):
+            for length, keys in enumerate(by_length, 1):
+                distinct, counts = np.unique(keys, return_counts=True)
                 yield np.full(len(distinct), length, np.int8), distinct, counts
 
     spark = documents.sparkSession
@@ -82,13 +79,3 @@ def preceding(tokens: Lists, per_token: np.ndarray, at_start: object) -> np.ndar
     shifted = np.roll(per_token, 1)
     shifted[tokens.bounds[:-1]] = at_start
     return shifted
-
-
-def _gathered(blocks: Iterator[pa.RecordBatch], order: int) -> Iterator[list[list[np.ndarray]]]:
-    pending, held = [], 0
-    for block in blocks:
-        pending.append(ngram_keys(tokenize(block["text"]), order))
-        if (held := held + len(pending[-1][0])) >= _TOKENS_PER_FLUSH:
-            yield pending
-            pending, held = [], 0
-    yield pending

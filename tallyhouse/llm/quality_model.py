@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import text_function
 from tallyhouse.llm.corpus import whole_row
+from tallyhouse.llm.flagged_terms import flagged_terms
 from tallyhouse.llm.hashing import combine
 from tallyhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tallyhouse.llm.labellers import ASPECTS, Labeller, Wording
+from tallyhouse.llm.labellers import QUALITY_LABELLERS, Labeller, Wording, civility_labellers
 from tallyhouse.llm.lists import Lists
 from tallyhouse.operators.rows import with_column_once
 from tallyhouse.sources.scratch import Scratch
@@ -36,13 +37,25 @@ class Scorer:
     bias: float
 
 
+def standard_aspects(documents: DataFrame, labels: DataFrame | None = None) -> dict[str, tuple]:
+    """The labellers for `quality` and `civility`.
+
+    Where `labels` marks some documents (`doc_id`) as `toxic` (1) or not (0), the civility
+    labellers also learn the terms of abuse of this corpus, in whatever language.
+    """
+    terms = ()
+    if labels is not None:
+        terms = flagged_terms(documents, labels.selectExpr("doc_id", "toxic = 1 AS flagged"))
+    return {"quality": QUALITY_LABELLERS, "civility": civility_labellers(terms)}
+
+
 def train_scorers(
     documents: DataFrame,
-    aspects: Mapping[str, Sequence[Labeller]] = ASPECTS,
+    aspects: Mapping[str, Sequence[Labeller]],
     sample_texts: int = 10_000,
     sample_words: int = 3_000_000,
 ) -> dict[str, Scorer]:
-    """A scorer per aspect.
+    """A scorer for each aspect, from the labellers given for it.
 
     The labellers' accuracies come from all documents, repeated ones included. The linear models
     are fitted on distinct texts chosen by hash: at most `sample_texts`, with at most

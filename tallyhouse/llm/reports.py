@@ -16,7 +16,7 @@ from tallyhouse.llm import (
     secret_scan,
     warc,
 )
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import read_optional_table, read_table
 from tallyhouse.llm.license_templates import KEY_PHRASES
 from tallyhouse.sources.scratch import new_folder
 
@@ -62,7 +62,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weak_label_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's verdict and scores from a classifier that the corpus itself trained."""
     documents = read_table(spark, sf_dir, "documents")
-    return quality_model.score_documents(documents, quality_model.train_scorers(documents))
+    labels = read_optional_table(spark, sf_dir, "labels")
+    aspects = quality_model.standard_aspects(documents, labels)
+    return quality_model.score_documents(documents, quality_model.train_scorers(documents, aspects))
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import map_partitions
+from tallyhouse.llm.blocks import Batches, map_partitions
 from tallyhouse.llm.hashing import LOWER_CASE
 from tallyhouse.llm.lists import Lists
 from tallyhouse.llm.trigram_query import AllOf, Query, trigrams_of
@@ -26,7 +25,7 @@ def build_index(documents: DataFrame, trigrams: Collection[int] | None = None) -
     """
     wanted = None if trigrams is None else sorted(trigrams)
 
-    def invert(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def invert(blocks: Batches) -> Iterator[tuple]:
         is_wanted = np.zeros(1 << 24, bool)
         is_wanted[slice(None) if wanted is None else wanted] = True
         for number, block in enumerate(blocks):

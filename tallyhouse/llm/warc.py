@@ -9,11 +9,10 @@ import io
 import re
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import map_partitions
+from tallyhouse.llm.blocks import Batches, map_partitions
 
 RECORD = ("warc_header", "http_header", "payload")
 RECORDS_PER_FILE = 2_000
@@ -100,7 +99,7 @@ def read_warc(spark: SparkSession, *paths: str) -> DataFrame:
     raises an error instead of losing records.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def parse(batches: Batches) -> Iterator[list]:
         pending, size = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
