@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, mixing, near_duplicates, quality_model, secret_scan
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import read_optional_table, read_table
 from tallyhouse.llm.reports import standard_mix
 from tallyhouse.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `docs` rejects: junk, abuse and texts without words."""
-    return quality_model.drop_rejected(docs, quality_model.train_scorers(docs))
+    aspects = quality_model.standard_aspects(docs, read_optional_table(spark, sf_dir, "labels"))
+    return quality_model.drop_rejected(docs, quality_model.train_scorers(docs, aspects))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
