@@ -39,9 +39,7 @@ class ModelStore:
 
     def _add(self, kind: str, content: Mapping[str, Any]) -> None:
         spark, folder = self.warehouse.spark, self.warehouse.path("models", self.name, kind)
-        names = files.list_names(spark, folder)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        files.create_json(spark, files.child(folder, f"{number:06d}.json"), content)
+        files.create_json(spark, files.next_numbered(spark, folder, ".json"), content)
 
     def _latest(self, kind: str) -> dict[str, Any]:
         spark, folder = self.warehouse.spark, self.warehouse.path("models", self.name, kind)

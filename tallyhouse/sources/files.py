@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,17 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if storage.exists(location) or not storage.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remembered(spark: SparkSession, path: str, compute: Callable[[], Any]) -> Any:
+    """The content of a JSON file, which `compute` supplies the first time."""
+    if not exists(spark, path):
+        create_json(spark, path, compute())
+    return read_json(spark, path)
+
+
+def next_numbered(spark: SparkSession, folder: str, suffix: str = "") -> str:
+    """The path that follows the last numbered entry of `folder`."""
+    stems = (name.removesuffix(suffix) for name in list_names(spark, folder))
+    number = max((int(stem) for stem in stems if stem.isdigit()), default=0) + 1
+    return child(folder, f"{number:06d}{suffix}")

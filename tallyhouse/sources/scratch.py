@@ -6,9 +6,11 @@ the optimizer its true size.
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
@@ -23,6 +25,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """An intermediate result that is written in any number of steps and read as one table."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def add(self, rows: DataFrame) -> None:
+        """Write further rows."""
+        rows.to(self.schema.toNullable()).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All rows so far, once some were added."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 class Scratch:
     """A folder for the intermediate results of one `with` block, removed when the block ends."""
 
@@ -33,8 +52,15 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` once and read them back; the result is valid until the block ends."""
+        return _write_and_read(rows, self._next_path())
+
+    def growing(self, schema: StructType) -> GrowingTable:
+        """A table to add to, which is valid until the block ends."""
+        return GrowingTable(self._spark, self._next_path(), schema)
+
+    def _next_path(self) -> str:
         self._kept += 1
-        return _write_and_read(rows, files.child(self._folder, str(self._kept)))
+        return files.child(self._folder, str(self._kept))
 
     def __enter__(self) -> "Scratch":
         return self

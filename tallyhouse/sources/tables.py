@@ -4,11 +4,17 @@ Parquet files cannot be updated, and overwriting a folder destroys it if the job
 a load stages its rows in a folder of their own, checks them against the table's constraints, and
 only then writes them into the table, by creating one small version file that lists the table's
 folders. Readers see all of a load or none of it. A table has one writer at a time.
+
+A process removes only loads that it staged itself: at once if they are refused, and after a
+retention if they are superseded.
 """
 
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +26,26 @@ from tallyhouse.sources import files
 from tallyhouse.sources.scratch import Scratch
 
 APPENDS_PER_MERGE = 100
+# How long a query may go on reading the version of a table with which it started.
+RETENTION = timedelta(hours=6)
 
 # Load folders are named like partitions, so that Spark reads any set of them as one table.
 _WRITTEN, _APPENDED = "table_load=written", "table_load=appended"
 
+# By table, the loads that this process staged, and since when each is superseded.
+_own_loads: dict[str, dict[str, float | None]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration.
 
     `columns` is a DDL column list and `defaults` holds SQL expressions for columns that a load
-    leaves out. `partition_by` names a column of years or dates that is never null.
+    leaves out. `partition_by` names a column with a bounded number of values that is never null.
+
+    `fold` merges the rows that several loads appended for one key, given each one's `load_number`.
+    It runs on reading, so a load need not rewrite what is stored. `view` turns stored rows into
+    those that readers see, for a table with bookkeeping of its own.
     """
 
     name: str
@@ -38,6 +53,8 @@ class TableSpec:
     constraints: Constraints = field(default_factory=Constraints)
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    view: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -75,12 +92,25 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows published so far, optionally of some partition values only."""
+        rows = self.stored(partitions)
+        return self.spec.view(rows) if self.spec.view else rows
+
+    def stored(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Like `read`, but in the declared columns, as loads write them."""
         version = self._current()
         folders = version.folders
         if partitions is not None:
             wanted = self._partition_names(partitions)
             folders = [folder for folder in folders if _partition_name(folder) in wanted]
-        return self._scan(version.columns, folders)
+        return self._folded(version.columns, folders)
+
+    def columns(self) -> list[str]:
+        """The names of the stored columns."""
+        return StructType.fromDDL(self._current().columns).names
+
+    def partitions_of(self, rows: DataFrame) -> list[object]:
+        """The partition values that occur in `rows`."""
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
     def is_empty(self) -> bool:
         """Whether no load has stored anything yet."""
@@ -90,6 +120,10 @@ class Table:
         """Whether `batch` has been published."""
         return self._current().holds(batch)
 
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch that was published from `source`, if any."""
+        return self._current().batches.get(source)
+
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Replace all rows. `rows` may be computed from the table itself."""
         return self._write(self._current(), rows, batch)
@@ -100,12 +134,15 @@ class Table:
         A live stream appends every few seconds, so its small files are merged at intervals.
         """
         base = self._current()
-        recent = [folder for folder in base.folders if folder.startswith(_APPENDED)]
-        if len(set(map(_load_name, recent))) < APPENDS_PER_MERGE:
-            return self._write(base, rows, batch, kept=base.folders, prefix=_APPENDED)
-        merged = self._conform(rows, base.columns).union(self._scan(base.columns, recent))
-        older = [folder for folder in base.folders if not folder.startswith(_APPENDED)]
-        return self._write(base, merged.hint("rebalance"), batch, kept=older)
+        if not self._write(base, rows, batch, kept=base.folders, prefix=_APPENDED):
+            return False
+        version = self._current()
+        recent = [folder for folder in version.folders if folder.startswith(_APPENDED)]
+        if len(set(map(_load_name, recent))) > APPENDS_PER_MERGE:
+            older = [folder for folder in version.folders if not folder.startswith(_APPENDED)]
+            merged = self._folded(version.columns, recent).hint("rebalance")
+            self._write(version, merged, batch=None, kept=older)
+        return True
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[object] = (), batch: Batch | None = None
@@ -115,6 +152,14 @@ class Table:
         unnamed = _outside(base.folders, self._partition_names(partitions))
         return self._write(base, rows, batch, kept=unnamed, replace_partitions=True)
 
+    def replace_and_append(
+        self, rows: DataFrame, replaced: Iterable[object], batch: Batch | None = None
+    ) -> bool:
+        """Empty the `replaced` partitions and add `rows`, to whichever partition, in one step."""
+        base = self._current()
+        kept = _outside(base.folders, self._partition_names(replaced))
+        return self._write(base, rows, batch, kept)
+
     def merge(
         self,
         incoming: DataFrame,
@@ -125,11 +170,11 @@ class Table:
         if self.holds(batch):
             return False
         if self.spec.partition_by is None or self.is_empty():
-            return self.overwrite(combine(self.read(), incoming), batch)
+            return self.overwrite(combine(self.stored(), incoming), batch)
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(incoming)
-            if touched := self._partitions_of(incoming):
-                self.overwrite_partitions(combine(self.read(touched), incoming), touched, batch)
+            if touched := self.partitions_of(incoming):
+                self.overwrite_partitions(combine(self.stored(touched), incoming), touched, batch)
         return True
 
     def append_missing(self, incoming: DataFrame, batch: Batch | None = None) -> bool:
@@ -140,7 +185,7 @@ class Table:
             return self.append(incoming, batch)
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(incoming)
-            stored = self.read(self._partitions_of(incoming))
+            stored = self.stored(self.partitions_of(incoming))
             # Turned this way, a small delivery filters the stored rows without shuffling them.
             known = join_null_safe(stored, incoming, incoming.columns, "semi")
             return self.append(join_null_safe(incoming, known, incoming.columns, "anti"), batch)
@@ -148,7 +193,7 @@ class Table:
     def add_column(self, name: str, data_type: str, value: Column) -> None:
         """Add a column, unless it exists, and fill it with `value` in every stored row."""
         version = self._current()
-        stored = self._scan(version.columns, version.folders)
+        stored = self._folded(version.columns, version.folders)
         if name not in stored.columns:
             version = replace(version, columns=f"{version.columns}, {name} {data_type}")
         if version.folders:
@@ -158,10 +203,14 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the whole table into as few files as its size calls for."""
-        self.overwrite(self.read().hint("rebalance"))
+        self.overwrite(self.stored().hint("rebalance"))
+
+    def expire(self, retention: timedelta) -> None:
+        """Remove this process's loads that have been superseded for at least `retention`."""
+        self._expire(self._current().folders, retention)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded, refused or stopped loads, for the storage's owner to expire."""
+        """Folders of superseded or killed loads that remain, for the storage's owner to expire."""
         used = set(map(_load_name, self._current().folders))
         names = files.list_names(self.spark, self.path)
         return [files.child(self.path, name) for name in names if name not in used]
@@ -179,15 +228,33 @@ class Table:
         if base.holds(batch):
             return False
         load = f"{prefix}-{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        staged = self._stage(self._conform(rows, base.columns), load)
-        if self.spec.constraints:
-            self.spec.constraints.enforce(self._scan(base.columns, staged), self.spec.name)
+        _own_loads[self.path][load] = None
+        try:
+            staged = self._stage(self._conform(rows, base.columns), load)
+            if self.spec.constraints:
+                self.spec.constraints.enforce(self._scan(base.columns, staged), self.spec.name)
+        except Exception:
+            self._remove_own(load)
+            raise
         batches = {**base.batches, batch.source: batch.number} if batch else base.batches
         if replace_partitions:
             kept = _outside(kept, set(map(_partition_name, staged)))
         self._publish(_Version(base.number + 1, base.columns, [*kept, *staged], batches))
+        self._expire([*kept, *staged], RETENTION)
         return True
 
+    def _expire(self, current: Sequence[str], retention: timedelta) -> None:
+        own, now = _own_loads[self.path], time.monotonic()
+        for load in own.keys() - set(map(_load_name, current)):
+            own[load] = own[load] or now
+            if now - own[load] >= retention.total_seconds():
+                self._remove_own(load)
+
+    def _remove_own(self, load: str) -> None:
+        del _own_loads[self.path][load]
+        storage, folder = files.locate(self.spark, files.child(self.path, load))
+        storage.delete(folder, True)
+
     def _conform(self, rows: DataFrame, columns: str) -> DataFrame:
         schema, given = StructType.fromDDL(columns), rows.columns
         if unknown := [name for name in given if name not in schema.names]:
@@ -207,18 +274,22 @@ class Table:
         rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
         return [f"{load}/{name}" for name in files.list_names(self.spark, path)]
 
-    def _scan(self, columns: str, folders: Sequence[str]) -> DataFrame:
+    def _folded(self, columns: str, folders: Sequence[str]) -> DataFrame:
+        if self.spec.fold is None or len(set(map(_load_name, folders))) < 2:
+            return self._scan(columns, folders)
+        number = F.split("table_load", "-")[1].cast("bigint").alias("load_number")
+        rows = self.spec.fold(self._scan(columns, folders, number))
+        return rows.select(StructType.fromDDL(columns).names)
+
+    def _scan(self, columns: str, folders: Sequence[str], *more: Column) -> DataFrame:
         if not folders:
             return self._conform(self.spark.range(1).drop("id"), columns).limit(0)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
         rows = reader.parquet(*(files.child(self.path, folder) for folder in folders))
-        return rows.select(StructType.fromDDL(columns).names)
-
-    def _partitions_of(self, rows: DataFrame) -> list[object]:
-        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+        return rows.select(*StructType.fromDDL(columns).names, *more)
 
     def _partition_names(self, values: Iterable[object]) -> set[str]:
-        return {f"{self.spec.partition_by}={value}" for value in values}
+        return {f"{self.spec.partition_by}={str(value).lower()}" for value in values}
 
     def _current(self) -> _Version:
         return _Version(**files.read_json(self.spark, self._version_file(self._latest_number())))

@@ -1,6 +1,6 @@
 """Stored tables: constraints, atomic publication, partitions and exactly-once batches."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -49,7 +49,7 @@ def test_a_load_that_breaks_a_rule_leaves_the_table_intact(spark, warehouse, ids
     with pytest.raises(ConstraintViolation, match=problem):
         table.overwrite(frame(spark, [(value,) for value in ids], "id int"))
     assert rows_of(table.read(), "id") == [(0,)]
-    assert len(table.unused_folders()) == 1
+    assert table.unused_folders() == []
 
 
 def test_a_load_that_stops_halfway_leaves_the_table_intact(spark, warehouse):
@@ -62,6 +62,20 @@ def test_a_load_that_stops_halfway_leaves_the_table_intact(spark, warehouse):
     assert rows_of(table.read()) == [(0, "rerun", True)]
 
 
+def test_only_own_superseded_loads_expire_and_only_after_the_retention(spark, warehouse):
+    table = warehouse.table(ITEMS)
+    foreign = files.child(table.path, "table_load=written-1-by-another-process")
+    spark.range(1).write.parquet(foreign)
+    table.overwrite(spark.range(1))
+    earlier = table.read()
+    table.overwrite(spark.range(2))
+    table.expire(timedelta(hours=1))
+    assert earlier.count() == 1 and len(table.unused_folders()) == 2
+    table.expire(timedelta(0))
+    assert table.unused_folders() == [foreign]
+    assert table.read().count() == 2
+
+
 def test_each_batch_of_a_source_is_taken_once(spark, warehouse):
     table = warehouse.table(ITEMS)
     assert table.append(spark.range(0, 1), Batch("left", 0))
