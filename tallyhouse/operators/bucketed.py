@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import grid_join
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import hot_values
+from tallyhouse.operators.skew import heaviest_join_keys
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.scratch import materialize
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+MAX_BUCKETS = 65_536
+
 # While an action runs, this lets a join on the bucket column and others use the buckets too.
 JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # This lets an action that gains nothing from the buckets split them, like any other files.
@@ -24,13 +26,15 @@ class CoBucketed:
 
     A bucketed join needs no shuffle, but each bucket is a single task that adaptive execution
     cannot split. So hot values are filtered out of the buckets, whose sorted files let the scan
-    skip them, and take a salted shuffle of their own.
+    skip them, and take a salted shuffle of their own. A value is hot by its rows or by what they
+    multiply to. As many are set apart as there can be buckets, so none that stays behind outweighs
+    the mean bucket.
     """
 
     def __init__(self, column: str, *tables: DataFrame):
         key = F.col(column)
         with scoped_settings(tables[0].sparkSession, IGNORE_BUCKETS):
-            counts = hot_values(union_all(table.select(column) for table in tables), key)
+            counts = heaviest_join_keys(tables, column, MAX_BUCKETS)
             hot = [value for value in counts if value is not None]
             apart = [materialize(table.where(key.isin(hot))) for table in tables] if hot else []
         self._parts: list[tuple[Join, Sequence[DataFrame]]] = [(_merge_join, tables)]

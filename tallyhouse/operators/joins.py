@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.operators.skew import HotKeys, find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, find_hot_pairs
 from tallyhouse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_MAX_PUSHED_VALUES = 500
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 16, 8
 _LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 
 
@@ -63,7 +65,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     Each side's hot keys are cut into lanes, and every pair of lanes meets in its own task.
     """
     right = _with_key_types_of(left, right, keys)
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    hot_left, hot_right = find_hot_pairs(left, right, keys)
     lanes = []
     if hot_left:
         left, right = hot_left.scatter(left, _LEFT_LANE), hot_left.replicate(right, _LEFT_LANE)
@@ -71,6 +73,10 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     if hot_right:
         left, right = hot_right.replicate(left, _RIGHT_LANE), hot_right.scatter(right, _RIGHT_LANE)
         lanes.append(_RIGHT_LANE)
+    if lanes:
+        # Adaptive execution would merge lanes whose input is small, whatever they produce.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(tasks, *keys, *lanes) for side in (left, right))
     return left.join(right, [*keys, *lanes]).drop(*lanes)
 
 
@@ -83,6 +89,15 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how)
 
 
+def narrowed_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the `stored` rows whose `column` is in `wanted`, as a filter for the file scan.
+
+    This lets a small delivery skip the buckets and row groups that it cannot match.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_PUSHED_VALUES + 1)]
+    return stored.where(F.col(column).isin(values)) if len(values) <= _MAX_PUSHED_VALUES else stored
+
+
 def split_by_key_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that one task can easily hold, and those of the others, if there are any.
 
@@ -90,16 +105,28 @@ def split_by_key_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
     sizes = hashed.groupBy("_key").agg(F.count("*").alias("rows"))
-    heavy = materialize(sizes.where(F.col("rows") > skew.ROWS_PER_LANE).select("_key"))
-    if heavy.isEmpty():
+    heavy = sizes.where(F.col("rows") > skew.ROWS_PER_LANE).select("_key")
+    few = [key for (key,) in heavy.orderBy("_key").take(skew.MAX_HOT_KEYS + 1)]
+    if not few:
         return rows, None
-    marked = lookup_join(hashed, heavy.withColumn("_heavy", F.lit(True)), ["_key"])
+    if len(few) <= skew.MAX_HOT_KEYS:
+        is_heavy = F.xxhash64(*keys).isin(few)
+        return rows.where(~is_heavy), rows.where(is_heavy)
+    marked = lookup_join(hashed, materialize(heavy).withColumn("_heavy", F.lit(True)), ["_key"])
     return tuple(marked.where(part).select(rows.columns) for part in ["_heavy IS NULL", "_heavy"])
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows`, measured as uncompressed text, take at most `MAX_BROADCAST_BYTES`."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    """Whether `rows`, measured uncompressed, take at most `MAX_BROADCAST_BYTES`.
+
+    Only columns of varying length are read.
+    """
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for index, (_, kind) in enumerate(rows.dtypes):
+        if kind in ("string", "binary") or kind.endswith(">"):
+            value = F.to_json(rows[index]) if kind.endswith(">") else rows[index]
+            row_bytes += F.coalesce(F.octet_length(value), F.lit(0))
+    size = rows.agg(F.sum(row_bytes)).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -8,12 +8,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import union_all
+
 ROWS_PER_LANE = 50_000
+# A lane of a join may produce this many times the rows that it may read.
+FAN_OUT_PER_LANE = 100
 MAX_LANES = 16_384
+MAX_HOT_KEYS = 1_000
 
 # With this many counters, a count is off by less than this fraction of all rows.
 _SKETCH_COUNTERS, FREQUENCY_ERROR = 10_000, 0.0003
-_MAX_HOT_KEYS = 1_000
 
 
 def frequent_values(value: Column, top: int) -> Column:
@@ -66,7 +70,31 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def counted_hot_keys(counts: DataFrame, columns: Sequence[str], count: str) -> HotKeys:
     """The hottest combinations of `columns`, from a table that already holds their row counts."""
     heavy = counts.where(F.col(count) > ROWS_PER_LANE).select(F.xxhash64(*columns), count)
-    return _with_lanes(columns, dict(heavy.orderBy(F.desc(count)).take(_MAX_HOT_KEYS)))
+    return _with_lanes(columns, dict(heavy.orderBy(F.desc(count)).take(MAX_HOT_KEYS)))
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKeys]:
+    """Lanes for both sides of a join, so that no two lanes read or produce too many rows."""
+    hashed = [side.select(F.xxhash64(*keys).alias("key")) for side in (left, right)]
+    pairs = ROWS_PER_LANE * FAN_OUT_PER_LANE
+    lanes = [{}, {}]
+    for key, counts in heaviest_join_keys(hashed, "key", MAX_HOT_KEYS).items():
+        for side, (own, other) in enumerate([counts, counts[::-1]]):
+            per_lane = min(ROWS_PER_LANE, pairs / min(max(other, 1), math.sqrt(pairs)))
+            if own > per_lane:
+                lanes[side][key] = min(math.ceil(own / per_lane), MAX_LANES)
+    return [HotKeys(keys, side) for side in lanes]
+
+
+def heaviest_join_keys(tables: Sequence[DataFrame], column: str, top: int) -> dict[Any, list[int]]:
+    """The `top` values that overfill a lane by their rows or their product, with rows per table."""
+    tagged = union_all(rows.select(column, F.lit(n).alias("_side")) for n, rows in enumerate(tables))
+    per_table = [F.count_if(F.col("_side") == n) for n in range(len(tables))]
+    produced = math.prod(count.cast("double") for count in per_table)
+    load = F.greatest(sum(per_table), produced / FAN_OUT_PER_LANE)
+    loads = tagged.groupBy(column).agg(F.array(*per_table), load.alias("_load"))
+    heavy = loads.where(F.col("_load") > ROWS_PER_LANE).orderBy(F.desc("_load")).take(top)
+    return {value: counts for value, counts, _ in heavy}
 
 
 def hot_values(rows: DataFrame, value: Column) -> dict[Any, int]:
@@ -75,8 +103,8 @@ def hot_values(rows: DataFrame, value: Column) -> dict[Any, int]:
     This takes one pass over the value and shuffles only sketches. At most a thousand values can
     qualify; lesser skew is left to adaptive execution.
     """
-    total, commonest = rows.agg(F.count("*"), frequent_values(value, _MAX_HOT_KEYS)).first()
-    threshold = max(ROWS_PER_LANE, total / _MAX_HOT_KEYS)
+    total, commonest = rows.agg(F.count("*"), frequent_values(value, MAX_HOT_KEYS)).first()
+    threshold = max(ROWS_PER_LANE, total / MAX_HOT_KEYS)
     return {item: count for item, count in commonest if count > threshold}
 
 

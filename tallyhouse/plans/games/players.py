@@ -95,6 +95,7 @@ def player_team_scd(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _lines_with(details: DataFrame, games: DataFrame, calendar_column: str) -> DataFrame:
     """Each known player's line once, with a column of the game calendar that must have a value."""
-    lines = first_per_key(without_nulls(details, *LINE_KEY), LINE_KEY, "load_seq")
     calendar = without_nulls(game_calendar(games), calendar_column)
-    return lookup_join(lines, calendar.select("game_id", calendar_column), ["game_id"], "inner")
+    calendar = calendar.select("game_id", calendar_column)
+    dated = lookup_join(without_nulls(details, *LINE_KEY), calendar, ["game_id"], "inner")
+    return first_per_key(dated, LINE_KEY, "load_seq")
