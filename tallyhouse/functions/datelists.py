@@ -13,9 +13,9 @@ def collect_days(day: Column | str) -> Column:
     return F.sort_array(F.collect_set(day))
 
 
-def merge_days(stored: Column, incoming: Column) -> Column:
-    """Union of two date lists; a null list counts as empty."""
-    return F.sort_array(F.array_union(_or_empty(stored), _or_empty(incoming)))
+def unite_lists(days: Column | str) -> Column:
+    """Aggregate: the union of the group's date lists; a null list counts as empty."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(days))))
 
 
 def days_as_integers(days: Column) -> Column:

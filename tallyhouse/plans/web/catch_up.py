@@ -42,9 +42,7 @@ def catch_up(
 
     def journalled(entry: str, compute: Callable[[], Any]) -> Any:
         path = warehouse.path("journal", run, f"{entry}.json")
-        if not files.exists(warehouse.spark, path):
-            files.create_json(warehouse.spark, path, compute())
-        return files.read_json(warehouse.spark, path)
+        return files.remembered(warehouse.spark, path, compute)
 
     def update(name: str) -> dict[str, Any]:
         spec, load = steps[name]

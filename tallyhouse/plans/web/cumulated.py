@@ -1,35 +1,47 @@
 """Cumulative date lists: the days on which each user and device, and each host, was active.
 
-A load merges by set union, so late rows land in their proper place and neither the order of
-loads nor a replay changes a list.
+Lists merge by set union, so late rows land in their proper place and neither the order of loads
+nor a replay changes a list. That also lets a load append just its own lists and leave the stored
+files alone; a key's lists are united when the table is read or compacted.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.datelists import collect_days, days_as_integers, merge_days
+from tallyhouse.functions.datelists import collect_days, days_as_integers, unite_lists
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.times import UTC_NOW_SQL, time_literal
 from tallyhouse.operators.constraints import Constraints
-from tallyhouse.operators.merge import take_incoming, upsert
 from tallyhouse.operators.rows import RowCounter, without_nulls
 from tallyhouse.plans.web.hits import two_deliveries, with_event_time
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+
+def _one_row_per_key(loads: DataFrame) -> DataFrame:
+    """The union of each key's lists, with the stamp of its last load. Keys are the text columns."""
+    key = [name for name, kind in loads.dtypes if kind == "string"]
+    lists = [unite_lists(name).alias(name) for name, kind in loads.dtypes if "array" in kind]
+    return loads.groupBy(key).agg(*lists, F.max_by("updated_at", "load_number").alias("updated_at"))
+
+
 USER_DEVICES_CUMULATED = TableSpec(
     "user_devices_cumulated",
     "user_id string, device_id string, device_activity_datelist array<date>, "
     "updated_at timestamp_ntz",
     Constraints.primary_key("user_id", "device_id"),
     defaults={"updated_at": UTC_NOW_SQL},
+    fold=_one_row_per_key,
 )
 HOSTS_CUMULATED = TableSpec(
     "hosts_cumulated",
@@ -37,6 +49,7 @@ HOSTS_CUMULATED = TableSpec(
     "updated_at timestamp_ntz",
     Constraints.primary_key("host", required=["host_activity_datelist"]),
     defaults={"updated_at": UTC_NOW_SQL},
+    fold=_one_row_per_key,
 )
 
 
@@ -67,12 +80,9 @@ class DateListTable:
             .withColumns({name: F.col(name).cast("string") for name in self.key})
             .withColumn("updated_at", time_literal(run_at))
         )
-        stored = table.read()
-        updates = {self.days: merge_days, "updated_at": take_incoming}
-        merged = upsert(stored.drop("datelist_int"), incoming, self.key, updates)
-        if "datelist_int" in stored.columns:
-            merged = merged.withColumn("datelist_int", days_as_integers(F.col(self.days)))
-        table.overwrite(merged, batch)
+        if "datelist_int" in table.columns():
+            incoming = incoming.withColumn("datelist_int", days_as_integers(F.col(self.days)))
+        table.append(incoming, batch)
         rejected = bad_times.total()
         log.info("%s: %d rows rejected for a bad time", self.spec.name, rejected)
         return rejected
@@ -90,6 +100,42 @@ USER_DEVICES = DateListTable(
 HOSTS = DateListTable(HOSTS_CUMULATED, key=["host"], days="host_activity_datelist")
 
 
+def compact_date_lists(warehouse: Warehouse, retention: timedelta) -> DataFrame:
+    """Rewrite both tables with one row per key, and report their content and files.
+
+    Superseded loads are removed after `retention` if this process wrote them. Those of other
+    processes are left to the storage's owner, and `Table.unused_folders` lists them.
+    """
+    spark = warehouse.spark
+    all_data_files = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+
+    def data_files(table: Table) -> tuple[int, int]:
+        found = spark.read.load(table.path, "binaryFile", **all_data_files)
+        return tuple(found.agg(F.count("*"), sum_or_zero("length")).first())
+
+    def compact(lists: DateListTable) -> dict[str, object]:
+        table = warehouse.table(lists.spec)
+        files_before, bytes_before = data_files(table)
+        table.compact()
+        table.expire(retention)
+        files_after, bytes_after = data_files(table)
+        keys, days = table.read().agg(F.count("*"), sum_or_zero(F.size(lists.days))).first()
+        remaining = spark.read.load(table.path, "parquet", lists.spec.columns, **all_data_files)
+        return {
+            "table_name": lists.spec.name,
+            "row_count": keys,
+            "listed_days": days,
+            "stored_rows": remaining.count(),
+            "files_before": files_before,
+            "files_after": files_after,
+            "bytes_before": bytes_before,
+            "bytes_after": bytes_after,
+        }
+
+    report = side_by_side(spark, compact, [USER_DEVICES, HOSTS])
+    return spark.createDataFrame(pa.Table.from_pylist(report))
+
+
 def user_devices_cumulated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge two deliveries of hits into the active dates per user and device."""
     return _after_two_loads(USER_DEVICES, read_source(spark, sf_dir, "web_events"))
@@ -107,6 +153,19 @@ def user_devices_datelist_int(spark: SparkSession, sf_dir: str) -> DataFrame:
     return USER_DEVICES.add_integer_dates(warehouse).read().drop("updated_at")
 
 
+def web_tables_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill both date-list tables in three loads, compact them, and free the superseded loads."""
+    events, warehouse = read_source(spark, sf_dir, "web_events"), Warehouse.fresh(spark)
+    before, after = F.col("load_date") < date(2023, 2, 1), F.col("load_date") >= date(2023, 3, 1)
+
+    def fill(lists: DateListTable) -> None:
+        for month, loaded in enumerate([before, ~before & ~after, after], start=2):
+            lists.load(events.where(loaded), warehouse, run_at=datetime(2023, month, 1))
+
+    side_by_side(spark, fill, [USER_DEVICES, HOSTS])
+    return compact_date_lists(warehouse, retention=timedelta(0))
+
+
 def _after_two_loads(lists: DateListTable, events: DataFrame) -> DataFrame:
     warehouse = Warehouse.fresh(events.sparkSession)
     for delivery in two_deliveries(events):

@@ -38,6 +38,18 @@ HOST_DATES = f"""
     FROM ({HITS}) WHERE host IS NOT NULL GROUP BY host
 """
 
+COMPACTED_DATE_LISTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count,
+           coalesce(sum(len({days})), 0)::BIGINT AS listed_days, count(*) AS stored_rows
+    FROM ({rows})
+    """
+    for table, days, rows in [
+        ("user_devices_cumulated", "device_activity_datelist", USER_DEVICE_DATES),
+        ("hosts_cumulated", "host_activity_datelist", HOST_DATES),
+    ]
+)
+
 DAILY_HOST_METRICS = f"""
     SELECT host, day AS event_date, count(*) AS hits, count(DISTINCT user_id) AS unique_visitors
     FROM ({HITS}) WHERE host IS NOT NULL GROUP BY ALL

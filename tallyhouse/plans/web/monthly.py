@@ -8,8 +8,11 @@ hit or a replayed day restates its slot.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import collect_ordered, collect_slots, overlay_slots, zero_filled
@@ -23,6 +26,7 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
+_MAX_DAY_RANGES = 64
 _KEY = ["month_start", "host"]
 _ARRAYS = {"hit_array": "hits", "unique_visitors_array": "unique_visitors"}
 
@@ -109,9 +113,7 @@ def restate_days(
     host_day = ["host", "event_date"]
     with Scratch(warehouse.spark) as scratch:
         touched = scratch.keep(usable_hits(delivery).select(host_day).distinct())
-        days = days_in(touched)
-        of_those_days = F.substring("event_time", 1, 10).isin([str(day) for day in days])
-        metrics = daily_metrics(events.where(of_those_days), start=min(days, default=None))
+        metrics = daily_metrics(events.where(_near_days(days_in(touched))))
         return write_day_slots(metrics.join(touched, host_day, "semi"), warehouse, run_at, batch)
 
 
@@ -165,3 +167,18 @@ def monthly_traffic_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     metrics = daily_metrics(read_source(spark, sf_dir, "web_events"))
     table = write_day_slots(metrics, Warehouse.fresh(spark), run_at=datetime(2023, 4, 1))
     return traffic_by_month(table.read())
+
+
+def _near_days(days: Sequence[date]) -> Column:
+    """A filter on raw times that reaches the file scan and lets all hits of `days` through.
+
+    It is one range of text per run of days. If there are very many, the shortest gaps are bridged.
+    """
+    days = sorted(days)
+    gaps = [(after - before, at) for at, (before, after) in enumerate(pairwise(days), start=1)]
+    cuts = sorted(at for gap, at in sorted(gaps)[1 - _MAX_DAY_RANGES :] if gap.days > 1)
+    time, ranges = F.col("event_time"), [F.lit(False)]
+    for first, end in pairwise([0, *cuts, len(days)] if days else []):
+        # In a usable time a space follows the day, and "!" is the next character.
+        ranges.append((time >= str(days[first])) & (time < f"{days[end - 1]}!"))
+    return reduce(or_, ranges)

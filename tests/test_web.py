@@ -1,11 +1,13 @@
 """How the stored web tables behave under replays, late rows and stops."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tallyhouse.plans.web import catch_up, duckdb_sql, hits, monthly, sketches
-from tallyhouse.plans.web.cumulated import HOSTS, USER_DEVICES
+from tallyhouse.plans.web.cumulated import HOSTS, USER_DEVICES, compact_date_lists
+from tallyhouse.session import scoped_settings
+from tallyhouse.sources import tables
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import utc_now
@@ -27,6 +29,41 @@ def test_date_lists_ignore_the_order_and_replay_of_loads(spark, warehouse, awkwa
     assert_matches_sql(warehouse.table(HOSTS.spec).read(), awkward_source, duckdb_sql.HOST_DATES)
 
 
+def test_a_one_row_load_leaves_the_stored_files_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
+    table, earlier = warehouse.table(HOSTS.spec), datetime(2023, 3, 1)
+    HOSTS.load(hits_on(spark, 2).union(hits_on(spark, 1, host="idle")), warehouse, RUN_AT)
+    stored_files = set(table.read().inputFiles())
+    HOSTS.load(hits_on(spark, 3), warehouse, RUN_AT)
+    assert stored_files < set(table.read().inputFiles())
+    for day in (1, 2):
+        HOSTS.load(hits_on(spark, day), warehouse, earlier)
+        assert rows_of(table.read(), "host", "datelist_int", "updated_at") == [
+            ("h", [20230101, 20230102, 20230103], earlier),
+            ("idle", [20230101], RUN_AT),
+        ]
+
+
+def test_compaction_changes_no_row_and_keeps_loads_for_the_retention(spark, warehouse):
+    for day in (1, 2):
+        HOSTS.load(hits_on(spark, day), warehouse, datetime(2023, 2, day))
+    before = rows_of(warehouse.table(HOSTS.spec).read())
+    for retention, stored_rows in [(timedelta(days=1), 3), (timedelta(0), 1)]:
+        report = compact_date_lists(warehouse, retention)
+        assert rows_of(report, "row_count", "stored_rows") == [(0, 0), (1, stored_rows)]
+        assert rows_of(warehouse.table(HOSTS.spec).read()) == before
+
+
+def test_a_very_late_hit_rescans_only_its_own_day(spark, warehouse, awkward_source, monkeypatch):
+    monkeypatch.setattr(monthly, "write_day_slots", lambda metrics, *_: physical_plan(metrics))
+    events = read_source(spark, awkward_source, "web_events")
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = monthly.restate_days(hits_on(spark, 1, 20, 21), events, warehouse, RUN_AT)
+    for first, last in [("01", "01"), ("20", "21")]:
+        start = f"GreaterThanOrEqual(event_time,2023-01-{first})"
+        assert f"And({start},LessThan(event_time,2023-01-{last}!))" in plan
+
+
 def test_a_load_counts_its_bad_times_even_if_nothing_else_is_left(spark, warehouse):
     assert USER_DEVICES.load(hits_on(spark, 32, 33), warehouse, RUN_AT) == 2
     assert USER_DEVICES.load(hits_on(spark, 1, 2, 32), warehouse, RUN_AT) == 1
