@@ -20,7 +20,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "host_hits"
 WEEK = 7
-TREND_WEEKS = 12
 # Each week counts this much of the week after it.
 WEEKLY_DECAY = 0.7
 # Hits come in bursts, so the median day, which minimizes absolute error, lies below the mean.
@@ -83,9 +82,13 @@ def host_hits_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _overall_week(totals: Mapping[int, int]) -> list[float]:
-    """All hosts' hits for the next seven days, from their total hits by age in days."""
+    """All hosts' hits for the next seven days, from their total hits by age in days.
+
+    All whole weeks count. With less than one, every day gets the daily mean; with fewer than three
+    that have hits, the last week is repeated.
+    """
     oldest = max(totals, default=1)
-    weeks = min(oldest // WEEK, TREND_WEEKS)
+    weeks = oldest // WEEK
     if not weeks:
         return [sum(totals.values()) / oldest] * WEEK
     days = np.array([totals.get(age, 0) for age in range(weeks * WEEK, 0, -1)], dtype=float)
@@ -94,8 +97,16 @@ def _overall_week(totals: Mapping[int, int]) -> list[float]:
     busy = weekly > 0
     if busy.sum() < 3:
         return days[-1].tolist()
-    _, trend = np.polyfit(when[busy], weekly[busy], 1, w=np.sqrt(WEEKLY_DECAY ** -when[busy]))
+    trend = _trend_at_zero(when[busy], weekly[busy])
     # Halfway between the last week and the trend line, as growth seldom continues in full.
     level = (weekly[-1] + max(trend, 0)) / 2
     rhythm = np.median(days[busy] / weekly[busy, None], axis=0)
     return (level * rhythm / (rhythm.sum() or 1)).tolist()
+
+
+def _trend_at_zero(weeks: np.ndarray, hits: np.ndarray) -> float:
+    """The least-squares line through earlier weeks, with fading weights, extended to week 0."""
+    weights = WEEKLY_DECAY ** (weeks.max() - weeks)
+    middle, level = np.average([weeks, hits], axis=1, weights=weights)
+    (spread, joint), _ = np.cov(weeks, hits, aweights=weights, ddof=0)
+    return level - middle * joint / spread if spread else level

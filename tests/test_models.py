@@ -1,6 +1,6 @@
 """Models are accurate on held-out data, never look at it, and cope with odd or no rows."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -16,7 +16,8 @@ from tallyhouse.plans.sessions import bots
 from tallyhouse.plans.sessions.duckdb_sql import SESSIONS
 from tallyhouse.plans.web.churn import user_churn_prediction
 from tallyhouse.plans.web.duckdb_sql import HITS
-from tallyhouse.plans.web.forecast import host_hits_forecast
+from tallyhouse.plans.web.forecast import forecast_week, host_hits_forecast
+from tallyhouse.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.datasets import awkward_tables, frame, message, write_source
 
@@ -138,6 +139,31 @@ def test_forecast_beats_repeating_last_week(spark, large_source):
     assert error <= 0.8 * (days.baseline_hits - days.actual_hits).abs().sum()
 
 
+def test_the_forecast_learns_the_weekly_rhythm_from_all_weeks(spark):
+    first_day = date(2023, 3, 5)
+    old_rhythm = [("h", first_day - timedelta(weeks=week), 700) for week in range(13, 41)]
+    new_rhythm = [("h", first_day - timedelta(days=age), 100) for age in range(1, 85)]
+    rows = [("h", date(1900, 1, 1), 1), *old_rhythm, *new_rhythm]
+    daily = frame(spark, rows, "host string, event_date date, hits bigint")
+    week = rows_of(forecast_week(daily, first_day), "forecast_date", "predicted_hits")
+    assert [hits for _, hits in week] == pytest.approx([700] + [0] * 6, abs=1)
+
+
+@pytest.mark.parametrize(
+    ("run", "model"),
+    [
+        (user_churn_prediction, "user_churn"),
+        (host_hits_forecast, "host_hits"),
+        (film_rating_prediction, "film_rating"),
+        (match_win_prediction, "match_win"),
+    ],
+)
+def test_the_held_out_report_is_stored(spark, warehouse, small_source, monkeypatch, run, model):
+    monkeypatch.setattr(Warehouse, "fresh", lambda _: warehouse)
+    run(spark, small_source)
+    assert any(ModelStore(warehouse, model).latest_report().values())
+
+
 def test_ratings_beat_the_overall_mean(spark, large_source):
     films = film_rating_prediction(spark, large_source).toPandas().dropna()
     ((mean,),) = sql_rows(large_source, "SELECT avg(rating) FROM actor_films WHERE year < 2023")
