@@ -19,13 +19,15 @@ class Constraints:
 
     `unique` lists keys, with nulls counted as equal. `checks` maps the description of a problem
     to a SQL condition that no row may make false. An entry of `audits` checks a rule that spans
-    rows and returns its findings in the shape of `findings`.
+    rows and returns its findings in the shape of `findings`. An offending row is `named_by` some
+    columns, by default its first key.
     """
 
     unique: Sequence[Sequence[str]] = ()
     required: Sequence[str] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     audits: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    named_by: Sequence[str] = ()
 
     @classmethod
     def primary_key(cls, *key: str, required: Sequence[str] = ()) -> "Constraints":
@@ -41,7 +43,8 @@ class Constraints:
         problems |= {problem: ~F.expr(condition) for problem, condition in self.checks.items()}
         found = [audit(rows) for audit in self.audits]
         if problems:
-            found.append(findings(rows, self.unique[0] if self.unique else rows.columns, problems))
+            name = self.named_by or next(iter(self.unique), rows.columns)
+            found.append(findings(rows, name, problems))
         for key in self.unique:
             repeated = {f"({', '.join(key)}) is repeated": F.col("row_count") > 1}
             found.append(findings(_rows_per_key(rows, key), key, repeated))

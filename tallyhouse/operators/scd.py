@@ -77,6 +77,22 @@ class Scd2:
             columns[count_as] = next_position - F.col("_position")
         return changes.withColumns(columns).drop("_changed", "_position", "_observed")
 
+    def compare(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Each version of either history as the structs `old` and `new`, with its `change_type`.
+
+        Versions are matched by key and start. One that is in both is `changed` if a tracked value
+        or its end differs, and otherwise `kept`; the others are `added` or `removed`.
+        """
+        version = [self.key, "start_date"]
+        was, now = F.col("old"), F.col("new")
+        same = (self._state(was) == self._state(now)) & was["end_date"].eqNullSafe(now["end_date"])
+        change = F.when(was.isNull(), "added").when(now.isNull(), "removed").when(same, "kept")
+        return (
+            old.select(*version, F.struct(*old.columns).alias("old"))
+            .join(new.select(*version, F.struct(*new.columns).alias("new")), version, "full")
+            .withColumn("change_type", change.otherwise("changed"))
+        )
+
     def beside_current(self, snapshot: DataFrame, history: DataFrame) -> DataFrame:
         """Every snapshot row with the columns of its open version, null if it has none."""
         return snapshot.join(history.where("is_current"), self.key, "left")
@@ -96,17 +112,19 @@ class Scd2:
             "is_current disagrees with end_date": "is_current = (end_date IS NULL)",
         }
         return Constraints(
-            unique=[(self.key, "start_date"), *([name] for name in surrogates)],
+            unique=[[name] for name in surrogates],
             required=[*surrogates, self.key, *self.tracked, *required, "start_date", "is_current"],
             checks=checks,
             audits=[self.timeline_violations],
+            named_by=[self.key, "start_date"],
         )
 
     def timeline_violations(self, history: DataFrame) -> DataFrame:
-        """Versions that break the rule of one current version and no gaps or overlaps."""
+        """Versions that break the rule of one current version and no repeats, gaps or overlaps."""
         versions = history.withColumn("next_start", F.lead("start_date").over(self._timeline()))
         step = F.datediff("next_start", "end_date")
         problems = {
+            f"({self.key}, start_date) is repeated": F.expr("next_start = start_date"),
             "only the last version must be current": F.expr("is_current != (next_start IS NULL)"),
             "versions leave a gap": step > 1,
             "versions overlap": step < 1,

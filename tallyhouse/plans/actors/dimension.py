@@ -3,20 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import collect_ordered
 from tallyhouse.operators.constraints import Constraints
-from tallyhouse.operators.merge import take_incoming, upsert
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.actors import snapshots
+from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 FIRST_YEAR, CURRENT_YEAR = 2000, 2023
 
+
+def _whole_actors(parts: DataFrame) -> DataFrame:
+    """One row per actor. Only here does a prolific actor's history become a single value."""
+    state = ["actor_name", "actor_id", "quality_class", "is_active"]
+    films = F.flatten(collect_ordered(F.col("films"), F.col("part"))).alias("films")
+    joined = parts.where("part IS NOT NULL").groupBy(state).agg(films)
+    return parts.where("part IS NULL").drop("part", "latest_name").unionByName(joined)
+
+
+# Rows are stored as `snapshots.actor_parts`. An actor keeps the name of the first load, and
+# `latest_name` is that of the last.
 ACTORS = TableSpec(
     "actors",
     f"actor_name string, actor_id string, films {snapshots.FILMS_TYPE}, quality_class string, "
-    "is_active boolean",
-    Constraints.primary_key("actor_id"),
+    "is_active boolean, part bigint, latest_name string",
+    Constraints(unique=[("actor_id", "part")], required=["actor_id"]),
+    defaults={"latest_name": "actor_name"},
+    view=_whole_actors,
 )
 ACTORS_BY_YEAR = TableSpec(
     "actors_by_year",
@@ -29,7 +44,7 @@ ACTORS_BY_YEAR = TableSpec(
 def build_actors(credits: DataFrame, warehouse: Warehouse, current_year: int) -> Table:
     """Rebuild the actors table from all credits."""
     actors = warehouse.table(ACTORS)
-    actors.overwrite(snapshots.actor_dimension(credits, current_year))
+    actors.overwrite(snapshots.actor_parts(credits, current_year))
     return actors
 
 
@@ -37,27 +52,46 @@ def load_actors(credits: DataFrame, warehouse: Warehouse, target_year: int) -> T
     """Upsert the snapshot of `target_year` into the actors table.
 
     Known actors keep their stored name, and actors outside the snapshot are left alone, so an
-    earlier year can be rerun without losing later debuts.
+    earlier year can be rerun without losing later debuts. The snapshot meets only the stored ids
+    and names, not the films that it replaces.
     """
-    actors = warehouse.table(ACTORS)
-    updates = dict.fromkeys(["films", "quality_class", "is_active"], take_incoming)
-    incoming = snapshots.snapshot(credits, target_year)
-    actors.overwrite(upsert(actors.read(), incoming, ["actor_id"], updates))
+    actors, covered = warehouse.table(ACTORS), credits.where(F.col("year") <= target_year)
+    if actors.is_empty():
+        return build_actors(covered, warehouse, target_year)
+    names = actor_states(actors).select("actor_id", F.struct("actor_name").alias("known"))
+
+    def keep_name(states: DataFrame) -> DataFrame:
+        name = F.expr("IF(known IS NULL, actor_name, known.actor_name)")
+        renamed = {"actor_name": name, "latest_name": F.col("actor_name")}
+        return states.join(names, "actor_id", "left").withColumns(renamed).drop("known")
+
+    present = covered.selectExpr("actorid AS actor_id").distinct()
+    absent = names.select("actor_id").join(present, "actor_id", "anti")
+    untouched = lookup_join(actors.stored(), absent, ["actor_id"], "semi")
+    actors.overwrite(snapshots.actor_parts(covered, target_year, keep_name).unionByName(untouched))
     return actors
 
 
+def actor_states(actors: Table) -> DataFrame:
+    """One row per stored actor, without films, read without a shuffle."""
+    return actors.stored().where("part IS NULL OR part = 0").drop("films", "part")
+
+
 def store_yearly_snapshots(
     credits: DataFrame, warehouse: Warehouse, first_year: int, last_year: int
 ) -> Table:
     """Store the dimension once per year of a range, replacing only those years."""
     table = warehouse.table(ACTORS_BY_YEAR)
-    rows = snapshots.yearly_snapshots(credits, first_year, last_year).drop("actor_name")
+    rows = snapshots.yearly_snapshots_with_films(credits, first_year, last_year).drop("actor_name")
     table.overwrite_partitions(rows, range(first_year, last_year + 1))
     return table
 
 
 def films_of_class(actors: DataFrame, quality_class: str) -> DataFrame:
-    """One row per film in the nested history of each actor of a class, its rating as text."""
+    """One row per film in the nested history of each actor of a class, its rating as text.
+
+    The table's `stored` rows will do, which spares putting long histories together.
+    """
     return (
         actors.where(F.col("quality_class") == quality_class)
         .select("actor_name", F.inline("films"))
@@ -81,15 +115,24 @@ def class_transitions(credits: DataFrame, first_year: int, last_year: int) -> Da
     )
 
 
-def export_films(actors: DataFrame, folder: str) -> None:
-    """Write one JSON line per actor to a new folder; film objects keep their null members."""
-    actors.select("actor_id", "films").write.json(folder, ignoreNullFields=False)
+def export_films(actors: DataFrame, folder: str) -> str:
+    """Write one JSON line per actor, and return where; film objects keep their null members.
+
+    Every export gets the next numbered subfolder, so it can be rerun while the last one is read.
+    """
+    export = files.next_numbered(actors.sparkSession, folder)
+    actors.select("actor_id", "films").write.json(export, ignoreNullFields=False)
+    return export
 
 
 def read_exported_films(spark: SparkSession, folder: str) -> DataFrame:
-    """What a consumer finds in the export: one row per film object, its members as text."""
+    """The last finished export in `folder`: one row per film object, its members as text."""
+    exports = [files.child(folder, name) for name in files.list_names(spark, folder)]
+    finished = [path for path in exports if files.exists(spark, files.child(path, "_SUCCESS"))]
+    if not finished:
+        raise FileNotFoundError(f"{folder} holds no finished export")
     records = spark.read.json(
-        folder, "actor_id string, films array<map<string,string>>", mode="FAILFAST"
+        finished[-1], "actor_id string, films array<map<string,string>>", mode="FAILFAST"
     )
     members = F.col("members")
     return records.select("actor_id", F.posexplode("films").alias("index", "members")).select(
@@ -116,7 +159,9 @@ def actors_cumulative_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def star_actor_films(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every film and rating of the star actors, from the stored dimension."""
-    return films_of_class(actors_dimension_build(spark, sf_dir), "star")
+    credits = read_source(spark, sf_dir, "actor_films")
+    actors = build_actors(credits, Warehouse.fresh(spark), CURRENT_YEAR)
+    return films_of_class(actors.stored(), "star")
 
 
 def actors_yearly_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:

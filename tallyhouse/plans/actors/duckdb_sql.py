@@ -110,6 +110,51 @@ HISTORY_AUDIT = f"""
     ORDER BY s.actor_id
 """
 
+REFRESHED_WAREHOUSE = f"""
+    WITH loads AS (
+        SELECT *, list_position([2020, 2022, 2021, 2023], snapshot_year) AS turn,
+               first_value(actor_name) OVER (PARTITION BY actor_id ORDER BY turn) AS first_name
+        FROM ({_SNAPSHOTS}) WHERE snapshot_year >= 2020
+    ),
+    changes AS (
+        SELECT actor_id, quality_class, is_active, make_date(2023, turn, 1) AS start_date
+        FROM loads WHERE turn <= 3 AND first_name IS NOT NULL
+        WINDOW turns AS (PARTITION BY actor_id ORDER BY turn)
+        QUALIFY quality_class IS DISTINCT FROM lag(quality_class) OVER turns
+             OR is_active IS DISTINCT FROM lag(is_active) OVER turns
+    ),
+    versions AS (
+        SELECT *, lead(start_date) OVER (PARTITION BY actor_id ORDER BY start_date) - 1 AS end_date,
+               end_date IS NULL AS is_current
+        FROM changes
+    )
+    SELECT actor_id, first_name AS actor_name, loads.quality_class AS current_quality,
+           loads.is_active AS current_is_active, versions.quality_class AS scd_quality,
+           versions.is_active AS scd_is_active, start_date, end_date, is_current
+    FROM loads LEFT JOIN versions USING (actor_id) WHERE turn = 4
+"""
+
+RESTATED_HISTORY = f"""
+    WITH corrected AS (
+        SELECT * FROM actor_films
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY actorid, filmid ORDER BY votes DESC, rating DESC, year DESC, actor DESC
+        )
+    ),
+    both_forms AS (
+        SELECT *, 0 AS turn FROM ({FULL_HISTORY})
+        UNION ALL SELECT *, 1 FROM ({FULL_HISTORY.replace("actor_films", "corrected")})
+    )
+    SELECT actor_id, start_date, last(end_date ORDER BY turn) AS end_date,
+           last(quality_class ORDER BY turn) AS quality_class,
+           last(is_active ORDER BY turn) AS is_active,
+           CASE WHEN min(turn) = 1 THEN 'added'
+                WHEN max(turn) = 0 THEN 'removed'
+                WHEN count(DISTINCT (end_date, quality_class, is_active)) = 1 THEN 'kept'
+                ELSE 'changed' END AS change_type
+    FROM both_forms GROUP BY actor_id, start_date
+"""
+
 CREDITS_WITH_PRIOR_CLASS = f"""
     SELECT actorid AS actor_id, filmid, year AS film_year, rating, quality_class AS prior_class,
            is_active AS prior_is_active, start_date AS version_start

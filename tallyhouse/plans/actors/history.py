@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import year_start
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.rows import without_nulls
 from tallyhouse.operators.scd import Scd2, with_surrogate_ids
-from tallyhouse.plans.actors import snapshots
-from tallyhouse.plans.actors.dimension import CURRENT_YEAR, FIRST_YEAR
+from tallyhouse.plans.actors import dimension, snapshots
+from tallyhouse.plans.actors.dimension import ACTORS, CURRENT_YEAR, FIRST_YEAR
 from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Table, TableSpec
+from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 ACTOR_VERSIONS = Scd2(key="actor_id", tracked=["quality_class", "is_active"])
@@ -27,7 +28,9 @@ ACTORS_HISTORY = TableSpec(
     "is_active boolean, start_date date, end_date date, is_current boolean",
     ACTOR_VERSIONS.constraints(surrogate=_VERSION_ID, required=["actor_name"]),
     defaults={"is_current": "true"},
+    partition_by="is_current",
 )
+RESTATED_VERSIONS = TableSpec("actors_history_restated", ACTORS_HISTORY.columns)
 NAMELESS_ACTORS = TableSpec(
     "actors_history_rejects",
     "run_date date, actor_id string, quality_class string, is_active boolean",
@@ -35,13 +38,15 @@ NAMELESS_ACTORS = TableSpec(
 )
 
 
-def apply_actor_snapshot(actors: DataFrame, warehouse: Warehouse, run_date: date) -> Table:
+def apply_actor_snapshot(
+    actors: DataFrame, warehouse: Warehouse, run_date: date, batch: Batch | None = None
+) -> Table:
     """Bring the stored history in line with a snapshot of the dimension taken on `run_date`.
 
     The first run opens a version for every actor. Later runs close changed versions and open their
     successors in one publication; applying the same snapshot again changes nothing, and a change
     dated on or before the current version's start is refused. The history needs a name, so actors
-    without one go to a reject table.
+    without one go to a reject table. Versions that were closed before stay in their files.
     """
     history = warehouse.table(ACTORS_HISTORY)
     with Scratch(warehouse.spark) as scratch:
@@ -51,15 +56,55 @@ def apply_actor_snapshot(actors: DataFrame, warehouse: Warehouse, run_date: date
             stored, versions = None, named.withColumn("start_date", F.lit(run_date))
         else:
             stored = history.read()
-            versions = ACTOR_VERSIONS.apply_snapshot(stored, named, run_date)
-        history.overwrite(with_surrogate_ids(versions, _VERSION_ID, stored))
+            versions = ACTOR_VERSIONS.apply_snapshot(history.read([True]), named, run_date)
         nameless = states.where("actor_name IS NULL").drop("actor_name")
         warehouse.table(NAMELESS_ACTORS).overwrite_partitions(
             nameless.withColumn("run_date", F.lit(run_date)), [run_date]
         )
+        history.replace_and_append(with_surrogate_ids(versions, _VERSION_ID, stored), [True], batch)
     return history
 
 
+def refresh_history(warehouse: Warehouse, run_date: date) -> Table:
+    """Apply the warehouse's own actors table to its history; no raw credit is read."""
+    actors = dimension.actor_states(warehouse.table(ACTORS))
+    return apply_actor_snapshot(actors, warehouse, run_date)
+
+
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Each stored actor's current values beside every version of the actor, or beside nulls."""
+    actors = dimension.actor_states(warehouse.table(ACTORS)).selectExpr(
+        "actor_id",
+        "actor_name",
+        "quality_class AS current_quality",
+        "is_active AS current_is_active",
+    )
+    return actors.join(_as_recorded(warehouse.table(ACTORS_HISTORY).read()), "actor_id", "left")
+
+
+def restate_history(
+    credits: DataFrame, warehouse: Warehouse, first_year: int, last_year: int
+) -> DataFrame:
+    """Make the stored history match corrected `credits`, and report each version's `change_type`.
+
+    Versions that still start on the same day keep their ids. The old form of the changed and
+    removed ones goes to an audit table first, so a stopped run loses nothing and can be repeated.
+    """
+    history = warehouse.table(ACTORS_HISTORY)
+    states = without_nulls(snapshots.yearly_snapshots(credits, first_year, last_year), "actor_name")
+    pairs = materialize(ACTOR_VERSIONS.compare(history.read(), _yearly_versions(states)))
+    outdated = pairs.where("change_type IN ('changed', 'removed')").select("old.*")
+    audit = warehouse.table(RESTATED_VERSIONS)
+    audit.append(outdated.subtract(audit.read()))
+    restated = pairs.where("change_type != 'removed'").select(f"old.{_VERSION_ID}", "new.*")
+    history.overwrite(with_surrogate_ids(restated, _VERSION_ID, history.read().union(audit.read())))
+    shown = [
+        F.expr(f"IF(change_type = 'removed', old.{name}, new.{name})").alias(name)
+        for name in ["end_date", *ACTOR_VERSIONS.tracked]
+    ]
+    return pairs.select("actor_id", "start_date", *shown, "change_type")
+
+
 def backfill_actor_history(
     credits: DataFrame, warehouse: Warehouse, first_year: int, last_year: int
 ) -> Table:
@@ -81,10 +126,7 @@ def audit_history(actors: DataFrame, history: DataFrame) -> DataFrame:
         F.col("quality_class").alias("current_quality"),
         F.col("is_active").alias("current_is_active"),
     )
-    recorded = history.drop(_VERSION_ID, "actor_name").withColumnsRenamed(
-        {"quality_class": "scd_quality", "is_active": "scd_is_active"}
-    )
-    return ACTOR_VERSIONS.beside_current(current, recorded).orderBy("actor_id")
+    return ACTOR_VERSIONS.beside_current(current, _as_recorded(history)).orderBy("actor_id")
 
 
 def credits_with_prior_class(credits: DataFrame, history: DataFrame) -> DataFrame:
@@ -123,6 +165,25 @@ def actors_scd_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill_actor_history(credits, Warehouse.fresh(spark), FIRST_YEAR, CURRENT_YEAR).read()
 
 
+def actors_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh the history after three loads of the actors table, load a fourth, and audit both."""
+    credits, warehouse = read_source(spark, sf_dir, "actor_films"), Warehouse.fresh(spark)
+    for month, year in enumerate([2020, 2022, 2021], start=1):
+        dimension.load_actors(credits, warehouse, year)
+        refresh_history(warehouse, date(2023, month, 1))
+    dimension.load_actors(credits, warehouse, 2023)
+    return audit_warehouse(warehouse)
+
+
+def actors_scd_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the whole history, then restate it with each credit reduced to its most voted row."""
+    credits, warehouse = read_source(spark, sf_dir, "actor_films"), Warehouse.fresh(spark)
+    backfill_actor_history(credits, warehouse, FIRST_YEAR, CURRENT_YEAR)
+    order = map(F.desc_nulls_last, ["votes", "rating", "year", "actor"])
+    corrected = first_per_key(credits, ["actorid", "filmid"], *order)
+    return restate_history(corrected, warehouse, FIRST_YEAR, CURRENT_YEAR)
+
+
 def credits_class_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach to every credit the class its actor, named or not, held just before the film."""
     credits = read_source(spark, sf_dir, "actor_films")
@@ -130,6 +191,11 @@ def credits_class_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return credits_with_prior_class(credits, _yearly_versions(states))
 
 
+def _as_recorded(history: DataFrame) -> DataFrame:
+    renamed = {"quality_class": "scd_quality", "is_active": "scd_is_active"}
+    return history.drop(_VERSION_ID, "actor_name").withColumnsRenamed(renamed)
+
+
 def _yearly_versions(states: DataFrame) -> DataFrame:
     new_year = year_start(F.col("snapshot_year"))
     versions = ACTOR_VERSIONS.from_states(states.select(*_STATE, "snapshot_year"), new_year)

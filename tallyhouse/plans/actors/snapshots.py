@@ -5,11 +5,16 @@ not select `films` never build the arrays and aggregate to a few values per acto
 shuffle, whatever an actor's share of the credits.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import collect_ordered, collect_records
 from tallyhouse.functions.numbers import tier_of_mean
+from tallyhouse.operators import skew
+from tallyhouse.operators.joins import lookup_join, split_by_key_size
+from tallyhouse.sources.scratch import materialize
 
 # Quality classes, by the mean rating that an actor's latest year must exceed.
 QUALITY_TIERS = ((8, "star"), (7, "good"), (6, "average"))
@@ -17,13 +22,14 @@ LOWEST_QUALITY = "bad"
 
 FILMS_TYPE = "array<struct<film:string,votes:int,rating:decimal(3,1),filmid:string>>"
 
+_FILM_FIELDS = ["film", "votes", "rating", "filmid"]
+_ORDER_IN_YEAR = ["filmid", "film", "votes", "rating"]
+
 
 def career_years(credits: DataFrame) -> DataFrame:
     """One row per `actor_id` and `year` with that year's name, films and quality class."""
     named_credit = F.when(F.col("actor").isNotNull(), F.struct("filmid", "actor"))
-    films = collect_records(
-        fields=["film", "votes", "rating", "filmid"], order=["filmid", "film", "votes", "rating"]
-    )
+    films = collect_records(_FILM_FIELDS, _ORDER_IN_YEAR)
     quality = tier_of_mean(F.sum("rating"), F.count("rating"), QUALITY_TIERS, LOWEST_QUALITY)
     return credits.groupBy(F.col("actorid").alias("actor_id"), "year").agg(
         F.min(named_credit)["actor"].alias("actor_name"),
@@ -38,19 +44,36 @@ def actor_dimension(credits: DataFrame, current_year: int) -> DataFrame:
     Films are listed newest first, undated ones leading, and the name is the first one in that
     order. The class is that of the actor's latest dated year, so it outlasts a career.
     """
-    recency = F.coalesce(F.col("year").cast("bigint"), F.lit(2**31))
-    named_recency = F.when(F.col("actor_name").isNotNull(), recency)
-    latest_quality = F.coalesce(F.max_by("quality_class", "year"), F.lit(LOWEST_QUALITY))
-    return (
-        career_years(credits)
-        .groupBy("actor_id")
-        .agg(
-            F.max_by("actor_name", named_recency).alias("actor_name"),
-            F.flatten(collect_ordered(F.col("films"), recency, descending=True)).alias("films"),
-            latest_quality.alias("quality_class"),
-            (F.count_if(F.col("year") == current_year) > 0).alias("is_active"),
-        )
+    return _sum_up(career_years(credits), ["actor_id"], F.lit(current_year))
+
+
+def actor_parts(
+    credits: DataFrame,
+    current_year: int,
+    adjust: Callable[[DataFrame], DataFrame] = lambda actors: actors,
+) -> DataFrame:
+    """`actor_dimension` with a bounded number of films per row, however prolific an actor is.
+
+    Most actors have one row, whose `part` is null. A prolific one has a part 0 without films, and
+    the films in order in further parts, which many tasks build. Each part repeats the other
+    values, which `adjust` may change while there is still one row per actor.
+    """
+    ordinary, prolific = split_by_key_size(credits, ["actorid"])
+    whole = adjust(actor_dimension(ordinary.repartition("actorid"), current_year))
+    whole = whole.withColumn("part", F.lit(None).cast("bigint"))
+    if prolific is None:
+        return whole
+    order = ["actorid", F.desc_nulls_first("year"), *map(F.asc_nulls_last, _ORDER_IN_YEAR)]
+    ranges = prolific.withColumn("origin", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(*order, "origin").sortWithinPartitions(order)
+    placed = materialize(ranges.withColumn("place", F.monotonically_increasing_id()))
+    number = F.expr(f"place DIV {skew.ROWS_PER_LANE} + 1").alias("part")
+    parts = placed.groupBy(F.col("actorid").alias("actor_id"), number).agg(
+        collect_ordered(F.struct(*_FILM_FIELDS), F.col("place")).alias("films")
     )
+    states = materialize(adjust(actor_dimension(prolific, current_year).drop("films")))
+    heads = states.select("actor_id", F.lit(0), F.array().cast(FILMS_TYPE))
+    return whole.unionByName(lookup_join(parts.union(heads), states, ["actor_id"]))
 
 
 def snapshot(credits: DataFrame, year: int) -> DataFrame:
@@ -81,3 +104,30 @@ def yearly_snapshots(credits: DataFrame, first_year: int, last_year: int) -> Dat
         .withColumns({"is_active": idle_years == 0, "years_since_active": idle_years})
         .drop("year", "valid_from", "valid_through")
     )
+
+
+def yearly_snapshots_with_films(credits: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """`yearly_snapshots` for jobs that keep `films`; a prolific actor's years are built apart."""
+    ordinary, prolific = split_by_key_size(credits.where(F.col("year") <= last_year), ["actorid"])
+    carried = yearly_snapshots(ordinary.repartition("actorid"), first_year, last_year)
+    if prolific is None:
+        return carried
+    covering = F.sequence(F.greatest("year", F.lit(first_year)), F.lit(last_year))
+    years = career_years(prolific).withColumn("snapshot_year", F.explode(covering))
+    idle = (F.col("snapshot_year") - F.max("year")).alias("years_since_active")
+    spread = _sum_up(years, ["actor_id", "snapshot_year"], F.col("snapshot_year"), idle)
+    return carried.unionByName(spread)
+
+
+def _sum_up(years: DataFrame, key: list[str], current_year: Column, *more: Column) -> DataFrame:
+    """One row per `key` from its rows of `career_years`."""
+    recency = F.coalesce(F.col("year").cast("bigint"), F.lit(2**31))
+    named_recency = F.when(F.col("actor_name").isNotNull(), recency)
+    latest_quality = F.coalesce(F.max_by("quality_class", "year"), F.lit(LOWEST_QUALITY))
+    return years.groupBy(key).agg(
+        F.max_by("actor_name", named_recency).alias("actor_name"),
+        F.flatten(collect_ordered(F.col("films"), recency, descending=True)).alias("films"),
+        latest_quality.alias("quality_class"),
+        (F.count_if(F.col("year") == current_year) > 0).alias("is_active"),
+        *more,
+    )

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.actors import dimension, history, snapshots
 from tallyhouse.plans.actors.duckdb_sql import FULL_HISTORY
@@ -48,6 +49,48 @@ def test_an_incremental_run_continues_a_backfill(spark, warehouse, awkward_sourc
     assert_matches_sql(table.read().drop("actor_history_id"), awkward_source, FULL_HISTORY)
 
 
+def test_closed_versions_keep_their_files(spark, warehouse):
+    closed_files = []
+    for month, quality in enumerate(["bad", "good", "star"], start=1):
+        state = frame(spark, [("a", "A", quality, True)], STATE)
+        table = history.apply_actor_snapshot(state, warehouse, date(2024, month, 1))
+        closed_files.append(set(table.read([False]).inputFiles()))
+    assert closed_files[0] < closed_files[1] < closed_files[2]
+    assert table.read().count() == 3
+
+
+def test_a_restatement_keeps_ids_and_old_forms_and_can_be_repeated(spark, warehouse):
+    def credits(*ratings):
+        rows = [("A", "a", "F", "f", 2020 + n, 1, Decimal(r)) for n, r in enumerate(ratings)]
+        return frame(spark, rows, "actor_films")
+
+    table = history.backfill_actor_history(credits("9.0", "5.0", "5.0"), warehouse, 2020, 2022)
+    old = rows_of(table.read())
+    report = history.restate_history(credits("9.0", "9.0", "5.0"), warehouse, 2020, 2022)
+    changes = [change for _, change in rows_of(report, "start_date", "change_type")]
+    assert changes == ["changed", "removed", "added"]
+    new = rows_of(table.read())
+    assert new[0][:6] == old[0][:6] and new[1][0] > old[1][0]
+    again = history.restate_history(credits("9.0", "9.0", "5.0"), warehouse, 2020, 2022)
+    assert rows_of(again, "change_type") == [("kept",)] * 2 and rows_of(table.read()) == new
+    assert rows_of(warehouse.table(history.RESTATED_VERSIONS).read()) == old
+
+
+def test_a_prolific_actor_is_stored_in_bounded_parts(spark, warehouse, awkward_source, at_scale):
+    credits = read_source(spark, awkward_source, "actor_films")
+    table = dimension.build_actors(credits, warehouse, 2023)
+    too_long = f"size(films) > {skew.ROWS_PER_LANE}"
+    assert table.stored().where(too_long).isEmpty() and not table.read().where(too_long).isEmpty()
+    assert "Exchange" not in physical_plan(dimension.films_of_class(table.stored(), "star"))
+
+
+def test_an_export_can_be_rerun(spark, tmp_path):
+    for title in ("First", "Second"):
+        credits = frame(spark, [("A", "a", title, "f", 2020, 1, None)], "actor_films")
+        dimension.export_films(snapshots.snapshot(credits, 2020), str(tmp_path))
+    assert rows_of(dimension.read_exported_films(spark, str(tmp_path)), "film") == [("Second",)]
+
+
 def test_broken_timelines_are_found(spark):
     def day(number):
         return number and date(2023, 1, number)
@@ -57,6 +100,7 @@ def test_broken_timelines_are_found(spark):
         "gap": [(1, 3), (5, None)],
         "overlap": [(1, 5), (5, None)],
         "two open": [(1, None), (5, None)],
+        "repeat": [(1, None), (1, None)],
         "none open": [(1, 4)],
     }
     rows = [
@@ -71,6 +115,7 @@ def test_broken_timelines_are_found(spark):
         ("gap", "versions leave a gap"),
         ("none open", "only the last version must be current"),
         ("overlap", "versions overlap"),
+        ("repeat", "(actor_id, start_date) is repeated"),
         ("two open", "only the last version must be current"),
     ]
 
