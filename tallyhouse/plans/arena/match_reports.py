@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bucketed import CoBucketed, Join
+from tallyhouse.operators.ranking import best_first
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.arena.rankings import (
     KILLING_SPREE,
@@ -66,6 +67,26 @@ def write_match_reports(
     return dict(zip(builders, side_by_side(output.spark, publish, builders), strict=True))
 
 
+def answer_match_questions(spark: SparkSession, storage: str, name: str, output: str) -> DataFrame:
+    """Write the reports on a database that another run left in `storage`, and sum each one up.
+
+    A report's row has its number of groups, the sum of their measures, and its leading group.
+    """
+    reports = write_match_reports(Database.at(spark, storage, name), Warehouse(spark, output))
+
+    def summary(title: str, report: DataFrame) -> DataFrame:
+        group, measure = report.columns[0], report.columns[-1]
+        ranked = report.selectExpr(f"{group} AS leader", f"double({measure}) AS leader_measure")
+        first = ranked.orderBy(best_first("leader_measure", "leader")).limit(1)
+        totals = ranked.agg(
+            F.count("*").alias("group_count"), F.sum("leader_measure").alias("measure_sum")
+        )
+        totals = totals.withColumn("first", first.select(F.struct("*")).scalar())
+        return totals.select(F.lit(title).alias("report"), "group_count", "measure_sum", "first.*")
+
+    return union_all(summary(title, report) for title, report in reports.items())
+
+
 def match_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the match database, write the four reports, and return their rows in one table."""
     database = MatchTables.from_source(spark, sf_dir).store(Database.fresh(spark))

@@ -27,7 +27,7 @@ def kill_averages(details: DataFrame) -> DataFrame:
 
 def times_played(matches: DataFrame, column: str) -> DataFrame:
     """The number of matches for each value of `column`."""
-    return matches.groupBy(column).agg(F.count("*").alias("times_played"))
+    return matches.groupBy(column).agg(F.count("match_id").alias("times_played"))
 
 
 def awards_named(awards: DataFrame, medals: DataFrame, medal_name: str) -> DataFrame:
@@ -103,13 +103,9 @@ def top_medals_by_map(tables: MatchTables, top: int = 3) -> DataFrame:
 def publish_ranking(
     warehouse: Warehouse, name: str, report: DataFrame, single_file: bool = False
 ) -> DataFrame:
-    """Overwrite a report, ranked by its last column with its first as tie-break, and return it.
-
-    With `single_file`, one task sorts and writes the finished aggregate.
-    """
+    """Overwrite and return a report, ranked by its last column with its first as tie-break."""
     order = best_first(report.columns[-1], report.columns[0])
-    rows = report.repartition(1).sortWithinPartitions(order) if single_file else report.sort(order)
-    return warehouse.write_report(name, rows).orderBy(order)
+    return warehouse.write_sorted_report(name, report, order, single_file)
 
 
 def player_kill_average(spark: SparkSession, sf_dir: str) -> DataFrame:

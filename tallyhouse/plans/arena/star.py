@@ -1,6 +1,5 @@
 """The wide match fact, and what its join keys and storage layout cost."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +81,11 @@ def compare_sort_layouts(
     """Write `rows` to a folder `sorted_by_<key>` per key and report the size of each copy.
 
     A copy is hash-partitioned on its key into at most `partitions` subfolders, each sorted by the
-    key. `rows` is read once per key, so pass stored rows.
+    key, and rows with equal keys keep their order. `rows` is read per key, so pass stored ones.
     """
     if unknown := [key for key in keys if key not in rows.columns]:
         raise ValueError(f"cannot sort by {unknown}: the columns are {rows.columns}")
-    files = min(math.ceil(rows.count() / ROWS_PER_SORTED_FILE), MAX_SORTED_FILES)
+    files = min(rows.count() // ROWS_PER_SORTED_FILE + 1, MAX_SORTED_FILES)
 
     def try_layout(key: str) -> DataFrame:
         folder = warehouse.path(f"sorted_by_{key}")
@@ -124,18 +123,14 @@ def sort_layout_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _write_sorted(rows: DataFrame, key: str, folder: str, partitions: int, files: int) -> None:
-    """Write each partition as one sorted file, or as a sorted run of files if the data is large.
+    """Write each partition as a sorted run of files, in an order that their number does not change.
 
     Range bounds fall inside a key's rows too, so a key with a large share is not one task's work.
     """
-    placed = rows.withColumn("partition", F.pmod(F.hash(key), F.lit(partitions)))
-    if files > 1:
-        others = [name for name in rows.columns if name != key]
-        placed = placed.withColumn("_origin", F.spark_partition_id())
-        placed = placed.repartitionByRange(files, "partition", key, *others, "_origin")
-    else:
-        placed = placed.repartitionById(partitions, "partition")
-    arranged = placed.drop("_origin").sortWithinPartitions("partition", key)
+    partition, place = F.pmod(F.hash(key), F.lit(partitions)), F.monotonically_increasing_id()
+    placed = rows.withColumns({"partition": partition, "_place": place})
+    order = ["partition", key, "_place"]
+    arranged = placed.repartitionByRange(files, *order).sortWithinPartitions(order).drop("_place")
     arranged.write.mode("overwrite").partitionBy("partition").parquet(folder, compression="snappy")
 
 

@@ -1,14 +1,15 @@
 """The match database: three facts bucketed on the match, and two small lookups."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.bucketed import IGNORE_BUCKETS
+from tallyhouse.operators.bucketed import IGNORE_BUCKETS, MAX_BUCKETS
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import scoped_settings, side_by_side
 from tallyhouse.sources.catalog import Bucketing, Database
@@ -19,7 +20,6 @@ from tallyhouse.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 DEFAULT_BUCKETS = 16
-MAX_BUCKETS = 65_536
 ROWS_PER_BUCKET = 5_000_000
 PLAYER_IN_MATCH = ["match_id", "player_gamertag"]
 
@@ -94,18 +94,17 @@ def ingest_csv(
     maps: str | None = None,
     schemas: Mapping[str, str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    line_breaks_in_facts: bool = True,
 ) -> dict[str, StructType]:
     """Load the CSV files at the given paths into the match database; return each one's schema.
 
     `schemas` gives DDL column lists by argument name, such as `details`; other types are
-    inferred. Without `line_breaks_in_facts`, a large fact file is read by many tasks.
+    inferred. A large fact file is read by many tasks, unless its values hold line breaks.
     """
     paths = dict(details=details, matches=matches, awards=awards, medals=medals, maps=maps)
     roles = [role for role, path in paths.items() if path is not None]
 
     def read(role: str) -> DataFrame:
-        line_breaks = line_breaks_in_facts or role in LOOKUP_TABLES
+        line_breaks = True if role in LOOKUP_TABLES else None
         rows = read_csv(database.spark, paths[role], (schemas or {}).get(role), line_breaks)
         log.info("%s: %s", paths[role], rows.schema.simpleString())
         return rows
@@ -142,18 +141,55 @@ def bucket_balance(tables: MatchTables, candidates: Sequence[int]) -> DataFrame:
 def profile_database(database: Database) -> DataFrame:
     """Buckets, rows, nulls and exact distinct values of each column of the stored tables."""
 
+    def figures(table: str, column: Column, _: str) -> list[Column]:
+        bucketing = layout_of(table)
+        return [
+            F.lit(bucketing.buckets if bucketing else 0).alias("buckets"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
+        ]
+
+    layout_of = cache(database.bucketing)
+    return _per_column(database, figures)
+
+
+def describe_types(database: Database) -> DataFrame:
+    """The type, number of values and extremes, as text, of each column of the stored tables."""
+
+    def figures(_: str, column: Column, kind: str) -> list[Column]:
+        def as_text(value: Column) -> Column:
+            text = value.cast("string")
+            return F.substring_index(text, ".", 1) if kind == "timestamp_ntz" else text
+
+        return [
+            F.lit(kind).alias("data_type"),
+            F.count(column).alias("value_count"),
+            as_text(F.min(column)).alias("min_value"),
+            as_text(F.max(column)).alias("max_value"),
+        ]
+
+    return _per_column(database, figures)
+
+
+def match_bucket_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how evenly the match facts would fill 16 or more buckets, to choose their number."""
+    return bucket_balance(MatchTables.from_source(spark, sf_dir), [DEFAULT_BUCKETS, 256, 4096])
+
+
+def _per_column(
+    database: Database, figures: Callable[[str, Column, str], list[Column]]
+) -> DataFrame:
+    """One row per stored column, with the aggregates `figures(table, column, type)`."""
+
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        bucketing = database.bucketing(table)
         columns = [
             F.struct(
                 F.lit(table).alias("table_name"),
                 F.lit(name).alias("column_name"),
-                F.lit(bucketing.buckets if bucketing else 0).alias("buckets"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(rows[index])).alias("null_count"),
-                F.count_distinct(rows[index]).alias("distinct_count"),
+                *figures(table, rows[index], kind),
             )
-            for index, name in enumerate(rows.columns)
+            for index, (name, kind) in enumerate(rows.dtypes)
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
@@ -161,8 +197,3 @@ def profile_database(database: Database) -> DataFrame:
     profiles = union_all(profile(name, rows) for name, rows in stored.items() if rows is not None)
     with scoped_settings(database.spark, IGNORE_BUCKETS):
         return materialize(profiles)
-
-
-def match_bucket_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how evenly the match facts would fill 16 or more buckets, to choose their number."""
-    return bucket_balance(MatchTables.from_source(spark, sf_dir), [DEFAULT_BUCKETS, 256, 4096])

@@ -1,7 +1,12 @@
-"""Tables in Spark's catalog, which is where Spark keeps track of bucketing."""
+"""Tables in Spark's catalog, which is where Spark keeps track of bucketing.
+
+Each table's folder, schema and bucketing are also recorded beside its files. A table that the
+catalog lacks is registered again from that record, so a database outlasts a session without a
+metastore, and a stop in the middle of a catalog change loses nothing.
+"""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files, scratch
 
+_LAYOUTS = "_layouts"
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -21,6 +28,11 @@ class Bucketing:
         """The number of the bucket that Spark puts a row in."""
         return F.pmod(F.hash(self.column), F.lit(self.buckets))
 
+    def clause(self) -> str:
+        """The bucketing as part of a table definition."""
+        column = _identifier(self.column)
+        return f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {self.buckets} BUCKETS"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,10 +42,15 @@ class Database:
     name: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Database":
-        """A new, empty database in the cluster's shared folder, for a self-contained run."""
+    def fresh(cls, spark: SparkSession, folder: str | None = None) -> "Database":
+        """Under an unused name, the database in `folder` or a new one in shared storage."""
         name = f"tallyhouse_{uuid.uuid4().hex}"
-        return cls(spark, name).create(scratch.new_folder(spark, "database"))
+        return cls(spark, name).create(folder or scratch.new_folder(spark, "database"))
+
+    @classmethod
+    def at(cls, spark: SparkSession, storage: str | None, name: str) -> "Database":
+        """The database kept in `storage`, by default Spark's warehouse folder; it may be new."""
+        return cls(spark, name).create(storage and database_folder(storage, name))
 
     def create(self, location: str | None = None) -> "Database":
         """Create the database unless it exists."""
@@ -43,14 +60,16 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table that must exist."""
+        self._find(table)
         return self.spark.table(self._qualified(table))
 
     def read_optional(self, table: str) -> DataFrame | None:
         """A table, or None if the database lacks it."""
-        return self.read(table) if self.spark.catalog.tableExists(self._qualified(table)) else None
+        return self.spark.table(self._qualified(table)) if self._find(table) else None
 
     def bucketing(self, table: str) -> Bucketing | None:
         """How the catalog says that a table is bucketed."""
+        self._find(table)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)}").collect()
         details = {row.col_name: row.data_type for row in described}
         if "Num Buckets" not in details:
@@ -63,8 +82,8 @@ class Database:
         The rows go to a new folder first, so a stopped write leaves the previous table intact.
         """
         load = uuid.uuid4().hex
-        location = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
-        folder = files.child(location, table, load)
+        home = self._home(table)
+        folder = files.child(home, load)
         writer = rows.write
         if bucketing:
             # One file per bucket while buckets are small; large ones are written by many tasks.
@@ -72,11 +91,37 @@ class Database:
             arranged = placed.hint("rebalance", F.col("_bucket")).drop("_bucket")
             writer = arranged.write.bucketBy(bucketing.buckets, bucketing.column)
             writer = writer.sortBy(bucketing.column)
-        staging = table if self.read_optional(table) is None else f"{table}_{load}"
+        staging = f"{table}_{load}" if self._find(table) else table
         writer.format("parquet").option("path", folder).saveAsTable(self._qualified(staging))
+        layout = {
+            "load": load,
+            "columns": rows.schema.toNullable().toDDL(),
+            "bucketing": bucketing and asdict(bucketing),
+        }
+        record = files.next_numbered(self.spark, files.child(home, _LAYOUTS), ".json")
+        files.create_json(self.spark, record, layout)
         if staging != table:
             self._replace(table, staging, folder)
 
+    def _find(self, table: str) -> bool:
+        """Whether the table exists, once the catalog has learnt of it from storage if need be."""
+        if self.spark.catalog.tableExists(self._qualified(table)):
+            return True
+        home = self._home(table)
+        if not (records := files.list_names(self.spark, files.child(home, _LAYOUTS))):
+            return False
+        layout = files.read_json(self.spark, files.child(home, _LAYOUTS, records[-1]))
+        buckets = Bucketing(**layout["bucketing"]).clause() if layout["bucketing"] else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({layout['columns']}) "
+            f"USING parquet {buckets} LOCATION {_literal(files.child(home, layout['load']))}"
+        )
+        return True
+
+    def _home(self, table: str) -> str:
+        location = self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
+        return files.child(location, table)
+
     def _replace(self, table: str, staging: str, folder: str) -> None:
         target, source = self._qualified(table), self._qualified(staging)
         old, new = self.read(table).schema.fields, self.read(staging).schema.fields
@@ -94,6 +139,11 @@ class Database:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
 
+def database_folder(storage: str, name: str) -> str:
+    """Where in `storage` the database `name` keeps its files."""
+    return files.child(storage, f"{name}.db")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

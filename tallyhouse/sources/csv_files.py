@@ -1,8 +1,14 @@
 """CSV files with a header, read and written so that text survives unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.rows import union_all
+
 # Standard CSV: a quote inside a quoted field is doubled, and white space belongs to the value.
 _DIALECT = {
     "header": True,
@@ -11,25 +17,44 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The types that can be inferred, most specific first, and how their values are spelled.
+_DAY = r"\d{4}-\d{2}-\d{2}"
+_SPELLINGS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(?:\d{1,15}|\d*\.\d+(?:[eE][+-]?\d+)?)",
+    "boolean": r"(?i:true|false)",
+    "date": _DAY,
+    "timestamp_ntz": _DAY + r"[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?(?:Z| UTC)?)?",
+}
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool | None = None
 ) -> DataFrame:
     """Read a CSV file or folder by its header; empty text becomes null.
 
-    Types are inferred, at the cost of an extra pass, unless a DDL `schema` names them, in any
-    order. A file whose values may hold `line_breaks` is read by one task; pass False to let Spark
-    split large files. A record that does not fit stops the read.
+    Unless a DDL `schema` names the types, in any order, an extra pass infers them from all rows.
+    Times are read without a zone, and a column without values is text. A record that does not fit
+    stops the read.
+
+    A file whose values hold line breaks has to be read by one task. Unless `line_breaks` says
+    whether there are any, a parallel pass finds those files, and all others are split.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    declared, header = StructType.fromDDL(schema), reader.csv(path).columns
-    if sorted(header) != sorted(declared.names):
-        raise ValueError(f"{path} has the columns {header}, not {declared.names}")
-    return reader.csv(path, StructType([declared[name] for name in header]))
+
+    def reader(multi_line: bool) -> DataFrameReader:
+        strict = {"enforceSchema": False, "mode": "FAILFAST"}
+        return spark.read.options(**_DIALECT, **strict, multiLine=multi_line)
+
+    columns = reader(True).csv(path).schema
+    if schema is not None:
+        declared = StructType.fromDDL(schema)
+        if sorted(columns.names) != sorted(declared.names):
+            raise ValueError(f"{path} has the columns {columns.names}, not {declared.names}")
+        columns = StructType([declared[name] for name in columns.names])
+    groups = _by_line_breaks(spark, path) if line_breaks is None else {line_breaks: [path]}
+    rows = union_all(reader(broken).csv(paths, columns) for broken, paths in groups.items())
+    return rows if schema else _with_inferred_types(rows)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -37,3 +62,29 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     full_precision = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     writer = rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=full_precision)
     writer.csv(folder, timestampFormat=f"{full_precision}XXX")
+
+
+def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files by whether some line of theirs ends inside quotes, having an odd number of them."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(quotes % 2 == 1))
+    groups = {}
+    for address, broken in per_file.collect():
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address))
+        groups.setdefault(broken, []).append(literal_path)
+    return groups if len(groups) > 1 else {any(groups): [path]}
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    def all_fit(text: Column, kind: str) -> Column:
+        fits = text.rlike(rf"\A{_SPELLINGS[kind]}\z") & text.try_cast(kind).isNotNull()
+        return F.bool_and(F.when(text.isNotNull(), fits))
+
+    def narrowest(text: Column) -> Column:
+        fitting = (F.when(all_fit(text, kind), kind) for kind in _SPELLINGS)
+        return F.coalesce(*fitting, F.lit("string"))
+
+    columns = [texts[index] for index in range(len(texts.columns))]
+    kinds = texts.agg(*map(narrowest, columns)).first()
+    typed = [column.cast(kind) for column, kind in zip(columns, kinds, strict=True)]
+    return texts.select(typed).toDF(*texts.columns)

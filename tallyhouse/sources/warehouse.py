@@ -1,9 +1,12 @@
 """The folder in which jobs keep their tables, reports, models and checkpoints."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.operators.rows import union_all
 from tallyhouse.sources import files, scratch
 from tallyhouse.sources.tables import Table, TableSpec
 
@@ -33,10 +36,26 @@ class Warehouse:
         return self.path("checkpoints", spec.name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the plain Parquet folder `name` and return the rows read back from it.
-
-        Sorted rows stay sorted across the numbered files.
-        """
+        """Overwrite the plain Parquet folder `name` and return the rows read back from it."""
         path = self.path(name)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def write_sorted_report(
+        self, name: str, rows: DataFrame, order: Sequence[Column], single_file: bool = False
+    ) -> DataFrame:
+        """Like `write_report`, in `order` across the numbered files and in the returned rows.
+
+        All tasks sort. For a `single_file`, one of them then copies their files in turn.
+        """
+        if not single_file:
+            return _in_file_order(self.write_report(name, rows.sort(*order)))
+        with scratch.Scratch(self.spark) as space:
+            ordered = _in_file_order(space.keep(rows.sort(*order)))
+            return self.write_report(name, ordered.coalesce(1))
+
+
+def _in_file_order(stored: DataFrame) -> DataFrame:
+    """A folder's files by name, where Spark would take the largest first."""
+    reader = stored.sparkSession.read.schema(stored.schema)
+    return union_all([reader.parquet(unquote(file)) for file in sorted(stored.inputFiles())])

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS
+from tallyhouse.operators import skew
+from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS, CoBucketed
 from tallyhouse.plans.arena import corrections, rankings, star
 from tallyhouse.plans.arena.match_reports import write_match_reports
 from tallyhouse.plans.arena.tables import (
@@ -23,6 +24,7 @@ from tallyhouse.plans.arena.tables import (
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.streaming.arena import stored_match_maps
 from tests.compare import physical_plan, rows_of
 from tests.datasets import frame
 
@@ -62,6 +64,70 @@ def test_csv_columns_are_matched_by_the_header(spark, tmp_path):
         read_csv(spark, str(path), "medal_id bigint, title string")
 
 
+def test_types_are_inferred_from_all_rows_and_times_get_no_zone(spark, tmp_path):
+    path = tmp_path / "mixed.csv"
+    common = "1,1,1,1,true,2023-03-12 02:30:00,\n"
+    last = "2,3000000000,0.5, 1,FALSE,2023-01-01T00:00:00.5,\n"
+    path.write_text("small,large,ratio,padded,flag,time,blank\n" + common * 2000 + last)
+    kinds = [kind for _, kind in read_csv(spark, str(path)).dtypes]
+    assert kinds == ["int", "bigint", "double", "string", "boolean", "timestamp_ntz", "string"]
+
+
+def test_only_files_with_line_breaks_in_values_are_read_by_one_task(spark, tmp_path):
+    (tmp_path / "plain 1.csv").write_text("id,note\n" + '1,"a ""b"", c"\n' * 5000)
+    (tmp_path / "broken.csv").write_text('id,note\n2,"two\nlines"\n')
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = read_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        found = rows.groupBy("id", "note").agg(F.count("*"), F.count_distinct("task") > 4)
+        assert sorted(map(tuple, found.collect())) == [
+            (1, 'a "b", c', 5000, True),
+            (2, "two\nlines", 1, False),
+        ]
+
+
+def test_a_stop_inside_a_change_of_layout_leaves_a_table(spark, monkeypatch):
+    database, sql = Database.fresh(spark), spark.sql
+    database.overwrite("numbers", spark.range(2), Bucketing("id", 2))
+
+    def stop_before_renaming(statement):
+        if "RENAME" in statement:
+            raise InterruptedError
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", stop_before_renaming)
+    with pytest.raises(InterruptedError):
+        database.overwrite("numbers", spark.range(3), Bucketing("id", 3))
+    assert database.read("numbers").count() == 3
+    assert database.bucketing("numbers") == Bucketing("id", 3)
+
+
+def test_a_match_is_hot_by_the_product_of_its_rows(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 2000)
+    repeats = spark.range(600).selectExpr("IF(id < 500, 'hot', string(id)) AS match_id", "id")
+
+    def pairs(join, left, right):
+        return join(left, right.toDF("match_id", "other"), ["match_id"])
+
+    joined = CoBucketed("match_id", repeats, repeats).run(pairs)
+    tasks = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count"))
+    total, largest = tasks.first()
+    assert total == 250_100 and largest < 200_000
+
+
+def test_streamed_awards_meet_stored_maps_without_shuffling_them(tables, warehouse, at_scale):
+    maps = stored_match_maps(tables.matches, warehouse)
+    assert physical_plan(tables.awards.join(maps, "match_id")).count("Exchange") == 1
+    assert set(stored_match_maps(tables.matches, warehouse).inputFiles()) == set(maps.inputFiles())
+    assert stored_match_maps(tables.matches.limit(1), warehouse).count() == 1
+
+
+def test_a_bad_line_is_quarantined_with_its_file_and_raw_text(spark, warehouse):
+    delivered = [(1, "a.csv", "m,p,1,2,3"), (2, "b.csv", 'm,"p,1'), (3, "c.csv", "m,p, 1,2,3")]
+    _, quarantine = corrections.load_lines(frame(spark, delivered, "match_detail_csv"), warehouse)
+    expected = [(*delivered[1], "malformed"), (*delivered[2], "bad_number")]
+    assert rows_of(quarantine.read()) == expected
+
+
 def test_bucketed_facts_join_without_a_shuffle_and_without_maps(spark, database_without_maps):
     with scoped_settings(spark, JOIN_WITHIN_BUCKETS):
         fact = star.match_fact(MatchTables.from_database(database_without_maps))
@@ -142,7 +208,7 @@ def test_sorted_copies_keep_equal_keys_in_one_sorted_partition(
     spark, warehouse, monkeypatch, rows_per_file
 ):
     monkeypatch.setattr(star, "ROWS_PER_SORTED_FILE", rows_per_file)
-    rows = spark.range(600).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 20)"))
+    rows = spark.range(600).selectExpr("-id AS payload", "id", "IF(id % 3 = 0, 0, id % 20) AS key")
     (report,) = star.compare_sort_layouts(rows, ["key"], warehouse, partitions=3).collect()
     folder = Path(warehouse.path("sorted_by_key"))
     partitions = [
@@ -153,6 +219,9 @@ def test_sorted_copies_keep_equal_keys_in_one_sorted_partition(
     assert len(keys) <= 3 and all(partition == sorted(partition) for partition in keys)
     assert sum(len(set(partition)) for partition in keys) == 20
     assert max(len(file) for files in partitions for file in files) <= 2 * rows_per_file
+    for partition in folder.glob("partition=*"):
+        stored = pq.read_table(sorted(partition.glob("*.parquet"))).select(["key", "id"])
+        assert stored == stored.sort_by([("key", "ascending"), ("id", "ascending")])
     size = sum(file.stat().st_size for file in folder.rglob("*.parquet"))
     assert tuple(report) == ("key", 600, 20, size, True)
 
