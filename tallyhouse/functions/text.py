@@ -18,14 +18,21 @@ def parse_json_object(text: Column, members: str) -> Column:
 
     `from_json` stops reading after the first value and keeps what it got from a broken one, so
     the text is parsed inside an envelope whose end is only reached if nothing is missing or extra.
+    A text could close the envelope's array and open another, but not also fit one without an array.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}')),
-        f"objects array<struct<{members}>>, complete boolean, corrupt string",
-        _STRICT_JSON,
-    )
-    whole = envelope["complete"] & envelope["corrupt"].isNull()
-    return F.when(whole & (F.size(envelope["objects"]) == 1), F.get(envelope["objects"], 0))
+
+    def wrapped(opening: str, closing: str, content_type: str) -> tuple[Column, Column]:
+        envelope = F.from_json(
+            F.concat(F.lit('{"content":' + opening), text, F.lit(closing + ',"complete":true}')),
+            f"content {content_type}, complete boolean, corrupt string",
+            _STRICT_JSON,
+        )
+        return envelope["content"], envelope["complete"] & envelope["corrupt"].isNull()
+
+    objects, fits_array = wrapped("[", "]", f"array<struct<{members}>>")
+    _, fits_alone = wrapped("", "", f"struct<{members}>")
+    whole = fits_array & (F.size(objects) == 1) & (~text.contains("]") | fits_alone)
+    return F.when(whole, F.get(objects, 0))
 
 
 def split_csv_line(line: Column, fields: int) -> Column:

@@ -18,7 +18,7 @@ MESSAGE_TIME = rf"\A{_DAY}T{_CLOCK}\.\d{{3}}Z\z"
 
 UTC_NOW_SQL = "convert_timezone('UTC', localtimestamp())"
 
-_EPOCH = datetime(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 
 def parse_time(text: Column, spelling: str) -> Column:
@@ -58,14 +58,19 @@ def time_slice(time: Column, seconds: int) -> Column:
 
 
 def to_instant(time: Column) -> Column:
-    """A UTC wall-clock time as the `timestamp` type that watermarks need."""
-    return F.timestamp_seconds(_seconds(time - time_literal(_EPOCH)))
+    """A UTC wall-clock time as the `timestamp` type that watermarks need.
+
+    A watermark starts at instant zero and would drop whatever is earlier. So instants count from
+    the day before the year 1, and from midnight, which keeps windows aligned with days.
+    """
+    return F.timestamp_seconds(_seconds(time - time_literal(datetime.min)) + _SECONDS_PER_DAY)
 
 
 def from_instant(instant: Column) -> Column:
     """The inverse of `to_instant`."""
     microsecond = duration_literal(timedelta(microseconds=1))
-    return time_literal(_EPOCH) + microsecond * F.unix_micros(instant)
+    elapsed = F.unix_micros(instant) - _SECONDS_PER_DAY * 1_000_000
+    return time_literal(datetime.min) + microsecond * elapsed
 
 
 def month_start(day: Column | str) -> Column:

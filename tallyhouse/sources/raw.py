@@ -45,7 +45,15 @@ def read_source(spark: SparkSession, source_folder: str, name: str) -> DataFrame
 
 def stream_source(spark: SparkSession, source_folder: str, name: str) -> DataFrame:
     """The raw table `name` as a stream of its files, read where they lie."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(source_pattern(source_folder, name))
+    return read_deliveries(spark, source_pattern(source_folder, name), name)
+
+
+def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stream of the Parquet files that arrive in `folder`, with a raw table's declared schema.
+
+    Spark would ignore a file that is a week older than the newest, as a restored one may be.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "4000000d").parquet(folder)
 
 
 def source_pattern(source_folder: str, name: str) -> str:

@@ -3,35 +3,43 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.actors.dimension import load_actors
+from tallyhouse.plans.actors.dimension import actor_states, load_actors
 from tallyhouse.plans.actors.history import ACTORS_HISTORY, apply_actor_snapshot
-from tallyhouse.plans.actors.snapshots import snapshot
-from tallyhouse.sources.raw import SCHEMAS, read_source
+from tallyhouse.sources.raw import SCHEMAS, read_deliveries, read_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream
+from tallyhouse.streaming.runner import deliver, run_stream
 
+FIRST_DELIVERY_YEAR = 2021
 RECEIVED_CREDITS = TableSpec("actor_credits", SCHEMAS["actor_films"])
 
+_SNAPSHOTS = "yearly snapshots"
 
-def take_yearly_delivery(credits: DataFrame, warehouse: Warehouse, snapshot_year: int) -> Table:
-    """Store the credits that have arrived and apply `snapshot_year` to dimension and history.
 
-    Run it once per delivery. Credits are stored once per micro-batch and both later steps are
-    idempotent, so a delivery that is replayed after a stop opens no version.
-    """
-    received = warehouse.table(RECEIVED_CREDITS)
+def take_yearly_delivery(
+    credits: DataFrame,
+    warehouse: Warehouse,
+    snapshot_year: int,
+    first_year: int = FIRST_DELIVERY_YEAR,
+) -> Table:
+    """Store the credits that have arrived, and apply each year's snapshot up to `snapshot_year`.
 
-    def apply(delivery: DataFrame, batch: Batch) -> None:
-        received.append(delivery, batch)
-        known = received.read()
-        load_actors(known, warehouse, snapshot_year)
+    Run it when that year's delivery is in. The history records the last year that it took, so any
+    number of waiting deliveries are applied in turn, and a replay opens no version. A new history
+    starts with `first_year`. Credits that come after their year count from the next snapshot on.
+    """
+    received, history = warehouse.table(RECEIVED_CREDITS), warehouse.table(ACTORS_HISTORY)
+    run_stream(credits, received.append, warehouse.checkpoint(ACTORS_HISTORY))
+    applied = history.last_batch(_SNAPSHOTS)
+    first_pending = min(first_year, snapshot_year) if applied is None else applied + 1
+    for year in range(first_pending, snapshot_year + 1):
+        states = actor_states(load_actors(received.read(), warehouse, year))
         # The stored dimension keeps an actor's first name, while a new version takes the latest.
-        apply_actor_snapshot(snapshot(known, snapshot_year), warehouse, date(snapshot_year, 1, 1))
-
-    run_stream(credits, apply, warehouse.checkpoint(ACTORS_HISTORY))
-    return warehouse.table(ACTORS_HISTORY)
+        states = states.withColumn("actor_name", F.col("latest_name"))
+        apply_actor_snapshot(states, warehouse, date(year, 1, 1), Batch(_SNAPSHOTS, year))
+    return history
 
 
 def stream_actors_scd(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.plans.arena.star import with_medal_name
-from tallyhouse.sources.raw import read_source
+from tallyhouse.plans.arena.tables import buckets_for
+from tallyhouse.sources.catalog import Bucketing, Database
+from tallyhouse.sources.raw import read_deliveries, read_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream
+from tallyhouse.streaming.runner import deliver, run_stream
 
 MAP_MEDAL_COUNTS = TableSpec(
     "map_medal_counts", "mapid string, medal_name string, award_rows bigint, total_medals bigint"
@@ -25,16 +28,18 @@ def maintain_medal_counts(
     """Add each micro-batch of awards to the stored counts per map and medal name.
 
     Awards of unknown matches are dropped. They are summed per match and medal before the join, so
-    a match contributes at most one row per medal type.
+    a match contributes at most one row per medal type. The matches' maps are stored bucketed, so
+    only the micro-batch is shuffled, and a small one reads only its own buckets.
     """
-    table = warehouse.table(MAP_MEDAL_COUNTS)
+    table, maps = warehouse.table(MAP_MEDAL_COUNTS), stored_match_maps(matches, warehouse)
 
     def add(delivery: DataFrame, batch: Batch) -> None:
         per_match = delivery.groupBy("match_id", "medal_id").agg(
             F.count("*").alias("award_rows"), sum_or_zero("count").alias("total_medals")
         )
         stored = table.read()
-        added = with_medal_name(per_match.join(matches, "match_id"), medals).select(stored.columns)
+        placed = per_match.join(narrowed_to(maps, delivery, "match_id"), "match_id")
+        added = with_medal_name(placed, medals).select(stored.columns)
         sums = [F.sum(name).alias(name) for name in ["award_rows", "total_medals"]]
         table.overwrite(stored.unionByName(added).groupBy("mapid", "medal_name").agg(*sums), batch)
 
@@ -42,6 +47,19 @@ def maintain_medal_counts(
     return table
 
 
+def stored_match_maps(matches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each match's map from a bucketed table, which is rewritten only if `matches` has changed."""
+
+    def fingerprint(rows: DataFrame) -> tuple:
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64("match_id", "mapid"))).first()
+
+    database = Database.fresh(warehouse.spark, warehouse.path("lookups"))
+    maps, stored = matches.select("match_id", "mapid"), database.read_optional("match_maps")
+    if stored is None or fingerprint(stored) != fingerprint(maps):
+        database.overwrite("match_maps", maps, Bucketing("match_id", buckets_for(maps)))
+    return database.read("match_maps")
+
+
 def stream_map_medal_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream all awards in two deliveries and return the stored counts."""
     awards, warehouse = read_source(spark, sf_dir, "medals_matches_players"), Warehouse.fresh(spark)

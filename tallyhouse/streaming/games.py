@@ -6,40 +6,50 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import join_null_safe, lookup_join
 from tallyhouse.operators.rows import without_nulls
-from tallyhouse.plans.games.lines import LINE_KEY
-from tallyhouse.sources.raw import SCHEMAS, read_source
+from tallyhouse.plans.games.lines import LINE_KEY, game_range
+from tallyhouse.sources.raw import SCHEMAS, read_deliveries, read_source
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream
+from tallyhouse.streaming.runner import deliver, run_stream
 
-GAME_LINES = TableSpec("game_lines", SCHEMAS["game_details"])
+GAME_LINES = TableSpec(
+    "game_lines",
+    f"{SCHEMAS['game_details']}, game_range int",
+    partition_by="game_range",
+    view=lambda rows: rows.drop("game_range"),
+)
 GAMELESS_LINES = TableSpec("game_lines_quarantine", SCHEMAS["game_details"])
 
 
 def maintain_game_lines(details: DataFrame, warehouse: Warehouse, live: bool = False) -> Table:
     """Keep each line's row with the least `load_seq`, in whatever order its copies arrive.
 
-    Rows without a game go to a quarantine. New lines are appended; the table is rewritten only
-    when a delivery brings an earlier copy of a line that is stored already.
+    Rows without a game go to a quarantine. A delivery is compared with the partitions of its own
+    games only. New lines are appended, and a partition is rewritten only when a delivery brings an
+    earlier copy of one of its lines.
     """
     table, quarantine = warehouse.table(GAME_LINES), warehouse.table(GAMELESS_LINES)
 
     def merge(delivery: DataFrame, batch: Batch) -> None:
         quarantine.append(delivery.where("game_id IS NULL"), batch)
-        stored = table.read()
-        lines = first_per_key(without_nulls(delivery, "game_id"), LINE_KEY, "load_seq")
-        same_games = lookup_join(stored, delivery.select("game_id").distinct(), ["game_id"], "semi")
+        rows = without_nulls(delivery, "game_id")
+        rows = rows.withColumn("game_range", game_range(table, rows))
+        nearby = table.stored(table.partitions_of(rows))
+        same_games = lookup_join(nearby, rows.select("game_id").distinct(), ["game_id"], "semi")
         rivals = same_games.select(*LINE_KEY, F.col("load_seq").alias("displaces"))
-        winners = join_null_safe(lines, rivals, LINE_KEY, "left")
+        lines = join_null_safe(first_per_key(rows, LINE_KEY, "load_seq"), rivals, LINE_KEY, "left")
         with Scratch(warehouse.spark) as scratch:
-            winners = scratch.keep(winners.where("displaces IS NULL OR load_seq < displaces"))
-            displaced = without_nulls(winners, "displaces").selectExpr("displaces AS load_seq")
-            if displaced.isEmpty():
-                table.append(winners.drop("displaces"), batch)
+            winners = scratch.keep(lines.where("displaces IS NULL OR load_seq < displaces"))
+            displacing = without_nulls(winners, "displaces")
+            rewritten = table.partitions_of(displacing)
+            displaced = displacing.selectExpr("displaces AS load_seq")
+            kept = table.stored(rewritten).join(displaced, "load_seq", "anti")
+            if rewritten:
+                changed = kept.unionByName(winners.drop("displaces"))
+                table.replace_and_append(changed, rewritten, batch)
             else:
-                kept = stored.join(displaced, "load_seq", "anti")
-                table.overwrite(kept.unionByName(winners.drop("displaces")), batch)
+                table.append(winners.drop("displaces"), batch)
 
     run_stream(details, merge, warehouse.checkpoint(GAME_LINES), live)
     return table

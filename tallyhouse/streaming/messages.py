@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import duration_text, from_instant, time_literal, to_instant
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.sessions.messages import ALLOWED_DISORDER, decode_events, decode_messages
-from tallyhouse.sources.raw import read_source, stream_source
+from tallyhouse.sources.raw import read_deliveries, read_source, stream_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream, state_sized_for
+from tallyhouse.streaming.runner import deliver, run_stream, state_sized_for
 
 _MEMBERS = ["ip", "referrer", "host", "url", "geodata"]
 _MEMBER_COLUMNS = ", ".join(f"{name} string" for name in _MEMBERS)

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallyhouse.session import scoped_settings
-from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,15 +35,27 @@ def run_stream(
     live: bool = False,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
+    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch to `sink`, and return the query when it ends; a failure is raised.
 
     A live run checkpoints every `LIVE_INTERVAL`. `settings` apply to this stream only.
+    `on_progress` hears of each finished micro-batch once, before the next one is stored.
     """
+    reported, reporting = -1, Lock()
+
+    def report(query: StreamingQuery) -> None:
+        nonlocal reported
+        with reporting:
+            progress = on_progress and query.lastProgress
+            if progress and "addBatch" in progress.durationMs and progress.batchId > reported:
+                on_progress(progress)
+                reported = progress.batchId
 
     def store(micro_batch: DataFrame, number: int) -> None:
         # The query id lives as long as the checkpoint, and so as long as the batch numbers do.
         query_id = micro_batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        report(rows.sparkSession.streams.get(query_id))
         if sink(micro_batch, Batch(query_id, number)) is False:
             # Stateful operators save their state only when their output is read.
             micro_batch.write.format("noop").mode("overwrite").save()
@@ -52,9 +65,11 @@ def run_stream(
     with scoped_settings(rows.sparkSession, {**_STATE_ON_DISK, **(settings or {})}):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(timeout=1):
+            report(query)
     finally:
         query.stop()
+        report(query)
     return query
 
 
@@ -68,11 +83,6 @@ def state_sized_for(archive: DataFrame) -> AbstractContextManager[None]:
     return scoped_settings(spark, {setting: str(min(needed, int(spark.conf.get(setting))))})
 
 
-def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that arrive in `folder`, with a raw table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
-
-
 def deliver(deliveries: Iterable[DataFrame], warehouse: Warehouse) -> Iterator[str]:
     """Replay archived rows: land one delivery after another, yielding the folder after each."""
     folder = warehouse.path("landing")

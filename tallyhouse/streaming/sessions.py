@@ -3,29 +3,24 @@
 import logging
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tallyhouse.functions.times import (
-    duration_literal,
-    duration_text,
-    from_instant,
-    time_literal,
-    to_instant,
-)
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from tallyhouse.functions.times import duration_text, from_instant, to_instant
 from tallyhouse.plans.sessions.messages import ALLOWED_DISORDER, SESSION_GAP, decode_messages
 from tallyhouse.plans.sessions.reports import host_summary, host_totals, shortfall_by_host
 from tallyhouse.plans.sessions.visits import SESSIONS, sessions_batch_backfill
 from tallyhouse.sources import files
 from tallyhouse.sources.connectors import JdbcTable, KafkaTopic
-from tallyhouse.sources.raw import read_source, source_pattern, stream_source
+from tallyhouse.sources.raw import read_deliveries, read_source, source_pattern, stream_source
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.messages import split_at_march
-from tallyhouse.streaming.runner import Sink, deliver, read_deliveries, run_stream, state_sized_for
+from tallyhouse.streaming.runner import Sink, deliver, run_stream, state_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +30,7 @@ HOST_SESSION_TOTALS = TableSpec(
     "min_events_in_session bigint",
 )
 
-_STREAM_SETTINGS = {
+_SETTINGS = {
     # A busy address then reaches its state partition as a few sessions instead of all its events.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Sessions close as soon as the watermark passes them, without waiting for more input.
@@ -47,8 +42,11 @@ _STREAM_SETTINGS = {
 class Dropped:
     """The messages that a run left out of its sessions."""
 
-    undecodable: int
-    late: int
+    undecodable: int = 0
+    late: int = 0
+
+    def __add__(self, other: "Dropped") -> "Dropped":
+        return Dropped(self.undecodable + other.undecodable, self.late + other.late)
 
 
 def sessionize_stream(
@@ -59,6 +57,8 @@ def sessionize_stream(
     An event is late, and dropped, if its time plus the gap is not past the watermark. Sessions that
     are still open when the run ends wait in the checkpoint for the next run. With `finish` the
     input has ended for good: they go to the sink too, and the checkpoint cannot be used again.
+
+    Returns what this run dropped; `dropped_messages` has the counts of all runs, even live ones.
     """
     spark, finished = messages.sparkSession, files.child(checkpoint, "finished.json")
     if " " in checkpoint or "%" in checkpoint:
@@ -77,16 +77,32 @@ def sessionize_stream(
         .groupBy("ip", "host", F.session_window("instant", duration_text(SESSION_GAP)))
         .agg(F.count("url").alias("count"))
     )
-    query = run_stream(_as_sessions(sessions), sink, checkpoint, live, settings=_STREAM_SETTINGS)
+    dropped = Dropped()
+
+    def record(progress: StreamingQueryProgress) -> None:
+        nonlocal dropped
+        if (found := _dropped_in(progress)) != Dropped():
+            path = files.child(checkpoint, "dropped", f"{progress.batchId}.json")
+            files.create_json(spark, path, {"batch": progress.batchId, **asdict(found)})
+            dropped += found
+
+    query = run_stream(
+        _as_sessions(sessions), sink, checkpoint, live, settings=_SETTINGS, on_progress=record
+    )
     if finish:
         if (still_open := open_sessions(spark, checkpoint)) is not None:
             sink(still_open, Batch(f"{query.id}-end", 0))
         files.create_json(spark, finished, {"query": query.id})
-    dropped = _dropped_by(query)
     log.info("dropped %d undecodable and %d late messages", dropped.undecodable, dropped.late)
     return dropped
 
 
+def dropped_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The `undecodable` and `late` messages of each `batch` of a session stream that had any."""
+    folder, columns = files.child(checkpoint, "dropped"), "batch long, undecodable long, late long"
+    return spark.read.json([folder] if files.exists(spark, folder) else [], columns)
+
+
 def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """The sessions that a stream has not closed yet, or None before its first micro-batch."""
     if not files.list_names(spark, files.child(checkpoint, "commits")):
@@ -197,19 +213,15 @@ def _late_on_resuming(spark: SparkSession, checkpoint: str) -> Column:
     during a stop it would count them as one, or let late ones ride in on a timely neighbour.
     """
     if (still_open := open_sessions(spark, checkpoint)) is not None:
-        # The newest event always belongs to an open session.
-        newest_event = F.max("session_end") - duration_literal(SESSION_GAP)
-        (watermark,) = still_open.agg(newest_event - duration_literal(ALLOWED_DISORDER)).first()
-        if watermark is not None:
-            return F.col("event_timestamp") <= time_literal(watermark - SESSION_GAP)
+        # The newest event always belongs to an open session, which ends one gap after it.
+        (last_end,) = still_open.agg(F.unix_micros(to_instant(F.max("session_end")))).first()
+        if last_end is not None:
+            allowance = (2 * SESSION_GAP + ALLOWED_DISORDER) // timedelta(microseconds=1)
+            return F.unix_micros(to_instant(F.col("event_timestamp"))) <= last_end - allowance
     return F.lit(False)
 
 
-def _dropped_by(query: StreamingQuery) -> Dropped:
-    """Totals over the micro-batches that Spark still remembers, by default the last hundred."""
-    undecodable = late = 0
-    for progress in query.recentProgress:
-        late += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if observed := progress.observedMetrics.get("dropped"):
-            undecodable, late = undecodable + observed["undecodable"], late + observed["late"]
-    return Dropped(undecodable, late)
+def _dropped_in(progress: StreamingQueryProgress) -> Dropped:
+    late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    observed = progress.observedMetrics.get("dropped") or {"undecodable": 0, "late": 0}
+    return Dropped(observed["undecodable"], late + observed["late"])

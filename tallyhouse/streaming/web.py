@@ -9,15 +9,16 @@ from tallyhouse.operators.rows import without_nulls
 from tallyhouse.plans.web.cumulated import USER_DEVICES
 from tallyhouse.plans.web.hits import usable_hits
 from tallyhouse.plans.web.monthly import ALIGNED_ARRAYS, days_in, write_day_slots
-from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.raw import read_deliveries, read_source
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Batch, Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import deliver, read_deliveries, run_stream, utc_now
+from tallyhouse.streaming.runner import deliver, run_stream, utc_now
 
 HOST_VISITS = TableSpec(
     "host_daily_visits",
-    "month_start date, event_date date, host string, user_id bigint, hits bigint",
+    "month_start date, event_date date, day int, host string, user_id bigint, hits bigint",
+    defaults={"month_start": "trunc(event_date, 'month')", "day": "day(event_date)"},
     partition_by="month_start",
 )
 
@@ -25,7 +26,7 @@ HOST_VISITS = TableSpec(
 def maintain_user_devices(events: DataFrame, warehouse: Warehouse, live: bool = False) -> Table:
     """Upsert each micro-batch into the dates per user and device, in both of their forms."""
     table = warehouse.table(USER_DEVICES.spec)
-    if "datelist_int" not in table.read().columns:
+    if "datelist_int" not in table.columns():
         USER_DEVICES.add_integer_dates(warehouse)
 
     def merge(delivery: DataFrame, batch: Batch) -> None:
@@ -46,7 +47,8 @@ def maintain_host_months(events: DataFrame, warehouse: Warehouse, live: bool = F
     def recount(touched: DataFrame) -> DataFrame:
         days = days_in(touched)
         stored = visits.read({day.replace(day=1) for day in days})
-        stored = stored.where(F.col("event_date").isin(*map(date_literal, days)))
+        # Parquet filters on dates miss the days that the calendar reform of 1582 skipped.
+        stored = stored.where(F.col("day").isin({day.day for day in days}))
         return (
             lookup_join(stored, touched, touched.columns, "semi")
             .groupBy("host", "event_date")
@@ -56,7 +58,7 @@ def maintain_host_months(events: DataFrame, warehouse: Warehouse, live: bool = F
     def restate(hits: DataFrame, batch: Batch) -> None:
         with Scratch(warehouse.spark) as scratch:
             counted = scratch.keep(hits.groupBy(hits.columns).agg(F.count("*").alias("hits")))
-            visits.append(counted.withColumn("month_start", month_start("event_date")), batch)
+            visits.append(counted, batch)
             metrics = recount(counted.select("host", "event_date").distinct())
             write_day_slots(metrics, warehouse, utc_now(), batch)
 

@@ -26,12 +26,12 @@ def test_log_times_must_be_real_and_exactly_spelled(spark):
 
 def test_instants_convert_back_exactly_in_any_time_zone(spark):
     skipped_hour, repeated_hour = datetime(2023, 3, 12, 2, 30, 0, 1), datetime(2023, 11, 5, 1, 30)
-    values = [skipped_hour, repeated_hour, datetime(1969, 1, 1)]
+    values = [skipped_hour, repeated_hour, datetime(1969, 1, 1), datetime.min, datetime.max]
     time = F.col("value")
     same = times.from_instant(times.to_instant(time)) == time
     assert all(evaluate(spark, same, values, "value timestamp_ntz"))
     seconds = F.unix_seconds(times.to_instant(time))
-    assert evaluate(spark, seconds, [datetime(1970, 1, 2)], "value timestamp_ntz") == [86_400]
+    assert evaluate(spark, seconds, [datetime.min], "value timestamp_ntz") == [86_400]
 
 
 def test_means_go_to_two_decimals_once_with_halves_up(spark):
@@ -51,10 +51,10 @@ def test_a_mean_on_a_bound_falls_into_the_lower_tier(spark):
 def test_null_date_lists_count_as_empty(spark):
     missing = F.lit(None).cast("array<date>")
     days = F.lit([date(2023, 2, 3), date(2022, 12, 31)])
-    row = spark.range(1).select(
+    row = spark.range(3).select(
         datelists.days_as_integers(missing),
         datelists.days_as_integers(days),
-        datelists.merge_days(missing, days),
+        datelists.unite_lists(F.when(F.col("id") > 0, days)),
     )
     assert tuple(row.first()) == ([], [20221231, 20230203], [date(2022, 12, 31), date(2023, 2, 3)])
 

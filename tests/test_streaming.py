@@ -1,7 +1,10 @@
 """Streams under restarts, late data, failures and replayed micro-batches."""
 
+import os
+import time
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from threading import Event, Thread
 
 import pytest
@@ -9,15 +12,16 @@ import pytest
 from tallyhouse.plans.actors.duckdb_sql import HISTORY_AFTER_2021
 from tallyhouse.plans.sessions import duckdb_sql as sessions_sql
 from tallyhouse.plans.sessions.reports import host_summary
-from tallyhouse.plans.sessions.visits import SESSIONS
-from tallyhouse.plans.web.duckdb_sql import ALIGNED_HOST_ARRAYS
+from tallyhouse.plans.sessions.visits import SESSIONS, sessions_batch_backfill
+from tallyhouse.plans.web.duckdb_sql import ALIGNED_HOST_ARRAYS, USER_DEVICE_INTEGER_DATES
+from tallyhouse.session import scoped_settings
 from tallyhouse.sources.connectors import JdbcTable, KafkaTopic
-from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.raw import read_deliveries, read_source
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import actors, arena, duckdb_sql, games, messages, sessions, web
-from tallyhouse.streaming.runner import deliver, read_deliveries
+from tallyhouse.streaming.runner import deliver
 from tests.compare import assert_matches_sql, rows_of, sql_rows
-from tests.datasets import frame, message
+from tests.datasets import frame, message, write_source
 
 START = datetime(2023, 3, 1)
 
@@ -78,6 +82,67 @@ def test_dropped_messages_are_counted(spark, warehouse, awkward_source):
     assert [(runs[1].late,)] == sql_rows(awkward_source, duckdb_sql.LATE_EVENTS_AFTER_RESTART)
 
 
+def test_drops_are_counted_beyond_spark_s_memory_and_across_a_restart(spark, warehouse):
+    table, checkpoint = warehouse.table(SESSIONS), warehouse.checkpoint(SESSIONS)
+    broken = frame(spark, [(0, 0, START, "not a message")], "web_stream").coalesce(1)
+
+    def run(files):
+        *_, folder = deliver([broken] * files, warehouse)
+        one_by_one = spark.readStream.schema(broken.schema).option("maxFilesPerTrigger", 1)
+        return sessions.sessionize_stream(one_by_one.parquet(folder), table.append, checkpoint)
+
+    assert sessions.dropped_messages(spark, checkpoint).isEmpty()
+    with scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        assert [run(4).undecodable, run(1).undecodable] == [4, 1]
+    assert rows_of(sessions.dropped_messages(spark, checkpoint)) == [(n, 1, 0) for n in range(5)]
+
+
+def test_a_file_that_is_a_month_older_than_the_others_is_loaded(spark, warehouse):
+    seen = set()
+    for folder in deliver([delivery_of(spark, (ip, 0)) for ip in "ab"], warehouse):
+        arrived = set(Path(folder).glob("*.parquet")) - seen
+        for file in arrived if seen else ():
+            os.utime(file, (time.time() - 30 * 86_400,) * 2)
+        seen |= arrived
+        stream = read_deliveries(spark, folder, "web_stream")
+        table = messages.store_distinct_events(stream, warehouse)
+    assert rows_of(table.read(), "ip") == [("a",), ("b",)]
+
+
+def test_a_backlog_from_any_year_gives_the_batch_result(spark, tmp_path):
+    times = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31), datetime(9999, 1, 1)]
+    backlog = [(n, 0, START, message(when)) for n, when in enumerate(times)]
+    source = write_source(tmp_path, {"web_stream": backlog})
+    streamed = sessions.stream_sessions_by_ip_host(spark, source)
+    assert streamed.exceptAll(sessions_batch_backfill(spark, source)).isEmpty()
+    assert sorted(streamed.toArrow()["session_start"].to_pylist()) == times
+    windows = messages.stream_host_window_hits(spark, source)
+    assert sorted(windows.toArrow()["window_start"].to_pylist()) == times
+
+
+def test_text_after_a_message_is_quarantined_with_its_raw_value(spark, warehouse):
+    sound = message(START, url="/a[0]}]")
+    # Corrupted on purpose for this test.
+    broken = [sound + '],"x":[1', sound + '],"complete":true}', 'null],"content":[' + sound]
+    rows = [(n, 0, START, value) for n, value in enumerate([*broken, sound])]
+    (folder,) = deliver([frame(spark, rows, "web_stream")], warehouse)
+    stream = read_deliveries(spark, folder, "web_stream")
+    events, quarantine = messages.decode_to_tables(stream, warehouse)
+    assert rows_of(events.read(), "url") == [("/a[0]}]",)]
+    refused = rows_of(quarantine.read(), "msg_id", "value", "reason")
+    assert refused == [(n, value, "bad_json") for n, value in enumerate(broken)]
+
+
+@pytest.mark.parametrize("runs", [[2023], [2021, 2023], [2022, 2023, 2023]], ids=str)
+def test_waiting_deliveries_of_credits_are_applied_in_turn(spark, warehouse, awkward_source, runs):
+    (folder,) = deliver([read_source(spark, awkward_source, "actor_films")], warehouse)
+    for year in runs:
+        credits = read_deliveries(spark, folder, "actor_films")
+        history = actors.take_yearly_delivery(credits, warehouse, year).read()
+    versions = history.drop("actor_history_id")
+    assert_matches_sql(versions, awkward_source, duckdb_sql.HISTORY_AFTER_2023)
+
+
 def test_a_live_stream_runs_until_it_is_stopped(spark, warehouse):
     (folder,) = deliver([delivery_of(spark, ("a", 0))], warehouse)
     first_batch = Event()
@@ -105,11 +170,14 @@ def test_window_counts_are_restated_until_the_window_has_passed(spark, warehouse
     assert rows_of(table.read(), "window_start", "hits") == [(at(0), 2), (at(300), 1), (at(600), 1)]
 
 
-def test_a_placeholder_time_from_the_year_one_is_a_hit_like_any_other(spark, warehouse):
-    hit = frame(spark, [(1, 1, "h", "/", "0001-01-01 00:00:00", START.date())], "web_events")
+@pytest.mark.parametrize("day", [date.min, date(1582, 10, 10)], ids=str)
+def test_a_placeholder_time_is_a_hit_like_any_other(spark, warehouse, day):
+    hit = frame(spark, [(1, 1, "h", "/", f"{day} 00:00:00", START.date())], "web_events")
     for folder in deliver([hit, hit], warehouse):
         table = web.maintain_host_months(read_deliveries(spark, folder, "web_events"), warehouse)
-    assert rows_of(table.read().drop("updated_at")) == [(date.min, "h", [2], [1])]
+    quiet = [0] * (day.day - 1)
+    expected = (day.replace(day=1), "h", [*quiet, 2], [*quiet, 1])
+    assert rows_of(table.read().drop("updated_at")) == [expected]
 
 
 def medal_counts(source, awards, warehouse):
@@ -134,6 +202,25 @@ def game_lines(source, details, warehouse):
     return games.maintain_game_lines(details, warehouse).read()
 
 
+def session_rows(source, stream, warehouse):
+    table, checkpoint = warehouse.table(SESSIONS), warehouse.checkpoint(SESSIONS)
+    landing = warehouse.path("landing")
+    sessions.sessions_to_table(warehouse.spark, landing, table.path, checkpoint, finish=True)
+    return table.read()
+
+
+def distinct_events(source, stream, warehouse):
+    return messages.store_distinct_events(stream, warehouse).read().drop("event_date")
+
+
+def window_hits(source, stream, warehouse):
+    return messages.count_window_hits(stream, warehouse).read().drop("window_date")
+
+
+def user_devices(source, events, warehouse):
+    return web.maintain_user_devices(events, warehouse).read().drop("updated_at")
+
+
 def actor_history(source, credits, warehouse):
     return actors.take_yearly_delivery(credits, warehouse, 2021).read().drop("actor_history_id")
 
@@ -146,6 +233,10 @@ def actor_history(source, credits, warehouse):
         (host_stats, "web_stream", sessions_sql.HOST_SUMMARY),
         (message_ids, "web_stream", "SELECT msg_id FROM web_stream"),
         (game_lines, "game_details", duckdb_sql.FIRST_LOADED_LINES),
+        (session_rows, "web_stream", sessions_sql.SESSIONS),
+        (distinct_events, "web_stream", duckdb_sql.DISTINCT_EVENTS),
+        (window_hits, "web_stream", duckdb_sql.WINDOW_HITS),
+        (user_devices, "web_events", USER_DEVICE_INTEGER_DATES),
         (actor_history, "actor_films", HISTORY_AFTER_2021),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -192,6 +283,18 @@ def test_the_topic_is_read_from_its_latest_offset_with_an_escaped_login():
     assert "made" not in repr(topic)
 
 
+def test_the_live_job_joins_the_configured_topic_to_the_configured_table(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "stream", lambda topic, _: topic)
+    monkeypatch.setattr(sessions, "sessions_to_database", lambda *given, live: (*given, live))
+    environment = {**ENVIRONMENT, "POSTGRES_PASSWORD": "made-up-password"}
+    assert sessions.run_broker_to_database(spark, "checkpoint", environment) == (
+        KafkaTopic.from_environment(environment),
+        JdbcTable.from_environment(environment, "sessions_by_ip_host"),
+        "checkpoint",
+        True,
+    )
+
+
 def test_logins_have_no_defaults():
     with pytest.raises(ValueError, match="POSTGRES_PASSWORD"):
         JdbcTable.from_environment(ENVIRONMENT, "sessions")
