@@ -27,14 +27,15 @@ def first_with_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFr
     return kept.select(*key, "_first.*", "copies").select(*rows.columns, "copies")
 
 
-def dedupe_in_scope(
-    rows: DataFrame, scope: DataFrame, key: Sequence[str], *order: Column | str
-) -> DataFrame:
-    """Deduplicate only the rows that agree with some row of `scope` on all of its columns.
+def mark_repeats(rows: DataFrame, scope: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Add `is_repeat`: whether a row is in scope and another of its key has a lesser `order`.
 
-    Repeats in `scope` do not matter. While it is small, rows outside it are not shuffled at all.
+    A row is in scope if it agrees with some row of `scope`, whose columns are part of the key.
+    While the repeated keys are few, no row is shuffled.
     """
-    marks = scope.distinct().withColumn("_in_scope", F.lit(True))
-    marked = lookup_join(rows, marks, scope.columns)
-    inside, outside = marked.where("_in_scope"), marked.where("_in_scope IS NULL")
-    return first_per_key(inside, key, *order).unionByName(outside).drop("_in_scope")
+    keyed = rows.withColumn("_key", F.struct(*key))
+    inside = lookup_join(keyed, scope.distinct(), scope.columns, "semi")
+    spans = inside.groupBy("_key").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    marked = lookup_join(keyed, spans.where("_first < _last"), ["_key"])
+    is_repeat = F.coalesce(F.col(order) > F.col("_first"), F.lit(False))
+    return marked.select(*rows.columns, is_repeat.alias("is_repeat"))

@@ -4,20 +4,32 @@ A line is one player's record in one game. Reloads repeat lines, sometimes with
 row that was loaded first, with the least `load_seq`, is the one that counts.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import dedupe_in_scope, first_with_copies
+from tallyhouse.operators.dedupe import first_with_copies, mark_repeats
 from tallyhouse.operators.rows import without_nulls
+from tallyhouse.sources import files
 from tallyhouse.sources.raw import SCHEMAS, read_source
 from tallyhouse.sources.tables import Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 LINE_KEY = ["game_id", "player_id"]
 
-GAME_DETAILS = TableSpec("game_details", SCHEMAS["game_details"])
+ROWS_PER_GAME_RANGE = 5_000_000
+MIN_GAMES_PER_RANGE = 1024
+MAX_GAME_RANGES = 4096
+
+# A deleted row leaves its `load_seq` behind, so that it is not taken from the source again.
+GAME_DETAILS = TableSpec(
+    "game_details",
+    f"{SCHEMAS['game_details']}, is_deleted boolean, game_range int",
+    partition_by="game_range",
+    view=lambda rows: rows.where("NOT is_deleted").drop("is_deleted", "game_range"),
+)
 CLEANED_LINES = TableSpec("game_details_cleaned", f"{SCHEMAS['game_details']}, copies bigint")
 REMOVED_LINES = TableSpec("game_details_removed", SCHEMAS["game_details"])
 
@@ -29,17 +41,45 @@ def game_calendar(games: DataFrame) -> DataFrame:
     )
 
 
+def game_range(table: Table, first_rows: DataFrame) -> Column:
+    """The partition of `table` that holds a `game_id`.
+
+    Games of one day have neighbouring ids, so a partition is a range of ids. Its width is fixed
+    when the table gets its `first_rows`, and ranges wrap around so that their number is bounded.
+    """
+
+    def measure_width() -> int:
+        bulk = F.percentile_approx("game_id", [0.01, 0.99])
+        rows, ids = first_rows.agg(F.count("*"), bulk).first()
+        ranges = min(math.ceil(rows / ROWS_PER_GAME_RANGE), MAX_GAME_RANGES)
+        return min(max((ids[1] - ids[0]) // ranges if ids else 0, MIN_GAMES_PER_RANGE), 2**62)
+
+    width = files.remembered(table.spark, files.child(table.path, "_range.json"), measure_width)
+    return F.expr(f"int(pmod(coalesce(game_id, 0) DIV {width}, {MAX_GAME_RANGES}))")
+
+
 def dedupe_game_day(
     details: DataFrame, games: DataFrame, warehouse: Warehouse, game_date: date
 ) -> Table:
     """Delete the repeated lines of one day's games from the stored fact table.
 
-    All other rows stay. The first run fills the table from `details`, which is never changed.
+    The table first takes in the rows of `details` that it has not seen; `details` is never changed.
+    Only the partitions with such rows or with the day's games are rewritten.
     """
     table = warehouse.table(GAME_DETAILS)
-    stored = details if table.is_empty() else table.read()
+    placed = {"is_deleted": F.lit(False), "game_range": game_range(table, details)}
+    rows = details.withColumns(placed)
     days_games = games.where(F.col("game_date_est") == game_date).select("game_id")
-    table.overwrite(dedupe_in_scope(stored, days_games, LINE_KEY, "load_seq"))
+    if not table.is_empty():
+        grown = table.partitions_of(_ranges_that_differ(rows, table.stored()))
+        stored = table.stored([*grown, *table.partitions_of(days_games.withColumns(placed))])
+        unseen = rows.where(F.col("game_range").isin(grown)).join(stored, "load_seq", "anti")
+        rows = stored.unionByName(unseen)
+    repeat = F.col("is_repeat")
+    erased = {name: F.when(~repeat, F.col(name)) for name in details.columns if name != "load_seq"}
+    marked = mark_repeats(rows, days_games, LINE_KEY, "load_seq")
+    cleaned = marked.withColumns({**erased, "is_deleted": F.col("is_deleted") | repeat})
+    table.overwrite_partitions(cleaned.drop("is_repeat"))
     return table
 
 
@@ -96,3 +136,10 @@ def game_details_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame
     """Show which game dates need deduplication, and whether their repeats conflict."""
     details, games = read_source(spark, sf_dir, "game_details"), read_source(spark, sf_dir, "games")
     return duplicates_by_date(details, games)
+
+
+def _ranges_that_differ(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source's ranges with other rows than are stored: hashes of rows on both sides cancel."""
+    both = source.withColumn("is_source", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    differs = (F.bit_xor(F.xxhash64("load_seq")) != 0) & F.bool_or("is_source")
+    return both.groupBy("game_range").agg(differs.alias("differs")).where("differs")

@@ -3,11 +3,18 @@
 from datetime import date
 
 from tallyhouse.plans.games import lines
-from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.raw import read_deliveries, read_source
+from tallyhouse.streaming.games import GAMELESS_LINES, maintain_game_lines
+from tallyhouse.streaming.runner import deliver
 from tests.compare import rows_of
 from tests.datasets import frame
 
 
+def lines_of(spark, *seq_and_game):
+    rows = [(seq, game, 1, 7, "A", 1, seq, 0, 0) for seq, game in seq_and_game]
+    return frame(spark, rows, "game_details")
+
+
 def test_days_are_cleaned_one_after_another_and_a_rerun_removes_nothing(spark, warehouse):
     monday, tuesday = date(2023, 1, 2), date(2023, 1, 3)
     listed = [(1, monday), (1, monday), (2, tuesday)]
@@ -24,6 +31,33 @@ def test_days_are_cleaned_one_after_another_and_a_rerun_removes_nothing(spark, w
     assert remaining_after(tuesday) == [0, 2, 4, 5]
 
 
+def test_a_grown_source_is_taken_in_and_other_ranges_keep_their_files(spark, warehouse):
+    monday, tuesday = date(2023, 1, 2), date(2023, 1, 3)
+    games = frame(spark, [(1, monday), (5000, tuesday)], "game_id bigint, game_date_est date")
+    source = [(50, 1), (99, 1)]
+    table = lines.dedupe_game_day(lines_of(spark, *source), games, warehouse, monday)
+    mondays_files = table.read([0]).inputFiles()
+
+    source += [(7, 5000), (100, 5000), (8, 9000), (9, 9000)]
+    lines.dedupe_game_day(lines_of(spark, *source), games, warehouse, tuesday)
+    assert rows_of(table.read(), "load_seq") == [(7,), (8,), (9,), (50,)]
+    assert table.read([0]).inputFiles() == mondays_files
+
+    lines.dedupe_game_day(lines_of(spark, *source, (1, None)), games, warehouse, tuesday)
+    assert rows_of(table.read(), "load_seq") == [(1,), (7,), (8,), (9,), (50,)]
+
+
+def test_a_streamed_earlier_copy_rewrites_only_its_range(spark, warehouse):
+    deliveries = [[(10, 1), (11, None)], [(12, 5000), (13, 5001)], [(2, 5000), (14, 1), (15, 2)]]
+    files = []
+    for folder in deliver([lines_of(spark, *rows) for rows in deliveries], warehouse):
+        table = maintain_game_lines(read_deliveries(spark, folder, "game_details"), warehouse)
+        files.append(set(table.read([0]).inputFiles()))
+    assert rows_of(table.read(), "load_seq") == [(2,), (10,), (13,), (15,)]
+    assert files[0] == files[1] < files[2]
+    assert rows_of(warehouse.table(GAMELESS_LINES).read()) == rows_of(lines_of(spark, (11, None)))
+
+
 def test_kept_and_removed_rows_together_are_the_source(spark, warehouse, awkward_source):
     details = read_source(spark, awkward_source, "game_details")
     kept = lines.dedupe_game_history(details, warehouse).read().drop("copies")
