@@ -1,6 +1,6 @@
 """The graph in which two members are neighbours if they share a group, such as actors and films.
 
-Its edges grow with the square of a group's size, so the operators here work on the memberships:
+Its edges grow with the square of a group's size, so PageRank works on the memberships:
 distinct rows of a non-null `member` and `group`, which should be materialized.
 """
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import grid_join, lookup_join, salted_join
-from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.sources.scratch import Scratch
 
@@ -17,34 +16,6 @@ MAX_LISTED_GROUP = 128
 MAX_LARGE_GROUPS_PER_MEMBER = 512
 
 
-def distances(memberships: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
-    """The least number of steps, as `distance`, to every `member` that `origins` can reach.
-
-    The search goes from members to their groups and on to those groups' members, to any depth.
-    Whenever it has used up half of the groups, their memberships are dropped, so that a long,
-    thin tail does not pay for the whole graph at every step.
-    """
-    hot_members = find_hot_keys(memberships, ["member"])
-    hot_groups = find_hot_keys(memberships, ["group"])
-    groups_left = memberships.agg(F.approx_count_distinct("group")).first()[0]
-    levels, used, used_count = [origins.select("member")], [], 0
-    while True:
-        touched = salted_join(memberships, levels[-1], ["member"], "semi", hot=hot_members)
-        groups = touched.select("group").distinct()
-        groups = scratch.keep(groups.join(used[-1], "group", "anti") if used else groups)
-        if not (count := groups.count()):
-            return union_all(rows.withColumn("distance", F.lit(n)) for n, rows in enumerate(levels))
-        reached = salted_join(memberships, groups, ["group"], "semi", hot=hot_groups)
-        # A group that is entered for the first time has no members of earlier levels.
-        fresh = reached.select("member").distinct().join(levels[-1], "member", "anti")
-        levels.append(scratch.keep(fresh))
-        used, used_count = [*used, groups], used_count + count
-        if 2 * used_count > groups_left:
-            unused = salted_join(memberships, union_all(used), ["group"], "anti", hot=hot_groups)
-            memberships = scratch.keep(unused)
-            groups_left, used, used_count = groups_left - used_count, [], 0
-
-
 def page_rank(
     memberships: DataFrame, scratch: Scratch, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:

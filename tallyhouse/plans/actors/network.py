@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.distances import distances
 from tallyhouse.operators.ranking import best_first
-from tallyhouse.operators.shared_groups import distances, page_rank
+from tallyhouse.operators.shared_groups import page_rank
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse

@@ -6,9 +6,9 @@ from collections import defaultdict
 
 import pytest
 
-from tallyhouse.operators import shared_groups
+from tallyhouse.operators import distances, shared_groups
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.shared_groups import distances, page_rank
+from tallyhouse.operators.shared_groups import page_rank
 from tallyhouse.sources.scratch import Scratch
 from tests.compare import rows_of
 from tests.datasets import frame
@@ -66,12 +66,14 @@ def test_page_rank_is_exact_wherever_large_groups_begin(
         ]
 
 
-def test_distances_follow_a_long_tail_to_its_end(spark):
-    tail = [(member, 1000 + link) for link in range(200, 206) for member in (link, link + 1)]
+@pytest.mark.parametrize(("steps", "listed"), [(3, 0), (200, 20)])
+def test_distances_follow_a_long_tail_to_its_end(spark, monkeypatch, steps, listed):
+    monkeypatch.setattr(distances, "MAX_LISTED_FRONTIER", listed)
+    tail = [(200 + member, 1000 + link) for link in range(steps) for member in (link, link + 1)]
     memberships = [*overlapping_groups(), (200, 3), *tail]
     with Scratch(spark) as scratch:
         rows = frame(spark, memberships, "member int, group int")
-        found = distances(rows, frame(spark, [(0,)], "member int"), scratch)
+        found = distances.distances(rows, frame(spark, [(0,)], "member int"), scratch)
         assert rows_of(found) == sorted(steps_from(0, neighbours_of(memberships)).items())
 
 
