@@ -20,8 +20,8 @@ from tallyhouse.plans.games import lines, players
 from tallyhouse.plans.sessions import reports, visits
 from tallyhouse.plans.web import catch_up, cumulated, hits, monthly, sketches
 from tallyhouse.sources.catalog import Database
-from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.raw import read_deliveries, read_source
+from tallyhouse.sources.tables import RETENTION, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import actors as actor_streams
 from tallyhouse.streaming import arena as arena_streams
@@ -29,7 +29,7 @@ from tallyhouse.streaming import games as game_streams
 from tallyhouse.streaming import messages as message_streams
 from tallyhouse.streaming import sessions as session_streams
 from tallyhouse.streaming import web as web_streams
-from tallyhouse.streaming.runner import read_deliveries, utc_now
+from tallyhouse.streaming.runner import utc_now
 
 Member = TypeVar("Member")
 
@@ -114,8 +114,8 @@ def store_actor_years(context: Context, first_year: int, last_year: int) -> None
 
 @command
 def export_actor_films(context: Context, folder: str) -> None:
-    """Export the stored actors' films as JSON lines."""
-    dimension.export_films(context.warehouse.table(dimension.ACTORS).read(), folder)
+    """Export the stored actors' films as JSON lines, and print the subfolder that holds them."""
+    print(dimension.export_films(context.warehouse.table(dimension.ACTORS).read(), folder))
 
 
 @command
@@ -125,6 +125,30 @@ def update_actor_history(context: Context, year: int, run_date: date) -> None:
     history.apply_actor_snapshot(actors, context.warehouse, run_date)
 
 
+@command
+def refresh_actor_history(context: Context, run_date: date) -> None:
+    """Apply the stored actors table to the actor history, without reading raw credits."""
+    history.refresh_history(context.warehouse, run_date)
+
+
+@command
+def audit_actor_history(context: Context) -> None:
+    """Write each stored actor beside its versions as a report, and count those that lag."""
+    warehouse = context.warehouse
+    audit = warehouse.write_report("reports/actor_history", history.audit_warehouse(warehouse))
+    in_step = "current_quality <=> scd_quality AND current_is_active <=> scd_is_active"
+    lagging = audit.where(f"is_current IS NOT FALSE AND NOT ({in_step})")
+    print(f"{lagging.count()} actors differ from their current version or have none")
+
+
+@command
+def restate_actor_history(context: Context, first_year: int, last_year: int) -> None:
+    """Make the actor history match corrected credits, and count the versions by their fate."""
+    credits = context.read("actor_films")
+    versions = history.restate_history(credits, context.warehouse, first_year, last_year)
+    versions.groupBy("change_type").count().show()
+
+
 @command
 def backfill_actor_history(context: Context, first_year: int, last_year: int) -> None:
     """Rebuild the actor history over a range of years."""
@@ -170,6 +194,14 @@ def add_integer_dates(context: Context) -> None:
     cumulated.USER_DEVICES.add_integer_dates(context.warehouse)
 
 
+@command
+def compact_date_lists(context: Context) -> None:
+    """Merge the loads of both date-list tables, and list the folders that are no longer used."""
+    cumulated.compact_date_lists(context.warehouse, RETENTION).show(truncate=False)
+    for lists in (cumulated.USER_DEVICES, cumulated.HOSTS):
+        print(*context.warehouse.table(lists.spec).unused_folders(), sep="\n")
+
+
 @command
 def append_host_days(context: Context, start: date, end: date) -> None:
     """Append the days from start up to, but excluding, end to the monthly host arrays."""
@@ -216,34 +248,40 @@ def ingest_matches(
     medals: str,
     maps: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    line_breaks_in_facts: bool = True,
+    storage: str | None = None,
 ) -> None:
-    """Load the match CSV files into a catalog database, the facts bucketed on the match."""
-    target, paths = Database(context.spark, database), (details, matches, awards, medals, maps)
-    ingest_csv(target, *paths, buckets=buckets, line_breaks_in_facts=line_breaks_in_facts)
+    """Load the match CSV files into a database in a storage folder, facts bucketed on the match."""
+    target = Database.at(context.spark, storage, database)
+    ingest_csv(target, details, matches, awards, medals, maps, buckets=buckets)
 
 
 @command
-def correct_match_details(context: Context, database: str) -> None:
+def correct_match_details(context: Context, database: str, storage: str | None = None) -> None:
     """Load the delivered CSV lines, quarantine the bad ones and merge the others."""
     delivered = context.read("match_detail_csv")
     corrections.load_lines(delivered, context.warehouse)
-    corrections.merge_lines(delivered, Database(context.spark, database))
+    corrections.merge_lines(delivered, Database.at(context.spark, storage, database))
 
 
 @command
 def report_matches(
-    context: Context, database: str, medal: str = rankings.KILLING_SPREE, single_file: bool = True
+    context: Context,
+    database: str,
+    storage: str | None = None,
+    medal: str = rankings.KILLING_SPREE,
+    single_file: bool = True,
 ) -> None:
     """Write the four match reports from a match database."""
-    source = Database(context.spark, database)
+    source = Database.at(context.spark, storage, database)
     match_reports.write_match_reports(source, context.warehouse, medal, single_file)
 
 
 @command
-def compare_match_layouts(context: Context, database: str, partitions: int = 16) -> None:
+def compare_match_layouts(
+    context: Context, database: str, storage: str | None = None, partitions: int = 16
+) -> None:
     """Write the wide match fact, and a copy of it per sort key, and show the copies' sizes."""
-    tables = MatchTables.from_database(Database(context.spark, database))
+    tables = MatchTables.from_database(Database.at(context.spark, storage, database))
     fact = star.store_match_fact(tables, context.warehouse)
     star.compare_sort_layouts(fact, star.SORT_KEY_CANDIDATES, context.warehouse, partitions).show()
 
@@ -258,6 +296,14 @@ def stream_sessions(
     session_streams.sessions_to_table(context.spark, landing, sink, checkpoint, live, finish)
 
 
+@command
+def show_dropped_messages(context: Context) -> None:
+    """Count the undecodable and late messages that the session stream has dropped so far."""
+    checkpoint = context.warehouse.checkpoint(visits.SESSIONS)
+    dropped = session_streams.dropped_messages(context.spark, checkpoint)
+    dropped.groupBy().sum("undecodable", "late").show()
+
+
 @command
 def stream_broker_sessions(context: Context, checkpoint: str) -> None:
     """Sessionize the Kafka topic into the database, both named by environment variables."""
@@ -265,10 +311,12 @@ def stream_broker_sessions(context: Context, checkpoint: str) -> None:
 
 
 @command
-def stream_actors(context: Context, landing: str, year: int) -> None:
-    """Take in the credit files that have arrived and apply a year's snapshot."""
+def stream_actors(
+    context: Context, landing: str, year: int, first_year: int = actor_streams.FIRST_DELIVERY_YEAR
+) -> None:
+    """Take in the credit files that have arrived and apply the snapshots due up to a year."""
     credits = read_deliveries(context.spark, landing, "actor_films")
-    actor_streams.take_yearly_delivery(credits, context.warehouse, year)
+    actor_streams.take_yearly_delivery(credits, context.warehouse, year, first_year)
 
 
 @command

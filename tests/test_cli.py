@@ -1,12 +1,18 @@
 """The command line, driven the way a scheduler would."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.commands import ready_made_runs
+from tallyhouse.plans.arena.tables import MatchTables
 from tallyhouse.plans.web import duckdb_sql
 from tallyhouse.plans.web.cumulated import USER_DEVICES
 from tallyhouse.plans.web.monthly import ALIGNED_ARRAYS
+from tallyhouse.sources.csv_files import write_csv
 from tests.compare import assert_matches_sql
 
 
@@ -46,6 +52,31 @@ def test_list_options_take_several_values(tallyhouse, capsys):
     assert "|tavo.example " in printed and "|quillfen.example|" in printed
 
 
+def test_the_history_is_refreshed_and_audited_from_the_warehouse(tallyhouse, capsys):
+    def lagging_after(command_line):
+        tallyhouse(command_line)
+        tallyhouse("audit-actor-history")
+        return int(capsys.readouterr().out.split()[0])
+
+    everyone = lagging_after("load-actors --target-year 2021")
+    nameless = lagging_after("refresh-actor-history --run-date 2024-01-01")
+    assert nameless < everyone
+    assert nameless < lagging_after("load-actors --target-year 2022")
+
+
+def test_a_second_process_reports_on_an_ingest(spark, tallyhouse, awkward_source, tmp_path):
+    tables = MatchTables.from_source(spark, awkward_source)
+    roles = ["details", "matches", "awards", "medals"]
+    for role in roles:
+        write_csv(getattr(tables, role), str(tmp_path / role))
+    database = f"--database handed_over --storage {tmp_path}"
+    tallyhouse(f"ingest-matches {database} " + " ".join(f"--{r} {tmp_path / r}" for r in roles))
+    report = f"-m tallyhouse report-matches {database} --warehouse {tmp_path / 'reports'}"
+    subprocess.run([sys.executable, *report.split()], cwd=Path(cli.__file__).parents[1], check=True)
+    counts = spark.read.parquet(str(tmp_path / "reports" / "map_counts"))
+    assert counts.groupBy().sum().first()[0] == tables.matches.count()
+
+
 def test_a_missing_parameter_is_an_error(tallyhouse):
     with pytest.raises(SystemExit):
         tallyhouse("load-actors")

@@ -41,21 +41,24 @@ class Case:
         if "actor_history_id" in result.columns:
             rows, ids = result.agg(F.count("*"), F.count_distinct("actor_history_id")).first()
             assert ids == rows
-        open_columns = ["actor_history_id", "data_bytes", "is_smallest"]
+        file_figures = [name for name in result.columns if name.startswith(("files_", "bytes_"))]
+        open_columns = ["actor_history_id", "data_bytes", "is_smallest", *file_figures]
         assert_matches_sql(result.drop(*open_columns), source, self.sql, self.ordered)
 
 
 CASES = [
-    Case(dimension.actors_dimension_build, actors_sql.ACTOR_DIMENSION),
-    Case(dimension.actors_cumulative_upsert, actors_sql.UPSERTED_ACTORS),
-    Case(dimension.star_actor_films, actors_sql.STAR_FILMS),
-    Case(dimension.actors_yearly_snapshots, actors_sql.YEARLY_SNAPSHOTS),
+    Case(dimension.actors_dimension_build, actors_sql.ACTOR_DIMENSION, adapts_to_scale=True),
+    Case(dimension.actors_cumulative_upsert, actors_sql.UPSERTED_ACTORS, adapts_to_scale=True),
+    Case(dimension.star_actor_films, actors_sql.STAR_FILMS, adapts_to_scale=True),
+    Case(dimension.actors_yearly_snapshots, actors_sql.YEARLY_SNAPSHOTS, adapts_to_scale=True),
     Case(dimension.actor_class_transitions, actors_sql.CLASS_TRANSITIONS),
     Case(dimension.actors_films_json_export, actors_sql.EXPORTED_FILMS),
     Case(history.actors_scd_initial_load, actors_sql.HISTORY_AFTER_2021),
     Case(history.actors_scd_incremental, actors_sql.HISTORY_AFTER_2022),
     Case(history.actors_scd_audit, actors_sql.HISTORY_AUDIT, ordered=True),
     Case(history.actors_scd_backfill, actors_sql.FULL_HISTORY),
+    Case(history.actors_warehouse_refresh, actors_sql.REFRESHED_WAREHOUSE),
+    Case(history.actors_scd_restatement, actors_sql.RESTATED_HISTORY),
     Case(history.credits_class_as_of, actors_sql.CREDITS_WITH_PRIOR_CLASS, adapts_to_scale=True),
     Case(network.costar_rank, actors_sql.COSTAR_RANK, adapts_to_scale=True),
     Case(network.costar_distance, actors_sql.COSTAR_DISTANCE, adapts_to_scale=True),
@@ -68,6 +71,7 @@ CASES = [
     Case(cumulated.user_devices_cumulated_load, web_sql.USER_DEVICE_DATES),
     Case(cumulated.hosts_cumulated_load, web_sql.HOST_DATES),
     Case(cumulated.user_devices_datelist_int, web_sql.USER_DEVICE_INTEGER_DATES),
+    Case(cumulated.web_tables_compaction, web_sql.COMPACTED_DATE_LISTS),
     Case(monthly.host_daily_metrics, web_sql.DAILY_HOST_METRICS),
     Case(monthly.host_activity_reduced_load, web_sql.APPENDED_HOST_ARRAYS),
     Case(monthly.host_activity_reduced_aligned, web_sql.ALIGNED_HOST_ARRAYS),
@@ -116,7 +120,7 @@ CASES = [
     Case(message_streams.stream_host_window_hits, streaming_sql.WINDOW_HITS),
     Case(web_streams.stream_user_devices_cumulated, web_sql.USER_DEVICE_INTEGER_DATES),
     Case(web_streams.stream_host_activity_reduced, web_sql.ALIGNED_HOST_ARRAYS),
-    Case(actor_streams.stream_actors_scd, streaming_sql.HISTORY_AFTER_2023),
+    Case(actor_streams.stream_actors_scd, streaming_sql.HISTORY_AFTER_2023, adapts_to_scale=True),
     Case(game_streams.stream_game_details_dedupe, streaming_sql.FIRST_LOADED_LINES),
     Case(arena_streams.stream_map_medal_counts, streaming_sql.MEDALS_BY_MAP),
 ]
