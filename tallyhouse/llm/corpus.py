@@ -12,6 +12,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Keys have this type also when read back from a table, or joins would cast and shuffle them again.
+KEY_TYPE = "struct<doc_id long, text_hash long>"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -33,8 +35,7 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """A `key` that tells documents apart even if their ids are null or repeated."""
-    fields = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    return F.struct(*fields).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def whole_row() -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import Batches, map_partitions, text_function
 from tallyhouse.llm.bloom import LevelFilter, build_filter
-from tallyhouse.llm.corpus import document_key, whole_row
+from tallyhouse.llm.corpus import KEY_TYPE, document_key, whole_row
 from tallyhouse.llm.hashing import LETTER_OR_DIGIT, hashed_words, shingles
 from tallyhouse.llm.lists import Lists
 from tallyhouse.operators.joins import grid_join, lookup_join
@@ -195,9 +195,7 @@ def _seeded_passages(documents: DataFrame, items: DataFrame, search: LeakSearch)
                 in_grams.holding(grams.values[in_grams.values]).where(is_seed[in_grams.values]),
             )
 
-    columns = (
-        "key struct<doc_id long, text_hash long>, offset long, words array<int>, seeds array<long>"
-    )
+    columns = f"key {KEY_TYPE}, offset long, words array<int>, seeds array<long>"
     passages = map_partitions(documents.select(document_key(), "text"), cut, columns).distinct()
     return passages.withColumns(
         {"passage": F.monotonically_increasing_id(), "seeds": F.array_distinct("seeds")}
@@ -223,8 +221,7 @@ def _best_alignments(pairs: DataFrame, search: LeakSearch) -> DataFrame:
     aligned = map_partitions(
         pairs.select("key", "item_id", "offset", "words", "item_words"),
         align,
-        "key struct<doc_id long, text_hash long>, item_id long, size long, worth double, "
-        "first_word long, end_word long",
+        f"key {KEY_TYPE}, item_id long, size long, worth double, first_word long, end_word long",
     )
     needed = F.greatest(search.min_score * F.col("size"), F.least("size", F.lit(search.min_words)))
     copies = aligned.where(F.col("worth") >= needed).withColumn("score", F.expr("worth / size"))
