@@ -82,15 +82,8 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     copy = F.struct("item_id", "score", "first_word", "end_word")
     closest = F.min_by(copy, F.struct(-F.col("score"), "first_word", "item_id"))
     found = leaks.groupBy("key").agg(F.count("*").alias("n"), closest.alias("closest"))
-    return (
-        documents.select("doc_id", document_key())
-        .join(found, "key", "left")
-        .select(
-            "doc_id",
-            F.col("n").isNotNull().alias("contaminated"),
-            F.coalesce("n", F.lit(0)).alias("n_items"),
-            "closest.*",
-        )
+    return lookup_join(documents.select("doc_id", document_key()), found, ["key"]).selectExpr(
+        "doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "closest.*"
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD_PATTERN, document_key, text_or_empty, whole_row
 from tallyhouse.llm.pivotal import pivotal_choice
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_join
+from tallyhouse.operators.skew import counted_hot_keys
 from tallyhouse.sources.scratch import Scratch, materialize
 
 # Adds a `weight` to a table with one row per `source`.
@@ -34,8 +35,8 @@ def plan_mix(
     ignored, and no rows give no rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
-    measured = documents.select(_unit(), size.alias("size"))
     with Scratch(documents.sparkSession) as scratch:
+        measured = scratch.keep(documents.select(_unit(), size.alias("size")))
         units = scratch.keep(measured.groupBy("unit", "size").agg(F.count("*").alias("repeats")))
         sources = units.groupBy("unit.source").agg(
             F.sum(F.col("size") * F.col("repeats")).alias("source_size"),
@@ -55,9 +56,10 @@ def plan_mix(
             fractional.withColumn("mass", F.expr("rate % 1 * size")), largest, seed, scratch
         )
         rounded = rated.join(chosen.withColumn("extra", F.lit(1)), "unit", "left")
-        rows = rounded.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).alias("copies")
-        return materialize(rows.select("unit", "size", "source_size", "target", copies))
+        decided = rounded.select("unit", "source_size", "target", copies)
+        much_repeated = counted_hot_keys(units, ["unit"], "repeats")
+        return materialize(salted_join(measured, decided, ["unit"], hot=much_repeated))
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -65,12 +67,12 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     All columns are kept, except that an earlier `copy` is replaced.
     """
-    wanted = plan.where("copies > 0").select("unit", "copies").distinct()
-    rows = lookup_join(documents.select(_unit(), whole_row()), wanted, ["unit"], "inner")
-    numbered = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return numbered.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select(
-        "row.*"
-    )
+    wanted = materialize(plan.where("copies > 0").groupBy("unit", "copies").count())
+    much_repeated = counted_hot_keys(wanted, ["unit"], "count")
+    rows = salted_join(documents.select(_unit(), whole_row()), wanted, ["unit"], hot=much_repeated)
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    numbered = repeated.withColumn("row", F.col("row").withField("copy", F.col("copy")))
+    return numbered.select("row.*")
 
 
 def weights_from_table(weights: DataFrame) -> Weighting:

@@ -5,12 +5,12 @@ patterns estimates how accurate each labeller is, and the resulting probabilisti
 logistic model on hashed features, which also judges texts on which the heuristics are silent.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import text_function
@@ -95,14 +95,14 @@ def score_documents(documents: DataFrame, scorers: Mapping[str, Scorer]) -> Data
     score 0; texts of any length are read whole. Ids pass through even if null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
-    judged = documents.select("doc_id", _verdict(documents, scorers).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    verdict = _judge(documents.sparkSession, scorers)("text")
+    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_rejected(documents: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
     """The rows, with all their columns, that `score_documents` marks as kept."""
-    rows = documents.select("text", whole_row())
-    judged = with_column_once(rows, "verdict", _verdict(documents, scorers))
+    verdict = _judge(documents.sparkSession, scorers)("row.text")
+    judged = with_column_once(documents.select(whole_row()), "verdict", verdict)
     return judged.where("verdict.kept").select("row.*")
 
 
@@ -130,9 +130,9 @@ def hashed_features(texts: pa.Array) -> tuple[Lists, np.ndarray]:
     return features.holding(features.values.astype(np.int32)), np.minimum(values, 1)
 
 
-def _verdict(documents: DataFrame, scorers: Mapping[str, Scorer]) -> Column:
-    models = [(scorer.weights, scorer.bias) for scorer in scorers.values()]
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+def _judge(spark: SparkSession, scorers: Mapping[str, Scorer]) -> Callable[[str], Column]:
+    """The column function that gives a text's verdict; each model has `FEATURES` weights."""
+    shared = spark.sparkContext.broadcast([(one.weights, one.bias) for one in scorers.values()])
 
     def judge(texts: pa.Array) -> tuple[np.ndarray, ...]:
         features, values = hashed_features(texts)
@@ -144,7 +144,7 @@ def _verdict(documents: DataFrame, scorers: Mapping[str, Scorer]) -> Column:
         return np.min(scores, axis=0) >= 0.5, *scores
 
     fields = ", ".join(f"`{aspect}_score` double" for aspect in scorers)
-    return text_function(judge, f"struct<kept boolean, {fields}>")("text")
+    return text_function(judge, f"struct<kept boolean, {fields}>")
 
 
 def _draw_sample(voted: DataFrame, max_texts: int, max_words: int) -> pa.Table:
