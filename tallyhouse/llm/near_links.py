@@ -47,12 +47,13 @@ class Resemblance:
         numbered = combine(repeats.for_each_value(distinct.values), repeats.values)
         return Lists(numbered, repeats.bounds[distinct.bounds])
 
-    def links(self, texts: pa.Array) -> np.ndarray:
-        """The matrix that says which of a block's texts are linked."""
+    def links(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which of a block's texts are linked, as a matrix, and their numbers of shingles."""
         parts = [self.occurrences(texts[block]) for block in blocks(texts)]
         sizes = np.concatenate([part.sizes() for part in parts])
         overlaps = _overlaps(np.concatenate([part.values for part in parts]), sizes)
-        return overlaps >= (self.threshold - _ROUNDING) * (sizes[:, None] + sizes - overlaps)
+        unions = sizes[:, None] + sizes - overlaps
+        return overlaps >= (self.threshold - _ROUNDING) * unions, sizes
 
 
 def spanning_links(
@@ -74,9 +75,8 @@ def spanning_links(
     forests = scratch.keep(_forests(dealt, ["block"], resemblance))
     if not crowded.isEmpty():
         crowds = placed.where("blocks IS NOT NULL")
-        strays = crowds.join(forests.where("root != leader"), ["leader", "node"], "semi")
-        loners = _too_individual(crowds, resemblance)
-        strays = scratch.keep(strays.join(loners, ["leader", "node"], "anti"))
+        hopeful = _hopeful_strays(crowds, forests, resemblance)
+        strays = scratch.keep(crowds.join(hopeful, ["leader", "node"], "semi"))
         forests = forests.union(_across_blocks(strays, crowds, resemblance, scratch))
     return forests.where("node != root").select("node", "root")
 
@@ -95,30 +95,35 @@ def _across_blocks(
     return _forests(visitors.unionByName(hosts), ["block", "stray_block"], resemblance)
 
 
-def _too_individual(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The (`leader`, `node`) that share too little with all their neighbours to reach any one."""
+def _hopeful_strays(crowds: DataFrame, forests: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The strays, as (`leader`, `node`), that could still be linked to one of their neighbours.
+
+    At best a neighbour has all the shingles that are not the stray's alone, and is otherwise as
+    small as the smallest text of the neighbourhood.
+    """
     occurrences = text_function(resemblance.occurrences, "array<long>")
-    listed = crowds.select("leader", "node", occurrences("text").alias("shingles"))
-    single = listed.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("s"))
-    holders = single.groupBy("leader", "s").agg(
-        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
-    )
-    own = holders.where("holders = 1").groupBy("leader", "node", "size").count()
-    allowed = (1 - resemblance.threshold + _ROUNDING) * F.col("size")
-    return own.where(F.col("count") > allowed).select("leader", "node")
+    held = crowds.select("leader", "node", F.explode(occurrences("text")).alias("shingle"))
+    sole_holder = F.when(F.count("*") == 1, F.min("node")).alias("node")
+    private = held.groupBy("leader", "shingle").agg(sole_holder).groupBy("leader", "node").count()
+    smallest = forests.groupBy("leader").agg(F.min("size").alias("smallest"))
+    strays = lookup_join(forests.where("root != leader"), smallest, ["leader"])
+    overlap = F.col("size") - F.coalesce("count", F.lit(0))
+    union = F.col("size") + F.greatest(F.col("smallest") - overlap, F.lit(0))
+    counted = strays.join(private, ["leader", "node"], "left")
+    return counted.where(overlap >= (resemblance.threshold - _ROUNDING) * union)
 
 
 def _forests(dealt: DataFrame, block: list[str], resemblance: Resemblance) -> DataFrame:
-    """The `root` of each node's class within its block; the leader is the root of its own."""
+    """Each node's `size`, and the `root` of its class in its block: the leader, if it is in it."""
 
     def span(group: pa.Table) -> pa.Table:
         nodes, leaders = group["node"].to_numpy(), group["leader"].to_numpy()
-        linked = resemblance.links(group["text"].combine_chunks())
+        linked, sizes = resemblance.links(group["text"].combine_chunks())
         roots = _roots(linked, np.argsort(nodes != leaders, kind="stable"))
-        return pa.table({"leader": leaders, "node": nodes, "root": nodes[roots]})
+        return pa.table({"leader": leaders, "node": nodes, "root": nodes[roots], "size": sizes})
 
     grouped = dealt.select("leader", *block, "node", "text").groupBy("leader", *block)
-    return grouped.applyInArrow(span, "leader long, node long, root long")
+    return grouped.applyInArrow(span, "leader long, node long, root long, size long")
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
