@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.blocks import Batches, map_partitions
 
 RECORD = ("warc_header", "http_header", "payload")
-RECORDS_PER_FILE = 2_000
+RECORDS_PER_FILE = 20_000
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _RECORD_END = b"\r\n\r\n"
