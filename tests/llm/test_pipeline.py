@@ -28,7 +28,7 @@ def test_every_stage_takes_effect_and_keeps_the_rest(spark, corpus_folder):
     assert bag(steps[4], "text", "n_chars") - bag(steps[3], "text", "n_chars") == bag(
         [(redacted, len(redacted))]
     )
-    assert ids[5].keys() <= ids[4].keys() and set(ids[5].values()) == {1, 2}
+    assert ids[5].keys() <= ids[4].keys() and set(bag(steps[5], "text").values()) == {1, 2}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, corpus_folder):
