@@ -43,15 +43,22 @@ def page_rank(
 
 
 class _Routes:
-    """Stored rows of (`source`, `target`, `sign`) along which totals are added or subtracted."""
+    """Rows of (`source`, `target`, `sign`) along which totals are added or subtracted.
+
+    They are partitioned by source once, so that each step shuffles only the totals.
+    """
 
     def __init__(self, routes: DataFrame, scratch: Scratch):
-        self._routes = scratch.keep(routes.toDF("source", "target", "sign"))
-        self._hot = find_hot_keys(self._routes, ["source"])
+        stored = scratch.keep(routes.toDF("source", "target", "sign"))
+        self._hot, self._keys = find_hot_keys(stored, ["source"]), ["source"]
+        if self._hot:
+            stored, self._keys = self._hot.scatter(stored, "lane"), ["source", "lane"]
+        self._routes = scratch.arrange(stored, self._keys)
 
     def send(self, totals: DataFrame) -> DataFrame:
         """What each target receives from rows of (`source`, `total`, `neighbours`)."""
-        return salted_join(self._routes, totals, ["source"], hot=self._hot).selectExpr(
+        senders = self._hot.replicate(totals, "lane") if self._hot else totals
+        return self._routes.join(senders, self._keys).selectExpr(
             "target AS source", "sign * total AS total", "sign * neighbours AS neighbours"
         )
 

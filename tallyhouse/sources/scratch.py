@@ -6,9 +6,11 @@ the optimizer its true size.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,11 +51,22 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._kept = 0
+        self._arranged: list[DataFrame] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write `rows` once and read them back; the result is valid until the block ends."""
         return _write_and_read(rows, self._next_path())
 
+    def arrange(self, kept: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Kept rows, shuffled and sorted by `keys` once for any number of joins on them.
+
+        They lie on the executors' disks; what a lost executor held is made again from `kept`.
+        """
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        arranged = kept.repartition(tasks, *keys).sortWithinPartitions(*keys)
+        self._arranged.append(arranged.persist(StorageLevel.DISK_ONLY))
+        return arranged
+
     def growing(self, schema: StructType) -> GrowingTable:
         """A table to add to, which is valid until the block ends."""
         return GrowingTable(self._spark, self._next_path(), schema)
@@ -66,6 +79,8 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        for rows in self._arranged:
+            rows.unpersist()
         if self._kept:
             storage, own_folder = files.locate(self._spark, self._folder)
             storage.delete(own_folder, True)

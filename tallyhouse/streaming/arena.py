@@ -1,5 +1,7 @@
 """Live medal counts per map."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,8 @@ def stored_match_maps(matches: DataFrame, warehouse: Warehouse) -> DataFrame:
     def fingerprint(rows: DataFrame) -> tuple:
         return rows.agg(F.count("*"), F.bit_xor(F.xxhash64("match_id", "mapid"))).first()
 
-    database = Database.fresh(warehouse.spark, warehouse.path("lookups"))
+    name = f"lookups_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse.root).hex}"
+    database = Database(warehouse.spark, name).create(warehouse.path("lookups"))
     maps, stored = matches.select("match_id", "mapid"), database.read_optional("match_maps")
     if stored is None or fingerprint(stored) != fingerprint(maps):
         database.overwrite("match_maps", maps, Bucketing("match_id", buckets_for(maps)))

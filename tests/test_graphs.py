@@ -41,13 +41,7 @@ def overlapping_groups():
     return [(member, number) for number, group in enumerate(groups) for member in group]
 
 
-@pytest.mark.parametrize(("listed", "per_member"), [(0, 1000), (5, 1000), (5, 4), (1000, 1000)])
-def test_page_rank_is_exact_wherever_large_groups_begin(
-    spark, at_scale, monkeypatch, listed, per_member
-):
-    monkeypatch.setattr(shared_groups, "MAX_LISTED_GROUP", listed)
-    monkeypatch.setattr(shared_groups, "MAX_LARGE_GROUPS_PER_MEMBER", per_member)
-    memberships, iterations = overlapping_groups(), 2
+def assert_exact_page_rank(spark, memberships, iterations=2):
     neighbours = neighbours_of(memberships)
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
     for _ in range(iterations):
@@ -66,6 +60,21 @@ def test_page_rank_is_exact_wherever_large_groups_begin(
         ]
 
 
+@pytest.mark.parametrize(("listed", "per_member"), [(0, 1000), (5, 1000), (5, 4), (1000, 1000)])
+def test_page_rank_is_exact_wherever_large_groups_begin(
+    spark, at_scale, monkeypatch, listed, per_member
+):
+    monkeypatch.setattr(shared_groups, "MAX_LISTED_GROUP", listed)
+    monkeypatch.setattr(shared_groups, "MAX_LARGE_GROUPS_PER_MEMBER", per_member)
+    assert_exact_page_rank(spark, overlapping_groups())
+
+
+def test_page_rank_is_exact_for_dozens_of_overlapping_large_groups(spark):
+    chance = random.Random(6)
+    casts = [(member, group) for group in range(36) for member in chance.sample(range(3000), 300)]
+    assert_exact_page_rank(spark, casts)
+
+
 @pytest.mark.parametrize(("steps", "listed"), [(3, 0), (200, 20)])
 def test_distances_follow_a_long_tail_to_its_end(spark, monkeypatch, steps, listed):
     monkeypatch.setattr(distances, "MAX_LISTED_FRONTIER", listed)
