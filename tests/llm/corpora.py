@@ -25,7 +25,7 @@ def prose(seed: int, length: int) -> str:
     for position in range(length):
         word = "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
         word = chance.choice(_FUNCTION_WORDS) if chance.random() < 0.3 else word
-        words.append(word.capitalize() if position % 12 == 0 else word + "." * (position % 12 == 11))
+        words.append({0: word.capitalize(), 11: f"{word}."}.get(position % 12, word))
     return " ".join(words)
 
 
@@ -68,7 +68,8 @@ ODD_ROWS = [
 
 def table_rows(rows: Sequence[tuple]) -> list[tuple]:
     """Rows of (doc_id, text) or (doc_id, text, source) with all columns of the documents."""
-    return [(row[0], row[1], "en", (*row, "web")[2], row[1] and len(row[1]) or None) for row in rows]
+    filled = ((*row, "web")[:3] for row in rows)
+    return [(n, text, "en", source, len(text) if text else None) for n, text, source in filled]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

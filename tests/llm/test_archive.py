@@ -51,7 +51,8 @@ def test_payloads_are_stored_once_and_a_lost_one_is_noticed(spark, tmp_path):
     pages = frame(spark, PAGES, SCHEMAS["pages"]).withColumns(dict.fromkeys(CLASHING, F.lit(0)))
     records = warc.page_records(pages, "2024-01-01T00:00:00Z")
     archive.write_archive(records, str(tmp_path))
-    assert bag(archive.read_archive(spark, str(tmp_path)), *warc.RECORD) == bag(records, *warc.RECORD)
+    restored = archive.read_archive(spark, str(tmp_path))
+    assert bag(restored, *warc.RECORD) == bag(records, *warc.RECORD)
     payloads = [payload for _, _, payload in stored_records(tmp_path / "payloads")]
     assert sorted(payloads) == sorted({(html or "").encode() for _, _, html in PAGES})
     revisits = stored_records(tmp_path / "revisits")

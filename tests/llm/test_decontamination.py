@@ -40,8 +40,8 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, at_scale):
         *((number, f"{prose(number, number)} {ITEMS[4]}") for number in range(100, 160)),
     ]
     clean = [(5, f"{prose(4, 30)} {' '.join(ITEMS[5].split(' ')[:9])}"), *ODD_ROWS]
-    odd_items = [(7, ITEMS[0]), (0, ITEMS[0]), (8, None), (9, ""), (None, prose(9, 20)), (10, "One")]
-    benchmark = frame(spark, [*enumerate(ITEMS), *odd_items], SCHEMAS["benchmark"])
+    odd = [(7, ITEMS[0]), (0, ITEMS[0]), (8, None), (9, ""), (None, prose(9, 20)), (10, "One")]
+    benchmark = frame(spark, [*enumerate(ITEMS), *odd], SCHEMAS["benchmark"])
     corpus = documents(spark, leaky + clean)
     leaks = decontamination.find_leaks(corpus, benchmark)
 

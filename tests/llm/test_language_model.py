@@ -51,7 +51,7 @@ def test_scores_are_those_of_the_quantised_counts(spark, at_scale, monkeypatch,
     assert {row.doc_id: row.score for row in scores.collect()} == pytest.approx(expected)
 
 
-def test_the_baseline_is_exact_and_the_model_beats_it(spark, sample_rows, corpus_folder, monkeypatch):
+def test_the_baseline_is_exact_and_is_beaten(spark, sample_rows, corpus_folder, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 100)
 
     def held_out(doc_id):
@@ -68,7 +68,8 @@ def test_the_baseline_is_exact_and_the_model_beats_it(spark, sample_rows, corpus
     result = reports.language_model_scores(spark, corpus_folder(sample_rows)).collect()
     assert len(result) == len(sample_rows)
     assert {row[:5]: row.base_score for row in result} == pytest.approx(expected)
-    assert sum(row.score - row.base_score for row in result if row.held_out and row.doc_id < 9000) > 0
+    unseen = [row for row in result if row.held_out and row.doc_id < 9000]
+    assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
 
 
 def test_a_model_of_nothing_scores_zero(spark):

@@ -44,7 +44,7 @@ def test_pieces_of_an_edited_notice_are_chained(spark):
         (3, f" {prose(3, 40)} ".join(" ".join(pieces[n : n + 15]) for n in range(0, 75, 15))),
         (4, NOTICE["lgpl"]),
     ]
-    found = {row.doc_id: row.spans for row in licenses.scan_licenses(documents(spark, rows)).collect()}
+    found = dict(licenses.scan_licenses(documents(spark, rows)).drop("n_words").collect())
     (mit,) = found[1]
     assert (mit.label, mit.first_word) == ("mit", 10) and 0.8 < mit.coverage < 0.95
     assert [(s.label, s.first_word, s.end_word, s.coverage) for s in found[2]] == [

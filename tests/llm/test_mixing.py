@@ -31,8 +31,9 @@ def test_rounding_keeps_each_chance_and_the_total(spark):
         "0 AS group", "30000 AS group_units", "id AS unit", "1 + id % 2 * 49 AS size"
     )
     units = units.withColumn("chance", (1 + 4 * (F.col("unit") % 3)) / 10)
+    units = units.withColumn("mass", F.expr("chance * size"))
     with Scratch(spark) as scratch:
-        chosen = pivotal_choice(units.withColumn("mass", F.expr("chance * size")), 30_000, 1, scratch)
+        chosen = pivotal_choice(units, largest_group=30_000, seed=1, scratch=scratch)
         counts = bag(units.join(chosen, "unit"), "size", "chance")
     assert len(counts) == 6
     assert all(abs(count / 5000 - chance) < 0.025 for (_, chance), count in counts.items())

@@ -57,11 +57,11 @@ def test_no_link_is_lost_when_a_family_fills_many_blocks(spark, at_scale, monkey
 
 
 def test_one_row_of_each_class_stays(spark):
-    at_the_threshold = prose(1, 54)
-    first = [(1, at_the_threshold), (2, prose(1, 43)), (3, "a b c d e " * 9), (4, "a b c d e " * 20)]
+    borderline = prose(1, 54)
+    first = [(1, borderline), (2, prose(1, 43)), (3, "a b c d e " * 9), (4, "a b c d e " * 20)]
     later = [
-        (5, " ".join(at_the_threshold.split(" ")[10:])),
-        (None, at_the_threshold),
+        (5, " ".join(borderline.split(" ")[10:])),
+        (None, borderline),
         (9999, edited(LONG_TEXT, range(0, 120_000, 100))),
         (9998, "ONE"),
     ]

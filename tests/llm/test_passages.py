@@ -30,9 +30,11 @@ def test_later_holders_lose_a_passage_and_other_texts_stay(spark, at_scale):
     shared = [prose(100 + number, 55) for number in range(10)]
     unspaced = "".join(chr(0x4E00 + ord(letter) * 37 % 999) for letter in prose(5, 30))
     rows = [(n, f"{prose(n, 20 + n)} {shared[n % 10]} {prose(50 + n, 30)}") for n in range(30)]
-    rows += [(30, f"甲{unspaced}乙"), (31, f"丙丁{unspaced}")] + [(n, rows[0][1]) for n in range(32, 50)]
+    rows += [(30, f"甲{unspaced}乙"), (31, f"丙丁{unspaced}")]
+    rows += [(n, rows[0][1]) for n in range(32, 50)]
     quoting = [(n, f"{prose(n + 200, 60)} {prose(7, 15)} {prose(n + 300, 60)}") for n in (50, 51)]
-    result = passages.remove_repeated_passages(documents(spark, rows + quoting + ODD_ROWS)).collect()
+    corpus = documents(spark, rows + quoting + ODD_ROWS)
+    result = passages.remove_repeated_passages(corpus).collect()
     found = {row.doc_id: row for row in result}
 
     for doc_id, text in rows:

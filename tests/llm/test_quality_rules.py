@@ -71,7 +71,7 @@ def test_reported_measures_equal_plain_python(spark, sample_rows, corpus_folder)
         lines = [line for line in (text or "").split("\n") if words_of(line)]
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
-        repeats = {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
+        repeats = {n + k for n, three in enumerate(windows) if counts[three] > 1 for k in range(3)}
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
         sizes = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)

@@ -18,8 +18,9 @@ from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents
 
 ACCESS, HEX, GITHUB = "AKIA" + "MADEUP00" * 2, "0123abcd" * 3, "ghp_" + "x" * 36
+ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", r"()(AKIA[A-Z0-9]+)", 20),
     ("hex", r"()([0-9a-f]+)", 24),
 ]
