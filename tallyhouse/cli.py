@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 
 from tallyhouse.commands import COMMANDS, Context
 from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import whole_job
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -36,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {command.__name__}")
-    command(Context(spark, options.pop("source"), options.pop("warehouse")), **options)
+    with whole_job(spark):
+        command(Context(spark, options.pop("source"), options.pop("warehouse")), **options)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -88,7 +88,7 @@ def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> li
 
 def heaviest_join_keys(tables: Sequence[DataFrame], column: str, top: int) -> dict[Any, list[int]]:
     """The `top` values that overfill a lane by their rows or their product, with rows per table."""
-    tagged = union_all(rows.select(column, F.lit(n).alias("_side")) for n, rows in enumerate(tables))
+    tagged = union_all(one.select(column, F.lit(n).alias("_side")) for n, one in enumerate(tables))
     per_table = [F.count_if(F.col("_side") == n) for n in range(len(tables))]
     produced = math.prod(count.cast("double") for count in per_table)
     load = F.greatest(sum(per_table), produced / FAN_OUT_PER_LANE)

@@ -6,7 +6,8 @@ the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
+_materialized: list[str] = []
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the folder named by `spark.checkpoint.dir`."""
@@ -24,7 +27,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` once and read them back, for results that the caller evaluates later."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    _materialized.append(folder := new_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def whole_job(spark: SparkSession) -> Iterator[None]:
+    """When this block ends, remove everything that was materialized within it."""
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            _remove_own(spark, _materialized.pop())
 
 
 @dataclass(frozen=True)
@@ -82,8 +97,12 @@ class Scratch:
         for rows in self._arranged:
             rows.unpersist()
         if self._kept:
-            storage, own_folder = files.locate(self._spark, self._folder)
-            storage.delete(own_folder, True)
+            _remove_own(self._spark, self._folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    storage, own_folder = files.locate(spark, folder)
+    storage.delete(own_folder, True)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Constraints, ConstraintViolation
 from tallyhouse.sources import files, tables
-from tallyhouse.sources.scratch import Scratch, new_folder
+from tallyhouse.sources.scratch import Scratch, materialize, new_folder, whole_job
 from tallyhouse.sources.tables import Batch, TableSpec
 from tests.compare import rows_of
 from tests.datasets import frame
@@ -142,3 +142,10 @@ def test_scratch_removes_only_its_own_folder(spark):
         assert str(Path(neighbour).parent) in written
     assert not files.exists(spark, written)
     assert files.exists(spark, neighbour)
+
+
+def test_a_job_removes_what_it_materialized(spark):
+    outside = materialize(spark.range(1))
+    with whole_job(spark):
+        inside = materialize(spark.range(1)).inputFiles()[0]
+    assert not files.exists(spark, inside) and outside.count() == 1
