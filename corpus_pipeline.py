@@ -1,43 +1,62 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns of `docs`, extra ones included. Nulls, repeated rows and empty tables are
-treated as each stage's operator describes.
+last return the columns of `docs`, extra ones of any name included. Every stage reads texts of any
+length whole, accepts nulls in any column, and returns no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, mixing, near_duplicates, quality_model, secret_scan
 from tallyhouse.llm.corpus import read_optional_table, read_table
 from tallyhouse.llm.reports import standard_mix
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import Scratch, materialize, whole_job
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on `docs` rejects: junk, abuse and texts without words."""
+    """Drop what a classifier trained on `docs` rejects: junk and abuse.
+
+    Null texts and those without words go too. Repeated rows share a verdict, and a tie stays.
+    """
     aspects = quality_model.standard_aspects(docs, read_optional_table(spark, sf_dir, "labels"))
     return quality_model.drop_rejected(docs, quality_model.train_scorers(docs, aspects))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep one row: that with the smallest id."""
+    """Of each group of exact or near copies, keep one row: that with the smallest id.
+
+    Null ids come last and ties fall by hash. Null and empty texts are copies of one another, and so
+    are repeated rows.
+    """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.near_duplicate_classes(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a verbatim or edited item of the folder's benchmark."""
+    """Drop the documents that hold a verbatim or edited item of the folder's benchmark.
+
+    Null and empty texts stay. Rows are judged by their text, even if their id is null or repeated.
+    """
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and set `n_chars` to the text's length."""
+    """Replace every secret by a placeholder, and set `n_chars` to the text's length.
+
+    Every row stays, repeats included, and a null text stays null.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their weights; `copy` numbers repeats."""
+    """Repeat or drop documents so that the sources reach their weights; `copy` numbers repeats.
+
+    Null is a source, texts without words go, and repeated rows get the same number of copies.
+    """
     return mixing.apply_mix(docs, standard_mix(docs))
 
 
@@ -53,6 +72,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's documents. Each stage's result goes to shared storage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the training mix of a corpus folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    folders = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with whole_job(spark):
+        run(spark, folders.corpus).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
