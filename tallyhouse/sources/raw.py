@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
+_MESSAGES = "msg_id bigint, topic_partition int, received_at timestamp_ntz, value string"
+
 SCHEMAS = {
     "actor_films": (
         "actor string, actorid string, film string, filmid string, year int, votes int, "
@@ -21,7 +23,9 @@ SCHEMAS = {
         "user_id bigint, device_id bigint, host string, url string, event_time string, "
         "load_date date"
     ),
-    "web_stream": "msg_id bigint, topic_partition int, received_at timestamp_ntz, value string",
+    "web_stream": _MESSAGES,
+    "edge_stream": _MESSAGES,
+    "address_reviews": "review_id bigint, ip string, reviewed_on date, is_machine boolean",
     "arena_matches": (
         "match_id string, playlist_id string, mapid string, is_team_game boolean, "
         "completion_date timestamp_ntz"

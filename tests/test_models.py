@@ -14,6 +14,7 @@ from tallyhouse.plans.arena import styles
 from tallyhouse.plans.arena.outcomes import match_win_prediction
 from tallyhouse.plans.sessions import bots
 from tallyhouse.plans.sessions.duckdb_sql import SESSIONS
+from tallyhouse.plans.sessions.machines import machine_address_prediction
 from tallyhouse.plans.web.churn import user_churn_prediction
 from tallyhouse.plans.web.duckdb_sql import HITS
 from tallyhouse.plans.web.forecast import forecast_week, host_hits_forecast
@@ -211,6 +212,18 @@ def test_planted_machines_are_flagged_and_people_are_not(spark, warehouse):
     assert rows_of(bots.without_bots(sessions, verdicts)) == [(None,), ("person-1",)]
 
 
+def test_reviewed_machines_are_ranked_above_people(spark, large_source):
+    scored = machine_address_prediction(spark, large_source)
+    rows = scored.where("held_out AND is_machine IS NOT NULL").toPandas()
+    assert area_under_roc(rows.machine_probability, rows.is_machine) > 0.9
+
+
+def test_without_reviews_every_address_is_undecided(spark, awkward_source, empty_source):
+    scored = machine_address_prediction(spark, awkward_source)
+    assert rows_of(scored.select("machine_probability", "is_machine").distinct()) == [(0.5, None)]
+    assert machine_address_prediction(spark, empty_source).isEmpty()
+
+
 def test_the_monitor_stands_out_in_sample_traffic(spark, large_source, empty_source):
     verdicts = bots.session_bot_detection(spark, large_source).toPandas()
     assert verdicts.is_bot[verdicts.total_hits.idxmax()]
