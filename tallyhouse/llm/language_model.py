@@ -58,6 +58,11 @@ class LanguageModel:
     lowest_level: int
     highest_level: int
 
+    def typical_counts(self) -> list[float]:
+        """For each level from 0, the middle of its counts; none exceeds the number of tokens."""
+        middles = (0.75 * 2**level - 0.5 for level in range(1, self.highest_level + 1))
+        return [0.0, *(min(middle, float(self.counts.tokens)) for middle in middles)]
+
 
 def train_language_model(
     documents: DataFrame, order: int = 2, bits_per_entry: int = 10
@@ -89,14 +94,14 @@ def score_texts(documents: DataFrame, model: LanguageModel, prior: float = 1000.
     through even if null or repeated. A model without training texts scores everything 0. Other
     columns are ignored, and no rows give no rows.
     """
-    counts, cells, highest = model.counts, model.filter_cells, model.highest_level
+    counts, cells, by_level = model.counts, model.filter_cells, np.array(model.typical_counts())
     order, mass, is_partial = counts.order, counts.unigram_mass(), model.lowest_level > 1
     common = documents.sparkSession.sparkContext.broadcast(_common_words(counts))
 
     def probe(texts: pa.Array) -> tuple:
         tokens = tokenize(texts)
         keys = ngram_keys(tokens, order)
-        grams, histories = _probed_counts(LevelFilter(cells.value), highest, tokens, keys)
+        grams, histories = _probed_counts(LevelFilter(cells.value), by_level, tokens, keys)
         missed = (grams[-1] == 0) & is_partial
         scores = np.log10(_smoothed(grams, histories, mass, prior))
         return (
@@ -112,7 +117,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, prior: float = 1000.
     )
     parts = rows.drop("rare", "missed").unionByName(_rare_unigrams(rows, counts), True)
     if is_partial:
-        parts = parts.unionByName(_missed_tokens(rows, counts, prior), True)
+        parts = parts.unionByName(_missed_tokens(rows, model, prior), True)
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "unigram_score", "score")]
     return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
 
@@ -129,24 +134,19 @@ def _level(count: Column) -> Column:
     return F.length(F.bin(count))
 
 
-def _typical_count(level: Numbers) -> Numbers:
-    """The middle of the counts with a level of 1 or more."""
-    return 0.75 * 2.0**level - 0.5
-
-
 def _probed_counts(
-    level_filter: LevelFilter, highest: int, tokens: Lists, keys: list[np.ndarray]
+    level_filter: LevelFilter, by_level: np.ndarray, tokens: Lists, keys: list[np.ndarray]
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Estimated counts of each token's n-grams and of their histories.
 
     An n-gram is no commoner than either of its parts, which removes some of the filter's errors.
     """
+    highest = len(by_level) - 1
     at_start = level_filter.levels(np.array([END]), highest)[0]
     grams, histories = [level_filter.levels(keys[0], highest)], []
     for longer in keys[1:]:
         histories.append(preceding(tokens, grams[-1], at_start))
         grams.append(np.min([level_filter.levels(longer, highest), grams[-1], histories[-1]], 0))
-    by_level = np.append(0, _typical_count(np.arange(1, highest + 1)))
     return [by_level[levels] for levels in grams], [by_level[levels] for levels in histories]
 
 
@@ -157,8 +157,9 @@ def _keys_to_settle(tokens: Lists, keys: list[np.ndarray], missed: np.ndarray) -
     return Lists(interleaved, tokens.where(missed).bounds * len(needed))
 
 
-def _missed_tokens(rows: DataFrame, counts: NgramCounts, prior: float) -> DataFrame:
+def _missed_tokens(rows: DataFrame, model: LanguageModel, prior: float) -> DataFrame:
     """The `score` of each token that the filter missed, from counts quantised in the same way."""
+    counts = model.counts
     orders = [*range(1, counts.order + 1), *range(1, counts.order)]
     names = [f"value_{number}" for number in range(len(orders))]
     fields = ", ".join(f"missed[at + {number}] AS {name}" for number, name in enumerate(names))
@@ -166,7 +167,7 @@ def _missed_tokens(rows: DataFrame, counts: NgramCounts, prior: float) -> DataFr
     events = rows.where("size(missed) > 0").selectExpr(
         "row", f"inline(transform({starts}, at -> struct({fields})))"
     )
-    estimate = F.coalesce(_typical_count(_level(F.col("count"))), F.lit(0.0))
+    estimate = F.lit(model.typical_counts())[F.coalesce(_level(F.col("count")), F.lit(0))]
     for name, order in zip(names, orders, strict=True):
         # At the start of a text, the history of any length is the end token.
         known = counts.table.where((F.col("order") == order) | (F.col("key") == int(END)))

@@ -76,3 +76,9 @@ def test_a_model_of_nothing_scores_zero(spark):
     model = language_model.train_language_model(documents(spark, []))
     (row,) = language_model.score_texts(documents(spark, [(1, "two words")]), model).collect()
     assert tuple(row) == (1, 3, 0, 0.0, 0.0)
+
+
+def test_quantising_never_makes_a_text_more_than_certain(spark):
+    corpus = documents(spark, [(1, "word " * 4096)])
+    (row,) = language_model.score_texts(corpus, language_model.train_language_model(corpus)).head(1)
+    assert row.score < 0
