@@ -49,7 +49,7 @@ def latest_opinions(reviews: DataFrame) -> DataFrame:
 
 
 def predict_machines(messages: DataFrame, reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Every address with its `machine_probability`, beside the reviewers' `is_machine` if any.
+    """Every address with its `machine_probability`, beside the staff's `is_machine` if any.
 
     A fifth of the addresses is `held_out` of the fit. The model and its quality on them are stored.
     """

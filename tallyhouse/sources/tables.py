@@ -177,8 +177,14 @@ class Table:
                 self.overwrite_partitions(combine(self.stored(touched), incoming), touched, batch)
         return True
 
-    def append_missing(self, incoming: DataFrame, batch: Batch | None = None) -> bool:
-        """Add the rows that a partitioned table lacks, searching only their own partitions."""
+    def append_missing(
+        self, incoming: DataFrame, batch: Batch | None = None, near: str | None = None
+    ) -> bool:
+        """Add the rows that a partitioned table lacks, searching only their own partitions.
+
+        If a column without nulls rises from load to load, name it as `near`: files outside the
+        range of its incoming values are then skipped too.
+        """
         if self.holds(batch):
             return False
         if self.is_empty():
@@ -186,6 +192,9 @@ class Table:
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(incoming)
             stored = self.stored(self.partitions_of(incoming))
+            if near:
+                lowest, highest = incoming.agg(F.min(near), F.max(near)).first()
+                stored = stored.where(F.col(near).between(lowest, highest))
             # Turned this way, a small delivery filters the stored rows without shuffling them.
             known = join_null_safe(stored, incoming, incoming.columns, "semi")
             return self.append(join_null_safe(incoming, known, incoming.columns, "anti"), batch)
@@ -283,7 +292,8 @@ class Table:
 
     def _scan(self, columns: str, folders: Sequence[str], *more: Column) -> DataFrame:
         if not folders:
-            return self._conform(self.spark.range(1).drop("id"), columns).limit(0)
+            nothing = F.lit(None).cast(StructType.fromDDL(columns)).alias("row")
+            return self.spark.range(1).select(nothing).select("row.*").limit(0)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
         rows = reader.parquet(*(files.child(self.path, folder) for folder in folders))
         return rows.select(*StructType.fromDDL(columns).names, *more)

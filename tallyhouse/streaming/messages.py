@@ -27,8 +27,10 @@ QUARANTINED_MESSAGES = TableSpec(
 )
 DISTINCT_EVENTS = TableSpec(
     "distinct_events",
-    "ip string, host string, url string, event_timestamp timestamp_ntz, event_date date",
+    "ip string, host string, url string, event_timestamp timestamp_ntz, event_date date, "
+    "minute_of_day int",
     partition_by="event_date",
+    view=lambda rows: rows.drop("minute_of_day"),
 )
 WINDOW_HITS = TableSpec(
     "host_window_hits",
@@ -65,12 +67,14 @@ def store_distinct_events(messages: DataFrame, warehouse: Warehouse, live: bool
     """Append each event once, however often and however late it is sent again.
 
     The table itself is the memory of what has been seen: a micro-batch is compared with the stored
-    events of its own days. Stream state would have to expire, or else grow forever.
+    events of its own days and minutes. Stream state would have to expire, or else grow forever.
     """
     table = warehouse.table(DISTINCT_EVENTS)
 
     def append_new(events: DataFrame, batch: Batch) -> None:
-        table.append_missing(_with_event_date(events.distinct()), batch)
+        minute = F.hour("event_timestamp") * 60 + F.minute("event_timestamp")
+        placed = _with_event_date(events.distinct()).withColumn("minute_of_day", minute)
+        table.append_missing(placed, batch, near="minute_of_day")
 
     events = decode_events(messages).select(_EVENT_IDENTITY)
     run_stream(events, append_new, warehouse.checkpoint(DISTINCT_EVENTS), live)
