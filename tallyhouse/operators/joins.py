@@ -12,8 +12,8 @@ from tallyhouse.operators.skew import HotKeys, find_hot_keys, find_hot_pairs
 from tallyhouse.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_LISTED_VALUES = 500
 
-_MAX_PUSHED_VALUES = 500
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 16, 8
 _LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 
@@ -94,8 +94,15 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     This lets a small delivery skip the buckets and row groups that it cannot match.
     """
-    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_PUSHED_VALUES + 1)]
-    return stored.where(F.col(column).isin(values)) if len(values) <= _MAX_PUSHED_VALUES else stored
+    values = _few_values(wanted.select(column).distinct())
+    return stored if values is None else stored.where(F.col(column).isin(values))
+
+
+def rows_among(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Exactly the `stored` rows whose `column` is in `wanted`; a few values filter the scan."""
+    if (values := _few_values(wanted.select(column))) is None:
+        return lookup_join(stored, wanted.select(column), [column], "semi")
+    return stored.where(F.col(column).isin(values))
 
 
 def split_by_key_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -106,12 +113,9 @@ def split_by_key_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
     sizes = hashed.groupBy("_key").agg(F.count("*").alias("rows"))
     heavy = sizes.where(F.col("rows") > skew.ROWS_PER_LANE).select("_key")
-    few = [key for (key,) in heavy.orderBy("_key").take(skew.MAX_HOT_KEYS + 1)]
-    if not few:
-        return rows, None
-    if len(few) <= skew.MAX_HOT_KEYS:
+    if (few := _few_values(heavy)) is not None:
         is_heavy = F.xxhash64(*keys).isin(few)
-        return rows.where(~is_heavy), rows.where(is_heavy)
+        return (rows.where(~is_heavy), rows.where(is_heavy)) if few else (rows, None)
     marked = lookup_join(hashed, materialize(heavy).withColumn("_heavy", F.lit(True)), ["_key"])
     return tuple(marked.where(part).select(rows.columns) for part in ["_heavy IS NULL", "_heavy"])
 
@@ -130,6 +134,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def _few_values(values: DataFrame) -> list | None:
+    """The rows of one column, or None if there are more than `MAX_LISTED_VALUES`."""
+    # Sorted, this is one parallel pass; a bare `take` would try a few partitions at a time.
+    rows = values.orderBy(values.columns).take(MAX_LISTED_VALUES + 1)
+    return [value for (value,) in rows] if len(rows) <= MAX_LISTED_VALUES else None
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

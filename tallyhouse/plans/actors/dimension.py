@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import collect_ordered
 from tallyhouse.operators.constraints import Constraints
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import rows_among
 from tallyhouse.plans.actors import snapshots
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_source
@@ -67,7 +67,7 @@ def load_actors(credits: DataFrame, warehouse: Warehouse, target_year: int) -> T
 
     present = covered.selectExpr("actorid AS actor_id").distinct()
     absent = names.select("actor_id").join(present, "actor_id", "anti")
-    untouched = lookup_join(actors.stored(), absent, ["actor_id"], "semi")
+    untouched = rows_among(actors.stored(), absent, "actor_id")
     actors.overwrite(snapshots.actor_parts(covered, target_year, keep_name).unionByName(untouched))
     return actors
 

@@ -51,5 +51,6 @@ def at_scale(spark, monkeypatch):
     """Make a few rows take the paths of large data: keys are hot and nothing fits a broadcast."""
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 12)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 1)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

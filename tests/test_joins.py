@@ -36,6 +36,17 @@ def test_grid_join_equals_a_plain_join(spark, at_scale, right_hot_key):
     assert rows_of(joins.grid_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("listed", [0, 500])
+def test_few_or_many_values_select_the_same_rows(spark, at_scale, monkeypatch, listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed)
+    rows = skewed(spark, "key int, a int", hot_key=3, seed=1)
+    wanted = frame(spark, [(None,), (3,), (3,), (7,)], "key int")
+    assert rows_of(joins.rows_among(rows, wanted, "key")) == rows_of(rows.where("key IN (3, 7)"))
+    ordinary, heavy = joins.split_by_key_size(rows, ["key"])
+    assert rows_of(ordinary) == rows_of(rows.where("key != 3"))
+    assert rows_of(heavy) == rows_of(rows.where("key = 3 OR key IS NULL"))
+
+
 def test_identical_copies_are_spread_over_lanes(spark, at_scale):
     copies = spark.range(0, 3200, numPartitions=32).select(F.lit("same").alias("key"))
     lanes = find_hot_keys(copies, ["key"]).scatter(copies, "lane").groupBy("lane").count()
