@@ -40,13 +40,15 @@ class LeakSearch:
 
     An n-gram of `seed_words` is a seed if its words carry `seed_bits` of information together, or
     if it is in the rarer half of its item. An alignment must reach `min_score` of a perfect copy's,
-    and be worth `min_words` matching words or the whole of a shorter item.
+    and be worth `min_words` matching words or the whole of a shorter item. An item with more than
+    `piece_words` is searched for in pieces, any of which counts; this bounds every alignment.
     """
 
     seed_words: int = 3
     seed_bits: float = 32.0
     min_score: float = 0.5
     min_words: int = 8
+    piece_words: int = 400
 
 
 def find_leaks(
@@ -58,7 +60,7 @@ def find_leaks(
     the best copy, on a tie the first. Case and ASCII punctuation do not matter.
 
     Null and empty texts match nothing, nor do items of at most `seed_words` words. Texts of any
-    length are searched whole. Repeated documents are reported once, and items with the same text
+    length are searched whole. Repeated documents are reported once, and items with the same words
     under the smallest id; ids may be null. Other columns are ignored, and if either table has no
     rows neither has the result.
     """
@@ -135,29 +137,37 @@ def _word_surprisal(documents: DataFrame) -> np.ndarray:
 
 
 def _seeded_items(benchmark: DataFrame, surprisal: np.ndarray, search: LeakSearch) -> DataFrame:
-    """Each distinct text as a numbered `item` with its `item_id`, `item_words` and `seeds`."""
+    """Each distinct piece as a numbered `item` with its `item_id`, `item_words` and `seeds`."""
     table = benchmark.sparkSession.sparkContext.broadcast(surprisal)
 
-    def seed(texts: pa.Array) -> tuple[Lists, Lists]:
-        words = _words(texts)
-        grams = shingles(words, search.seed_words)
-        rare = grams.holding(np.zeros(len(grams.values), bool))
-        for row in np.flatnonzero(grams.sizes() >= _SEEDS_TO_ALIGN):
-            word_bits = table.value[words[row] % _WORD_COUNTERS]
-            bits = np.convolve(word_bits, np.ones(search.seed_words), "valid")
-            rare[row][:] = bits >= min(search.seed_bits, np.sort(bits)[(len(bits) - 1) // 2])
-        return words.holding(words.values.astype(np.int32)), grams.where(rare.values)
-
-    seeded = text_function(seed, "struct<words array<int>, seeds array<long>>")
-    texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return texts.withColumn("seeded", seeded("text")).select(
-        F.monotonically_increasing_id().alias("item"),
-        "item_id",
-        F.col("seeded.words").alias("item_words"),
-        F.array_distinct("seeded.seeds").alias("seeds"),
+    def seed(blocks: Batches) -> Iterator[tuple]:
+        for block in blocks:
+            rows, words = _even_pieces(_words(block["text"]), search.piece_words)
+            grams = shingles(words, search.seed_words)
+            rare = grams.holding(np.zeros(len(grams.values), bool))
+            for piece in np.flatnonzero(grams.sizes() >= _SEEDS_TO_ALIGN):
+                word_bits = table.value[words[piece] % _WORD_COUNTERS]
+                bits = np.convolve(word_bits, np.ones(search.seed_words), "valid")
+                rare[piece][:] = bits >= min(search.seed_bits, np.sort(bits)[(len(bits) - 1) // 2])
+            short_hashes = words.holding(words.values.astype(np.int32))
+            yield block["item_id"].take(rows), short_hashes, grams.where(rare.values)
+
+    columns = "item_id long, item_words array<int>, seeds array<long>"
+    pieces = map_partitions(benchmark.select("item_id", "text"), seed, columns)
+    distinct = pieces.groupBy("item_words", "seeds").agg(F.min("item_id").alias("item_id"))
+    return distinct.withColumns(
+        {"item": F.monotonically_increasing_id(), "seeds": F.array_distinct("seeds")}
     )
 
 
+def _even_pieces(words: Lists, longest: int) -> tuple[np.ndarray, Lists]:
+    """Each text cut into as few equal pieces as keep within `longest`, and each piece's row."""
+    pieces = Lists.counting(-(-words.sizes() // longest))
+    rows = pieces.owners()
+    starts = words.bounds[rows] + words.sizes()[rows] * pieces.values // pieces.sizes()[rows]
+    return rows, Lists(words.values, np.append(starts, len(words.values)))
+
+
 def _seeded_passages(documents: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The numbered passages that seem to hold enough seeds, with their `words` and those `seeds`.
 

@@ -56,6 +56,15 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, at_scale):
     assert bag(decontamination.drop_contaminated(corpus, leaks)) == bag(documents(spark, clean))
 
 
+def test_any_part_of_a_very_long_item_counts(spark, corpus_folder):
+    ending = " ".join(LONG_TEXT.split(" ")[-300:])
+    rows = [(1, LONG_TEXT), (2, f"{prose(2, 50)} {ending}"), (3, prose(3, 500)), (4, "a b " * 9000)]
+    folder = corpus_folder(rows, benchmark=[(7, LONG_TEXT), (8, "a b " * 50_000)])
+    result = reports.benchmark_contamination(spark, folder)
+    expected = [(1, 7, 1.0), (2, 7, 0.75), (3, None, None), (4, 8, 1.0)]
+    assert bag(result, "doc_id", "item_id", "score") == bag(expected)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark, corpus_folder):
     result = reports.benchmark_contamination(spark, corpus_folder([(1, ITEMS[0])]))
     assert bag(result) == bag([(1, False, 0, None, None, None, None)])
