@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and spreading them over lanes."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -49,7 +50,8 @@ class HotKeys:
         The input partition takes part so that identical rows spread too. Unlike a random number
         it does not depend on row order, so a retried task sends each row to the same lane.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        spread = F.xxhash64(F.spark_partition_id(), *hashable)
         return rows.withColumn(lane, F.pmod(spread, self._lane_count()).cast("int"))
 
     def replicate(self, rows: DataFrame, lane: str) -> DataFrame:

@@ -49,6 +49,7 @@ def test_few_or_many_values_select_the_same_rows(spark, at_scale, monkeypatch, l
 
 def test_identical_copies_are_spread_over_lanes(spark, at_scale):
     copies = spark.range(0, 3200, numPartitions=32).select(F.lit("same").alias("key"))
+    copies = copies.withColumn("cannot_be_hashed", F.create_map("key", "key"))
     lanes = find_hot_keys(copies, ["key"]).scatter(copies, "lane").groupBy("lane").count()
     assert lanes.agg(F.max("count")).first()[0] <= 400
 
