@@ -31,8 +31,10 @@ def parse_json_object(text: Column, members: str) -> Column:
 
     objects, fits_array = wrapped("[", "]", f"array<struct<{members}>>")
     _, fits_alone = wrapped("", "", f"struct<{members}>")
-    whole = fits_array & (F.size(objects) == 1) & (~text.contains("]") | fits_alone)
-    return F.when(whole, F.get(objects, 0))
+    # Only inside a branch is the second parse spared for the texts that do not need it.
+    first = F.get(objects, 0)
+    checked = F.when(~text.contains("]"), first).when(fits_alone, first)
+    return F.when(fits_array & (F.size(objects) == 1), checked)
 
 
 def split_csv_line(line: Column, fields: int) -> Column:

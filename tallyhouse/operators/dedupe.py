@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, rows_among
 from tallyhouse.operators.ranking import top_per_group
 
 
@@ -30,11 +30,11 @@ def first_with_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFr
 def mark_repeats(rows: DataFrame, scope: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Add `is_repeat`: whether a row is in scope and another of its key has a lesser `order`.
 
-    A row is in scope if it agrees with some row of `scope`, whose columns are part of the key.
+    `scope` lists the values in scope of one column of the key; repeats in it do not matter.
     While the repeated keys are few, no row is shuffled.
     """
     keyed = rows.withColumn("_key", F.struct(*key))
-    inside = lookup_join(keyed, scope.distinct(), scope.columns, "semi")
+    inside = rows_among(keyed, scope, *scope.columns)
     spans = inside.groupBy("_key").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     marked = lookup_join(keyed, spans.where("_first < _last"), ["_key"])
     is_repeat = F.coalesce(F.col(order) > F.col("_first"), F.lit(False))

@@ -1,12 +1,17 @@
 """The stored actor dimension: full build, yearly upsert, snapshots per year and JSON export."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import collect_ordered
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.operators.joins import rows_among
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.actors import snapshots
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, TableSpec
@@ -67,8 +72,9 @@ def load_actors(credits: DataFrame, warehouse: Warehouse, target_year: int) -> T
 
     present = covered.selectExpr("actorid AS actor_id").distinct()
     absent = names.select("actor_id").join(present, "actor_id", "anti")
-    untouched = rows_among(actors.stored(), absent, "actor_id")
-    actors.overwrite(snapshots.actor_parts(covered, target_year, keep_name).unionByName(untouched))
+    replaced = partial(snapshots.actor_parts, covered, target_year, keep_name)
+    untouched = partial(rows_among, actors.stored(), absent, "actor_id")
+    actors.overwrite(union_all(side_by_side(warehouse.spark, call, [replaced, untouched])))
     return actors
 
 
