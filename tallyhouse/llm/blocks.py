@@ -28,7 +28,7 @@ Values = np.ndarray | Lists | pa.Array | list | tuple
 
 
 def text_function(kernel: Callable[..., Values], result_type: str) -> Callable[..., Column]:
-    """A column function that calls `kernel` on blocks of its arguments, the first being a text."""
+    """A column function that calls `kernel` on its arguments, in `blocks` of the first."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -61,11 +61,16 @@ def map_partitions(
     return rows.mapInArrow(over_batches, spark_schema)
 
 
-def blocks(texts: pa.Array) -> list[slice]:
-    """Consecutive ranges of rows with about `BLOCK_BYTES` of text each."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    numbers = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(texts)]
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
+    """Consecutive ranges of rows with about `size` bytes of text, or values of arrays, each."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = length(column).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+    return equal_runs((np.cumsum(sizes) - sizes) // size)
+
+
+def equal_runs(values: np.ndarray) -> list[slice]:
+    """The ranges in which consecutive values are equal."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 

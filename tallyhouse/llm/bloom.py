@@ -31,6 +31,17 @@ class LevelFilter:
 
     cells: np.ndarray
 
+    @classmethod
+    def empty(cls, width: int) -> "LevelFilter":
+        """A filter without entries, with `width` cells in each slice."""
+        return cls(np.zeros((SLICES, width), np.uint64))
+
+    def add(self, keys: np.ndarray, levels: np.ndarray) -> None:
+        """Store each key with its level."""
+        for level in range(1, levels.max(initial=0) + 1):
+            cell, bits = _locate(keys[levels >= level], level, self.cells.shape[1])
+            np.bitwise_or.at(self.cells.ravel(), cell, bits)
+
     def holds(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
         """Whether each key seems to have at least `level`."""
         cell, bits = _locate(keys, level, self.cells.shape[1])
@@ -51,23 +62,26 @@ def capacity(bits_per_entry: int) -> int:
     return MAX_BYTES * 8 // bits_per_entry
 
 
+def slice_width(entries: int, bits_per_entry: int) -> int:
+    """The cells per slice of a filter for `entries`, or of the largest filter."""
+    bits = min(entries, capacity(bits_per_entry)) * bits_per_entry
+    return max(math.ceil(bits / 64 / SLICES), _MIN_CELLS_PER_SLICE)
+
+
 def build_filter(rows: DataFrame, entries: int, bits_per_entry: int) -> LevelFilter:
     """A filter of at most `MAX_BYTES` for rows of (`key`, `level`) whose levels sum to `entries`.
 
     Each task sends on only the slices that it touched, so least is shuffled when the rows come
     clustered by `key` modulo `SLICES`.
     """
-    bits = min(entries, capacity(bits_per_entry)) * bits_per_entry
-    width = max(math.ceil(bits / 64 / SLICES), _MIN_CELLS_PER_SLICE)
+    width = slice_width(entries, bits_per_entry)
 
     def fill(batches: Batches) -> Iterator[tuple]:
-        cells = np.zeros((SLICES, width), np.uint64)
+        part = LevelFilter.empty(width)
         for batch in batches:
-            keys, levels = unsigned(batch["key"]), batch["level"].to_numpy()
-            for level in range(1, levels.max(initial=0) + 1):
-                np.bitwise_or.at(cells.ravel(), *_locate(keys[levels >= level], level, width))
-        for number in np.flatnonzero(cells.any(axis=1)).tolist():
-            yield [number], [cells[number].tobytes()]
+            part.add(unsigned(batch["key"]), batch["level"].to_numpy())
+        for number in np.flatnonzero(part.cells.any(axis=1)).tolist():
+            yield [number], [part.cells[number].tobytes()]
 
     def merge(batches: Batches) -> Iterator[tuple]:
         merged = defaultdict(lambda: np.zeros(width, np.uint64))

@@ -6,12 +6,11 @@ broadcast. Tasks read counts back by repeated probes and smooth them with a Diri
 added to every count.
 
 The filter grows with the corpus until it reaches the size that is safe to broadcast. From there
-on it keeps the commonest n-grams, and the tokens that it misses are settled by joins with the
-count table. So no n-gram is pruned at any size.
+on it keeps the commonest n-grams, and the rarer ones are probed in a second filter that is sharded
+over the cluster. So no n-gram is pruned at any size.
 """
 
 from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +23,20 @@ from tallyhouse.llm.blocks import text_function
 from tallyhouse.llm.bloom import LevelFilter
 from tallyhouse.llm.hashing import look_up
 from tallyhouse.llm.lists import Lists, unsigned
-from tallyhouse.llm.ngram_counts import (
-    END,
-    NgramCounts,
-    count_ngrams,
-    ngram_keys,
-    preceding,
-    tokenize,
-)
+from tallyhouse.llm.ngram_counts import NgramCounts, count_ngrams, ngram_keys, preceding, tokenize
+from tallyhouse.llm.sharded_filter import ShardedFilter
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # The exact counts of this many words are broadcast; those of rarer ones are joined.
 COMMON_WORDS = 500_000
 
-Numbers = TypeVar("Numbers", np.ndarray, Column)
-
-_PROBED = (
-    "struct<n_tokens long, n_known long, unigram_score double, rare array<long>, "
-    "score double, missed array<long>>"
-)
+_UNIGRAMS = "n_tokens long, n_known long, unigram_score double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Exact `counts`, and the broadcast filter of those with at least `lowest_level`.
+    """Exact `counts`, the broadcast filter of those from `lowest_level`, and that of the `rarer`.
 
     A count's level is its number of binary digits.
     """
@@ -57,6 +45,7 @@ class LanguageModel:
     filter_cells: Broadcast
     lowest_level: int
     highest_level: int
+    rarer: ShardedFilter
 
     def typical_counts(self) -> list[float]:
         """For each level from 0, the middle of its counts; none exceeds the number of tokens."""
@@ -80,8 +69,10 @@ def train_language_model(
     lowest = next(level for level in range(1, highest + 2) if entries_from(level) <= room)
     stored = levelled.where(F.col("level") >= lowest)
     cells = bloom.build_filter(stored, entries_from(lowest), bits_per_entry).cells
+    rest, entries = levelled.where(F.col("level") < lowest), entries_from(1) - entries_from(lowest)
+    rarer = ShardedFilter(rest, entries, lowest - 1, bits_per_entry)
     context = documents.sparkSession.sparkContext
-    return LanguageModel(counts, context.broadcast(cells), lowest, highest)
+    return LanguageModel(counts, context.broadcast(cells), lowest, highest, rarer)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, prior: float = 1000.0) -> DataFrame:
@@ -94,90 +85,71 @@ def score_texts(documents: DataFrame, model: LanguageModel, prior: float = 1000.
     through even if null or repeated. A model without training texts scores everything 0. Other
     columns are ignored, and no rows give no rows.
     """
-    counts, cells, by_level = model.counts, model.filter_cells, np.array(model.typical_counts())
-    order, mass, is_partial = counts.order, counts.unigram_mass(), model.lowest_level > 1
-    common = documents.sparkSession.sparkContext.broadcast(_common_words(counts))
-
-    def probe(texts: pa.Array) -> tuple:
-        tokens = tokenize(texts)
-        keys = ngram_keys(tokens, order)
-        grams, histories = _probed_counts(LevelFilter(cells.value), by_level, tokens, keys)
-        missed = (grams[-1] == 0) & is_partial
-        scores = np.log10(_smoothed(grams, histories, mass, prior))
-        return (
-            tokens.sizes(),
-            *_common_unigrams(tokens, *common.value, mass),
-            tokens.sums(scores * ~missed),
-            _keys_to_settle(tokens, keys, missed),
-        )
-
-    probed = documents.select("doc_id", text_function(probe, _PROBED)("text").alias("probed"))
-    rows = materialize(
-        probed.select("doc_id", "probed.*", F.monotonically_increasing_id().alias("row"))
-    )
-    parts = rows.drop("rare", "missed").unionByName(_rare_unigrams(rows, counts), True)
-    if is_partial:
-        parts = parts.unionByName(_missed_tokens(rows, model, prior), True)
+    with Scratch(documents.sparkSession) as scratch:
+        scored = _probed(documents, model, prior, scratch)
+        rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    parts = rows.drop("rare").unionByName(_rare_unigrams(rows, model.counts), True)
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "unigram_score", "score")]
     return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
 
 
-def _smoothed(grams: list[Numbers], histories: list[Numbers], mass: float, prior: float) -> Numbers:
-    """A token's probability from the counts of its n-grams and their histories, shortest first."""
-    probability = (grams[0] + 0.5) / mass
-    for gram, history in zip(grams[1:], histories, strict=True):
-        probability = (gram + prior * probability) / (history + prior)
-    return probability
-
-
-def _level(count: Column) -> Column:
-    return F.length(F.bin(count))
+def _probed(
+    documents: DataFrame, model: LanguageModel, prior: float, scratch: Scratch
+) -> DataFrame:
+    """Each row's `doc_id`, its `_UNIGRAMS` as far as words are common, and its whole `score`."""
+    order, mass = model.counts.order, model.counts.unigram_mass()
+    cells, lowest, highest = model.filter_cells, model.lowest_level, model.highest_level
+    common = documents.sparkSession.sparkContext.broadcast(_common_words(model.counts))
+    by_level = np.array(model.typical_counts())
 
+    def score(levels: Lists) -> np.ndarray:
+        return _smoothed_scores(levels, order, by_level, mass, prior)
 
-def _probed_counts(
-    level_filter: LevelFilter, by_level: np.ndarray, tokens: Lists, keys: list[np.ndarray]
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Estimated counts of each token's n-grams and of their histories.
+    def probe(texts: pa.Array) -> tuple:
+        tokens = tokenize(texts)
+        unigrams = tokens.sizes(), *_common_unigrams(tokens, *common.value, mass)
+        keys = Lists(np.column_stack(ngram_keys(tokens, order)).ravel(), tokens.bounds * order)
+        levels = keys.holding(LevelFilter(cells.value).levels(keys.values, highest))
+        if lowest == 1:
+            return *unigrams, score(levels)
+        return *unigrams, levels, keys.where(levels.values < lowest)
+
+    def settle(probed: pa.Array, missed: pa.Array) -> np.ndarray:
+        levels = Lists.of_arrow(probed)
+        values = levels.values.copy()
+        values[values < lowest] = Lists.of_arrow(missed).values
+        return score(levels.holding(values))
+
+    outcome = "score double" if lowest == 1 else "levels array<tinyint>, missed array<long>"
+    probed = text_function(probe, f"struct<{_UNIGRAMS}, {outcome}>")("text").alias("probed")
+    rows = documents.select("doc_id", probed).select("doc_id", "probed.*")
+    if lowest == 1:
+        return rows
+    answered = model.rarer.with_levels(rows, "missed", scratch)
+    scores = text_function(settle, "double")("levels", "missed")
+    return answered.withColumn("score", scores).drop("levels", "missed")
+
+
+def _smoothed_scores(
+    levels: Lists, order: int, by_level: np.ndarray, mass: float, prior: float
+) -> np.ndarray:
+    """Each text's log10 probability from the `levels` of each token's n-grams, shortest first.
 
     An n-gram is no commoner than either of its parts, which removes some of the filter's errors.
     """
-    highest = len(by_level) - 1
-    at_start = level_filter.levels(np.array([END]), highest)[0]
-    grams, histories = [level_filter.levels(keys[0], highest)], []
-    for longer in keys[1:]:
-        histories.append(preceding(tokens, grams[-1], at_start))
-        grams.append(np.min([level_filter.levels(longer, highest), grams[-1], histories[-1]], 0))
-    return [by_level[levels] for levels in grams], [by_level[levels] for levels in histories]
-
-
-def _keys_to_settle(tokens: Lists, keys: list[np.ndarray], missed: np.ndarray) -> Lists:
-    """For each missed token in turn, the keys of its n-grams and then of their histories."""
-    needed = keys + [preceding(tokens, shorter, END) for shorter in keys[:-1]]
-    interleaved = np.column_stack([column[missed] for column in needed]).ravel()
-    return Lists(interleaved, tokens.where(missed).bounds * len(needed))
-
-
-def _missed_tokens(rows: DataFrame, model: LanguageModel, prior: float) -> DataFrame:
-    """The `score` of each token that the filter missed, from counts quantised in the same way."""
-    counts = model.counts
-    orders = [*range(1, counts.order + 1), *range(1, counts.order)]
-    names = [f"value_{number}" for number in range(len(orders))]
-    fields = ", ".join(f"missed[at + {number}] AS {name}" for number, name in enumerate(names))
-    starts = f"sequence(0, size(missed) - 1, {len(names)})"
-    events = rows.where("size(missed) > 0").selectExpr(
-        "row", f"inline(transform({starts}, at -> struct({fields})))"
-    )
-    estimate = F.lit(model.typical_counts())[F.coalesce(_level(F.col("count")), F.lit(0))]
-    for name, order in zip(names, orders, strict=True):
-        # At the start of a text, the history of any length is the end token.
-        known = counts.table.where((F.col("order") == order) | (F.col("key") == int(END)))
-        known = known.select(F.col("key").alias(name), "count")
-        events = salted_join(events, known, [name], "left").withColumn(name, estimate).drop("count")
-        events = materialize(events)
-    values = list(map(F.col, names))
-    grams, histories = values[: counts.order], values[counts.order :]
-    probability = _smoothed(grams, histories, counts.unigram_mass(), prior)
-    return events.select("row", F.log10(probability).alias("score"))
+    grams, *longer = levels.values.reshape(-1, order).T
+    tokens = Lists(grams, levels.bounds // order)
+    end_levels = grams[tokens.bounds[1:] - 1]
+    probability = (by_level[grams] + 0.5) / mass
+    for probed in longer:
+        histories = preceding(tokens, grams, end_levels)
+        grams = np.min([probed, grams, histories], 0)
+        probability = (by_level[grams] + prior * probability) / (by_level[histories] + prior)
+    return tokens.sums(np.log10(probability))
+
+
+def _level(count: Column) -> Column:
+    return F.length(F.bin(count))
 
 
 def _common_words(counts: NgramCounts) -> tuple[np.ndarray, np.ndarray]:

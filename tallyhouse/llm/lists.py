@@ -30,6 +30,12 @@ class Lists:
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_arrow(cls, column: pa.Array) -> "Lists":
+        """The lists of an Arrow list column; a null list has no values."""
+        sizes = column.value_lengths().fill_null(0).to_numpy()
+        return cls(column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
