@@ -17,7 +17,7 @@ from tallyhouse.llm.blocks import text_function
 from tallyhouse.llm.hashing import NOT_SPACE, hash_spans, scramble
 from tallyhouse.llm.lists import Lists, unsigned
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.skew import counted_hot_keys
+from tallyhouse.operators.skew import HotKeys, counted_hot_keys, find_hot_keys
 from tallyhouse.sources.scratch import Scratch, materialize
 
 GEAR = scramble(np.arange(256)).astype(np.uint32)
@@ -58,10 +58,13 @@ def remove_repeated_passages(
     id are one document, and nothing is removed for repeating within a document. Documents without
     an id come last. Other columns are ignored, and no rows give no rows.
     """
-    rows = documents.select("doc_id", "text", _holder().alias("holder"))
-    matched = rows.join(_shared_chunks(rows, horizon), "holder", "left")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = documents.select("doc_id", "text", text_hash, _holder().alias("holder"))
+    shared_by_text, much_copied = _shared_chunks(rows, horizon)
+    matched = salted_join(rows, shared_by_text, ["text_hash"], "left", hot=much_copied)
     trim = text_function(partial(_trim, horizon=horizon, min_words=min_words), _TRIMMED)
-    trimmed = trim(F.when(F.col("shared").isNotNull(), F.col("text")), "shared", "foreign")
+    affected = F.when(F.col("shared").isNotNull(), F.col("text"))
+    trimmed = trim(affected, "holder", "shared.digest", "shared.first")
     return matched.withColumn("trimmed", trimmed).select(
         "doc_id",
         F.coalesce("trimmed.text", "text").alias("text"),
@@ -113,35 +116,43 @@ def _holder() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), stand_in)
 
 
-def _shared_chunks(rows: DataFrame, horizon: int) -> DataFrame:
-    """Per holder, the digests that another has too (`shared`), and has first (`foreign`)."""
+def _shared_chunks(rows: DataFrame, horizon: int) -> tuple[DataFrame, HotKeys]:
+    """Per `text_hash`, the chunks `shared` by several holders, and the texts with many copies.
+
+    A chunk is given by its `digest` and `first` holder. Gathered by text, a list is bounded by
+    that text's length, however many rows have the same id or text.
+    """
     digests_of = text_function(lambda texts: chunk(texts, horizon).digests, "array<long>")
     with Scratch(rows.sparkSession) as scratch:
-        chunked = scratch.keep(rows.select("holder", digests_of("text").alias("digests")))
-        chunks = chunked.select("holder", F.explode("digests").alias("digest"))
+        chunked = scratch.keep(rows.select("text_hash", "holder", digests_of("text").alias("all")))
+        chunks = chunked.select("text_hash", "holder", F.explode("all").alias("digest"))
         spread = chunks.groupBy("digest").agg(
             F.min("holder").alias("first"), F.max("holder").alias("last"), F.count("*").alias("n")
         )
         shared = scratch.keep(spread.where("first < last").drop("last"))
         common = counted_hot_keys(shared, ["digest"], "n")
-        matched = salted_join(chunks, shared.drop("n"), ["digest"], hot=common)
-        foreign = F.when(F.col("first") < F.col("holder"), F.col("digest"))
-        return materialize(
-            matched.groupBy("holder").agg(
-                F.collect_set("digest").alias("shared"), F.collect_set(foreign).alias("foreign")
-            )
-        )
+        matched = salted_join(chunks.drop("holder"), shared.drop("n"), ["digest"], hot=common)
+        listed = F.collect_set(F.struct("digest", "first")).alias("shared")
+        by_text = materialize(matched.groupBy("text_hash").agg(listed))
+        return by_text, find_hot_keys(chunked, ["text_hash"])
 
 
 def _trim(
-    texts: pa.Array, shared: pa.Array, foreign: pa.Array, horizon: int, min_words: int
+    texts: pa.Array,
+    holders: pa.Array,
+    shared: pa.Array,
+    firsts: pa.Array,
+    horizon: int,
+    min_words: int,
 ) -> list[tuple]:
     """Rows of `_TRIMMED`, whose text is null where nothing was removed."""
     chunks = chunk(texts, horizon)
     results = [(None, 0, 0, [])] * len(texts)
     for row in np.flatnonzero(chunks.digests.sizes()):
-        _, shared_words = _long_runs(chunks, row, unsigned(shared[row].values), min_words)
-        runs, removed_words = _long_runs(chunks, row, unsigned(foreign[row].values), min_words)
+        digests = unsigned(shared[row].values)
+        foreign = digests[firsts[row].values.to_numpy() < holders[row].as_py()]
+        _, shared_words = _long_runs(chunks, row, digests, min_words)
+        runs, removed_words = _long_runs(chunks, row, foreign, min_words)
         text, spans = _cut_out(texts[row].as_buffer().to_pybytes(), runs) if runs else (None, [])
         results[row] = text, shared_words, removed_words, spans
     return results

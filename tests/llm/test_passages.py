@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm import passages, reports
+from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
 
 
@@ -49,6 +50,21 @@ def test_later_holders_lose_a_passage_and_other_texts_stay(spark, at_scale):
     assert bag(untouched) == bag(row[:2] for row in quoting + ODD_ROWS)
 
 
+def test_a_row_carries_only_its_own_chunks_when_many_rows_have_its_id(spark, at_scale, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.extend(rows.collect())
+        return materialize(rows)
+
+    monkeypatch.setattr(passages, "materialize", recording)
+    texts = [prose(number, 80) for number in range(40)]
+    rows = [(doc_id, text) for doc_id in (1, 2) for text in texts] + [(None, texts[0])] * 40
+    result = passages.remove_repeated_passages(documents(spark, rows))
+    assert bag(result, "doc_id", "removed_words") == {(1, 0): 40, (2, 80): 40, (None, 80): 40}
+    assert max(len(row.shared) for row in stored) == digests(*texts).sizes().max()
+
+
 def test_no_long_passage_is_left_twice_in_the_sample(spark, small_source):
     holders = {}
     for row in reports.repeated_passage_removal(spark, small_source).collect():
