@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear hash rolls over each text. The text is cut before every word at which the hash is lower
+A gear hash rolls over each text. The text is cut before every word at which the hash is no higher
 than at the words around it, so a cut depends on nearby content alone, and an insertion moves
 only the cuts beside it. Chunks are then matched by digest across the whole corpus.
 """
@@ -50,6 +50,7 @@ def remove_repeated_passages(
     Chunks average `2 * horizon + 1` words. Only a run of matched chunks with `min_words` counts,
     which spares stock phrases and makes a lone collision of digests harmless. The few words
     between a passage's edge and the nearest cut stay; the defaults aim at passages of 50 words.
+    Copies may be wrapped or indented differently, and what remains keeps its own white space.
 
     Returns, per input row, `doc_id`, the remaining `text`, the `removed` spans in code points of
     the original, `removed_words`, and `shared_words`, which also counts in the first holder.
@@ -84,8 +85,13 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunk(texts: pa.Array, horizon: int) -> Chunks:
-    """Cut each text where the gear hash is the lowest within `horizon` words on either side."""
-    block = Lists.of_bytes(texts)
+    """Cut each text where the gear hash is the lowest within `horizon` words on either side.
+
+    A run of white space reads as one space. Ties all cut, so a short phrase that is said over and
+    over gives the same chunks however often that is.
+    """
+    original = Lists.of_bytes(texts)
+    block, origins = _single_spaced(original)
     visible = NOT_SPACE.take(block.values)
     opens_word = visible.copy()
     opens_word[1:] &= ~visible[:-1] | (block.values[1:] >= _WIDE_CHARACTER)
@@ -98,18 +104,29 @@ def chunk(texts: pa.Array, horizon: int) -> Chunks:
     hashes, position = gear_hashes(block.values)[places.values - 1], places.positions()
     lowest = (position >= horizon) & (position + horizon < places.for_each_value(places.sizes()))
     for step in range(1, horizon + 1):
-        lowest &= (hashes < np.roll(hashes, step)) & (hashes <= np.roll(hashes, -step))
+        lowest &= (hashes <= np.roll(hashes, step)) & (hashes <= np.roll(hashes, -step))
 
     cuts = np.sort(np.concatenate([text_starts, places.values[lowest], [len(block.values)]]))
     starts, ends = cuts[:-1], cuts[1:]
     digests = Lists(hash_spans(block.values, starts, ends), np.searchsorted(starts, block.bounds))
     return Chunks(
         digests,
-        digests.holding(ends - digests.for_each_value(block.bounds[:-1])),
+        digests.holding(origins[ends] - digests.for_each_value(original.bounds[:-1])),
         digests.holding(np.diff(np.searchsorted(word_starts, cuts))),
     )
 
 
+def _single_spaced(texts: Lists) -> tuple[Lists, np.ndarray]:
+    """The texts with one space for each run of white space, and where each offset was before."""
+    visible = NOT_SPACE.take(texts.values)
+    stays = np.append(visible, True)
+    stays[1:] |= visible
+    stays[texts.bounds] = True
+    origins = np.flatnonzero(stays)
+    values = np.where(visible, texts.values, ord(" "))[stays[:-1]]
+    return Lists(values, np.searchsorted(origins, texts.bounds)), origins
+
+
 def _holder() -> Column:
     """The id, or for a document without one a very large number that follows from its text."""
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
@@ -123,8 +140,9 @@ def _shared_chunks(rows: DataFrame, horizon: int) -> tuple[DataFrame, HotKeys]:
     that text's length, however many rows have the same id or text.
     """
     digests_of = text_function(lambda texts: chunk(texts, horizon).digests, "array<long>")
+    digests = F.array_distinct(digests_of("text"))
     with Scratch(rows.sparkSession) as scratch:
-        chunked = scratch.keep(rows.select("text_hash", "holder", digests_of("text").alias("all")))
+        chunked = scratch.keep(rows.select("text_hash", "holder", digests.alias("all")))
         chunks = chunked.select("text_hash", "holder", F.explode("all").alias("digest"))
         spread = chunks.groupBy("digest").agg(
             F.min("holder").alias("first"), F.max("holder").alias("last"), F.count("*").alias("n")

@@ -1,7 +1,12 @@
 """Content-defined chunks, and the removal of repeated passages."""
 
+import textwrap
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm import passages, reports
 from tallyhouse.sources.scratch import materialize
@@ -27,6 +32,27 @@ def test_chunks_ignore_neighbouring_texts_and_survive_an_insertion():
     assert len(set(together[2]) - set(together[4])) <= 3
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("ab é漢 \n\t", max_size=120), min_size=1, max_size=5))
+def test_chunks_cover_each_text_and_split_no_character(texts):
+    chunks = passages.chunk(pa.array(texts, pa.string()), horizon=1)
+    for row, text in enumerate(texts):
+        data, cuts = (text or "").encode(), [0, *chunks.ends[row]]
+        assert "".join(data[start:end].decode() for start, end in pairwise(cuts)) == (text or "")
+
+
+def test_rewrapped_passages_and_chanted_phrases_are_found(spark):
+    passage, opening = prose(1, 60), prose(2, 30).replace(" ", " \t")
+    wrapped = textwrap.fill(passage, 30, subsequent_indent="    ").replace("\n", "\r\n")
+    rows = [(0, passage), (1, f"{opening}\n\n{wrapped}")]
+    for phrase in ["ha ", "buy now ", "click here today "]:
+        rows += [(n, f"{prose(n + 10, 25)} {phrase * (51 + n)}") for n in (len(rows), len(rows) + 1)]
+    found = sorted(passages.remove_repeated_passages(documents(spark, rows)).collect())
+    assert [row.text for row in found[::2]] == [text for _, text in rows[::2]]
+    assert all(row.removed_words >= 35 for row in found[1::2])
+    assert found[1].text.startswith(f"{opening}\n\n")
+
+
 def test_later_holders_lose_a_passage_and_other_texts_stay(spark, at_scale):
     shared = [prose(100 + number, 55) for number in range(10)]
     unspaced = "".join(chr(0x4E00 + ord(letter) * 37 % 999) for letter in prose(5, 30))
