@@ -46,15 +46,17 @@ def count_ngrams(documents: DataFrame, order: int) -> NgramCounts:
         for by_length in gathered(ngram_keys(tokenize(block["text"]), order) for block in blocks):
             for length, keys in enumerate(by_length, 1):
                 distinct, counts = np.unique(keys, return_counts=True)
-                yield np.full(len(distinct), length, np.int8), distinct, counts
+                # Rows that differ only in their ascending keys compress best in the shuffle.
+                alike = np.argsort(counts, kind="stable")
+                yield np.full(len(distinct), length, np.int8), distinct[alike], counts[alike]
 
     spark = documents.sparkSession
     partial = map_partitions(documents.select("text"), count, "order tinyint, key long, n long")
     # Shuffling by a multiple of the filter's slices leaves each file with few of them.
     clusters = SLICES * (int(spark.conf.get("spark.sql.shuffle.partitions")) // 32 + 1)
-    clustered = partial.withColumn("cluster", F.pmod("key", F.lit(clusters))).repartition("cluster")
-    summed = clustered.groupBy("cluster", "order", "key").agg(F.sum("n").alias("count"))
-    table = materialize(summed.drop("cluster"))
+    cluster = F.pmod("key", F.lit(clusters))
+    grouped = partial.repartition(cluster).groupBy(cluster, "order", "key")
+    table = materialize(grouped.agg(F.sum("n").alias("count")).select("order", "key", "count"))
     tokens, distinct = table.where("order = 1").agg(F.sum("count"), F.count("*")).first()
     return NgramCounts(table, order, tokens or 0, distinct)
 

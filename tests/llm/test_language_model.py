@@ -1,12 +1,14 @@
 """Scores against the same models computed from plain dictionaries of counts."""
 
 import math
+import re
 import zlib
 from collections import Counter
 
 import pytest
 
-from tallyhouse.llm import bloom, language_model, reports
+from tallyhouse.llm import bloom, language_model, ngram_counts, reports
+from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, lower, prose, words_of
 
 END = " "
@@ -72,6 +74,17 @@ def test_the_baseline_is_exact_and_is_beaten(spark, sample_rows, corpus_folder,
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
 
 
+def test_counting_shuffles_three_columns_once(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(ngram_counts, "materialize", explained)
+    counts = ngram_counts.count_ngrams(documents(spark, [(1, "a b a"), (2, "A")]), order=2)
+    assert (counts.tokens, counts.distinct_tokens) == (6, 3)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["3"]
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = language_model.train_language_model(documents(spark, []))
     (row,) = language_model.score_texts(documents(spark, [(1, "two words")]), model).collect()
