@@ -46,7 +46,8 @@ def test_rewrapped_passages_and_chanted_phrases_are_found(spark):
     wrapped = textwrap.fill(passage, 30, subsequent_indent="    ").replace("\n", "\r\n")
     rows = [(0, passage), (1, f"{opening}\n\n{wrapped}")]
     for phrase in ["ha ", "buy now ", "click here today "]:
-        rows += [(n, f"{prose(n + 10, 25)} {phrase * (51 + n)}") for n in (len(rows), len(rows) + 1)]
+        pair = len(rows), len(rows) + 1
+        rows += [(n, f"{prose(n + 10, 25)} {phrase * (51 + n)}") for n in pair]
     found = sorted(passages.remove_repeated_passages(documents(spark, rows)).collect())
     assert [row.text for row in found[::2]] == [text for _, text in rows[::2]]
     assert all(row.removed_words >= 35 for row in found[1::2])
