@@ -59,6 +59,22 @@ def usable_hits(events: DataFrame, start: date | None = None, end: date | None =
     return without_nulls(with_event_time(events), "event_timestamp")
 
 
+def last_day_in(events: DataFrame) -> date | None:
+    """The last day with a usable time, if there is one.
+
+    Only the times of the last real day that any starts with are parsed, unless all those are junk.
+    """
+
+    def latest(rows: DataFrame, start: date | None = None) -> date | None:
+        return usable_hits(rows, start).agg(F.max("event_date")).first()[0]
+
+    days = events.select(F.substring("event_time", 1, 10).alias("day")).distinct()
+    named = latest(days.select(F.concat("day", F.lit(" 00:00:00")).alias("event_time")))
+    if named is None:
+        return None
+    return latest(events, named) or latest(events)
+
+
 def load_hits(events: DataFrame, warehouse: Warehouse) -> Table:
     """Add a delivery of whole load dates to the hit table, and quarantine its unusable rows.
 

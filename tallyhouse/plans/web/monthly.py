@@ -20,7 +20,7 @@ from tallyhouse.functions.times import UTC_NOW_SQL, days_in_month, month_start,
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.operators.merge import take_incoming, upsert
 from tallyhouse.operators.rows import without_nulls
-from tallyhouse.plans.web.hits import two_deliveries, usable_hits
+from tallyhouse.plans.web.hits import last_day_in, two_deliveries, usable_hits
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Batch, Table, TableSpec
@@ -147,7 +147,7 @@ def host_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def host_activity_reduced_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all days but the last into the monthly arrays, then append the last on its own."""
     events, warehouse = read_source(spark, sf_dir, "web_events"), Warehouse.fresh(spark)
-    last_day = usable_hits(events).agg(F.max("event_date")).first()[0] or date.min
+    last_day = last_day_in(events) or date.min
     run_at = datetime(2023, 4, 1)
     append_days(events, warehouse, None, last_day, run_at)
     table = append_days(events, warehouse, last_day, None, run_at + timedelta(days=1))
