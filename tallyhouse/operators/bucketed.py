@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import grid_join
-from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.rows import RowCounter, union_all
 from tallyhouse.operators.skew import heaviest_join_keys
 from tallyhouse.session import scoped_settings
 from tallyhouse.sources.scratch import materialize
@@ -14,6 +14,7 @@ from tallyhouse.sources.scratch import materialize
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 MAX_BUCKETS = 65_536
+ROWS_PER_JOIN_TASK = 200_000
 
 # While an action runs, this lets a join on the bucket column and others use the buckets too.
 JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -29,18 +30,24 @@ class CoBucketed:
     skip them, and take a salted shuffle of their own. A value is hot by its rows or by what they
     multiply to. As many are set apart as there can be buckets, so none that stays behind outweighs
     the mean bucket.
+
+    Tables that are not stored `bucketed` take one shuffle on `column`, which serves all joins.
     """
 
-    def __init__(self, column: str, *tables: DataFrame):
+    def __init__(self, column: str, *tables: DataFrame, bucketed: bool = True):
         key = F.col(column)
+        counters = [] if bucketed else [RowCounter(table, key.isNotNull()) for table in tables]
+        scanned = tables if bucketed else [counter.rows for counter in counters]
         with scoped_settings(tables[0].sparkSession, IGNORE_BUCKETS):
-            counts = heaviest_join_keys(tables, column, MAX_BUCKETS)
+            counts = heaviest_join_keys(scanned, column, MAX_BUCKETS)
             hot = [value for value in counts if value is not None]
             apart = [materialize(table.where(key.isin(hot))) for table in tables] if hot else []
-        self._parts: list[tuple[Join, Sequence[DataFrame]]] = [(_merge_join, tables)]
+        others = [table.where(key.isNull() | ~key.isin(hot)) for table in tables] if hot else tables
+        if not bucketed:
+            others = _shuffled_alike(others, column, sum(counter.total() for counter in counters))
+        self._parts: list[tuple[Join, Sequence[DataFrame]]] = [(_merge_join, others)]
         if hot:
-            others = [table.where(key.isNull() | ~key.isin(hot)) for table in tables]
-            self._parts = [(_merge_join, others), (grid_join, apart)]
+            self._parts.append((grid_join, apart))
 
     def run(self, plan: Callable[..., DataFrame]) -> DataFrame:
         """The rows of `plan(join, *tables)`, a plan that treats each key value on its own.
@@ -50,5 +57,15 @@ class CoBucketed:
         return union_all(plan(join, *tables) for join, tables in self._parts)
 
 
+def _shuffled_alike(tables: Sequence[DataFrame], column: str, rows: int) -> list[DataFrame]:
+    """The tables hashed on `column`, over enough tasks for the `rows` that they hold together."""
+    if rows <= ROWS_PER_JOIN_TASK:
+        return [table.repartition(column) for table in tables]
+    # With fewer partitions than the session's, a join would shuffle on all of its keys instead.
+    least = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, min(rows // ROWS_PER_JOIN_TASK + 1, MAX_BUCKETS))
+    return [table.repartition(tasks, column) for table in tables]
+
+
 def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return left.join(right.hint("merge"), list(keys))

@@ -19,7 +19,7 @@ ROWS_PER_SORTED_FILE = 250_000
 MAX_SORTED_FILES = 100_000
 
 
-def match_fact(tables: MatchTables) -> DataFrame:
+def match_fact(tables: MatchTables, bucketed: bool = True) -> DataFrame:
     """One row per award and performance of the same player in a known match, with names.
 
     A medal or map that the lookups lack keeps its rows, with a null name.
@@ -32,9 +32,11 @@ def match_fact(tables: MatchTables) -> DataFrame:
         "match_id",
         tables.details.select(*PLAYER_IN_MATCH, "player_total_kills"),
         tables.awards.select(*PLAYER_IN_MATCH, "medal_id", F.col("count").alias("medal_count")),
-        tables.matches.select("match_id", "playlist_id", "mapid"),
+        with_map_name(tables.matches.select("match_id", "playlist_id", "mapid"), tables.maps),
+        bucketed=bucketed,
     ).run(pairs)
-    return with_map_name(with_medal_name(fact, tables.medals), tables.maps)
+    columns = [*fact.drop("map_name").columns, "medal_name", "map_name"]
+    return with_medal_name(fact, tables.medals).select(columns)
 
 
 def with_medal_name(rows: DataFrame, medals: DataFrame) -> DataFrame:
@@ -49,10 +51,13 @@ def with_map_name(rows: DataFrame, maps: DataFrame | None) -> DataFrame:
     return lookup_join(rows, maps.selectExpr("mapid", "name AS map_name"), ["mapid"])
 
 
-def store_match_fact(tables: MatchTables, warehouse: Warehouse) -> DataFrame:
-    """Write the wide fact and return its stored rows. Bucketed facts join without a shuffle."""
+def store_match_fact(tables: MatchTables, warehouse: Warehouse, bucketed: bool = True) -> DataFrame:
+    """Write the wide fact and return its stored rows.
+
+    Facts that are stored `bucketed` join without a shuffle; others are shuffled once each.
+    """
     with scoped_settings(warehouse.spark, JOIN_WITHIN_BUCKETS):
-        return warehouse.write_report("match_fact", match_fact(tables))
+        return warehouse.write_report("match_fact", match_fact(tables, bucketed))
 
 
 def join_fanout(details: DataFrame, awards: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def match_join_fanout_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sort_layout_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the sort key with which the wide fact takes least storage."""
     warehouse = Warehouse.fresh(spark)
-    fact = store_match_fact(MatchTables.from_source(spark, sf_dir), warehouse)
+    fact = store_match_fact(MatchTables.from_source(spark, sf_dir), warehouse, bucketed=False)
     return compare_sort_layouts(fact, SORT_KEY_CANDIDATES, warehouse)
 
 

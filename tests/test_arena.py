@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import bucketed, skew
 from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS, CoBucketed
 from tallyhouse.plans.arena import corrections, rankings, star
 from tallyhouse.plans.arena.match_reports import write_match_reports
@@ -39,6 +39,23 @@ def database_without_maps(spark, tables):
     return replace(tables, maps=None).store(Database.fresh(spark), buckets=4)
 
 
+@pytest.fixture(scope="module")
+def untidy_tables(spark):
+    """Every table has a null key and a repeated one, and the lookups lack some of theirs."""
+    players = [("m", "a"), ("m", "a"), ("m", None), (None, "a"), ("n", ""), ("unknown", "a")]
+    details = [(*player, 0, kills, 0, 0, 0, True) for kills, player in enumerate(players)]
+    awards = [(*player, medal, 1) for player in players for medal in (1, 2, 3, None)]
+    matches = [("m", "p", "x"), ("m", None, None), ("n", "p", "y"), (None, "p", "x")]
+    medals = [(1, "Spree"), (1, "Streak"), (2, None), (None, "Nameless")]
+    return MatchTables(
+        frame(spark, details, "match_details"),
+        frame(spark, [(*match, True, None) for match in matches], "arena_matches"),
+        frame(spark, awards, "medals_matches_players"),
+        frame(spark, [(*medal, None, None) for medal in medals], "medals"),
+        frame(spark, [("x", "Dock", None), ("x", "Pier", None), (None, "Void", None)], "maps"),
+    )
+
+
 def test_every_value_survives_the_csv_ingest(spark, tables, tmp_path):
     sources = {role: getattr(tables, role) for role in FACT_TABLES | LOOKUP_TABLES}
     paths = {role: str(tmp_path / role) for role in sources}
@@ -137,6 +154,37 @@ def test_bucketed_facts_join_without_a_shuffle_and_without_maps(spark, database_
     assert rows_of(fact.select("map_name").distinct()) == [(None,)]
 
 
+def test_unbucketed_facts_are_shuffled_once_into_tasks_that_follow_their_size(
+    spark, tables, monkeypatch
+):
+    rows = sum(getattr(tables, role).count() for role in FACT_TABLES)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for tasks in (1, 2, least + 3):
+        monkeypatch.setattr(bucketed, "ROWS_PER_JOIN_TASK", rows // tasks + 1)
+        with scoped_settings(spark, JOIN_WITHIN_BUCKETS):
+            plan = physical_plan(star.match_fact(tables, bucketed=False))
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", re.sub(r"#\d+", "", plan))
+        assert shuffles == [f"match_id, {max(tasks, least)}"] * 3
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_the_fact_keeps_what_plain_joins_make_of_null_and_repeated_keys(
+    untidy_tables, warehouse, request, large
+):
+    if large:
+        request.getfixturevalue("at_scale")
+    expected = (
+        untidy_tables.details.join(untidy_tables.awards, ["match_id", "player_gamertag"])
+        .join(untidy_tables.matches, "match_id")
+        .join(untidy_tables.medals.withColumnRenamed("name", "medal_name"), "medal_id", "left")
+        .join(untidy_tables.maps.withColumnRenamed("name", "map_name"), "mapid", "left")
+        .withColumnRenamed("count", "medal_count")
+    )
+    fact = star.store_match_fact(untidy_tables, warehouse, bucketed=False)
+    assert fact.columns[-4:] == ["playlist_id", "mapid", "medal_name", "map_name"]
+    assert fact.count() == 65 and rows_of(fact) == rows_of(expected, *fact.columns)
+
+
 def test_bucket_balance_predicts_the_stored_buckets(tables, database_without_maps):
     rows_in_bucket = Counter()
     for table in FACT_TABLES.values():
