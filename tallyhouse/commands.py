@@ -283,7 +283,8 @@ def compare_match_layouts(
     """Write the wide match fact, and a copy of it per sort key, and show the copies' sizes."""
     tables = MatchTables.from_database(Database.at(context.spark, storage, database))
     fact = star.store_match_fact(tables, context.warehouse)
-    star.compare_sort_layouts(fact, star.SORT_KEY_CANDIDATES, context.warehouse, partitions).show()
+    keys = star.SORT_KEY_CANDIDATES
+    star.compare_sort_layouts(fact, keys, context.warehouse, partitions, tables.medals).show()
 
 
 @command

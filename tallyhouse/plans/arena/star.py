@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS, CoBucketed, Join
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.arena.tables import PLAYER_IN_MATCH, MatchTables
 from tallyhouse.session import scoped_settings, side_by_side
@@ -41,7 +41,7 @@ def match_fact(tables: MatchTables, bucketed: bool = True) -> DataFrame:
 
 def with_medal_name(rows: DataFrame, medals: DataFrame) -> DataFrame:
     """Add `medal_name`, null for an unknown medal."""
-    return lookup_join(rows, medals.selectExpr("medal_id", "name AS medal_name"), ["medal_id"])
+    return lookup_join(rows, _medal_names(medals), ["medal_id"])
 
 
 def with_map_name(rows: DataFrame, maps: DataFrame | None) -> DataFrame:
@@ -81,20 +81,28 @@ def join_fanout(details: DataFrame, awards: DataFrame) -> DataFrame:
 
 
 def compare_sort_layouts(
-    rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, partitions: int = 16
+    rows: DataFrame,
+    keys: Sequence[str],
+    warehouse: Warehouse,
+    partitions: int = 16,
+    medals: DataFrame | None = None,
 ) -> DataFrame:
     """Write `rows` to a folder `sorted_by_<key>` per key and report the size of each copy.
 
     A copy is hash-partitioned on its key into at most `partitions` subfolders, each sorted by the
     key, and rows with equal keys keep their order. `rows` is read per key, so pass stored ones.
+
+    Given the `medals` that `rows` took `medal_name` from, the names skip the shuffles and are
+    joined again after them, provided that the lookup is measured to be small and repeats no id.
     """
     if unknown := [key for key in keys if key not in rows.columns]:
         raise ValueError(f"cannot sort by {unknown}: the columns are {rows.columns}")
     files = min(rows.count() // ROWS_PER_SORTED_FILE + 1, MAX_SORTED_FILES)
+    names = None if medals is None or "medal_name" in keys else _names_to_rejoin(medals)
 
     def try_layout(key: str) -> DataFrame:
         folder = warehouse.path(f"sorted_by_{key}")
-        _write_sorted(rows, key, folder, partitions, files)
+        _write_sorted(rows, key, folder, partitions, files, names)
         return _measure_copy(rows, key, folder)
 
     measured = side_by_side(warehouse.spark, try_layout, keys)
@@ -123,11 +131,27 @@ def match_join_fanout_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sort_layout_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the sort key with which the wide fact takes least storage."""
     warehouse = Warehouse.fresh(spark)
-    fact = store_match_fact(MatchTables.from_source(spark, sf_dir), warehouse, bucketed=False)
-    return compare_sort_layouts(fact, SORT_KEY_CANDIDATES, warehouse)
+    tables = MatchTables.from_source(spark, sf_dir)
+    fact = store_match_fact(tables, warehouse, bucketed=False)
+    return compare_sort_layouts(fact, SORT_KEY_CANDIDATES, warehouse, medals=tables.medals)
+
+
+def _medal_names(medals: DataFrame) -> DataFrame:
+    return medals.selectExpr("medal_id", "name AS medal_name")
+
+
+def _names_to_rejoin(medals: DataFrame) -> DataFrame | None:
+    """The medal names, unless joining them again would need a shuffle or multiply rows."""
+    names = _medal_names(medals)
+    if not fits_broadcast(names):
+        return None
+    repeated = names.groupBy("medal_id").count().where(F.col("count") > 1)
+    return F.broadcast(names) if repeated.isEmpty() else None
 
 
-def _write_sorted(rows: DataFrame, key: str, folder: str, partitions: int, files: int) -> None:
+def _write_sorted(
+    rows: DataFrame, key: str, folder: str, partitions: int, files: int, names: DataFrame | None
+) -> None:
     """Write each partition as a sorted run of files, in an order that their number does not change.
 
     Range bounds fall inside a key's rows too, so a key with a large share is not one task's work.
@@ -135,7 +159,12 @@ def _write_sorted(rows: DataFrame, key: str, folder: str, partitions: int, files
     partition, place = F.pmod(F.hash(key), F.lit(partitions)), F.monotonically_increasing_id()
     placed = rows.withColumns({"partition": partition, "_place": place})
     order = ["partition", key, "_place"]
-    arranged = placed.repartitionByRange(files, *order).sortWithinPartitions(order).drop("_place")
+    if names is None:
+        spread = placed.repartitionByRange(files, *order)
+    else:
+        unnamed = placed.drop("medal_name").repartitionByRange(files, *order)
+        spread = unnamed.join(names, "medal_id", "left").select(placed.columns)
+    arranged = spread.sortWithinPartitions(order).drop("_place")
     arranged.write.mode("overwrite").partitionBy("partition").parquet(folder, compression="snappy")
 
 

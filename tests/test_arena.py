@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import bucketed, skew
+from tallyhouse.operators import bucketed, joins, skew
 from tallyhouse.operators.bucketed import JOIN_WITHIN_BUCKETS, CoBucketed
 from tallyhouse.plans.arena import corrections, rankings, star
 from tallyhouse.plans.arena.match_reports import write_match_reports
@@ -274,6 +274,31 @@ def test_sorted_copies_keep_equal_keys_in_one_sorted_partition(
     assert tuple(report) == ("key", 600, 20, size, True)
 
 
+@pytest.mark.parametrize("lookup", ["small", "empty", "repeats an id", "too large"])
+def test_medal_names_skip_the_shuffle_only_where_the_copy_stays_the_same(
+    untidy_tables, warehouse, monkeypatch, lookup
+):
+    kept = {"empty": "false", "repeats an id": "true"}.get(lookup, "name IS DISTINCT FROM 'Streak'")
+    medals = untidy_tables.medals.where(kept)
+    rows = warehouse.write_report("named", star.with_medal_name(untidy_tables.awards, medals))
+    if lookup == "too large":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    by_range, names_shuffled = type(rows).repartitionByRange, []
+
+    def noting_names(shuffled, *arguments):
+        names_shuffled.append("medal_name" in shuffled.columns)
+        return by_range(shuffled, *arguments)
+
+    def copy(**options):
+        star.compare_sort_layouts(rows, ["player_gamertag"], warehouse, **options)
+        folder = Path(warehouse.path("sorted_by_player_gamertag"))
+        return pq.read_table(sorted(folder.rglob("*.parquet")))
+
+    monkeypatch.setattr(type(rows), "repartitionByRange", noting_names)
+    assert copy() == copy(medals=medals)
+    assert names_shuffled == [True, lookup in ("repeats an id", "too large")]
+
+
 def test_sort_keys_are_checked_before_anything_is_written(spark, warehouse):
     with pytest.raises(ValueError, match="cannot sort by"):
         star.compare_sort_layouts(spark.range(1), ["id", "absent"], warehouse)
