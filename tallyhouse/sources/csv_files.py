Let CSV type inference rule out line breaks in values

Symptom: match_csv_inferred_ingest read every fact file three times: to look for line breaks in values, to infer types, and to load it.
Evidence: The search was 3 text scans and 1.89 of the 9.43 million rows read. Inference parses every field strictly, so it already fails on a record that is cut before its last field.
Fix: read_csv infers from split files first, and searches only if that fails, the last column is text or a date, or folder names add columns. A source with line breaks pays for the first attempt. A damaged line whose last field is a valid number, flag or time without its closing quote is now read as that value.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 578 -> 480 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2505 -> 1646 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 27.76 -> 19.21 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 458 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.21 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,14 +1,20 @@
 """CSV files with a header, read and written so that text survives unchanged."""
 
+import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType, TimestampNTZType
 
 from tallyhouse.operators.rows import union_all
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: a quote inside a quoted field is doubled, and white space belongs to the value.
 _DIALECT = {
     "header": True,
@@ -39,22 +45,56 @@ def read_csv(
     stops the read.
 
     A file whose values hold line breaks has to be read by one task. Unless `line_breaks` says
-    whether there are any, a parallel pass finds those files, and all others are split.
+    whether there are any, a parallel pass finds those files, and all others are split. That pass
+    is left out where inferring the types from split files has shown that there are none.
     """
 
     def reader(multi_line: bool) -> DataFrameReader:
         strict = {"enforceSchema": False, "mode": "FAILFAST"}
         return spark.read.options(**_DIALECT, **strict, multiLine=multi_line)
 
+    def read(groups: dict[bool, list[str]]) -> DataFrame:
+        rows = union_all(reader(broken).csv(paths, columns) for broken, paths in groups.items())
+        return rows if schema else _with_inferred_types(rows)
+
     columns = reader(True).csv(path).schema
     if schema is not None:
         declared = StructType.fromDDL(schema)
         if sorted(columns.names) != sorted(declared.names):
             raise ValueError(f"{path} has the columns {columns.names}, not {declared.names}")
         columns = StructType([declared[name] for name in columns.names])
-    groups = _by_line_breaks(spark, path) if line_breaks is None else {line_breaks: [path]}
-    rows = union_all(reader(broken).csv(paths, columns) for broken, paths in groups.items())
-    return rows if schema else _with_inferred_types(rows)
+    if line_breaks is not None:
+        return read({line_breaks: [path]})
+    split = None
+    if schema is None:
+        with unless_unreadable():
+            split = read({False: [path]})
+            if exposes_line_breaks(split):
+                return split
+    groups = _by_line_breaks(spark, path)
+    return read(groups) if split is None or any(groups) else split
+
+
+def exposes_line_breaks(split: DataFrame) -> bool:
+    """Whether reading all columns of these files, line by line, cannot pass over a cut record.
+
+    Cut before its last field, a record lacks fields. Cut inside it, the record's last line ends
+    in a stray quote, which fits no number, flag or time. Folders named `column=value` add columns
+    after the last field.
+    """
+    strict = isinstance(split.schema[-1].dataType, NumericType | BooleanType | TimestampNTZType)
+    return strict and not any("=" in file for file in split.inputFiles())
+
+
+@contextmanager
+def unless_unreadable() -> Iterator[None]:
+    """Leave the block if it fails on reading a file, as it does on a record cut at a line break."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        log.warning("a CSV file cannot be read line by line; looking for line breaks in values")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -22,6 +22,7 @@ from tallyhouse.plans.arena.tables import (
     ingest_csv,
 )
 from tallyhouse.session import scoped_settings
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.catalog import Bucketing, Database
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.streaming.arena import stored_match_maps
@@ -56,6 +57,19 @@ def untidy_tables(spark):
     )
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The names of the paths that get a pass of their own to find line breaks in values."""
+    names, search = [], csv_files._by_line_breaks
+
+    def noting_name(spark, path):
+        names.append(Path(path).name)
+        return search(spark, path)
+
+    monkeypatch.setattr(csv_files, "_by_line_breaks", noting_name)
+    return names
+
+
 def test_every_value_survives_the_csv_ingest(spark, tables, tmp_path):
     sources = {role: getattr(tables, role) for role in FACT_TABLES | LOOKUP_TABLES}
     paths = {role: str(tmp_path / role) for role in sources}
@@ -102,6 +116,34 @@ def test_only_files_with_line_breaks_in_values_are_read_by_one_task(spark, tmp_p
         ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected", "searches"),
+    [
+        ('a,b\n"x,""y""",1\n\n \n,\r\n"",', [(None, None), (None, None), ('x,"y"', 1)], 0),
+        ("a,b\n1,x\n", [(1, "x")], 1),
+        ("a,b\n", [], 1),
+        ('a,b\n"x\ny",1\n', [("x\ny", 1)], 1),
+        ('a,b\nx,"1\ny,2"\n', [("x", "1\ny,2")], 1),
+        ('a,b\nx,"1\ny,"\n', [("x", "1\ny,")], 1),
+        ('"a\nb",c\nx,1\n', [("x", 1)], 1),
+    ],
+    ids=["no break", "text last", "no rows", "first field", "last field", "lone quote", "header"],
+)
+def test_inference_searches_for_line_breaks_only_if_it_cannot_rule_them_out(
+    spark, tmp_path, searched, text, expected, searches
+):
+    path = tmp_path / "rows.csv"
+    path.write_text(text)
+    assert rows_of(read_csv(spark, str(path))) == expected
+    assert len(searched) == searches
+
+
+def test_a_column_from_folder_names_does_not_hide_line_breaks(spark, tmp_path):
+    (tmp_path / "final=true").mkdir()
+    (tmp_path / "final=true" / "rows.csv").write_text('id,note\n1,"two\n2,lines"\n')
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, "two\n2,lines", True)]
+
+
 def test_a_stop_inside_a_change_of_layout_leaves_a_table(spark, monkeypatch):
     database, sql = Database.fresh(spark), spark.sql
     database.overwrite("numbers", spark.range(2), Bucketing("id", 2))
