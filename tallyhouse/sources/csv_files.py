Tell int from bigint by range when inferring CSV types

Symptom: In match_csv_inferred_ingest, inferring the four award columns took more CPU than the rest of the query together.
Evidence: That stage used 19 of 35 CPU seconds. It tried each whole number as an int, and Spark throws and catches an exception for every value that overflows, as 64-bit ids do.
Fix: A whole number is parsed as bigint and compared with the bounds of int. The inferred types are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 578 -> 480 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2505 -> 1646 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 27.76 -> 19.21 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 458 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.21 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -116,8 +116,15 @@ def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    def converts(text: Column, kind: str) -> Column:
+        if kind == "int":
+            # A failing `try_cast` throws and catches an exception, here for every 64-bit id.
+            number = text.try_cast("bigint")
+            return F.coalesce(number.between(-(2**31), 2**31 - 1), F.lit(False))
+        return text.try_cast(kind).isNotNull()
+
     def all_fit(text: Column, kind: str) -> Column:
-        fits = text.rlike(rf"\A{_SPELLINGS[kind]}\z") & text.try_cast(kind).isNotNull()
+        fits = text.rlike(rf"\A{_SPELLINGS[kind]}\z") & converts(text, kind)
         return F.bool_and(F.when(text.isNotNull(), fits))
 
     def narrowest(text: Column) -> Column:

@@ -104,6 +104,23 @@ def test_types_are_inferred_from_all_rows_and_times_get_no_zone(spark, tmp_path)
     assert kinds == ["int", "bigint", "double", "string", "boolean", "timestamp_ntz", "string"]
 
 
+def test_integer_widths_are_inferred_without_casts_that_overflow(spark, tmp_path, monkeypatch):
+    edges = [-(2**31), 2**31 - 1, "+" + "0" * 30 + "7", "", -(2**31) - 1, 2**31, 2**63]
+    path = tmp_path / "edges.csv"
+    path.write_text("a,b,c,d,e,f,g\n1,1,1,1,1,1,1\n" + ",".join(map(str, edges)))
+    frames, plans = type(spark.range(0)), []
+
+    def noting_plan(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().simpleString(10_000))
+        return rows.head()
+
+    monkeypatch.setattr(frames, "first", noting_plan)
+    kinds = [kind for _, kind in read_csv(spark, str(path)).dtypes]
+    assert kinds == ["int", "int", "int", "int", "bigint", "bigint", "string"]
+    (plan,) = plans
+    assert "as bigint)" in plan and "as int)" not in plan
+
+
 def test_only_files_with_line_breaks_in_values_are_read_by_one_task(spark, tmp_path):
     (tmp_path / "plain 1.csv").write_text("id,note\n" + '1,"a ""b"", c"\n' * 5000)
     (tmp_path / "broken.csv").write_text('id,note\n2,"two\nlines"\n')
