Load CSV facts with a declared schema in one pass

Symptom: match_csv_bucketed_ingest read every fact file twice: to look for line breaks in values, and to load it.
Evidence: The search was 3 text scans, 1.89 of the 7.54 million rows read and half of the input bytes. Where the last column is a number, flag or time, the strict write already stops at a record cut by a line break.
Fix: ingest_csv writes such a fact from split files at once. Only if that read fails does it search, and write that one table again; the failed attempt publishes nothing but costs up to one pass. A damaged line whose last field is valid without its closing quote is now read as that value.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 339 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.75 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1089 -> 1089 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 10.66 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 407 -> 340 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.78 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyhouse.operators.bucketed import IGNORE_BUCKETS, MAX_BUCKETS
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import scoped_settings, side_by_side
 from tallyhouse.sources.catalog import Bucketing, Database
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import exposes_line_breaks, read_csv, unless_unreadable
 from tallyhouse.sources.raw import read_optional_source, read_source
 from tallyhouse.sources.scratch import materialize
 
@@ -58,16 +58,31 @@ class MatchTables:
             maps=database.read_optional(LOOKUP_TABLES["maps"]),
         )
 
-    def store(self, database: Database, buckets: int | None = None) -> Database:
+    def store(
+        self,
+        database: Database,
+        buckets: int | None = None,
+        fallbacks: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ) -> Database:
         """Overwrite the stored tables, creating the database if it is missing.
 
-        Unless it is given, the number of buckets follows from the size of the facts.
+        Unless it is given, the number of buckets follows from the size of the facts. `fallbacks`
+        gives, by field name, a second way to read a fact whose files turn out to be unreadable.
         """
         bucketing = Bucketing("match_id", buckets or buckets_for(self.details, self.awards))
 
+        def overwrite_fact(role: str) -> None:
+            rows = getattr(self, role)
+            if read_again := (fallbacks or {}).get(role):
+                with unless_unreadable():
+                    database.overwrite(FACT_TABLES[role], rows, bucketing)
+                    return
+                rows = read_again()
+            database.overwrite(FACT_TABLES[role], rows, bucketing)
+
         def overwrite(role: str) -> None:
             if role in FACT_TABLES:
-                database.overwrite(FACT_TABLES[role], getattr(self, role), bucketing)
+                overwrite_fact(role)
             elif getattr(self, role) is not None:
                 database.overwrite(LOOKUP_TABLES[role], getattr(self, role))
 
@@ -99,18 +114,26 @@ def ingest_csv(
 
     `schemas` gives DDL column lists by argument name, such as `details`; other types are
     inferred. A large fact file is read by many tasks, unless its values hold line breaks.
+    Where those would stop the write of a declared fact, they are looked for only if it stops.
     """
     paths = dict(details=details, matches=matches, awards=awards, medals=medals, maps=maps)
     roles = [role for role, path in paths.items() if path is not None]
+    fallbacks = {}
 
     def read(role: str) -> DataFrame:
-        line_breaks = True if role in LOOKUP_TABLES else None
-        rows = read_csv(database.spark, paths[role], (schemas or {}).get(role), line_breaks)
+        schema = (schemas or {}).get(role)
+        read_files = partial(read_csv, database.spark, paths[role], schema)
+        if role in LOOKUP_TABLES:
+            rows = read_files(line_breaks=True)
+        elif schema and exposes_line_breaks(split := read_files(line_breaks=False)):
+            rows, fallbacks[role] = split, read_files
+        else:
+            rows = read_files()
         log.info("%s: %s", paths[role], rows.schema.simpleString())
         return rows
 
     sources = dict(zip(roles, side_by_side(database.spark, read, roles), strict=True))
-    MatchTables(**sources).store(database, buckets)
+    MatchTables(**sources).store(database, buckets, fallbacks)
     return {role: rows.schema for role, rows in sources.items()}
 
 

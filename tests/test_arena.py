@@ -85,6 +85,50 @@ def test_every_value_survives_the_csv_ingest(spark, tables, tmp_path):
     assert database.bucketing(LOOKUP_TABLES["medals"]) is None
 
 
+def ingest_declared(database, folder, details, details_schema):
+    """Ingest the text `details` beside one-row files for the other sources."""
+    schemas = dict.fromkeys([*FACT_TABLES, "medals"], "match_id string, n int")
+    for role in schemas:
+        (folder / role).write_text(details if role == "details" else "match_id,n\nm,1\n")
+    paths = {role: str(folder / role) for role in schemas}
+    ingest_csv(database, **paths, schemas=schemas | {"details": details_schema}, buckets=2)
+
+
+@pytest.mark.parametrize(
+    ("last_type", "lines", "expected", "searches"),
+    [
+        ("int", '"m,""",1\n\n \n,\r\n"",', [(None, None), (None, None), ('m,"', 1)], []),
+        ("int", "", [], []),
+        ("int", 'm,1\n"n,2\no",3\n', [("m", 1), ("n,2\no", 3)], ["details"]),
+        ("string", 'm,"1\nn,2"\n', [("m", "1\nn,2")], ["details"]),
+    ],
+    ids=["no break", "no rows", "first field", "last field"],
+)
+def test_a_declared_fact_is_searched_for_line_breaks_only_if_its_write_cannot_rule_them_out(
+    spark, tmp_path, searched, last_type, lines, expected, searches
+):
+    database = Database.fresh(spark, str(tmp_path / "database"))
+    ingest_declared(database, tmp_path, f"match_id,n\n{lines}", f"n {last_type}, match_id string")
+    assert rows_of(database.read(FACT_TABLES["details"])) == expected
+    assert database.bucketing(FACT_TABLES["details"]) == Bucketing("match_id", 2)
+    assert searched == searches
+    for table in FACT_TABLES.values():
+        assert len(list((tmp_path / "database" / table).glob("[!_]*"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "value"), [("int", "1"), ("boolean", "true"), ("timestamp_ntz", "2023-01-01T00:00:00")]
+)
+def test_a_value_that_does_not_fit_stops_the_ingest_though_its_lines_look_like_records(
+    spark, tmp_path, kind, value
+):
+    # A damaged file, made up for this test.
+    details, database = f'match_id,n\nm,"{value}\nn,{value}"\n', Database.fresh(spark)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        ingest_declared(database, tmp_path, details, f"match_id string, n {kind}")
+    assert database.read_optional(FACT_TABLES["details"]) is None
+
+
 def test_csv_columns_are_matched_by_the_header(spark, tmp_path):
     path = tmp_path / "medals.csv"
     path.write_bytes(b"name,medal_id\r\n007,1\r\n")
